@@ -1,0 +1,174 @@
+"""The BG/NBD model of repeat buying (Fader, Hardie and Lee, 2005), and lifetime value from it.
+
+While active, a customer buys at a steady rate drawn from Gamma(r, alpha). After each repeat purchase
+they leave for good with a probability drawn from Beta(a, b). Time is in days.
+"""
+
+from collections.abc import Iterator
+from dataclasses import astuple, dataclass
+from datetime import date
+from itertools import combinations, product
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from patronage.models.passes import as_matrix, held, sum_over
+from patronage.operators.joins import lookup
+from patronage.schemas import DOUBLE, LONG, table
+
+HISTORY = ("repeat_days", "active_days", "age_days")
+PARAMETERS = ("r", "alpha", "a", "b")
+FIT_TABLE = table(customers=LONG, repeat_customers=LONG, **dict.fromkeys(PARAMETERS, DOUBLE), mean_log_likelihood=DOUBLE)
+
+MAX_STEPS = 200
+
+# Fitting stops when a step improves the mean log-likelihood by less than this.
+TOLERANCE = 1e-7
+
+# Parameters are fitted as logarithms, kept within this bound and differentiated with this step.
+_LOG_BOUND = 20.0
+_STEP = 1e-3
+
+
+@dataclass(frozen=True)
+class PurchaseModel:
+    """A fit. Without repeat customers nothing can be learned, and the last five fields are None."""
+
+    customers: int
+    repeat_customers: int
+    r: float | None = None
+    alpha: float | None = None
+    a: float | None = None
+    b: float | None = None
+    mean_log_likelihood: float | None = None
+
+
+def purchase_histories(lines: DataFrame, snapshot: date) -> DataFrame:
+    """Per customer, from their lines before the snapshot, what the model needs to know.
+
+    ``repeat_days`` counts purchase days after the first, ``active_days`` runs from first to last
+    purchase, ``age_days`` from first purchase to the snapshot, and ``spend_per_day`` is per purchase day.
+    """
+    day = F.col("day")
+    return (
+        lines.where(F.col("invoice_date") < snapshot)
+        .groupBy("customer_id", F.to_date("invoice_date").alias("day"))
+        .agg(F.sum("line_revenue").alias("spend"))
+        .groupBy("customer_id")
+        .agg(
+            (F.count("*") - 1).cast("int").alias("repeat_days"),
+            F.datediff(F.max(day), F.min(day)).alias("active_days"),
+            F.datediff(F.lit(snapshot), F.min(day)).alias("age_days"),
+            (F.sum("spend").cast("double") / F.count("*")).alias("spend_per_day"),
+        )
+    )
+
+
+def fit(histories: DataFrame) -> PurchaseModel:
+    """Maximise the likelihood of all customers. Equal histories are counted and evaluated once."""
+    with held(histories.groupBy(*HISTORY).agg(F.count("*").alias("weight"))) as counted:
+        repeating = F.when(F.col("repeat_days") > 0, F.col("weight"))
+        customers, repeaters = counted.agg(F.sum("weight"), F.sum(repeating)).first()
+        if not repeaters:
+            return PurchaseModel(customers or 0, 0)
+
+        def likelihoods(logs: np.ndarray) -> np.ndarray:
+            trials = np.exp(logs.reshape(-1, 4))
+            means = sum_over(counted, lambda rows: log_likelihood(trials, rows) @ (rows[:, 3] / customers))
+            return means.reshape(logs.shape[:-1])
+
+        logs, best = _maximise(likelihoods)
+    return PurchaseModel(customers, repeaters, *np.exp(logs).tolist(), float(best))
+
+
+def forecast(histories: DataFrame, model: PurchaseModel, horizon_days: int = 365) -> DataFrame:
+    """Add the parameters, ``p_alive``, and the purchases and revenue expected within the horizon."""
+    known = histories.withColumns({name: F.lit(getattr(model, name)).cast(DOUBLE) for name in PARAMETERS})
+    if model.r is None:
+        return known.withColumns(dict.fromkeys(("p_alive", "expected_purchases", "expected_value"), F.lit(None).cast(DOUBLE)))
+    parameters = astuple(model)[2:6]
+
+    def if_alive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            expected = [purchases_if_alive(parameters, *pair, horizon_days) for pair in as_matrix(batch)]
+            yield batch.append_column("if_alive", pa.array(expected, pa.float64()))
+
+    # The costly part depends on two day counts only, so it is worked out once per pair of them.
+    keys = ["repeat_days", "age_days"]
+    outlooks = histories.select(*keys).distinct().mapInArrow(if_alive, "repeat_days int, age_days int, if_alive double")
+    return (
+        lookup(known, outlooks, keys)
+        .withColumn("p_alive", _chance_alive(model))
+        .withColumn("expected_purchases", F.col("p_alive") * F.col("if_alive"))
+        .withColumn("expected_value", F.col("expected_purchases") * F.col("spend_per_day"))
+        .select(*known.columns, "p_alive", "expected_purchases", "expected_value")
+    )
+
+
+def log_likelihood(trials: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The log-likelihood of each history (across) under each set of parameters (down).
+
+    Ratios of gamma functions are written as running sums of logarithms, which stay accurate for
+    very large parameters.
+    """
+    r, alpha, a, b = trials.T[:, :, None]
+    x, t, age = rows[:, 0].astype(int), rows[:, 1], rows[:, 2]
+    earlier = np.arange(x.max())
+    steps = np.log((r + earlier) / alpha) - np.log1p(a / (b + earlier))
+    buying = np.pad(steps.cumsum(axis=1), ((0, 0), (1, 0)))[:, x]
+    stayed = -(r + x) * np.log1p(age / alpha)
+    left = np.log(a / (b + np.maximum(x - 1, 0))) - (r + x) * np.log1p(t / alpha)
+    return buying + np.where(x > 0, np.logaddexp(stayed, left), stayed)
+
+
+def purchases_if_alive(parameters: tuple[float, ...], x: float, age: float, horizon: float) -> float:
+    """The purchases expected within the horizon from a customer who is still active.
+
+    The k-th purchase happens if at least k occasions arise, whose number is negative binomial, and
+    the customer stays after the k - 1 purchases before it. Every term of this sum is positive, so it
+    holds for very frequent buyers and for ``a`` near 1, where the usual closed form breaks down.
+    """
+    r, alpha, a, b = parameters
+    shape, scale = r + x, horizon / (alpha + age)
+    k = np.arange(int(shape * scale + 12 * np.sqrt(shape * scale * (1 + scale)) + 30 * (1 + scale)))
+    ratios = np.log((shape + k) / (k + 1)) - np.log1p(1 / scale)
+    occasions = np.exp(ratios.cumsum() - shape * np.log1p(scale))
+    staying = np.cumprod(np.concatenate([[1.0], (b + x + k[:-1]) / (a + b + x + k[:-1])]))
+    return float(occasions @ staying.cumsum())
+
+
+def _chance_alive(model: PurchaseModel) -> Column:
+    x, t, age = map(F.col, HISTORY)
+    log_odds_gone = F.log(model.a / (model.b + (x - 1))) + (model.r + x) * F.log1p((age - t) / (model.alpha + t))
+    return F.when(x > 0, 1 / (1 + F.exp(log_odds_gone))).otherwise(1.0)
+
+
+def _maximise(objective) -> tuple[np.ndarray, float]:
+    """Newton's method from the best point of a coarse grid. Each call of ``objective`` is one pass."""
+    shapes, waits, dropouts = (0.1, 1.0, 10.0), (3.0, 30.0, 300.0, 3000.0), (0.1, 1.0, 10.0)
+    grid = np.log([(r, r * wait, a, a * odds) for r, wait, a, odds in product(shapes, waits, dropouts, (0.3, 3.0, 30.0))])
+    values = objective(grid)
+    point, best = grid[values.argmax()], values.max()
+    axes, pairs = np.eye(4), list(combinations(range(4), 2))
+    probes = np.vstack([axes, [axes[i] + axes[j] for i, j in pairs]]) * _STEP
+    lengths = 2.0 ** np.arange(2, -12, -1)
+    for _ in range(MAX_STEPS):
+        above, below = objective(np.stack([point + probes, point - probes]))
+        slope = (above - below)[:4] / (2 * _STEP)
+        bends = (above + below - 2 * best) / _STEP**2
+        curvature = np.diag(bends[:4])
+        for (i, j), bend in zip(pairs, bends[4:], strict=True):
+            curvature[i, j] = curvature[j, i] = (bend - bends[i] - bends[j]) / 2
+        # Taking every curvature as downward keeps the step uphill on saddles and plateaus.
+        sharpness, directions = np.linalg.eigh(curvature)
+        step = directions @ np.clip(slope @ directions / np.maximum(np.abs(sharpness), 1e-8), -2, 2)
+        trials = np.clip(point + lengths[:, None] * step, -_LOG_BOUND, _LOG_BOUND)
+        values = objective(trials)
+        gain = values.max() - best
+        if gain > 0:
+            point, best = trials[values.argmax()], values.max()
+        if gain < TOLERANCE:
+            break
+    return point, best

@@ -1,0 +1,56 @@
+"""The folder that all machines of the cluster share, named by ``spark.checkpoint.dir``."""
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The configured shared folder. Only a single-process session may fall back to a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if not is_single_process(spark):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
+        folder = tempfile.mkdtemp(prefix="patronage-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_run_folder(spark: SparkSession) -> str:
+    """A path under the shared folder that no other run uses."""
+    return f"{shared_folder(spark)}/run_{uuid.uuid4().hex}"
+
+
+def pin(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and keep it in the shared folder, where it outlives any executor."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches exactly this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under ``folder`` that match a glob pattern, on any file system that Spark can read."""
+    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_pattern(folder)}/{pattern}")
+    files = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return [status.getPath().toString() for status in files.globStatus(glob) or ()]
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(location)
