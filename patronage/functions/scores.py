@@ -27,14 +27,6 @@ def score_at_least(value: Column, edges: Sequence[Column]) -> Column:
     return _one_plus(value >= edge for edge in edges)
 
 
-def score_rank(rank: Column, size: Column) -> Column:
-    """The quartile of a unique rank among the ranks 1 to ``size``.
-
-    This is not ``ntile(4)``: six customers score 1, 1, 2, 3, 4, 4.
-    """
-    return score_above((rank - 1) * 4, [(size - 1) * quarter for quarter in (1, 2, 3)])
-
-
 def segment_of(total: Column, floors: Sequence[int]) -> Column:
     """The best segment whose floor the score total reaches."""
     reached = [F.when(total >= floor, name) for name, floor in zip(SEGMENTS[:-1], floors, strict=True)]

@@ -8,7 +8,7 @@ Starts are seeded as in k-means|| (Bahmani et al., 2012): a few hundred candidat
 points being favoured, and k-means++ runs on those, weighted by the customers nearest to each.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from patronage.models.features import CENTRE, FEATURES, squared_distance
 from patronage.models.passes import as_matrix, sum_over
+from patronage.schemas import DOUBLE, INT, table
 
 MAX_STEPS = 300
 
@@ -83,6 +84,21 @@ def assign(customers: DataFrame, centres: np.ndarray) -> DataFrame:
     return customers.where(F.lit(len(centres) > 0)).withColumn("cluster", nearest(centres)).withColumns(coordinates)
 
 
+def label_all(points: DataFrame, fits: Mapping[int, Clustering]) -> DataFrame:
+    """Every point once per fit, with that fit's k as ``grouping`` and its nearest centre as ``label``."""
+    rows = points.select(*FEATURES, "weight")
+    centres = {k: each.centres for k, each in fits.items()}
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = as_matrix(batch)
+            for k, places in centres.items():
+                labelled = batch.append_column("grouping", pa.array(np.full(len(matrix), k), pa.int32()))
+                yield labelled.append_column("label", pa.array(_distances(matrix, places).argmin(axis=1), pa.int32()))
+
+    return rows.mapInArrow(label, table(rows.schema, grouping=INT, label=INT))
+
+
 def _iterate(
     rows: DataFrame, runs: list[np.ndarray], threshold: float, spares: np.ndarray | None = None
 ) -> list[Clustering]:
@@ -133,7 +149,10 @@ def _draw_candidates(rows: DataFrame, seed: int) -> np.ndarray:
     drawn = np.zeros((0, 3))
     for draw in range(CANDIDATE_DRAWS):
         uniform = (F.shiftrightunsigned(F.xxhash64(*FEATURES, F.lit(seed), F.lit(draw)), 12) + 0.5) / 2.0**52
-        chances = rows.mapInArrow(partial(_with_gap, drawn), f"{rows.schema.toDDL()}, gap double") if draw else rows.withColumn("gap", F.lit(1.0))
+        if draw:
+            chances = rows.mapInArrow(partial(_with_gap, drawn), table(rows.schema, gap=DOUBLE))
+        else:
+            chances = rows.withColumn("gap", F.lit(1.0))
         winners = (
             chances.where(F.col("gap") > 0)
             .orderBy(-F.log(uniform) / (F.col("weight") * F.col("gap")))

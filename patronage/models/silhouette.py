@@ -1,76 +1,77 @@
 """Silhouettes with plain Euclidean distances. Spark ML's evaluator squares them, which is another measure.
 
 A point's silhouette compares its mean distance to its own group with that to the nearest other
-group. Both functions take weighted points with a ``label`` (the group) and a ``grouping``, so that
-several ways of grouping the same customers are judged in one job.
+group. By definition that involves every pair of points, but no pair of customers is ever formed
+here. The points are condensed to a summary whose size follows the extent of the data rather than
+the number of customers, and distances are added up on that summary.
+
+Input rows are weighted points with a ``label`` from 0 (their group) and a ``grouping``, so that
+several ways of grouping the same customers can be judged in one job.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from patronage.models.features import CENTRE, FEATURES, squared_distance, weighted_centre
 from patronage.models.passes import as_matrix
+from patronage.schemas import DOUBLE, INT, table
 from patronage.sources.shared import pin
 
-# Points per side of a tile: the unit of work and of memory of the exact computation.
-TILE_POINTS = 5000
+# Interpolation nodes per strip. The error shrinks about fourfold with each, to 1e-10 of the strip's length.
+NODES = 16
 
 # The width of a summary cell, relative to the spread of its group or its own distance from the centre.
-CELL_WIDTH = 0.12
+CELL_WIDTH = 0.15
+
+# Summary points per side of a tile, the unit of work and of memory when distances are added up.
+TILE_POINTS = 5000
 
 _GROUP = ["grouping", "label"]
+_PLACE = ["grouping", *FEATURES]
+_STRIP = ["grouping", "r_scaled", "f_scaled", "strip"]
 
 
-def exact(points: DataFrame, tile_points: int = TILE_POINTS) -> DataFrame:
+def exact(points: DataFrame, labels: int, strip_length: float) -> DataFrame:
     """Add ``own_distance``, ``other_distance`` and ``silhouette`` to every distinct point.
 
-    Distances are added up tile by tile inside tasks, and no pair ever becomes a row. Memory is
-    bounded, but the arithmetic grows with the square of the number of points, so beyond a few
-    million of them use :func:`estimate`.
+    Recency and frequency are whole numbers, so the points lie on parallel lines along the spend axis.
+    The lines are cut into strips, whose length must not exceed the distance between two lines. From
+    anywhere outside a strip, the distance to a point in it is then so smooth a function of spend that
+    a few Chebyshev nodes stand in for any number of points, to within rounding error. Inside a strip,
+    distances are differences of spend and follow from running sums.
     """
-    points = pin(points.select(*_GROUP, *FEATURES, "weight"))
-    largest = points.groupBy("grouping").count().agg(F.max("count")).first()[0] or 1
-    bands = math.ceil(largest / tile_points)
-    banded = points.withColumns(
-        {"own": F.pmod(F.xxhash64(*FEATURES), bands).cast("int"), "facing": F.explode(F.sequence(F.lit(0), F.lit(bands - 1)))}
-    )
-    kept = [*_GROUP, *FEATURES, "weight"]
-    tasks = max(points.sparkSession.sparkContext.defaultParallelism, bands)
-    tile = ["grouping", "row", "column"]
-    asking = banded.select(*kept, F.col("own").alias("row"), F.col("facing").alias("column")).repartition(tasks, *tile)
-    answering = banded.select(*kept, F.col("facing").alias("row"), F.col("own").alias("column")).repartition(tasks, *tile)
-    sums = (
-        asking.groupBy(*tile)
-        .cogroup(answering.toDF(*answering.columns).groupBy(*tile))
-        .applyInArrow(_distance_sums, f"{points.schema.toDDL()}, other int, members double, distance double")
-    )
-    own = F.col("label") == F.col("other")
-    own_distance, other_distance = F.col("own_distance"), F.col("other_distance")
-    contrast = F.try_divide(other_distance - own_distance, F.greatest(own_distance, other_distance))
-    return (
-        sums.repartition(*_GROUP, *FEATURES)
-        .groupBy(*kept, "other")
-        .agg(F.try_divide(F.sum("distance"), F.sum("members") - own.cast("int")).alias("distance"))
-        .groupBy(*kept)
-        .agg(
-            F.min(F.when(own, F.col("distance"))).alias("own_distance"),
-            F.min(F.when(~own, F.col("distance"))).alias("other_distance"),
-        )
-        .withColumn("silhouette", F.when(other_distance.isNotNull(), F.coalesce(contrast, F.lit(0.0))))
+    spend = F.col("m_scaled")
+    placed = _per_label(points, labels).withColumn("strip", F.floor(spend / strip_length) * strip_length)
+    crowded = F.count("*").over(Window.partitionBy(*_STRIP)) > NODES
+    placed = pin(placed.withColumns({"crowded": crowded, **_sums_within_strip(labels)}))
+    stand_ins = placed.select("*", F.inline(_stand_ins(strip_length)))
+    share = F.col("share")
+    nodes = pin(
+        stand_ins.groupBy(*_STRIP, F.col("node").alias("m_scaled"))
+        .agg(*[F.sum(share * F.col(name)).alias(name) for name in _names("weight", labels)])
+        .withColumns(_sums_within_strip(labels))
     )
+    beyond = [(F.col(f"sum_{label}") - F.col(f"near_{label}")).alias(f"far_{label}") for label in range(labels)]
+    far = nodes.join(_distance_sums(nodes, labels), _PLACE).select(*_STRIP, spend.alias("node"), *beyond)
+    totals = [
+        (F.max(f"near_{label}") + F.sum(share * F.col(f"far_{label}"))).alias(f"sum_{label}")
+        for label in range(labels)
+    ]
+    summed = stand_ins.join(far, [*_STRIP, "node"]).groupBy(*_PLACE, "label", "weight").agg(*totals)
+    return _with_silhouette(summed, placed, labels)
 
 
-def estimate(points: DataFrame) -> DataFrame:
+def estimate(points: DataFrame, labels: int) -> DataFrame:
     """Weighted cells whose mean ``silhouette`` per label is within about 0.005 of the points' own.
 
-    Every point is counted, in time linear in their number. Each group is summarised on a grid that
-    is fine near its centre and widens with the distance from it. A cell is then always small next
-    to the mean distances it takes part in, whatever the group's scale or outliers, and the number of
-    cells grows only with the logarithm of the group's extent. ``points`` is read three times.
+    Each group is summarised on a grid that is fine near its centre and widens with the distance from
+    it. A cell is then always small next to the mean distances it takes part in, whatever the group's
+    scale or outliers, and the cells per axis grow only with the logarithm of the group's extent.
+    Every point counts; ``points`` is read three times.
     """
     weight = F.col("weight")
     centre = list(map(F.col, CENTRE))
@@ -78,12 +79,13 @@ def estimate(points: DataFrame) -> DataFrame:
     centred = points.join(F.broadcast(points.groupBy(*_GROUP).agg(*weighted_centre())), _GROUP)
     spread = F.sum(weight * F.sqrt(squared_distance(centre))) / F.sum(weight)
     shapes = centred.groupBy(*_GROUP, *CENTRE).agg(spread.alias("spread"))
-    cell = [
+    address = [
         F.floor(F.asinh(F.try_divide(F.col(name) - middle, F.col("spread"))) / CELL_WIDTH).alias(f"cell_{name}")
         for name, middle in zip(FEATURES, centre, strict=True)
     ]
-    cells = points.join(F.broadcast(shapes), _GROUP).groupBy(*_GROUP, *cell)
-    return exact(cells.agg(*weighted_centre(FEATURES), F.sum(weight).alias("weight")))
+    gridded = points.join(F.broadcast(shapes), _GROUP).groupBy(*_GROUP, *address)
+    cells = pin(_per_label(gridded.agg(*weighted_centre(FEATURES), F.sum(weight).alias("weight")), labels))
+    return _with_silhouette(cells.join(_distance_sums(cells, labels), _PLACE), cells, labels)
 
 
 def mean_silhouette() -> Column:
@@ -91,20 +93,100 @@ def mean_silhouette() -> Column:
     return (F.sum(F.col("weight") * F.col("silhouette")) / F.sum("weight")).alias("silhouette")
 
 
-def _distance_sums(asking: pa.Table, answering: pa.Table) -> pa.Table:
-    """For each asking point and each label among the answering ones: their number and summed distance."""
-    askers, answerers = (as_matrix(side.select(list(FEATURES))) for side in (asking, answering))
-    labels, slot = np.unique(answering["label"].to_numpy(), return_inverse=True)
-    members = np.zeros((len(answerers), len(labels)))
-    members[np.arange(len(answerers)), slot] = answering["weight"].to_numpy()
+def _names(prefix: str, labels: int) -> list[str]:
+    return [f"{prefix}_{label}" for label in range(labels)]
+
+
+def _per_label(points: DataFrame, labels: int) -> DataFrame:
+    """Add ``weight_<label>`` for every label: the point's weight under its own, and 0 under the others."""
+    weight = F.col("weight").cast("double")
+    own = {f"weight_{label}": F.when(F.col("label") == label, weight).otherwise(0.0) for label in range(labels)}
+    return points.withColumns(own)
+
+
+def _stand_ins(strip_length: float) -> Column:
+    """The nodes among which a point is shared out, by Lagrange's weights; in a sparse strip, itself."""
+    spend, start = F.col("m_scaled"), F.col("strip")
+    angle = F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), (spend - start) * 2 / strip_length - 1)))
+
+    def wave(gap: Column) -> Column:
+        return F.coalesce(F.try_divide(F.sin(gap * (NODES - 0.5)), F.sin(gap / 2)), F.lit(2.0 * NODES - 1))
+
+    def node(at: Column) -> Column:
+        share = (wave(angle - at) + wave(angle + at)) / (2 * NODES)
+        return F.struct((start + (F.cos(at) + 1) * (strip_length / 2)).alias("node"), share.alias("share"))
+
+    shared_out = F.transform(F.lit([(index + 0.5) * math.pi / NODES for index in range(NODES)]), node)
+    itself = F.array(F.struct(spend.alias("node"), F.lit(1.0).alias("share")))
+    return F.when(F.col("crowded"), shared_out).otherwise(itself)
+
+
+def _sums_within_strip(labels: int) -> dict[str, Column]:
+    """``near_<label>``: a row's summed distance to the weight of that label in its own strip."""
+    strip = Window.partitionBy(*_STRIP)
+    below = strip.orderBy("m_scaled")
+    offset = F.col("m_scaled") - F.col("strip")
+
+    def surplus_below(amount: Column) -> Column:
+        return F.sum(amount).over(below) * 2 - F.sum(amount).over(strip)
+
+    weights = map(F.col, _names("weight", labels))
+    return {
+        f"near_{label}": offset * surplus_below(weight) - surplus_below(weight * offset)
+        for label, weight in enumerate(weights)
+    }
+
+
+def _distance_sums(summary: DataFrame, labels: int) -> DataFrame:
+    """``sum_<label>`` for each place of a pinned summary: its summed distance to that label's weight.
+
+    The places are dealt into bands, and one tile adds up the distances between two bands.
+    """
+    weights, sums = _names("weight", labels), _names("sum", labels)
+    (largest,) = summary.groupBy("grouping").count().agg(F.max("count")).first()
+    bands = math.ceil((largest or 1) / TILE_POINTS)
+    tasks = max(summary.sparkSession.sparkContext.defaultParallelism, bands)
+    places = summary.groupBy(*_PLACE).agg(*[F.sum(name).alias(name) for name in weights])
+
+    def side(columns: list[str], own_band: str, every_band: str) -> GroupedData:
+        band = F.pmod(F.xxhash64(*FEATURES), bands).cast("int").alias(own_band)
+        dealt = places.select(*columns, band, F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias(every_band))
+        tile = ["grouping", "row", "column"]
+        return dealt.toDF(*dealt.columns).repartition(tasks, *tile).groupBy(*tile)
+
+    def add_up(asking: pa.Table, answering: pa.Table) -> pa.Table:
+        askers, answerers = (as_matrix(each.select(FEATURES)) for each in (asking, answering))
+        found = _tile_sums(askers, answerers, as_matrix(answering.select(weights)))
+        return pa.table([*asking.select(_PLACE).columns, *found.T], names=[*_PLACE, *sums])
+
+    tiles = side(_PLACE, "row", "column").cogroup(side([*_PLACE, *weights], "column", "row"))
+    partial = tiles.applyInArrow(add_up, table(grouping=INT, **dict.fromkeys([*FEATURES, *sums], DOUBLE)))
+    return partial.groupBy(*_PLACE).agg(*[F.sum(name).alias(name) for name in sums])
+
+
+def _tile_sums(askers: np.ndarray, answerers: np.ndarray, weights: np.ndarray) -> np.ndarray:
     axes = np.ascontiguousarray(answerers.T)
-    sums = np.zeros((len(askers), len(labels)))
-    for start in range(0, len(askers), 16):
-        squares = sum((askers[start : start + 16, axis, None] - axes[axis]) ** 2 for axis in range(3))
-        sums[start : start + 16] = np.sqrt(squares) @ members
-    rows = asking.drop_columns(["row", "column"]).take(np.repeat(np.arange(len(askers)), len(labels)))
+    found = np.zeros((len(askers), weights.shape[1]))
+    # A few askers at a time, so that their distances stay in the processor's cache.
+    for start in range(0, len(askers), 8):
+        gaps = askers[start : start + 8, :, None] - axes
+        found[start : start + 8] = np.sqrt(np.einsum("ijk,ijk->ik", gaps, gaps)) @ weights
+    return found
+
+
+def _with_silhouette(summed: DataFrame, everyone: DataFrame, labels: int) -> DataFrame:
+    """Turn each row's ``sum_<label>`` into mean distances, given everyone's weights, and compare them."""
+    sizes = everyone.groupBy("grouping").agg(*[F.sum(f"weight_{n}").alias(f"size_{n}") for n in range(labels)])
+    label, none = F.col("label"), F.lit(None).cast("double")
+    own, others = [none], [none]
+    for number in range(labels):
+        total, size = F.abs(F.col(f"sum_{number}")), F.col(f"size_{number}")
+        own.append(F.when(label == number, F.try_divide(total, size - 1)))
+        others.append(F.when(label != number, F.try_divide(total, size)))
+    inside, outside = F.col("own_distance"), F.col("other_distance")
+    contrast = F.coalesce(F.try_divide(outside - inside, F.greatest(inside, outside)), F.lit(0.0))
     return (
-        rows.append_column("other", pa.array(np.tile(labels, len(askers)), pa.int32()))
-        .append_column("members", pa.array(np.tile(members.sum(axis=0), len(askers))))
-        .append_column("distance", pa.array(sums.ravel()))
+        summed.join(F.broadcast(sizes), "grouping")
+        .select(*_PLACE, "label", "weight", F.least(*own).alias("own_distance"), F.least(*others).alias("other_distance"))
+        .withColumn("silhouette", F.when(outside.isNotNull(), contrast))
     )

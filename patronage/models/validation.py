@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from patronage.functions.scores import segment_position
 from patronage.models import kmeans, silhouette
-from patronage.models.features import CENTRE, FEATURES, distinct_points, weighted_centre
+from patronage.models.features import CENTRE, FEATURES, Scaling, distinct_points, weighted_centre
 from patronage.models.kmeans import Clustering
 from patronage.models.passes import held
 from patronage.operators.joins import lookup
+from patronage.operators.quantiles import BLOCK_WIDTH
 from patronage.operators.segments import group_totals, mean_metrics
 from patronage.profiles import SEGMENTS
 from patronage.schemas import DOUBLE, INT, LONG, table
@@ -37,10 +38,7 @@ def measure(points: DataFrame, fits: Mapping[int, Clustering]) -> DataFrame:
     """One row per k and cluster: its size and centre, and the inertia and silhouette of that k."""
     if not any(len(fit.centres) for fit in fits.values()):
         return small_frame(points.sparkSession, [], SWEEP)
-    labellings = [
-        F.struct(F.lit(k).alias("grouping"), kmeans.nearest(fit.centres).alias("label")) for k, fit in fits.items()
-    ]
-    cells = silhouette.estimate(points.select("*", F.inline(F.array(*labellings))))
+    cells = silhouette.estimate(kmeans.label_all(points, fits), max(fits))
     means = dict(cells.groupBy("grouping").agg(silhouette.mean_silhouette()).collect())
     rows = [
         (k, cluster, round(size), *centre, fit.inertia, means[k])
@@ -107,19 +105,23 @@ def agreement(clustered: DataFrame) -> DataFrame:
     )
 
 
-def customer_silhouettes(customers: DataFrame) -> DataFrame:
-    """Every customer's exact silhouette with segments as the groups."""
-    labelled = _labelled(customers)
-    points = silhouette.exact(distinct_points(labelled, "grouping", "label")).drop("weight")
-    return lookup(labelled, points, ["grouping", "label", *FEATURES]).select(
+def customer_silhouettes(scores: DataFrame) -> DataFrame:
+    """Every scored customer's exact silhouette, with segments as the groups."""
+    scaling = Scaling.fit(scores)
+    days, orders, spend = scaling.ranges
+    # No longer than one day or one order, and holding a bounded number of distinct spends.
+    strip_length = min(1 / days, 1 / orders, BLOCK_WIDTH / spend)
+    customers = _labelled(scaling.apply(scores))
+    points = silhouette.exact(distinct_points(customers, "grouping", "label"), len(SEGMENTS), strip_length)
+    return lookup(customers, points, ["grouping", "label", *FEATURES]).select(
         "customer_id", "segment", "own_distance", "other_distance", "silhouette"
     )
 
 
 def segment_silhouettes(customers: DataFrame) -> DataFrame:
     """The estimated mean silhouette of each segment, and of ``All`` customers."""
-    cells = silhouette.estimate(_labelled(customers).withColumn("weight", F.lit(1).cast("long")))
-    name = F.coalesce(F.get(F.lit(list(SEGMENTS)), F.col("label") - 1), F.lit("All"))
+    cells = silhouette.estimate(_labelled(customers).withColumn("weight", F.lit(1)), len(SEGMENTS))
+    name = F.coalesce(F.get(F.lit(list(SEGMENTS)), "label"), F.lit("All"))
     return (
         cells.rollup("label")
         .agg(F.sum("weight").alias("customers"), silhouette.mean_silhouette())
@@ -128,4 +130,5 @@ def segment_silhouettes(customers: DataFrame) -> DataFrame:
 
 
 def _labelled(customers: DataFrame) -> DataFrame:
-    return customers.withColumns({"grouping": F.lit(0), "label": segment_position("segment")})
+    labels = [F.lit(0).alias("grouping"), (segment_position("segment") - 1).alias("label")]
+    return customers.select("customer_id", "segment", *FEATURES, *labels)

@@ -1,6 +1,6 @@
 """Deciding which invoice lines are purchases. One filter and one projection; no shuffle."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.profiles import MAIN, Profile
-from patronage.schemas import LINE_REVENUE
+from patronage.schemas import CLEANED_LINES, LINE_REVENUE
 
 KEPT = "kept"
 
@@ -71,16 +71,11 @@ def clean_lines(raw: DataFrame, profile: Profile = MAIN) -> DataFrame:
     return kept.withColumns({"invoice_date": F.to_date("invoice_date"), "line_revenue": revenue})
 
 
-def clean_feed(feed: DataFrame, profile: Profile = MAIN) -> DataFrame:
-    """The purchase lines of the till feed, batch or stream, each ``line_id`` once."""
-    return first_deliveries(clean_lines(feed, profile))
-
-
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """One row per ``line_id``, given that a line sent again is equal in every column."""
-    # A stream remembers only the ids. A batch compares whole rows, which Spark can do by hashing
-    # where picking one row per id would sort.
-    return feed.dropDuplicates(["line_id"]) if feed.isStreaming else feed.distinct()
+def clean_feed(feed: DataFrame, profile: Profile = MAIN, columns: Sequence[str] = CLEANED_LINES.names) -> DataFrame:
+    """``line_id`` and the given columns of the till feed's purchase lines, each line once."""
+    # A line sent again is equal in every column. Spark finds equal rows by hashing, whereas picking one
+    # row per id would sort.
+    return clean_lines(feed, profile).select("line_id", *columns).distinct()
 
 
 def dated(lines: DataFrame) -> DataFrame:

@@ -53,13 +53,12 @@ def approximate_scores(metrics: DataFrame, profile: Profile = MAIN, rank_error:
     frequency, id_bytes = F.col("frequency"), F.col("customer_id").cast("binary")
     key = F.struct(frequency.alias("frequency"), id_bytes.alias("id"))
     edges = [F.struct(F.lit(cut.frequency).cast("long").alias("frequency"), F.lit(cut.stem).alias("id")) for cut in cut_offs]
-    return with_scores(
-        customers,
+    given = (
         scores.score_at_most(F.col("recency_days"), [F.lit(edge) for edge in recency or ()]),
         scores.score_at_least(key, edges),
         scores.score_above(F.col("monetary_value"), [F.lit(edge) for edge in spend or ()]),
-        profile,
     )
+    return with_scores(customers, given, profile)
 
 
 @dataclass(frozen=True)

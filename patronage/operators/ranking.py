@@ -1,43 +1,32 @@
 """Unique ranks over a whole table, without sending it through one task."""
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.joins import lookup
 from patronage.sources.shared import pin
 
 
-def with_rank(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
-    """Add ``rank`` (from 1) and ``group_size`` within each group of the non-null ``by`` columns.
+def with_rank(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The rows, pinned, with their ``rank`` from 1 in an order that must end in a unique key.
 
-    ``order`` must end in a unique key. The rows are range-partitioned on group and order together,
-    which splits a huge group or a huge tie evenly, and numbered within each slice. Only the slice
-    sizes are then added up. The slices are pinned first: their bounds come from a sample, so a
-    second evaluation could cut elsewhere and no longer fit the sizes.
+    The rows are range-partitioned on the whole order, which splits even a huge tie evenly, and are
+    numbered within each slice. Only the slices' sizes are collected and added up. Pinning comes
+    first because the bounds are sampled: a second evaluation could cut the slices elsewhere.
     """
-    keys = [*by, *order]
     sliced = pin(
-        rows.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
-    group = Window.partitionBy(*by)
-    rows_before = F.sum("size").over(group.orderBy("_slice")) - F.col("size")
-    shifts = (
-        sliced.groupBy(*by, "_slice")
-        .agg(F.count("*").alias("size"), F.min("_row").alias("first_row"))
-        .select(
-            *by,
-            "_slice",
-            (rows_before - F.col("first_row") + 1).alias("_shift"),
-            F.sum("size").over(group).alias("group_size"),
-        )
-    )
-    if by:
-        shifted = lookup(sliced, shifts, [*by, "_slice"])
-    else:
-        # Without groups there is exactly one row per partition to broadcast.
-        shifted = sliced.join(F.broadcast(shifts), "_slice", "left")
-    return shifted.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias("rank"), "group_size")
+    slices = sorted(sliced.groupBy("_slice").agg(F.min("_row"), F.count("*")).collect())
+    shifts = [0] * (slices[-1][0] + 1 if slices else 0)
+    first_ranks = accumulate((size for _, _, size in slices), initial=1)
+    for (number, first_row, _), first_rank in zip(slices, first_ranks, strict=False):
+        shifts[number] = first_rank - first_row
+    # As JSON the shifts reach the JVM in one call, however many partitions there are.
+    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<long>"), "_slice")
+    return sliced.select(*rows.columns, (F.col("_row") + shift).alias("rank"))

@@ -1,6 +1,8 @@
 """Scoring customers by quartiles of recency, frequency and spend, and naming their segment."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +14,14 @@ from patronage.operators.metrics import customer_metrics
 from patronage.operators.quantiles import PERCENTILE, QUARTILES, percentiles, value_counts
 from patronage.operators.ranking import with_rank
 from patronage.profiles import MAIN, Profile
-from patronage.schemas import LONG, METRICS, TEXT, table
+from patronage.schemas import METRICS, TEXT, table
 from patronage.sources.shared import pin
 
 # The three quartiles of each metric, by the metric's name.
 Edges = Mapping[str, Sequence[Column]]
 
-QUARTILE_TABLE = table(metric=TEXT, value_count=LONG, p25=PERCENTILE, p50=PERCENTILE, p75=PERCENTILE)
+QUARTILE_TABLE = table(metric=TEXT, p25=PERCENTILE, p50=PERCENTILE, p75=PERCENTILE)
+_CUTS = QUARTILE_TABLE.names[1:]
 
 
 def segment_customers(raw: DataFrame, profile: Profile = MAIN) -> DataFrame:
@@ -27,27 +30,31 @@ def segment_customers(raw: DataFrame, profile: Profile = MAIN) -> DataFrame:
 
 
 def score_customers(metrics: DataFrame, profile: Profile = MAIN, by: Sequence[str] = ()) -> DataFrame:
-    """Add the scores, total, code and segment, judging each ``by`` group against its own quartiles."""
+    """Add the scores, total, code and segment, judging each ``by`` group against its own quartiles.
+
+    The metrics are computed once and pinned, so the result is cheap to read repeatedly.
+    """
     if profile.score_by_threshold:
-        customers, edges = _with_edges(pin(metrics), METRICS, by)
-        return with_scores(customers, *threshold_scores(edges), profile, keep=metrics.columns)
-    ranked = rank_by_frequency(metrics, profile, by)
-    customers, edges = _with_edges(ranked, ("recency_days", "monetary_value"), by)
-    return with_scores(
-        customers,
+        customers = pin(metrics)
+        customers, edges = _attach(customers, quartiles(customers, METRICS, by), METRICS, by)
+        return with_scores(customers, threshold_scores(edges), profile, keep=metrics.columns)
+
+    by_value = ["recency_days", "monetary_value"]
+    customers = with_rank(metrics, [*by, *frequency_order(profile)])
+    found = quartiles(customers, by_value, by).unionByName(_rank_quartiles(customers, by))
+    customers, edges = _attach(customers, found, [*by_value, "rank"], by)
+    given = (
         scores.score_at_most(F.col("recency_days"), edges["recency_days"]),
-        scores.score_rank(F.col("rank"), F.col("group_size")),
+        scores.score_above(F.col("rank"), edges["rank"]),
         scores.score_above(F.col("monetary_value"), edges["monetary_value"]),
-        profile,
-        keep=metrics.columns,
     )
+    return with_scores(customers, given, profile, keep=metrics.columns)
 
 
-def rank_by_frequency(metrics: DataFrame, profile: Profile = MAIN, by: Sequence[str] = ()) -> DataFrame:
-    """Add a unique ``rank`` by order count, with ties settled by customer id, and ``group_size``."""
+def frequency_order(profile: Profile = MAIN) -> list[Column]:
+    """Sort keys that order customers by their number of orders, and settle every tie by id."""
     customer = F.col("customer_id")
-    ties = scores.numeric_id_order(customer) if profile.numeric_id_order else [customer]
-    return with_rank(metrics, ["frequency", *ties], by)
+    return [F.col("frequency"), *(scores.numeric_id_order(customer) if profile.numeric_id_order else [customer])]
 
 
 def threshold_scores(edges: Edges) -> tuple[Column, Column, Column]:
@@ -60,46 +67,49 @@ def threshold_scores(edges: Edges) -> tuple[Column, Column, Column]:
 
 
 def with_scores(
-    customers: DataFrame,
-    recency: Column,
-    frequency: Column,
-    spend: Column,
-    profile: Profile = MAIN,
-    keep: Sequence[str] = ("*",),
+    customers: DataFrame, given: Sequence[Column], profile: Profile = MAIN, keep: Sequence[str] = ("*",)
 ) -> DataFrame:
-    """The ``keep`` columns, the three given scores, and the total, code and segment they imply."""
-    total = F.col("r_score") + F.col("f_score") + F.col("m_score")
-    return customers.select(
-        *keep, recency.alias("r_score"), frequency.alias("f_score"), spend.alias("m_score")
-    ).withColumns(
+    """The ``keep`` columns, the given recency, frequency and spend scores, and all that follows from them."""
+    names = ("r_score", "f_score", "m_score")
+    recency, frequency, spend = map(F.col, names)
+    total = recency + frequency + spend
+    scored = customers.select(*keep, *[score.alias(name) for score, name in zip(given, names, strict=True)])
+    return scored.withColumns(
         {
             "rfm_total": total,
-            "rfm_code": F.concat(*[F.col(f"{letter}_score").cast("string") for letter in "rfm"]),
+            "rfm_code": (recency * 100 + frequency * 10 + spend).cast("string"),
             "segment": scores.segment_of(total, profile.tier_floors),
         }
     )
 
 
 def quartiles(metrics: DataFrame, columns: Sequence[str] = METRICS, by: Sequence[str] = ()) -> DataFrame:
-    """``(*by, metric, value_count, p25, p50, p75)``, exactly."""
-    return percentiles(value_counts(metrics, columns, by), QUARTILES, by)
+    """``(*by, metric, p25, p50, p75)``, exactly."""
+    return percentiles(value_counts(metrics, columns, by), QUARTILES, by).drop("value_count")
 
 
 def literal_edges(overall_quartiles: DataFrame) -> Edges:
-    """Ungrouped :func:`quartiles`, one row per metric, as constants; null for a metric with no values."""
-    found = {row["metric"]: row.asDict() for row in overall_quartiles.collect()}
-    return {
-        metric: [F.lit(found.get(metric, {}).get(f"p{percent}")) for percent in QUARTILES]
-        for metric in METRICS
-    }
+    """Ungrouped :func:`quartiles`, one row per metric, as constants. A metric without values has no edges."""
+    return defaultdict(list, {row["metric"]: [F.lit(row[cut]) for cut in _CUTS] for row in overall_quartiles.collect()})
+
 
+def _rank_quartiles(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A group's ranks are consecutive, so their quartiles follow from the first and the last.
 
-def _with_edges(customers: DataFrame, columns: Sequence[str], by: Sequence[str]) -> tuple[DataFrame, Edges]:
-    """The customers together with expressions for the quartiles of their group."""
-    found = quartiles(customers, columns, by)
+    Cutting there is not the same as ``ntile(4)``: six customers score 1, 1, 2, 3, 4, 4.
+    """
+    first, last = F.min("rank"), F.max("rank")
+    cuts = [(first + (last - first) * (Decimal(percent) / 100)).cast(PERCENTILE).alias(f"p{percent}") for percent in QUARTILES]
+    return ranked.groupBy(*by).agg(F.lit("rank").alias("metric"), *cuts)
+
+
+def _attach(customers: DataFrame, found: DataFrame, metrics: Sequence[str], by: Sequence[str]) -> tuple[DataFrame, Edges]:
+    """The customers, and expressions over them for the quartiles of their group."""
     if not by:
         return customers, literal_edges(found)
-    cuts = [F.max(f"p{percent}").alias(f"p{percent}") for percent in QUARTILES]
-    per_group = found.groupBy(*by).pivot("metric", list(columns)).agg(*cuts)
-    edges = {metric: [F.col(f"{metric}_p{percent}") for percent in QUARTILES] for metric in columns}
+    wide = {
+        f"{metric}_{cut}": F.max(F.when(F.col("metric") == metric, F.col(cut))) for metric in metrics for cut in _CUTS
+    }
+    per_group = found.groupBy(*by).agg(*[edge.alias(name) for name, edge in wide.items()])
+    edges = {metric: [F.col(f"{metric}_{cut}") for cut in _CUTS] for metric in metrics}
     return lookup(customers, per_group, by), edges

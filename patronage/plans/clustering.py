@@ -16,6 +16,7 @@ from patronage.operators.metrics import customer_totals, with_recency
 from patronage.plans import stages
 from patronage.plans.common import measured_customers, purchases, scored_customers
 from patronage.profiles import FEED_SNAPSHOT, MAIN, Profile
+from patronage.schemas import INVOICE_TOTALS
 from patronage.sources.inputs import feed_lines
 from patronage.sources.shared import pin
 from patronage.sources.workspace import Target, Workspace
@@ -74,9 +75,10 @@ def place_recent_customers(
 ) -> DataFrame:
     """Place every customer with a dated feed line by the target's stored model, without refitting."""
     model = ClusterModel.from_table(Workspace.at(spark, target).folders.read("cluster_model"))
-    feed = clean_feed(feed_lines(spark, source), profile).withColumn("recent", F.col("invoice_date").isNotNull())
+    feed = clean_feed(feed_lines(spark, source), profile, INVOICE_TOTALS.names)
     lines = purchases(spark, source, profile).unionByName(feed, allowMissingColumns=True)
-    totals = customer_totals(lines, F.bool_or("recent").alias("recent")).where("recent")
+    recent = F.bool_or(F.col("line_id").isNotNull() & F.col("invoice_date").isNotNull())
+    totals = customer_totals(lines, recent.alias("recent")).where("recent")
     return model.assign(with_recency(totals, today)).select(*_PLACEMENT)
 
 
@@ -87,4 +89,4 @@ def segment_inertia(spark: SparkSession, source: str, profile: Profile = MAIN) -
 
 def customer_silhouette(spark: SparkSession, source: str, profile: Profile = MAIN) -> DataFrame:
     """Every customer's exact silhouette. A negative one marks a customer closer to another segment."""
-    return validation.customer_silhouettes(with_features(scored_customers(spark, source, profile)))
+    return validation.customer_silhouettes(scored_customers(spark, source, profile))

@@ -60,7 +60,7 @@ class WeeklyScores:
         batch, posted = self._weeks.next_batch(), F.col("posted_at")
         # The range lets Parquet skip the rest of the feed.
         in_range = (posted >= midnight(weeks[0])) & (posted < midnight(weeks[-1] + timedelta(7)))
-        lines = clean_feed(feed.where(in_range & week_start(posted).isin(weeks)), self.profile)
+        lines = clean_feed(feed.where(in_range & week_start(posted).isin(weeks)), self.profile, INVOICE_TOTALS.names)
         self._merge(self._invoices.write(invoice_totals(lines), batch), batch)
         self.rescore(before=batch + 1)
         self._record(weeks, batch)

@@ -1,8 +1,8 @@
 """What is handed to other systems, in DuckDB SQL."""
 
-from patronage.plans.common_sql import CUSTOMER_SCORES, RETENTION_CELLS, percent, ratio
+from patronage.plans.common_sql import CUSTOMER_SCORES, RETENTION_CELLS
 from patronage.plans.retention_sql import RETENTION_CURVE
-from patronage.plans.segmentation_sql import SEGMENT_SUMMARY, STRICT_SCORES
+from patronage.plans.segmentation_sql import SEGMENT_SUMMARY
 
 EXPORT_RECEIPTS = " UNION ALL ".join(
     f"""SELECT '{name}' AS export_name, (SELECT string_agg(column_name, ',') FROM (DESCRIBE {rows})) AS header,
@@ -16,15 +16,6 @@ EXPORT_RECEIPTS = " UNION ALL ".join(
     )
 )
 
-STRICT_REVENUE_REPORT = f"""
-    SELECT segment, size AS customer_count, {percent("size", "sum(size) OVER ()", 1, half_up=True)} AS customer_pct,
-           {ratio("days", "dated", 1, half_up=True)} AS avg_recency_days, {ratio("orders", "size", 1, half_up=True)} AS avg_orders,
-           {ratio("spend", "size", 2, half_up=True)} AS avg_spend, spend::DECIMAL(22, 2) AS total_revenue,
-           {percent("spend", "sum(spend) OVER ()", 1, half_up=True)} AS revenue_share_pct
-    FROM (SELECT segment, count(*) AS size, count(recency_days) AS dated, sum(recency_days) AS days,
-                 sum(frequency) AS orders, sum(monetary_value) AS spend
-          FROM ({STRICT_SCORES}) GROUP BY segment)"""
-
 CAMPAIGN_AUDIENCES = f"""
     SELECT contact_id, customer_id, segment, recency_days,
            CASE segment WHEN 'Champions' THEN 'vip' WHEN 'Loyal' THEN 'upsell' WHEN 'Dormant' THEN 'low_cost_email'

@@ -37,6 +37,12 @@ def lines_with_cohort(spark: SparkSession, source: str, profile: Profile = MAIN)
     return cohorts.tag_lines(purchases(spark, source, profile))
 
 
+def customer_cohorts(spark: SparkSession, source: str, profile: Profile = MAIN) -> DataFrame:
+    """The month of each customer's first dated purchase."""
+    firsts = cohorts.customer_cohorts(purchases(spark, source, profile))
+    return firsts.withColumn("cohort_month", month_label("cohort_month"))
+
+
 def customer_active_months(spark: SparkSession, source: str, profile: Profile = MAIN) -> DataFrame:
     """The months in which each customer bought, with their cohort: the rows that retention counts."""
     months = cohorts.customer_months(purchases(spark, source, profile))
@@ -66,6 +72,16 @@ def retention_curve(spark: SparkSession, source: str, profile: Profile = MAIN) -
     return cohorts.curve(cohorts.retention(purchases(spark, source, profile), profile), profile)
 
 
+def notebook_retention_curve(spark: SparkSession, source: str, profile: Profile = EXPLORATORY) -> DataFrame:
+    """The retention curve under the exploratory rules: the unrounded mean of the heatmap's columns."""
+    return retention_curve(spark, source, profile)
+
+
+def retention_first_year(spark: SparkSession, source: str, profile: Profile = MAIN) -> DataFrame:
+    """The headline curve: mean retention to one decimal at the first thirteen month indexes."""
+    return cohorts.first_year(cohorts.retention(purchases(spark, source, profile), profile))
+
+
 def retention_by_index(spark: SparkSession, source: str, profile: Profile = STRICT) -> DataFrame:
     """Mean retention per month index under the strict rules, and how many cohorts stand behind each."""
     return cohorts.mean_by_index(cohorts.retention(purchases(spark, source, profile), profile))

@@ -33,6 +33,17 @@ ACTIVE_MONTHS = f"""
     SELECT DISTINCT customer_id, strftime(invoice_date, '%Y-%m') AS active_month, cohort_month, cohort_index
     FROM ({LINES_WITH_COHORT}) WHERE invoice_date IS NOT NULL"""
 
+CUSTOMER_COHORTS = f"SELECT DISTINCT customer_id, cohort_month FROM ({ACTIVE_MONTHS})"
+
+EXPLORATORY_RETENTION_CURVE = f"""
+    SELECT cohort_index AS months_since_acquisition, avg(retention_pct) AS avg_retention_pct,
+           min(retention_pct) AS min_retention_pct, max(retention_pct) AS max_retention_pct
+    FROM ({retention(EXPLORATORY_LINES, decimals=1)}) GROUP BY 1"""
+
+FIRST_YEAR_RETENTION = f"""
+    SELECT months_since_acquisition, avg_retention_pct FROM ({curve(RETENTION_CELLS, 1, half_up=True)})
+    QUALIFY rank() OVER (ORDER BY months_since_acquisition) <= 13"""
+
 STRICT_MEAN_RETENTION = f"""
     SELECT cohort_index AS months_since_acquisition,
            {ratio("sum(retention_pct)", "count(*)", 1, half_up=True)}::DECIMAL(4, 1) AS avg_retention_pct,

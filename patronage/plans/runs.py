@@ -130,6 +130,17 @@ def full_run(
     return stages.read_export(workspace, "segment_summary", profile)
 
 
+def run_stage(
+    spark: SparkSession, source: str, target: Workspace | str, stage: str, profile: Profile = MAIN
+) -> DataFrame:
+    """Run one stage on the target's stored tables: load, clean, score, cohorts, clusters or export."""
+    listed = {each.name: each for each in stage_list(Workspace.at(spark, target), source, profile)}
+    if stage not in listed:
+        raise ValueError(f"Unknown stage {stage!r}; expected one of {', '.join(listed)}")
+    listed[stage].run()
+    return small_frame(spark, [(stage, listed[stage].count())], table(stage=TEXT, row_count=LONG))
+
+
 def strict_full_run(
     spark: SparkSession, source: str, target: Target = None, profile: Profile = STRICT, namespace: str | None = None
 ) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from patronage.operators import movement, segments
 from patronage.operators.metrics import customer_metrics
-from patronage.operators.scoring import rank_by_frequency, score_customers
+from patronage.operators.ranking import with_rank
+from patronage.operators.scoring import frequency_order, score_customers
 from patronage.plans import stages
 from patronage.plans.common import measured_customers, purchases, scored_customers
 from patronage.profiles import EXPLORATORY, MAIN, STRICT, Profile
@@ -50,8 +51,8 @@ def rfm_by_country(spark: SparkSession, source: str, profile: Profile = MAIN) ->
 
 def frequency_rank(spark: SparkSession, source: str, profile: Profile = MAIN) -> DataFrame:
     """Every customer's unique position by number of orders, fewest first, with ties settled by id."""
-    ranked = rank_by_frequency(measured_customers(spark, source, profile).select("customer_id", "frequency"), profile)
-    return ranked.select("customer_id", "frequency", F.col("rank").alias("frequency_rank"))
+    customers = measured_customers(spark, source, profile).select("customer_id", "frequency")
+    return with_rank(customers, frequency_order(profile)).withColumnRenamed("rank", "frequency_rank")
 
 
 def segment_summary(spark: SparkSession, source: str, profile: Profile = MAIN) -> DataFrame:
@@ -59,6 +60,24 @@ def segment_summary(spark: SparkSession, source: str, profile: Profile = MAIN) -
     return segments.summary(scored_customers(spark, source, profile), profile.rounding)
 
 
+def segment_counts(spark: SparkSession, source: str, profile: Profile = MAIN) -> DataFrame:
+    """The number of customers in each segment, largest first."""
+    return segments.segment_counts(scored_customers(spark, source, profile))
+
+
+def segment_members(
+    spark: SparkSession, source: str, profile: Profile = MAIN, segment: str = "Champions"
+) -> DataFrame:
+    """The scored customers of one segment."""
+    return segments.members(scored_customers(spark, source, profile), segment)
+
+
+def segment_revenue_report(spark: SparkSession, source: str, profile: Profile = STRICT) -> DataFrame:
+    """Customers, mean metrics and revenue per segment under the strict rules, highest revenue first."""
+    report = segments.revenue_report(scored_customers(spark, source, profile), profile.rounding)
+    return report.withColumnRenamed("customer_count", "customers").drop("customer_pct")
+
+
 def segment_shares(spark: SparkSession, source: str, profile: Profile = MAIN) -> DataFrame:
     """Each segment's share of customers and of revenue. All four are listed, best first."""
     return segments.shares(scored_customers(spark, source, profile), profile.rounding)

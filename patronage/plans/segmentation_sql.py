@@ -44,6 +44,24 @@ SEGMENT_SUMMARY = f"""
            {percent("count(*)", "sum(count(*)) OVER ()", 1)} AS customer_share_pct
     FROM ({CUSTOMER_SCORES}) GROUP BY segment"""
 
+SEGMENT_COUNTS = f"SELECT segment, count(*) AS customers FROM ({CUSTOMER_SCORES}) GROUP BY segment"
+
+CHAMPIONS = f"SELECT * FROM ({CUSTOMER_SCORES}) WHERE rfm_total >= 10"
+
+STRICT_SEGMENT_SUMMARY = f"""
+    SELECT segment, size AS customer_count,
+           {percent("size", "sum(size) OVER ()", 1, half_up=True)} AS customer_pct,
+           {ratio("days", "dated", 1, half_up=True)} AS avg_recency_days,
+           {ratio("orders", "size", 1, half_up=True)} AS avg_orders,
+           {ratio("spend", "size", 2, half_up=True)} AS avg_spend, spend::DECIMAL(22, 2) AS total_revenue,
+           {percent("spend", "sum(spend) OVER ()", 1, half_up=True)} AS revenue_share_pct
+    FROM (SELECT segment, count(*) AS size, count(recency_days) AS dated, sum(recency_days) AS days,
+                 sum(frequency) AS orders, sum(monetary_value) AS spend
+          FROM ({STRICT_SCORES}) GROUP BY segment)"""
+
+STRICT_REVENUE_REPORT = f"""
+    SELECT * EXCLUDE (customer_pct) RENAME (customer_count AS customers) FROM ({STRICT_SEGMENT_SUMMARY})"""
+
 SEGMENT_SHARES = f"""
     SELECT segment, position, customer_count AS customers, total_revenue AS revenue,
            customer_share_pct AS cust_pct, revenue_share_pct AS rev_pct

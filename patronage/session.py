@@ -16,7 +16,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Spark releases a checkpoint's files once no DataFrame reads them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # A full run has more distinct stages than the 100 whose generated code Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.schemas import STORED_TABLES
-from patronage.sources.shared import literal_pattern, matching_paths
+from patronage.sources.shared import literal_pattern
 
 
 class TableStore(Protocol):
@@ -39,9 +39,9 @@ class FolderStore:
         reader = self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
         return reader.parquet(literal_pattern(f"{self.root}/{name}"))
 
-    def names(self) -> list[str]:
-        """The tables present, in alphabetical order."""
-        return sorted(path.rsplit("/", 1)[1] for path in matching_paths(self.spark, self.root, "*"))
+    def written(self) -> list[str]:
+        """The tables that have been written through this object, in alphabetical order."""
+        return sorted(self._schemas)
 
 
 class CatalogStore:
@@ -55,14 +55,14 @@ class CatalogStore:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} {place}")
 
     def recreate(self) -> None:
-        """Drop the four stored tables if they exist, and create them empty with their comments."""
-        for name, (schema, comment) in STORED_TABLES.items():
-            table = self.qualified(name)
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self.spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet COMMENT {_text(comment)}")
+        """Drop the four stored tables if they exist, and create them empty."""
+        for name in STORED_TABLES:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+            self._create(name)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Overwrite the table's rows, keeping its definition, and return the table as stored."""
+        """Overwrite the table's rows, creating it if missing and otherwise keeping its definition."""
+        self._create(name)
         rows.select(*self.read(name).columns).write.insertInto(self.qualified(name), overwrite=True)
         return self.read(name)
 
@@ -74,6 +74,11 @@ class CatalogStore:
         """The table's name as SQL text."""
         return f"{self.namespace}.{_identifier(name)}"
 
+    def _create(self, name: str) -> None:
+        schema, comment = STORED_TABLES[name]
+        definition = f"({schema.toDDL()}) USING parquet COMMENT {_text(comment)}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} {definition}")
+
 
 def describe_table(store: TableStore, name: str) -> DataFrame:
     """One row per column of a stored table, with the table's row count."""

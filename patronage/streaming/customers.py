@@ -32,7 +32,7 @@ CENTRES = table(cluster=INT, customers=LONG, **dict.fromkeys(CENTRE, DOUBLE), dr
 GRID_STEPS = 100
 
 
-def live_purchases(spark: SparkSession, source: str, profile: Profile) -> DataFrame:
+def _live_purchases(spark: SparkSession, source: str, profile: Profile) -> DataFrame:
     """The cleaned feed as a stream, redeliveries included."""
     return clean_lines(stream_input(spark, source, "invoice_feed"), profile)
 
@@ -43,7 +43,7 @@ def stream_rfm_metrics(
     """Each customer's last purchase, exact order count and spend over the feed."""
     workspace = Workspace.at(spark, target)
     stored = workspace.keyed_table("customer_totals", CUSTOMER_TOTALS, ["customer_id"])
-    on_changes(running_totals(live_purchases(spark, source, profile)), workspace, "rfm_metrics", stored.upsert)
+    on_changes(running_totals(_live_purchases(spark, source, profile)), workspace, "rfm_metrics", stored.upsert)
     return stored.read()
 
 
@@ -62,8 +62,8 @@ def stream_segment_scoring(
         QUARTILE_TABLE,
         lambda: quartiles(customer_metrics(history.read(), profile.snapshot)),
     )
-    metrics = with_recency(running_totals(live_purchases(spark, source, profile), history.stream_batch(0)), today)
-    scores = with_scores(metrics, *threshold_scores(literal_edges(frozen.read())), profile)
+    metrics = with_recency(running_totals(_live_purchases(spark, source, profile), history.stream_batch(0)), today)
+    scores = with_scores(metrics, threshold_scores(literal_edges(frozen.read())), profile)
     stored = workspace.keyed_table("rfm_scores", SCORES, ["customer_id"])
     on_changes(scores, workspace, "segment_scoring", stored.upsert)
     return stored.read()
@@ -80,7 +80,7 @@ def stream_cohort_retention(
     history = stored_history(
         workspace, "history_months", ACTIVITY, lambda: cohorts.activity(purchases(spark, source, profile)).distinct()
     )
-    activity = history.stream_batch(0).unionByName(cohorts.activity(live_purchases(spark, source, profile)))
+    activity = history.stream_batch(0).unionByName(cohorts.activity(_live_purchases(spark, source, profile)))
     cells = workspace.batch_table("cohort_retention", RETENTION)
 
     def recount(customers: DataFrame, batch: int) -> None:
@@ -136,7 +136,7 @@ def stream_cluster_update(
             rows = [(cluster, round(settled.sizes[cluster]), *rest) for cluster, rest in enumerate(table_)]
         centres.write(small_frame(spark, rows, CENTRES), batch)
 
-    totals = running_totals(live_purchases(spark, source, profile), history.stream_batch(0))
+    totals = running_totals(_live_purchases(spark, source, profile), history.stream_batch(0))
     on_changes(totals, workspace, "cluster_update", follow)
     return centres.read_latest()
 

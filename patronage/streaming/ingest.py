@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators import profiling
-from patronage.operators.cleaning import clean_feed, first_deliveries, outcome
+from patronage.operators.cleaning import clean_lines, outcome
 from patronage.operators.conversion import convert_workbooks
 from patronage.profiles import MAIN, Profile
-from patronage.schemas import CLEANED_LINES, FLAG, INT, LONG, RAW_LINES, SHEET_CELLS, TEXT, table
+from patronage.schemas import CLEANED_LINES, INT, LONG, RAW_LINES, SHEET_CELLS, TEXT, table
 from patronage.sources.inputs import stream_input
 from patronage.sources.workbooks import INVOICE_SHEET, open_sheets, stream_workbooks
 from patronage.sources.workspace import Target, Workspace
 from patronage.streaming.runtime import on_changes, run
+from patronage.streaming.state import unseen
 
 LOADED_LINES = table(table(file_id=LONG, row_no=INT), RAW_LINES)
 REJECTED_ROWS = table(table(file_id=LONG, row_no=INT, reason=TEXT), SHEET_CELLS)
@@ -48,7 +49,8 @@ def stream_clean_lines(
 ) -> DataFrame:
     """Append the feed's purchase lines to the live cleaned table, each ``line_id`` once."""
     workspace = Workspace.at(spark, target)
-    lines = clean_feed(stream_input(spark, source, "invoice_feed"), profile).select("line_id", *CLEANED_LINES.names)
+    deliveries = clean_lines(stream_input(spark, source, "invoice_feed"), profile)
+    lines = unseen(deliveries.select("line_id", *CLEANED_LINES.names), "line_id")
     path = workspace.live_path("cleaned_transactions")
     run(lines.writeStream.format("parquet").option("path", path), workspace, "clean_lines")
     return spark.read.schema(lines.schema).parquet(path)
@@ -69,7 +71,7 @@ def stream_quality_monitor(
     first = F.col("is_first")
     counts = (
         deliveries.withColumn("is_first", F.lit(False))
-        .unionByName(first_deliveries(deliveries).withColumn("is_first", F.lit(True)))
+        .unionByName(unseen(deliveries, "line_id").withColumn("is_first", F.lit(True)))
         .groupBy("posted_day", "outcome")
         .agg(
             F.count_if(first).alias("line_count"),
@@ -85,7 +87,8 @@ def stream_quality_monitor(
 def stream_monthly_revenue(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
     """The uncleaned revenue of the feed per month. A late line corrects the month it is dated in."""
     workspace = Workspace.at(spark, target)
-    lines = first_deliveries(profiling.earning_lines(stream_input(spark, source, "invoice_feed")))
+    deliveries = profiling.earning_lines(stream_input(spark, source, "invoice_feed"))
+    lines = unseen(deliveries.select("line_id", "invoice_date", "quantity", "unit_price"), "line_id")
     revenue = profiling.revenue_by_month(lines)
     stored = workspace.keyed_table("monthly_revenue", revenue.schema, ["invoice_month"])
     on_changes(revenue, workspace, "monthly_revenue", stored.upsert)

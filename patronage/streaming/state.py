@@ -1,10 +1,27 @@
 """Stateful transformations of streams, built from Spark's own deduplication and aggregation."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.cleaning import first_deliveries
-from patronage.schemas import INVOICE_TOTALS, MONEY
+from patronage.schemas import MONEY
+
+
+def unseen(rows: DataFrame, *key: str) -> DataFrame:
+    """The rows whose key, by default the whole row, has not occurred before. Such rows must be equal.
+
+    Spark shuffles every copy of a key to one task before it drops any. Copies within an Arrow batch are
+    therefore removed first, which shrinks a hot key ten-thousandfold and spares the state most lookups.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from grouped.aggregate([]).combine_chunks().to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema).dropDuplicates(list(key) or None)
 
 
 def running_totals(lines: DataFrame, history: DataFrame | None = None) -> DataFrame:
@@ -14,24 +31,22 @@ def running_totals(lines: DataFrame, history: DataFrame | None = None) -> DataFr
     invoice totals. Invoices are remembered one state row each rather than as a set per customer, so an
     account with millions of them is spread over the cluster like everyone else.
     """
-    columns = INVOICE_TOTALS.names
-    amounts = first_deliveries(lines).select(*columns, F.lit(True).alias("in_feed"))
+    amounts = unseen(lines.select("line_id", "customer_id", "invoice_date", "line_revenue"), "line_id")
     invoices = lines.select("customer_id", "invoice_no")
     if history is not None:
-        amounts = amounts.unionByName(history, allowMissingColumns=True)
+        amounts = amounts.unionByName(history.drop("invoice_no"), allowMissingColumns=True)
         invoices = invoices.unionByName(history.select(*invoices.columns))
-    orders = invoices.where(F.col("invoice_no").isNotNull()).dropDuplicates().withColumn("orders", F.lit(1))
     return (
-        amounts.unionByName(orders, allowMissingColumns=True)
+        amounts.unionByName(unseen(invoices), allowMissingColumns=True)
         .groupBy("customer_id")
         .agg(
             F.max("invoice_date").alias("last_purchase"),
-            F.count("orders").alias("frequency"),
+            F.count("invoice_no").alias("frequency"),
             F.sum("line_revenue").cast(MONEY).alias("monetary_value"),
-            F.bool_or("in_feed").alias("in_feed"),
+            F.count("line_id").alias("feed_lines"),
         )
-        .where("in_feed")
-        .drop("in_feed")
+        .where(F.col("feed_lines") > 0)
+        .drop("feed_lines")
     )
 
 
@@ -41,7 +56,7 @@ def growing_sets(entries: DataFrame, key: str, day: str) -> DataFrame:
     Knowing both lets a sink retract what the old set implied without reading anything back. Each day is
     stamped with the micro-batch's time when first seen. A set is bounded by the calendar.
     """
-    stamped = entries.select(key, day).dropDuplicates().withColumn("seen_at", F.current_timestamp())
+    stamped = unseen(entries.select(key, day)).withColumn("seen_at", F.current_timestamp())
     sets = stamped.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(day, "seen_at"))).alias("members"))
     earlier = F.filter("members", lambda member: member["seen_at"] != F.current_timestamp())
     return sets.select(key, earlier[day].alias("before"), F.col("members")[day].alias("after"))

@@ -1,14 +1,41 @@
 """Comparing results with each other and with DuckDB."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from patronage.operators.joins import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from patronage.schemas import INPUTS
 
+# Makes small tables take the paths that huge ones would.
+NO_BROADCASTS = {
+    BROADCAST_ROWS_SETTING: "2",
+    HOT_KEY_ROWS_SETTING: "20",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
 
 def run_sql(sql: str, source: str) -> pa.Table:
     with duckdb.connect() as database:
@@ -24,6 +51,10 @@ def records(result: DataFrame | pa.Table) -> list[dict]:
     return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
 
 
+def to_pandas(result: DataFrame) -> pd.DataFrame:
+    return result.toArrow().to_pandas()
+
+
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order that ignores floating-point columns."""
     found = [tuple(record.values()) for record in records(result)]
