@@ -27,7 +27,7 @@ from patronage.profiles import EXPLORATORY, MAIN, STRICT
 from patronage.session import build_session
 from patronage.sources.database import DatabaseStore
 from patronage.sources.workspace import Workspace
-from patronage.streaming import campaigns, customers, ingest
+from patronage.streaming import campaigns, clusters, customers, ingest
 
 JOB_MODULES = (
     runs,
@@ -43,6 +43,7 @@ JOB_MODULES = (
     incremental,
     ingest,
     customers,
+    clusters,
     campaigns,
 )
 

@@ -58,7 +58,7 @@ def learn(training: DataFrame) -> Column:
         array_to_vector(F.array(*features)).alias("features"), F.col("churned").cast("double").alias("label")
     )
     model = LogisticRegression(regParam=PENALTY).fit(examples)
-    weighted = (feature * weight for feature, weight in zip(features, model.coefficients.toArray().tolist(), strict=True))
+    weighted = (feature * float(weight) for feature, weight in zip(features, model.coefficients, strict=True))
     return 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
 
 

@@ -1,5 +1,6 @@
 """The space in which customers are clustered: their three metrics scaled to 0..1, higher being better."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -44,16 +45,16 @@ def distinct_points(customers: DataFrame, *labels: str) -> DataFrame:
     return customers.groupBy(*labels, *FEATURES).agg(F.count("*").alias("weight"))
 
 
-def squared_distance(centre: "list[Column] | list[float]") -> Column:
+def squared_distance(centre: Sequence[Column | float]) -> Column:
     """From a row's features to a centre given as three columns or numbers."""
     gaps = [F.col(name) - part for name, part in zip(FEATURES, centre, strict=True)]
     return gaps[0] * gaps[0] + gaps[1] * gaps[1] + gaps[2] * gaps[2]
 
 
-def weighted_centre(names: tuple[str, ...] = CENTRE) -> list[Column]:
+def weighted_centre(names: Sequence[str] = CENTRE) -> list[Column]:
     """Aggregates: the mean of weighted points, under the given names."""
-    weight = F.col("weight")
-    return [(F.sum(weight * F.col(feature)) / F.sum(weight)).alias(name) for feature, name in zip(FEATURES, names, strict=True)]
+    means = (F.try_divide(F.sum(F.col("weight") * F.col(feature)), F.sum("weight")) for feature in FEATURES)
+    return [mean.alias(name) for mean, name in zip(means, names, strict=True)]
 
 
 def _placeable(metrics: DataFrame) -> DataFrame:

@@ -1,27 +1,22 @@
 """One pass of a numeric kernel over a distributed table, as iterative fitting needs it."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.sources.shared import pin
+from patronage.sources.shared import cached, pin
 
 # Rows handed to a kernel at once, so that its intermediate arrays stay in the processor's cache.
 ROWS_PER_CALL = 2048
 
 
-@contextmanager
-def held(frame: DataFrame) -> Iterator[DataFrame]:
+def held(frame: DataFrame) -> AbstractContextManager[DataFrame]:
     """A frame cached for many passes, on top of a pinned copy from which lost partitions are reread."""
-    cached = pin(frame).persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
+    return cached(pin(frame))
 
 
 def as_matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:

@@ -4,8 +4,8 @@ While active, a customer buys at a steady rate drawn from Gamma(r, alpha). After
 they leave for good with a probability drawn from Beta(a, b). Time is in days.
 """
 
-from collections.abc import Iterator
-from dataclasses import astuple, dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from datetime import date
 from itertools import combinations, product
 
@@ -20,7 +20,10 @@ from patronage.schemas import DOUBLE, LONG, table
 
 HISTORY = ("repeat_days", "active_days", "age_days")
 PARAMETERS = ("r", "alpha", "a", "b")
-FIT_TABLE = table(customers=LONG, repeat_customers=LONG, **dict.fromkeys(PARAMETERS, DOUBLE), mean_log_likelihood=DOUBLE)
+OUTLOOK = ("p_alive", "expected_purchases", "expected_value")
+FIT_TABLE = table(
+    customers=LONG, repeat_customers=LONG, **dict.fromkeys(PARAMETERS, DOUBLE), mean_log_likelihood=DOUBLE
+)
 
 MAX_STEPS = 200
 
@@ -31,6 +34,9 @@ TOLERANCE = 1e-7
 _LOG_BOUND = 20.0
 _STEP = 1e-3
 
+# Maps sets of log-parameters to their mean log-likelihoods, in one pass over the customers.
+Objective = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class PurchaseModel:
@@ -87,8 +93,8 @@ def forecast(histories: DataFrame, model: PurchaseModel, horizon_days: int = 365
     """Add the parameters, ``p_alive``, and the purchases and revenue expected within the horizon."""
     known = histories.withColumns({name: F.lit(getattr(model, name)).cast(DOUBLE) for name in PARAMETERS})
     if model.r is None:
-        return known.withColumns(dict.fromkeys(("p_alive", "expected_purchases", "expected_value"), F.lit(None).cast(DOUBLE)))
-    parameters = astuple(model)[2:6]
+        return known.withColumns(dict.fromkeys(OUTLOOK, F.lit(None).cast(DOUBLE)))
+    parameters = (model.r, model.alpha, model.a, model.b)
 
     def if_alive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,7 +109,7 @@ def forecast(histories: DataFrame, model: PurchaseModel, horizon_days: int = 365
         .withColumn("p_alive", _chance_alive(model))
         .withColumn("expected_purchases", F.col("p_alive") * F.col("if_alive"))
         .withColumn("expected_value", F.col("expected_purchases") * F.col("spend_per_day"))
-        .select(*known.columns, "p_alive", "expected_purchases", "expected_value")
+        .select(*known.columns, *OUTLOOK)
     )
 
 
@@ -145,26 +151,15 @@ def _chance_alive(model: PurchaseModel) -> Column:
     return F.when(x > 0, 1 / (1 + F.exp(log_odds_gone))).otherwise(1.0)
 
 
-def _maximise(objective) -> tuple[np.ndarray, float]:
-    """Newton's method from the best point of a coarse grid. Each call of ``objective`` is one pass."""
-    shapes, waits, dropouts = (0.1, 1.0, 10.0), (3.0, 30.0, 300.0, 3000.0), (0.1, 1.0, 10.0)
-    grid = np.log([(r, r * wait, a, a * odds) for r, wait, a, odds in product(shapes, waits, dropouts, (0.3, 3.0, 30.0))])
+def _maximise(objective: Objective) -> tuple[np.ndarray, float]:
+    """Newton's method from the best point of a coarse grid, trying many step lengths in each pass."""
+    starts = product((0.1, 1, 10), (3, 30, 300, 3000), (0.1, 1, 10), (0.3, 3, 30))
+    grid = np.log([(r, r * days_between, a, a * odds_of_staying) for r, days_between, a, odds_of_staying in starts])
     values = objective(grid)
     point, best = grid[values.argmax()], values.max()
-    axes, pairs = np.eye(4), list(combinations(range(4), 2))
-    probes = np.vstack([axes, [axes[i] + axes[j] for i, j in pairs]]) * _STEP
     lengths = 2.0 ** np.arange(2, -12, -1)
     for _ in range(MAX_STEPS):
-        above, below = objective(np.stack([point + probes, point - probes]))
-        slope = (above - below)[:4] / (2 * _STEP)
-        bends = (above + below - 2 * best) / _STEP**2
-        curvature = np.diag(bends[:4])
-        for (i, j), bend in zip(pairs, bends[4:], strict=True):
-            curvature[i, j] = curvature[j, i] = (bend - bends[i] - bends[j]) / 2
-        # Taking every curvature as downward keeps the step uphill on saddles and plateaus.
-        sharpness, directions = np.linalg.eigh(curvature)
-        step = directions @ np.clip(slope @ directions / np.maximum(np.abs(sharpness), 1e-8), -2, 2)
-        trials = np.clip(point + lengths[:, None] * step, -_LOG_BOUND, _LOG_BOUND)
+        trials = np.clip(point + lengths[:, None] * _newton_step(objective, point, best), -_LOG_BOUND, _LOG_BOUND)
         values = objective(trials)
         gain = values.max() - best
         if gain > 0:
@@ -172,3 +167,18 @@ def _maximise(objective) -> tuple[np.ndarray, float]:
         if gain < TOLERANCE:
             break
     return point, best
+
+
+def _newton_step(objective: Objective, point: np.ndarray, value: float) -> np.ndarray:
+    """The step to the top of the local quadratic, measured by central differences in one pass."""
+    axes, pairs = np.eye(4), list(combinations(range(4), 2))
+    probes = np.vstack([axes, [axes[i] + axes[j] for i, j in pairs]]) * _STEP
+    above, below = objective(np.stack([point + probes, point - probes]))
+    slope = (above - below)[:4] / (2 * _STEP)
+    bends = (above + below - 2 * value) / _STEP**2
+    curvature = np.diag(bends[:4])
+    for (i, j), bend in zip(pairs, bends[4:], strict=True):
+        curvature[i, j] = curvature[j, i] = (bend - bends[i] - bends[j]) / 2
+    # Taking every curvature as downward keeps the step uphill on saddles and plateaus.
+    sharpness, directions = np.linalg.eigh(curvature)
+    return directions @ np.clip(slope @ directions / np.maximum(np.abs(sharpness), 1e-8), -2, 2)

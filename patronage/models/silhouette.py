@@ -187,6 +187,6 @@ def _with_silhouette(summed: DataFrame, everyone: DataFrame, labels: int) -> Dat
     contrast = F.coalesce(F.try_divide(outside - inside, F.greatest(inside, outside)), F.lit(0.0))
     return (
         summed.join(F.broadcast(sizes), "grouping")
-        .select(*_PLACE, "label", "weight", F.least(*own).alias("own_distance"), F.least(*others).alias("other_distance"))
-        .withColumn("silhouette", F.when(outside.isNotNull(), contrast))
+        .withColumns({"own_distance": F.least(*own), "other_distance": F.least(*others)})
+        .select(*_PLACE, "label", "weight", inside, outside, F.when(outside.isNotNull(), contrast).alias("silhouette"))
     )

@@ -101,7 +101,8 @@ def agreement(clustered: DataFrame) -> DataFrame:
                 "pairs": same_group_pairs(F.col("all_customers")),
             }
         )
-        .select("segment", "cluster", "customers", "segment_customers", F.coalesce(index, F.lit(1.0)).alias("adjusted_rand"))
+        .withColumn("adjusted_rand", F.coalesce(index, F.lit(1.0)))
+        .select("segment", "cluster", "customers", "segment_customers", "adjusted_rand")
     )
 
 

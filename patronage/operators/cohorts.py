@@ -178,7 +178,8 @@ def early_repeat_retention(lines: DataFrame, within_days: int = 30, profile: Pro
         .distinct()
         .withColumn("first_day", F.min(day).over(customer))
         .withColumn("early_repeat", F.max(F.datediff(day, "first_day").between(1, within_days)).over(customer))
-        .select("customer_id", "early_repeat", month_start("first_day").alias("cohort"), month_start(day).alias("month"))
+        .withColumns({"cohort": month_start("first_day"), "month": month_start(day)})
+        .select("customer_id", "early_repeat", "cohort", "month")
         .distinct()
         .groupBy("early_repeat", "cohort", "month")
         .agg(F.count("*").alias("customers"))

@@ -75,7 +75,9 @@ def convert(rows: DataFrame, origin: Sequence[str]) -> Converted:
     return Converted(rows, typed.select(*origin, *CELLS, *RAW_LINES.names, reason.alias("reason")), origin)
 
 
-def convert_worksheets(rows: DataFrame, sheets: Sequence[str], origin: Sequence[str] = ("book_id", "row_no")) -> Converted:
+def convert_worksheets(
+    rows: DataFrame, sheets: Sequence[str], origin: Sequence[str] = ("book_id", "row_no")
+) -> Converted:
     """Convert the rows below the header of the named sheets of a table of worksheet rows."""
     return convert(rows.where(F.col("sheet_name").isin(*sheets) & (F.col("row_no") > 1)), origin)
 

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +26,9 @@ SKETCH_BITS = 15
 
 def approximate_percentiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """``(metric, percentile, value_count, value)`` from one pass, with no sort and no large shuffle."""
-    summaries = [F.struct(F.count(name).alias("n"), _cuts(name, percents).alias("cuts")).alias(name) for name in columns]
+    summaries = [
+        F.struct(F.count(name).alias("n"), _cuts(name, percents).alias("cuts")).alias(name) for name in columns
+    ]
     entries = [
         F.struct(
             F.lit(name).alias("metric"),
@@ -50,9 +54,8 @@ def approximate_scores(metrics: DataFrame, profile: Profile = MAIN, rank_error:
     ).first()
     places = [(size - 1) * percent // 100 + 1 for percent in QUARTILES]
     cut_offs = _locate(customers, [place for place in places if 0 < place < size], rank_error * size)
-    frequency, id_bytes = F.col("frequency"), F.col("customer_id").cast("binary")
-    key = F.struct(frequency.alias("frequency"), id_bytes.alias("id"))
-    edges = [F.struct(F.lit(cut.frequency).cast("long").alias("frequency"), F.lit(cut.stem).alias("id")) for cut in cut_offs]
+    key = _sort_key(F.col("frequency"), F.col("customer_id"))
+    edges = [_sort_key(F.lit(cut.frequency), F.lit(cut.stem)) for cut in cut_offs]
     given = (
         scores.score_at_most(F.col("recency_days"), [F.lit(edge) for edge in recency or ()]),
         scores.score_at_least(key, edges),
@@ -61,6 +64,11 @@ def approximate_scores(metrics: DataFrame, profile: Profile = MAIN, rank_error:
     return with_scores(customers, given, profile)
 
 
+def _sort_key(frequency: Column, customer_id: Column) -> Column:
+    """UTF-8 bytes sort as their code points do, and unlike text can be cut anywhere."""
+    return F.struct(frequency.cast("long").alias("frequency"), customer_id.cast("binary").alias("id"))
+
+
 @dataclass(frozen=True)
 class _Bucket:
     """The customers of one frequency whose id starts with ``stem``: ``size`` of them, after ``before`` others."""
@@ -84,7 +92,7 @@ def _locate(customers: DataFrame, places: Sequence[int], tolerance: float) -> li
     while coarse := {bucket for bucket in buckets if bucket.size > max(tolerance, 1)}:
         depth += 2
         inside = [(F.col("frequency") == each.frequency) & F.startswith(id_bytes, F.lit(each.stem)) for each in coarse]
-        counted = customers.where(F.greatest(F.lit(False), *inside)).groupBy("frequency", F.substring(id_bytes, 1, depth)).count()
+        counted = customers.where(reduce(or_, inside)).groupBy("frequency", F.substring(id_bytes, 1, depth)).count()
         parts = [(frequency, bytes(stem), count) for frequency, stem, count in counted.collect()]
         for index, bucket in enumerate(buckets):
             if bucket in coarse:

@@ -1,6 +1,7 @@
-"""Looking rows up by key when one key may hold a large share of them."""
+"""Combining tables, also when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,14 @@ HOT_KEY_ROWS_SETTING = "spark.patronage.join.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = "500000"
 
 
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames by column name, with null where a frame lacks a column.
+
+    Stacking and then aggregating by key does the work of a full outer join in a single shuffle.
+    """
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a narrow ``table`` that has one row per key; ``how`` is inner or left.
 

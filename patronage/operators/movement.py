@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.rounding import percentage
+from patronage.operators.joins import stack
 from patronage.operators.metrics import metrics_as_of
 from patronage.operators.scoring import score_customers
 from patronage.profiles import MAIN, Profile, Rounding
@@ -53,7 +53,7 @@ def disagreement(scorings: Mapping[str, DataFrame]) -> DataFrame:
         for column, scores in zip(columns, scorings.values(), strict=True)
     ]
     return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), sides)
+        stack(sides)
         .groupBy("customer_id")
         .agg(*[F.coalesce(F.max(column), F.lit("Absent")).alias(column) for column in columns])
         .groupBy(*columns)

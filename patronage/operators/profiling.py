@@ -1,7 +1,6 @@
 """What the invoice lines look like before and after cleaning."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from patronage.functions.dates import month_label, month_start
 from patronage.functions.rounding import percentage
 from patronage.operators.cleaning import all_of, cleaning_rules, dated, is_cancellation, line_value
+from patronage.operators.joins import stack
 from patronage.profiles import MAIN, Profile
 from patronage.schemas import MONEY
 
@@ -106,7 +106,7 @@ def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, lines in tables.items()
     ]
-    return reduce(DataFrame.unionByName, counted)
+    return stack(counted)
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:

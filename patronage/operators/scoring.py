@@ -99,11 +99,14 @@ def _rank_quartiles(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
     Cutting there is not the same as ``ntile(4)``: six customers score 1, 1, 2, 3, 4, 4.
     """
     first, last = F.min("rank"), F.max("rank")
-    cuts = [(first + (last - first) * (Decimal(percent) / 100)).cast(PERCENTILE).alias(f"p{percent}") for percent in QUARTILES]
+    places = (first + (last - first) * (Decimal(percent) / 100) for percent in QUARTILES)
+    cuts = [place.cast(PERCENTILE).alias(name) for place, name in zip(places, _CUTS, strict=True)]
     return ranked.groupBy(*by).agg(F.lit("rank").alias("metric"), *cuts)
 
 
-def _attach(customers: DataFrame, found: DataFrame, metrics: Sequence[str], by: Sequence[str]) -> tuple[DataFrame, Edges]:
+def _attach(
+    customers: DataFrame, found: DataFrame, metrics: Sequence[str], by: Sequence[str]
+) -> tuple[DataFrame, Edges]:
     """The customers, and expressions over them for the quartiles of their group."""
     if not by:
         return customers, literal_edges(found)

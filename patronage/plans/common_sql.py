@@ -3,7 +3,8 @@
 The functions take SQL text for a table or a query and return the text of a query over it.
 """
 
-SEGMENT_POSITIONS = "SELECT * FROM (VALUES ('Champions', 1), ('Loyal', 2), ('At-Risk', 3), ('Dormant', 4)) t(segment, position)"
+SEGMENT_POSITIONS = """
+    SELECT * FROM (VALUES ('Champions', 1), ('Loyal', 2), ('At-Risk', 3), ('Dormant', 4)) t(segment, position)"""
 
 
 def ratio(top: str, bottom: str, decimals: int, half_up: bool = False) -> str:
@@ -87,7 +88,8 @@ def threshold_scores(customers: str, population: str) -> str:
     return segmented(f"""
     WITH population AS ({population})
     SELECT * EXCLUDE (days, orders, pence), {edges_passed("recency_days", "<=", "days")} AS r_score,
-           {edges_passed("frequency", ">=", "orders")} AS f_score, {edges_passed("monetary_value", ">=", "pence")} AS m_score
+           {edges_passed("frequency", ">=", "orders")} AS f_score,
+           {edges_passed("monetary_value", ">=", "pence")} AS m_score
     FROM (SELECT *, {lists} FROM ({customers}))""")
 
 

@@ -45,9 +45,11 @@ METRIC_HISTOGRAMS = f"""
                items[1] - margin AS low, (cap + margin - low) * 0.025 AS width
         FROM ({_METRIC_LISTS}) WHERE items IS NOT NULL),
     bins AS (
-        SELECT *, low + bin * width AS lo, lo + width AS hi FROM (SELECT *, unnest(range(40))::TINYINT AS bin FROM ranges))
+        SELECT *, low + bin * width AS lo, lo + width AS hi
+        FROM (SELECT *, unnest(range(40))::TINYINT AS bin FROM ranges))
     SELECT metric, bin::INT AS bin, lo::DOUBLE AS lo, hi::DOUBLE AS hi,
-           len([item FOR item IN items IF least(item, cap) >= bins.lo AND (least(item, cap) < bins.hi OR bins.bin = 39)]) AS customers
+           len([item FOR item IN items
+                IF least(item, cap) >= bins.lo AND (least(item, cap) < bins.hi OR bins.bin = 39)]) AS customers
     FROM bins"""
 
 SCATTER_POINTS = f"""
@@ -75,5 +77,7 @@ SEGMENT_DENSITIES = f"""
                unnest(range(100))::INT AS point
         FROM ({_CAPPED_LISTS}) WHERE items[1] < items[-1]),
     placed AS (SELECT *, v[1] + (v[-1] - v[1]) * point / 99 AS x FROM grid),
-    summed AS (SELECT *, list_avg([exp(-pow((x - item) / h, 2) / 2) FOR item IN v]) / (h * sqrt(2 * pi())) AS height FROM placed)
+    summed AS (
+        SELECT *, list_avg([exp(-pow((x - item) / h, 2) / 2) FOR item IN v]) / (h * sqrt(2 * pi())) AS height
+        FROM placed)
     SELECT segment, metric, point, x, CASE WHEN height < 1e-100 THEN 0 ELSE height END AS density FROM summed"""

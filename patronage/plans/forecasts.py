@@ -43,6 +43,7 @@ def churn_prediction(
     train_from = test_from - timedelta(LAPSE_DAYS)
     customers = pin(churn.labelled_customers(purchases(spark, source, profile), [train_from, test_from]))
     probability = churn.learn(customers.where(F.col("cut_off") == train_from))
-    predictions = customers.where(F.col("cut_off") == test_from).drop("cut_off").withColumn("churn_probability", probability)
+    held_out = customers.where(F.col("cut_off") == test_from).drop("cut_off")
+    predictions = held_out.withColumn("churn_probability", probability)
     stages.report(Workspace.at(spark, target), {"churn_evaluation": churn.evaluate(predictions)})
     return predictions

@@ -3,20 +3,21 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import midnight, month_start, week_start
 from patronage.operators import cohorts
 from patronage.operators.cleaning import clean_feed, dated
-from patronage.operators.metrics import customer_totals, invoice_totals, with_recency
+from patronage.operators.joins import stack
+from patronage.operators.metrics import invoice_totals, with_recency
 from patronage.operators.scoring import score_customers
 from patronage.plans.common import purchases
 from patronage.profiles import MAIN, Profile
-from patronage.schemas import CLEANED_LINES, CUSTOMER_TOTALS, DAY, INVOICE_TOTALS, LONG, MONEY, RETENTION, table
+from patronage.schemas import CLEANED_LINES, DAY, INVOICE_TOTALS, LONG, MONEY, RETENTION, TEXT, table
 from patronage.session import small_frame
 from patronage.sources.inputs import feed_lines
-from patronage.sources.shared import pin
+from patronage.sources.shared import cached, pin
 from patronage.sources.workspace import Target, Workspace
 
 
@@ -31,45 +32,42 @@ class WeeklyScores:
     def __init__(self, workspace: Workspace, profile: Profile = MAIN):
         self.workspace = workspace
         self.profile = profile
-        self._invoices = workspace.batch_table("weekly_invoices", INVOICE_TOTALS)
-        self._totals = workspace.keyed_table("weekly_customers", CUSTOMER_TOTALS, ["customer_id"])
+        self._invoices = workspace.bucketed_keys("weekly_invoices", table(customer_id=TEXT, invoice_no=TEXT))
         self._weeks = workspace.batch_table("weeks_applied", table(week=DAY))
 
     def is_started(self) -> bool:
         """Whether the state of the history is stored."""
         return self._weeks.next_batch() > 0
 
+    def applied_weeks(self) -> set[date]:
+        """The Mondays of the weeks whose lines are in the state."""
+        return {row["week"] for row in self._weeks.read().collect()}
+
     def start(self, history: DataFrame) -> None:
         """Store the state of the cleaned history, and the segments that it gives."""
-        self._totals.upsert(customer_totals(self._invoices.write(invoice_totals(history), 0)), 0)
-        scores = score_customers(with_recency(self._totals.read(before=1), self.profile.snapshot), self.profile)
+        scores = score_customers(with_recency(self._merge(history, 0), self.profile.snapshot), self.profile)
         opening = scores.select("customer_id", F.col("segment").alias("previous_segment"))
         self.workspace.folders.replace("opening_segments", opening)
         self._record([], 0)
 
-    def pending_weeks(self, feed: DataFrame) -> list[date]:
-        """The Mondays of the weeks in which lines were posted that no refresh has covered."""
-        posted = {row[0] for row in feed.select(week_start("posted_at")).distinct().collect()}
-        return sorted(posted - self._applied())
-
     def refresh(self, feed: DataFrame, mondays: Sequence[date]) -> None:
         """Merge the lines posted in the given weeks and rescore. Weeks already applied are skipped."""
-        weeks = sorted(set(mondays) - self._applied())
+        weeks = sorted(set(mondays) - self.applied_weeks())
         if not weeks:
             return
         batch, posted = self._weeks.next_batch(), F.col("posted_at")
         # The range lets Parquet skip the rest of the feed.
         in_range = (posted >= midnight(weeks[0])) & (posted < midnight(weeks[-1] + timedelta(7)))
-        lines = clean_feed(feed.where(in_range & week_start(posted).isin(weeks)), self.profile, INVOICE_TOTALS.names)
-        self._merge(self._invoices.write(invoice_totals(lines), batch), batch)
-        self.rescore(before=batch + 1)
+        arrived = feed.where(in_range & week_start(posted).isin(weeks))
+        self._merge(clean_feed(arrived, self.profile, INVOICE_TOTALS.names), batch)
+        self.rescore(batch)
         self._record(weeks, batch)
 
-    def rescore(self, before: int | None = None) -> None:
-        """Replace the score table from the state, as of the day after its latest purchase."""
-        totals = self._totals.read(before or self._weeks.next_batch())
-        (snapshot,) = totals.agg(F.date_add(F.max("last_purchase"), 1).cast("string")).first()
-        metrics = with_recency(totals, F.lit(snapshot).cast(DAY))
+    def rescore(self, batch: int) -> None:
+        """Replace the score table from the totals after a batch, as of the day after their latest purchase."""
+        totals = self.workspace.folders.read(_totals_table(batch))
+        (latest,) = totals.agg(F.max("last_purchase")).first()
+        metrics = with_recency(totals, latest + timedelta(1) if latest else self.profile.snapshot)
         self.workspace.tables.replace("rfm_scores", score_customers(metrics, self.profile))
 
     def scores(self) -> DataFrame:
@@ -77,26 +75,23 @@ class WeeklyScores:
         opening = self.workspace.folders.read("opening_segments")
         return self.workspace.tables.read("rfm_scores").join(opening, "customer_id", "left")
 
-    def _merge(self, invoices: DataFrame, batch: int) -> None:
-        invoice = ["customer_id", "invoice_no"]
-        seen = self._invoices.read(before=batch).join(invoices, invoice, "left_semi").select(*invoice).distinct()
-        added = customer_totals(invoices)
-        earlier = self._totals.read(before=batch).join(added, "customer_id", "left_semi")
-        counted_twice = seen.select("customer_id", F.lit(-1).alias("frequency"))
-        merged = (
-            added.unionByName(earlier)
-            .unionByName(counted_twice, allowMissingColumns=True)
-            .groupBy("customer_id")
-            .agg(
-                F.max("last_purchase").alias("last_purchase"),
-                F.sum("frequency").alias("frequency"),
+    def _merge(self, lines: DataFrame, batch: int) -> DataFrame:
+        """Store and return the customers' totals with these lines added to those of the batch before."""
+        with cached(invoice_totals(lines)) as invoices:
+            first_seen = self._invoices.add(invoices.where(F.col("invoice_no").isNotNull()), batch)
+            parts = [
+                invoices.withColumnsRenamed({"invoice_date": "last_purchase", "line_revenue": "monetary_value"}),
+                first_seen.withColumn("frequency", F.lit(1)),
+            ]
+            if batch:
+                parts.append(self.workspace.folders.read(_totals_table(batch - 1)))
+            measures = (
+                F.to_date(F.max("last_purchase")).alias("last_purchase"),
+                F.coalesce(F.sum("frequency"), F.lit(0)).alias("frequency"),
                 F.sum("monetary_value").cast(MONEY).alias("monetary_value"),
             )
-        )
-        self._totals.upsert(merged, batch)
-
-    def _applied(self) -> set[date]:
-        return {row["week"] for row in self._weeks.read().collect()}
+            totals = stack(parts).groupBy("customer_id").agg(*measures)
+            return self.workspace.folders.replace(_totals_table(batch), totals)
 
     def _record(self, weeks: Sequence[date], batch: int) -> None:
         self._weeks.write(small_frame(self.workspace.spark, [(week,) for week in weeks], self._weeks.schema), batch)
@@ -120,11 +115,13 @@ def weekly_rfm_refresh(
     if not state.is_started():
         state.start(purchases(spark, source, profile))
     feed = feed_lines(spark, source)
-    weeks = [week for week in state.pending_weeks(feed) if until is None or week + timedelta(7) <= until]
+    posted = {row[0] for row in feed.select(week_start("posted_at")).distinct().collect()}
+    applied = state.applied_weeks()
+    weeks = [week for week in sorted(posted - applied) if until is None or week + timedelta(7) <= until]
     for step in range(refreshes):
         state.refresh(feed, weeks[step * len(weeks) // refreshes : (step + 1) * len(weeks) // refreshes])
-    if not weeks:
-        state.rescore()
+    if not weeks and not applied:
+        state.rescore(0)
     return state.scores()
 
 
@@ -154,6 +151,11 @@ def late_line_backfill(
     return _backfill_report(before, after, touched)
 
 
+def _totals_table(batch: int) -> str:
+    """Two tables take turns, so that a refresh never overwrites the totals it starts from."""
+    return ("weekly_totals_even", "weekly_totals_odd")[batch % 2]
+
+
 def _months_of_late_customers(history: DataFrame, late: DataFrame) -> DataFrame:
     """Per customer with late lines: their active months ``before`` and ``after``, and late lines by month."""
     month = month_start("invoice_date").alias("month")
@@ -178,8 +180,10 @@ def _backfill_report(before: DataFrame, after: DataFrame, touched: DataFrame) ->
         after.withColumnRenamed("customer_count", "count_after"),
         late.select(*cohorts.cell_of("cohort", "month"), F.col("lines").alias("late_lines")),
     ]
-    rows = sides[0].unionByName(sides[1], allowMissingColumns=True).unionByName(sides[2], allowMissingColumns=True)
-    counts = {name: F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("count_before", "count_after", "late_lines")}
-    return rows.groupBy(*cohorts.CELL).agg(
-        counts["count_before"], counts["count_after"], F.max("retention_pct").alias("retention_pct"), counts["late_lines"]
-    )
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0)).alias(name)
+
+    share = F.max("retention_pct").alias("retention_pct")
+    cells = stack(sides).groupBy(*cohorts.CELL)
+    return cells.agg(total("count_before"), total("count_after"), share, total("late_lines"))

@@ -1,11 +1,10 @@
 """Jobs that bring invoice lines into the raw table."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators.conversion import convert_worksheets
+from patronage.operators.joins import stack
 from patronage.plans import stages
 from patronage.schemas import CELLS, STORED_TABLES
 from patronage.sources.inputs import raw_lines, read_input
@@ -25,7 +24,7 @@ def create_schema(
     raw = raw_lines(spark, source)
     catalog.recreate()
     catalog.replace("raw_transactions", raw)
-    return reduce(DataFrame.unionByName, [describe_table(catalog, name) for name in STORED_TABLES])
+    return stack(describe_table(catalog, name) for name in STORED_TABLES)
 
 
 def load_workbooks(

@@ -53,7 +53,8 @@ STRICT_MEAN_RETENTION = f"""
 FIRST_MONTH_DROP = f"""
     WITH points AS ({RETENTION_CURVE})
     SELECT *, (month_0_pct - month_1_pct)::DECIMAL(5, 2) AS drop_points
-    FROM (SELECT count(DISTINCT cohort_month) AS cohorts, count(DISTINCT cohort_index) AS month_indexes, count(*) AS cells,
+    FROM (SELECT count(DISTINCT cohort_month) AS cohorts, count(DISTINCT cohort_index) AS month_indexes,
+                 count(*) AS cells,
                  (SELECT avg_retention_pct FROM points WHERE months_since_acquisition = 0) AS month_0_pct,
                  (SELECT avg_retention_pct FROM points WHERE months_since_acquisition = 1) AS month_1_pct
           FROM ({RETENTION_CELLS}))"""
@@ -76,11 +77,13 @@ EARLY_REPEAT_RETENTION = f"""
         SELECT *, min(invoice_date) OVER (PARTITION BY customer_id) AS first_day, max(invoice_date) OVER () AS last_day
         FROM ({LINES_WITH_COHORT}) WHERE invoice_date IS NOT NULL),
     watched AS (
-        SELECT bool_or(invoice_date - first_day BETWEEN 1 AND 30) AS early_repeat, list(DISTINCT cohort_index) AS bought,
+        SELECT bool_or(invoice_date - first_day BETWEEN 1 AND 30) AS early_repeat,
+               list(DISTINCT cohort_index) AS bought,
                range(max(date_diff('month', first_day, last_day)) + 1) AS indexes
         FROM lines GROUP BY customer_id),
     counted AS (
-        SELECT early_repeat, cohort_index, count(*) AS observed, count(*) FILTER (list_contains(bought, cohort_index)) AS active
+        SELECT early_repeat, cohort_index, count(*) AS observed,
+               count(*) FILTER (list_contains(bought, cohort_index)) AS active
         FROM (SELECT *, unnest(indexes)::INT AS cohort_index FROM watched) GROUP BY 1, 2)
     SELECT *, {percent("active", "observed", 2)} AS retention_pct FROM counted"""
 

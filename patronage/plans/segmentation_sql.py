@@ -24,7 +24,7 @@ EXPLORATORY_SCORES = ranked_scores(
     SELECT customer_id, floor(epoch(TIMESTAMP '2011-12-10' - max(invoice_date)) / 86400)::INT AS recency_days,
            count(DISTINCT invoice_no) AS frequency, sum(line_revenue)::DECIMAL(22, 2) AS monetary_value
     FROM ({EXPLORATORY_LINES}) GROUP BY customer_id""",
-    tie_order="CASE WHEN regexp_full_match(customer_id, '[0-9]+') THEN lpad(customer_id, 99, '0') END NULLS LAST, customer_id",
+    tie_order="if(regexp_full_match(customer_id, '[0-9]+'), lpad(customer_id, 99, '0'), NULL) NULLS LAST, customer_id",
 )
 
 _ANY_COUNTRY = " AND ".join({**RULES, "country": "country IS NOT NULL"}.values())
@@ -79,7 +79,8 @@ REVENUE_CONCENTRATION = f"""
         FROM ({CUSTOMER_METRICS}) WINDOW richest AS (ORDER BY monetary_value DESC, customer_id))
     SELECT top_pct::INT AS top_pct, customers, revenue::DECIMAL(22, 2) AS revenue, min_spend,
            {percent("revenue", "total", 1)} AS revenue_share_pct
-    FROM (SELECT top_pct, ceil((SELECT count(*) FROM ladder) * top_pct / 100)::BIGINT AS customers FROM range(1, 101) t(top_pct))
+    FROM (SELECT top_pct, ceil((SELECT count(*) FROM ladder) * top_pct / 100)::BIGINT AS customers
+          FROM range(1, 101) t(top_pct))
     JOIN ladder USING (customers)"""
 
 VARIANT_DISAGREEMENT = f"""

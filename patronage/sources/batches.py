@@ -29,7 +29,7 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store the rows as this batch, in place of any earlier attempt, and return them as stored."""
-        writer = rows.select(*self.schema.names).write.mode("overwrite")
+        writer = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema]).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self._folder(batch))
         return self.read_batches([batch])
 

@@ -1,12 +1,17 @@
 """Stored tables in a relational database, reached over JDBC."""
 
+import logging
 from collections.abc import Mapping
+from datetime import date
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.schemas import STORED_TABLES
-from patronage.sources.shared import is_single_process
+from patronage.sources.shared import is_single_process, pin
+
+log = logging.getLogger(__name__)
 
 # Every session setting under this prefix becomes a JDBC option: url, user, password and so on.
 JDBC_SETTINGS = "spark.patronage.jdbc."
@@ -18,11 +23,16 @@ DEFAULT_OPTIONS = {
     "batchsize": "10000",
     "fetchsize": "10000",
     # The most connections open at once.
-    "numPartitions": "16",
+    "numPartitions": "8",
     "preferTimestampNTZ": "true",
+    "truncate": "true",
+    # Many databases ignore case or final spaces when they compare text, and the cleaning rules must not.
+    "pushDownPredicate": "false",
 }
 
-# The column by whose ranges each table is read in parallel.
+WRITE_ATTEMPTS = 3
+
+# The column by whose ranges each table that can be large is read in parallel.
 SPLIT_COLUMNS = {
     "raw_transactions": "invoice_date",
     "cleaned_transactions": "invoice_date",
@@ -42,40 +52,52 @@ class DatabaseStore:
         }
         self.spark = spark
         self.options = {**DEFAULT_OPTIONS, **settings, **(options or {})}
-        if "url" not in self.options:
-            self.options["url"] = _embedded_url(spark)
+        self.url = self.options.pop("url", None) or _embedded_url(spark)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Empty and refill the table, creating it if missing and otherwise keeping its definition."""
-        rows.write.format("jdbc").options(**self.options, dbtable=name, truncate="true").mode("overwrite").save()
-        return self.read(name)
+        """Empty and refill the table, creating it if missing and otherwise keeping its definition.
+
+        The rows are complete before the table is emptied, and the stored count is confirmed. A task that
+        loses its executor just after committing inserts its rows twice; the table is then filled afresh.
+        """
+        rows = pin(rows)
+        expected = rows.count()
+        for _ in range(WRITE_ATTEMPTS):
+            rows.write.jdbc(self.url, name, "overwrite", self.options)
+            (stored,) = self.query(f"SELECT COUNT(*) AS stored_rows FROM {name}").first()
+            log.info("The database table %s holds %d of %d rows", name, stored, expected)
+            if stored == expected:
+                return self.read(name)
+        raise RuntimeError(f"{name} holds {stored} rows after {expected} were written")
 
     def read(self, name: str) -> DataFrame:
-        """The stored table in its declared types, read over several connections if it can be large."""
-        rows = self._reader().option("dbtable", name).load()
-        if name in SPLIT_COLUMNS:
-            column = SPLIT_COLUMNS[name]
-            quoted = self.column(name, column)
-            low, high = self.query(f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {name}").first()
-            if low != high:
-                bounds = {"partitionColumn": column, "lowerBound": str(low), "upperBound": str(high)}
-                rows = self._reader().options(dbtable=name, **bounds).load()
+        """The stored table in its declared types."""
+        rows = self.spark.read.jdbc(self.url, name, predicates=self._ranges(name), properties=self.options)
         schema, _ = STORED_TABLES[name]
         return rows.select(*[F.col(field.name).cast(field.dataType).alias(field.name) for field in schema])
 
     def query(self, sql: str) -> DataFrame:
         """The result of a statement that the database itself runs."""
-        return self._reader().option("query", sql).load()
+        return self.spark.read.format("jdbc").options(**self.options, url=self.url, query=sql).load()
 
     def column(self, table: str, name: str) -> str:
         """A column as quoted SQL text, in whichever case the database keeps its name."""
-        stored = self._reader().option("dbtable", table).load().columns
+        stored = self.spark.read.jdbc(self.url, table, properties=self.options).columns
         spelling = next(column for column in stored if column.lower() == name)
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
-        return dialect.quoteIdentifier(spelling)
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(**self.options)
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(spelling)
+
+    def _ranges(self, name: str) -> list[str] | None:
+        """Conditions that split the table among the connections. Spark cannot split on a zone-less time."""
+        if name not in SPLIT_COLUMNS:
+            return None
+        column, parts = self.column(name, SPLIT_COLUMNS[name]), int(self.options["numPartitions"])
+        low, high = self.query(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {name}").first()
+        if low == high or parts < 2:
+            return None
+        values = sorted({low + (high - low) * part // parts for part in range(1, parts)})
+        cuts = [f"'{value}'" if isinstance(value, date) else value for value in values]
+        inner = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]
+        return [f"{column} IS NULL OR {column} < {cuts[0]}", *inner, f"{column} >= {cuts[-1]}"]
 
 
 def _embedded_url(spark: SparkSession) -> str:

@@ -19,6 +19,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# An unquoted empty field is always null. Naming another null marker keeps "" as the empty text.
+READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\0"}
+
 
 class CsvExports:
     """One folder of CSV files per export under a common root."""
@@ -39,16 +42,16 @@ class CsvExports:
 
     def read_text(self, name: str) -> DataFrame:
         """An export as text columns named by its header."""
-        return self.spark.read.options(**CSV_OPTIONS, multiLine="true").csv(literal_pattern(self.path(name)))
+        return self.spark.read.options(**READ_OPTIONS).csv(literal_pattern(self.path(name)))
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """An export in the given types. A file with another header or a malformed row is an error."""
-        reader = self.spark.read.options(**CSV_OPTIONS, multiLine="true", enforceSchema="false", mode="FAILFAST")
+        reader = self.spark.read.options(**READ_OPTIONS, enforceSchema="false", mode="FAILFAST")
         return reader.schema(schema).csv(literal_pattern(self.path(name)))
 
     def count_rows(self, *names: str) -> int:
         """The data rows in the files of the named exports together."""
-        reader = self.spark.read.options(**CSV_OPTIONS, multiLine="true").schema("first_column string")
+        reader = self.spark.read.options(**READ_OPTIONS).schema("first_column string")
         return reader.csv([literal_pattern(self.path(name)) for name in names]).count()
 
     def receipt(self, name: str, control_column: str) -> DataFrame:

@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +40,15 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame in the executors' memory while it is read several times."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def literal_pattern(path: str) -> str:
     """A glob pattern that matches exactly this path."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -51,7 +51,7 @@ class CatalogStore:
         """``location`` is where the namespace keeps its tables, should it have to be created."""
         self.spark = spark
         self.namespace = ".".join(map(_identifier, namespace.split(".")))
-        place = f"LOCATION {_text(location)}" if location else ""
+        place = f"LOCATION {sql_text(location)}" if location else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} {place}")
 
     def recreate(self) -> None:
@@ -76,7 +76,7 @@ class CatalogStore:
 
     def _create(self, name: str) -> None:
         schema, comment = STORED_TABLES[name]
-        definition = f"({schema.toDDL()}) USING parquet COMMENT {_text(comment)}"
+        definition = f"({schema.toDDL()}) USING parquet COMMENT {sql_text(comment)}"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} {definition}")
 
 
@@ -105,5 +105,6 @@ def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _text(value: str) -> str:
+def sql_text(value: str) -> str:
+    """A string as a literal of Spark SQL."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

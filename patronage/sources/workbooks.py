@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from patronage.schemas import CELLS, FLAG, INT, LONG, SHEET_CELLS, TEXT, table
 from patronage.sources.inputs import files_per_batch, input_path, read_input, stream_input
 from patronage.sources.shared import exists, literal_pattern, pin
-from patronage.sources.xlsx import DAMAGE, MissingSheet, sheet_rows
+from patronage.sources.xlsx import DAMAGE, MissingSheet, SheetRow, sheet_rows
 
 INVOICE_SHEET = "Year 2010-2011"
 PREVIOUS_SHEET = "Year 2009-2010"
@@ -29,8 +29,9 @@ _TIME_COLUMN = CELLS.index("cell_e") + 1
 _ROWS_PER_BATCH = 10_000
 
 _FILE = table(file_name=TEXT, status=TEXT, column_count=INT, row_count=LONG, header=TEXT)
-_ROW = table(table(row_no=INT, data_row=INT, serial_time=FLAG, usable=FLAG), SHEET_CELLS)
+_ROW = table(table(row_no=INT, data_row=INT, serial_time=FLAG), SHEET_CELLS)
 _RECORD = table(table(file_id=LONG), _FILE, _ROW)
+_LAYOUT = to_arrow_schema(_RECORD)
 
 
 @dataclass(frozen=True)
@@ -80,47 +81,47 @@ def open_sheets(workbooks: DataFrame, sheet: str = INVOICE_SHEET) -> Sheets:
     cores = files.sparkSession.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() < cores:
         files = files.repartition(cores, "file_id")
-    layout = to_arrow_schema(_RECORD)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uploads = (upload for batch in batches for upload in zip(*batch.columns, strict=True))
-        records = (record for upload in uploads for record in _records(*(part.as_py() for part in upload), sheet))
-        while chunk := list(islice(records, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, layout)
+        for batch in batches:
+            for upload in zip(*batch.columns, strict=True):
+                yield from _unpack(*(part.as_py() for part in upload), sheet)
 
-    unpacked = pin(files.mapInArrow(unpack, _RECORD))
+    unpacked = pin(files.mapInArrow(unpack, table(_RECORD, usable=FLAG)))
     return Sheets(
         files=unpacked.where(F.col("status").isNotNull()).select("file_id", *_FILE.names),
-        rows=unpacked.where(F.col("status").isNull()).select("file_id", *_ROW.names),
+        rows=unpacked.where(F.col("status").isNull()).select("file_id", *_ROW.names, "usable"),
     )
 
 
-def _records(file_id: int, file_name: str, content: bytes, sheet: str) -> Iterator[dict]:
-    """One record about the file, then one per row below its header."""
+def _unpack(file_id: int, file_name: str, content: bytes, sheet: str) -> list[pa.RecordBatch]:
+    """A file's records. They are held back, compactly, until the last row has shown whether it is usable."""
     about = {"file_id": file_id, "file_name": file_name}
     try:
-        rows = sorted(sheet_rows(content, sheet), key=lambda row: row.number)
-    except MissingSheet:
-        yield {**about, "status": "missing_sheet"}
-        return
-    except DAMAGE:
-        yield {**about, "status": "unreadable"}
-        return
-    width = max((max(row.values) for row in rows), default=0)
-    header = rows.pop(0).values if rows and rows[0].number == 1 else {}
-    usable = width == len(CELLS)
-    yield {
-        **about,
-        "status": "ok" if usable else "wrong_width",
-        "column_count": width,
-        "row_count": len(rows),
-        "header": "|".join(header[column] for column in sorted(header)),
-    }
-    for data_row, row in enumerate(rows, 1):
-        record = {name: row.values.get(column) for column, name in enumerate(CELLS, 1)}
-        record.update(file_id=file_id, row_no=row.number, data_row=data_row)
-        record.update(serial_time=_TIME_COLUMN in row.numeric, usable=usable)
+        records, batches = _records(about, sheet_rows(content, sheet)), []
+        while chunk := list(islice(records, _ROWS_PER_BATCH)):
+            batches.append(pa.RecordBatch.from_pylist(chunk, _LAYOUT))
+    except (MissingSheet, *DAMAGE) as problem:
+        status = "missing_sheet" if isinstance(problem, MissingSheet) else "unreadable"
+        batches = [pa.RecordBatch.from_pylist([{**about, "status": status}], _LAYOUT)]
+    usable = batches[-1]["status"][-1].as_py() == "ok"
+    return [batch.append_column("usable", pa.repeat(usable, len(batch))) for batch in batches]
+
+
+def _records(about: dict, rows: Iterator[SheetRow]) -> Iterator[dict]:
+    """One record per row below the header, then one about the file."""
+    width, count, header = 0, 0, ""
+    for number, values, numeric in rows:
+        width = max(width, *values)
+        if number == 1:
+            header = "|".join(values[column] for column in sorted(values))
+            continue
+        count += 1
+        record = {name: values.get(column) for column, name in enumerate(CELLS, 1)}
+        record.update(file_id=about["file_id"], row_no=number, data_row=count, serial_time=_TIME_COLUMN in numeric)
         yield record
+    status = "ok" if width == len(CELLS) else "wrong_width"
+    yield {**about, "status": status, "column_count": width, "row_count": count, "header": header}
 
 
 def _existing_pattern(spark: SparkSession, source: str) -> str:
@@ -131,5 +132,8 @@ def _existing_pattern(spark: SparkSession, source: str) -> str:
 
 def _as_uploads(files: DataFrame) -> DataFrame:
     """Files on disk, numbered by a hash of their path so that a rerun numbers them alike."""
-    name = F.substring_index("path", "/", -1)
-    return files.select(F.xxhash64("path").alias("file_id"), name.alias("file_name"), F.col("content").alias("file_bytes"))
+    return files.select(
+        F.xxhash64("path").alias("file_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("content").alias("file_bytes"),
+    )

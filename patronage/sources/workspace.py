@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from patronage.sources.batches import BatchTable, KeyedTable
+from patronage.sources.buckets import BucketedKeys
 from patronage.sources.exports import CsvExports
 from patronage.sources.shared import new_run_folder
 from patronage.sources.stores import CatalogStore, FolderStore, TableStore
@@ -54,6 +55,10 @@ class Workspace:
         """A live table that batches upsert into."""
         return KeyedTable(self.spark, self.live_path(name), schema, key)
 
+    def bucketed_keys(self, name: str, schema: StructType) -> BucketedKeys:
+        """A live table of keys that batches are checked against."""
+        return BucketedKeys(self.catalog(), name, self.live_path(name), schema)
+
     def live_path(self, name: str) -> str:
         """The folder of a live table."""
         return f"{self.root}/live/{name}"

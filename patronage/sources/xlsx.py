@@ -1,5 +1,6 @@
 """Unpacking the cells of one sheet of an .xlsx file, inside a task. Spark does all typing and checking."""
 
+import lzma
 import posixpath
 import re
 import zipfile
@@ -10,7 +11,18 @@ from typing import NamedTuple
 from xml.etree import ElementTree
 
 # What a damaged archive or damaged XML raises.
-DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError)
+DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
 
 # How the format writes a character that XML cannot hold. Surrogates are left as they stand.
 _ESCAPE = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
@@ -78,7 +90,7 @@ def _row(element: ElementTree.Element, number: int, shared: list[str]) -> SheetR
     row, column = SheetRow(number, {}, set()), 0
     for cell in element.findall(f"{space}c"):
         address, kind = cell.get("r"), cell.get("t", "n")
-        column = _column(address) if address else column + 1
+        column = _column(address.rstrip("0123456789")) if address else column + 1
         value = cell.findtext(f"{space}v")
         if kind == "inlineStr":
             value = "".join(map(_rich_text, cell.findall(f"{space}is")))
@@ -93,12 +105,12 @@ def _row(element: ElementTree.Element, number: int, shared: list[str]) -> SheetR
     return row
 
 
-def _column(address: str) -> int:
+def _column(letters: str) -> int:
     position = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         position = position * 26 + int(letter, 36) - 9
     if not 0 < position <= 16_384:
-        raise ValueError(f"cell address {address}")
+        raise ValueError(f"column {letters}")
     return position
 
 

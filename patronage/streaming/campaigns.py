@@ -13,8 +13,10 @@ from patronage.schemas import DAY, TEXT, table
 from patronage.session import small_frame
 from patronage.sources.batches import REMOVED
 from patronage.sources.inputs import stream_input
+from patronage.sources.shared import cached
 from patronage.sources.workspace import Target, Workspace
-from patronage.streaming.runtime import cached, on_changes, stored_history
+from patronage.streaming.common import live_purchases, stored_history
+from patronage.streaming.runtime import on_changes
 from patronage.streaming.state import growing_sets
 
 PURCHASE_DAYS = table(customer_id=TEXT, invoice_date=DAY)
@@ -37,7 +39,7 @@ def stream_followup_offers(
         table(customer_id=TEXT),
         lambda: purchases(spark, source, profile).select("customer_id").distinct(),
     )
-    days = _purchase_days(clean_lines(stream_input(spark, source, "invoice_feed"), profile))
+    days = _purchase_days(live_purchases(spark, source, profile))
     offers = (
         days.unionByName(known.stream_batch(0).withColumn("known", F.lit(True)), allowMissingColumns=True)
         .groupBy("customer_id")
@@ -90,7 +92,7 @@ def stream_winback_triggers(
 
 
 def _purchase_days(lines: DataFrame) -> DataFrame:
-    return dated(lines).select(*PURCHASE_DAYS.names)
+    return dated(lines).select("customer_id", F.to_date("invoice_date").alias("invoice_date"))
 
 
 def _due_by(today: date | None) -> Column:

@@ -1,40 +1,21 @@
-"""Streams that keep customers' metrics, segments, cohorts and clusters current."""
+"""Streams that keep customers' metrics, segments and cohorts current."""
 
 from datetime import date
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from patronage.models import kmeans
-from patronage.models.clusters import MODEL_TABLE, ClusterModel
-from patronage.models.features import CENTRE, FEATURES
 from patronage.operators import cohorts
-from patronage.operators.cleaning import clean_lines
-from patronage.operators.metrics import customer_metrics, invoice_totals, with_recency
+from patronage.operators.metrics import customer_metrics, with_recency
 from patronage.operators.scoring import QUARTILE_TABLE, literal_edges, quartiles, threshold_scores, with_scores
 from patronage.plans.common import purchases
 from patronage.profiles import FEED_SNAPSHOT, MAIN, Profile
-from patronage.schemas import CUSTOMER_TOTALS, DAY, DOUBLE, INT, INVOICE_TOTALS, LONG, RETENTION, SCORES, TEXT, table
-from patronage.session import small_frame
-from patronage.sources.batches import BatchTable
-from patronage.sources.inputs import stream_input
+from patronage.schemas import CUSTOMER_TOTALS, DAY, RETENTION, SCORES, TEXT, table
 from patronage.sources.workspace import Target, Workspace
-from patronage.streaming.runtime import cached, on_changes, stored_history
+from patronage.streaming.common import history_invoices, live_purchases, stored_history
+from patronage.streaming.runtime import on_changes
 from patronage.streaming.state import growing_sets, running_totals
 
 ACTIVITY = table(customer_id=TEXT, active_month=DAY)
-POINT = table(**dict.fromkeys(FEATURES, DOUBLE))
-GRID = table(table(**{f"cell_{name}": LONG for name in FEATURES}), POINT, weight=LONG)
-CENTRES = table(cluster=INT, customers=LONG, **dict.fromkeys(CENTRE, DOUBLE), drift=DOUBLE)
-
-# Cells per unit of a scaled metric, in the summary on which the centres are moved.
-GRID_STEPS = 100
-
-
-def _live_purchases(spark: SparkSession, source: str, profile: Profile) -> DataFrame:
-    """The cleaned feed as a stream, redeliveries included."""
-    return clean_lines(stream_input(spark, source, "invoice_feed"), profile)
 
 
 def stream_rfm_metrics(
@@ -43,7 +24,7 @@ def stream_rfm_metrics(
     """Each customer's last purchase, exact order count and spend over the feed."""
     workspace = Workspace.at(spark, target)
     stored = workspace.keyed_table("customer_totals", CUSTOMER_TOTALS, ["customer_id"])
-    on_changes(running_totals(_live_purchases(spark, source, profile)), workspace, "rfm_metrics", stored.upsert)
+    on_changes(running_totals(live_purchases(spark, source, profile)), workspace, "rfm_metrics", stored.upsert)
     return stored.read()
 
 
@@ -55,14 +36,14 @@ def stream_segment_scoring(
     The quartiles are frozen on the first run, so one customer's purchase never changes another's score.
     """
     workspace = Workspace.at(spark, target)
-    history = _history_invoices(workspace, source, profile)
+    history = history_invoices(workspace, source, profile)
     frozen = stored_history(
         workspace,
         "frozen_quartiles",
         QUARTILE_TABLE,
         lambda: quartiles(customer_metrics(history.read(), profile.snapshot)),
     )
-    metrics = with_recency(running_totals(_live_purchases(spark, source, profile), history.stream_batch(0)), today)
+    metrics = with_recency(running_totals(live_purchases(spark, source, profile), history.stream_batch(0)), today)
     scores = with_scores(metrics, threshold_scores(literal_edges(frozen.read())), profile)
     stored = workspace.keyed_table("rfm_scores", SCORES, ["customer_id"])
     on_changes(scores, workspace, "segment_scoring", stored.upsert)
@@ -80,7 +61,7 @@ def stream_cohort_retention(
     history = stored_history(
         workspace, "history_months", ACTIVITY, lambda: cohorts.activity(purchases(spark, source, profile)).distinct()
     )
-    activity = history.stream_batch(0).unionByName(cohorts.activity(_live_purchases(spark, source, profile)))
+    activity = history.stream_batch(0).unionByName(cohorts.activity(live_purchases(spark, source, profile)))
     cells = workspace.batch_table("cohort_retention", RETENTION)
 
     def recount(customers: DataFrame, batch: int) -> None:
@@ -89,70 +70,3 @@ def stream_cohort_retention(
 
     on_changes(growing_sets(activity, "customer_id", "active_month"), workspace, "cohort_retention", recount)
     return cells.read_latest()
-
-
-def stream_cluster_update(
-    spark: SparkSession, source: str, target: Target = None, profile: Profile = MAIN
-) -> DataFrame:
-    """Let the four cluster centres follow the customers as the feed changes their metrics.
-
-    Scaling and centres are fitted once, on the history. All customers are then kept summarised on a
-    fine grid. A micro-batch moves only its own customers between cells, and the centres settle on the
-    grid from where they were, so nobody else is read again. Recency stays measured from the history's
-    snapshot: the passing of time shifts all customers alike, and newer purchases lie above 1.
-
-    Returns each cluster's customers, centre, and ``drift``: the distance from the fitted centre.
-    """
-    workspace = Workspace.at(spark, target)
-    history = _history_invoices(workspace, source, profile)
-    places = workspace.keyed_table("cluster_points", table(table(customer_id=TEXT), POINT), ["customer_id"])
-    grid = workspace.batch_table("cluster_grid", GRID)
-    centres = workspace.batch_table("cluster_centres", CENTRES)
-
-    def fit() -> DataFrame:
-        with cached(customer_metrics(history.read(), profile.snapshot)) as metrics:
-            fitted = ClusterModel.fit(metrics)
-            places.upsert(fitted.scaling.apply(metrics), 0)
-        grid.write(_regrid(places.read(before=1).withColumn("weight", F.lit(1))), 0)
-        return fitted.to_table(spark)
-
-    model = ClusterModel.from_table(stored_history(workspace, "cluster_start", MODEL_TABLE, fit).read())
-
-    def follow(customers: DataFrame, micro_batch: int) -> None:
-        batch = micro_batch + 1
-        with cached(model.scaling.apply(with_recency(customers, profile.snapshot))) as moved:
-            left = places.read(before=batch).join(moved, "customer_id", "left_semi")
-            steps = left.withColumn("weight", F.lit(-1)).unionByName(
-                moved.select(*left.columns, F.lit(1).alias("weight"))
-            )
-            places.upsert(moved, batch)
-            cells = grid.write(_regrid(steps, grid.read_latest(before=batch)), batch)
-        latest = [row[2:5] for row in sorted(centres.read_latest(before=batch).collect())]
-        rows = []
-        if len(model.centres):
-            settled = kmeans.settle(cells, np.array(latest) if latest else model.centres)
-            drifts = np.linalg.norm(settled.centres - model.centres, axis=1)
-            table_ = np.column_stack([settled.centres, drifts]).tolist()
-            rows = [(cluster, round(settled.sizes[cluster]), *rest) for cluster, rest in enumerate(table_)]
-        centres.write(small_frame(spark, rows, CENTRES), batch)
-
-    totals = running_totals(_live_purchases(spark, source, profile), history.stream_batch(0))
-    on_changes(totals, workspace, "cluster_update", follow)
-    return centres.read_latest()
-
-
-def _regrid(steps: DataFrame, cells: DataFrame | None = None) -> DataFrame:
-    """The grid after points of weight 1 have entered it and points of weight -1 have left it."""
-    address = {f"cell_{name}": F.floor(F.col(name) * GRID_STEPS) for name in FEATURES}
-    entries = steps.withColumns(address).select(*GRID.names)
-    weight = F.col("weight")
-    means = [F.try_divide(F.sum(weight * F.col(name)), F.sum(weight)).alias(name) for name in FEATURES]
-    merged = entries if cells is None else entries.unionByName(cells)
-    return merged.groupBy(*address).agg(*means, F.sum(weight).alias("weight")).where(weight > 0)
-
-
-def _history_invoices(workspace: Workspace, source: str, profile: Profile) -> BatchTable:
-    def build() -> DataFrame:
-        return invoice_totals(purchases(workspace.spark, source, profile))
-
-    return stored_history(workspace, "history_invoices", INVOICE_TOTALS, build)

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators import profiling
-from patronage.operators.cleaning import clean_lines, outcome
+from patronage.operators.cleaning import outcome
 from patronage.operators.conversion import convert_workbooks
 from patronage.profiles import MAIN, Profile
 from patronage.schemas import CLEANED_LINES, INT, LONG, RAW_LINES, SHEET_CELLS, TEXT, table
 from patronage.sources.inputs import stream_input
 from patronage.sources.workbooks import INVOICE_SHEET, open_sheets, stream_workbooks
 from patronage.sources.workspace import Target, Workspace
+from patronage.streaming.common import live_purchases
 from patronage.streaming.runtime import on_changes, run
 from patronage.streaming.state import unseen
 
@@ -49,8 +50,7 @@ def stream_clean_lines(
 ) -> DataFrame:
     """Append the feed's purchase lines to the live cleaned table, each ``line_id`` once."""
     workspace = Workspace.at(spark, target)
-    deliveries = clean_lines(stream_input(spark, source, "invoice_feed"), profile)
-    lines = unseen(deliveries.select("line_id", *CLEANED_LINES.names), "line_id")
+    lines = unseen(live_purchases(spark, source, profile).select("line_id", *CLEANED_LINES.names), "line_id")
     path = workspace.live_path("cleaned_transactions")
     run(lines.writeStream.format("parquet").option("path", path), workspace, "clean_lines")
     return spark.read.schema(lines.schema).parquet(path)

@@ -44,4 +44,5 @@ WINBACK_TRIGGERS = f"""
     SELECT customer_id, invoice_date AS last_purchase, invoice_date + 90 AS trigger_date,
            lead(invoice_date) OVER (PARTITION BY customer_id ORDER BY invoice_date) AS returned_on
     FROM (SELECT DISTINCT customer_id, invoice_date FROM ({HISTORY_AND_FEED}) WHERE invoice_date IS NOT NULL)
-    QUALIFY coalesce(returned_on > trigger_date, true) AND trigger_date < (SELECT max(posted_at)::DATE FROM invoice_feed)"""
+    QUALIFY coalesce(returned_on > trigger_date, true)
+            AND trigger_date < (SELECT max(posted_at)::DATE FROM invoice_feed)"""

@@ -1,13 +1,12 @@
 """Running a streaming query against a workspace."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from threading import Lock
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from patronage.sources.batches import BatchTable
+from patronage.sources.shared import is_single_process
 from patronage.sources.workspace import Workspace
 
 # Set to a duration such as "1 minute" to keep streams running instead of stopping once caught up.
@@ -22,21 +21,14 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = Lock()
+
 
 def run(writer: DataStreamWriter, workspace: Workspace, name: str) -> None:
     """Run a query from its checkpoint in the workspace until it ends. Its failure is raised here."""
-    conf = workspace.spark.conf
-    interval = conf.get(INTERVAL_SETTING, None)
+    interval = workspace.spark.conf.get(INTERVAL_SETTING, None)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    # A query copies the session's settings when it starts, so they need only last that long.
-    borrowed = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
-    try:
-        for key in borrowed:
-            conf.set(key, STATE_SETTINGS[key])
-        query = writer.option("checkpointLocation", workspace.checkpoint_path(name)).start()
-    finally:
-        for key in borrowed:
-            conf.unset(key)
+    query = _start(workspace.spark, writer.option("checkpointLocation", workspace.checkpoint_path(name)))
     try:
         query.awaitTermination()
     finally:
@@ -48,22 +40,18 @@ def on_changes(stream: DataFrame, workspace: Workspace, name: str, store: Callab
     run(stream.writeStream.outputMode("update").foreachBatch(store), workspace, name)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch while it is used more than once, so that its stateful steps run only once."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
-def stored_history(workspace: Workspace, name: str, schema: StructType, build: Callable[[], DataFrame]) -> BatchTable:
-    """A table whose batch 0 is a summary of the history, built on the first run only.
-
-    Streaming that batch in beside the feed seeds the query's state once, so no later micro-batch has
-    to join with the history.
-    """
-    summary = workspace.batch_table(name, schema)
-    if summary.next_batch() == 0:
-        summary.write(build(), 0)
-    return summary
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """A query copies the session's settings as it starts, so ours are lent only for that moment."""
+    defaults = dict(STATE_SETTINGS)
+    if is_single_process(spark):
+        # Every shuffle partition is a state store, and Spark's default of 200 swamps one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _STARTING:
+        lent = [key for key in defaults if spark.conf.get(key, None) is None]
+        try:
+            for key in lent:
+                spark.conf.set(key, defaults[key])
+            return writer.start()
+        finally:
+            for key in lent:
+                spark.conf.unset(key)

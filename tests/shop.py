@@ -18,9 +18,11 @@ from patronage.schemas import CELLS, INPUTS, RAW_LINES
 from patronage.sources.workbooks import INVOICE_SHEET, PREVIOUS_SHEET
 
 HEADER = ["Invoice", "Code", "Text", "Qty", "Date", "Price", "Account", "Country"]
-ODD_IDS = ["", " ", "7 ", " 7", "007", "7.0", "WEB-7", "web-7", "Ø7", "～", "🎁", 'a,"b"', "a\r\nb", "a\\", "#7", "9" * 45]
+ODD_IDS = ["", " ", "7 ", " 7", "007", "7.0", "9" * 45, "WEB-7", "web-7", "Ø7", "～", "🎁"]
+ODD_IDS += ['a,"b"', "a\r\nb", "a\\", "#7"]
 
 _SHEET = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+_PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 _LINK = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
@@ -64,7 +66,10 @@ def deliver(folder: Path | str, **tables: list[dict]) -> str:
     for name, content in tables.items():
         table = Path(folder, f"{name}.parquet")
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(content, to_arrow_schema(INPUTS[name])), table / f"{uuid.uuid4().hex}.parquet")
+        # A running stream must not see the file until it is whole; Spark ignores hidden names.
+        hidden = table / ".arriving"
+        pq.write_table(pa.Table.from_pylist(content, to_arrow_schema(INPUTS[name])), hidden)
+        hidden.rename(table / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 
@@ -90,14 +95,15 @@ def workbook(sheets: dict[str, str], shared: str = "") -> bytes:
             f'<Relationship Id="r{index}" Type="{_LINK}/{kind}" Target="{target}"/>'
             for index, (kind, target) in enumerate(targets)
         )
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{entries}</Relationships>'
+        return f'<Relationships xmlns="{_PACKAGE}">{entries}</Relationships>'
 
     paths = [f"worksheets/sheet{len(sheets) - index}.xml" for index in range(len(sheets))]
     listed = "".join(f'<sheet name="{name}" r:id="r{index}"/>' for index, name in enumerate(sheets))
     content = BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         archive.writestr("_rels/.rels", links(("officeDocument", "xl/workbook.xml")))
-        archive.writestr("xl/workbook.xml", f'<workbook xmlns="{_SHEET}" xmlns:r="{_LINK}"><sheets>{listed}</sheets></workbook>')
+        book = f'<workbook xmlns="{_SHEET}" xmlns:r="{_LINK}"><sheets>{listed}</sheets></workbook>'
+        archive.writestr("xl/workbook.xml", book)
         parts = [*[("worksheet", path) for path in paths], ("sharedStrings", "/xl/strings.xml")]
         archive.writestr("xl/_rels/workbook.xml.rels", links(*parts))
         archive.writestr("xl/strings.xml", f'<sst xmlns="{_SHEET}">{shared}</sst>')
@@ -144,22 +150,35 @@ def odd_tables() -> dict[str, list[dict]]:
     feed += pick.choices(feed, k=60)
     pick.shuffle(feed)
     cells = [as_cells(content) for content in odd_lines(400, "2010-06-01", 550, seed=2)]
-    typos = {3: ["6.5", " +6 ", "1e2", "a few", "3e10"], 4: ["2011-02-30", " ", "2011-03-04T10:15"], 5: ["2.405", ".75", "NaN"], 6: ["7.0", "nan"]}
+    typos = {
+        3: ["6.5", " +6 ", "1e2", "a few", "3e10"],
+        4: ["2011-02-30", " ", "2011-03-04T10:15"],
+        5: ["2.405", ".75", "NaN"],
+        6: ["7.0", "nan"],
+    }
     for row in cells:
         for column, values in typos.items():
             if pick.random() < 0.05:
                 row[column] = pick.choice(values)
-    books = [(1, PREVIOUS_SHEET, cells[:150]), (1, INVOICE_SHEET, cells[120:250]), (2, INVOICE_SHEET, cells[250:]), (2, "Notes", cells[:5])]
+    books = [
+        (1, PREVIOUS_SHEET, cells[:150]),
+        (1, INVOICE_SHEET, cells[120:250]),
+        (2, INVOICE_SHEET, cells[250:]),
+        (2, "Notes", cells[:5]),
+    ]
     files = [workbook({sheet: text_rows([HEADER, *content])}) for _, sheet, content in books]
+    # A copy, and two files that are damaged on purpose.
+    files += [files[1], files[1][:900], b""]
     accounts = [None, "nobody", *ODD_IDS, *["7"] * 80, *map(str, range(150))]
     return {
         "raw_transactions": history,
         "invoice_feed": feed,
         "worksheet_rows": [
-            sheet_row(number, row, book, sheet) for book, sheet, content in books for number, row in enumerate([HEADER, *content], 1)
+            sheet_row(number, row, book, sheet)
+            for book, sheet, content in books
+            for number, row in enumerate([HEADER, *content], 1)
         ],
-        # The last two files are damaged on purpose.
-        "workbook_files": [upload(number, content) for number, content in enumerate([*files, files[1], files[1][:900], b""])],
+        "workbook_files": [upload(number, content) for number, content in enumerate(files)],
         "crm_contacts": [
             {
                 "contact_id": number,

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators.joins import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from patronage.schemas import INPUTS
+from patronage.sources.batches import BatchTable
 
 # Makes small tables take the paths that huge ones would.
 NO_BROADCASTS = {
@@ -37,6 +39,20 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def crash_once(table: str, batch: int, written: bool = False):
+    """While active, writing this batch of a live table fails: before it is stored, or just after."""
+    write = BatchTable.write
+
+    def failing(self, content, number):
+        doomed = f"/live/{table}" in self.path and number == batch
+        stored = write(self, content, number) if written or not doomed else None
+        if doomed:
+            raise RuntimeError("simulated crash")
+        return stored
+
+    return patch.object(BatchTable, "write", failing)
+
+
 def run_sql(sql: str, source: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in INPUTS:

@@ -55,7 +55,8 @@ def test_the_sweep_reports_true_sizes_inertia_and_silhouette(spark, source):
         assert fit["customers"].min() > 0
         assert list(fit["inertia"]) == pytest.approx([inertia] * k)
         assert inertia <= 1.05 * brute_force.best_inertia(points, k)
-        assert list(fit["silhouette"]) == pytest.approx([brute_force.silhouettes(points, labels)[:, 2].mean()] * k, abs=0.005)
+        silhouette = brute_force.silhouettes(points, labels)[:, 2].mean()
+        assert list(fit["silhouette"]) == pytest.approx([silhouette] * k, abs=0.005)
 
 
 def test_tiny_heavy_blobs_are_found_beside_a_far_outlier(spark):
@@ -74,12 +75,10 @@ def test_a_fit_does_not_depend_on_partitioning(spark):
 
 
 def test_with_few_distinct_points_each_is_a_cluster(spark, tmp_path):
-    source = deliver(tmp_path, raw_transactions=[line(str(number), price=price) for number, price in enumerate("11129")])
-    assert rows(clustering.kmeans_validation(spark, source).select("cluster", "customers", "avg_monetary", "inertia")) == [
-        (0, 1, 9, 0.0),
-        (1, 1, 2, 0.0),
-        (2, 3, 1, 0.0),
-    ]
+    lines = [line(str(number), price=price) for number, price in enumerate(["1", "1", "1", "2", "9"])]
+    source = deliver(tmp_path, raw_transactions=lines)
+    profile = clustering.kmeans_validation(spark, source).select("cluster", "customers", "avg_monetary", "inertia")
+    assert rows(profile) == [(0, 1, 9, 0.0), (1, 1, 2, 0.0), (2, 3, 1, 0.0)]
     assert rows(clustering.kmeans_sweep(spark, source).select("k").distinct()) == [(2,), (3,)]
 
 
@@ -138,7 +137,8 @@ def test_the_adjusted_rand_index_follows_from_the_cross_table(spark, odd_source)
     )
     chance = by_segment * by_cluster / comb(int(sizes.sum()), 2)
     assert list(found["segment_customers"]) == list(sizes[found["segment"]])
-    assert found["adjusted_rand"].to_numpy() == pytest.approx((both - chance) / ((by_segment + by_cluster) / 2 - chance))
+    expected = (both - chance) / ((by_segment + by_cluster) / 2 - chance)
+    assert found["adjusted_rand"].to_numpy() == pytest.approx(expected)
 
 
 def test_a_lone_customer_agrees_with_themselves(spark, tmp_path):
@@ -149,7 +149,8 @@ def test_a_lone_customer_agrees_with_themselves(spark, tmp_path):
 def test_recent_customers_are_placed_by_the_model_of_the_history(spark, odd_source, tmp_path):
     placed = clustering.assign_saved_clusters(spark, odd_source, str(tmp_path))
     found = to_pandas(placed).sort_values("customer_id")
-    recent = metrics(HISTORY_AND_FEED, "DATE '2012-06-09'") + " HAVING count(line_id) FILTER (invoice_date IS NOT NULL) > 0"
+    recent = metrics(HISTORY_AND_FEED, "DATE '2012-06-09'")
+    recent += " HAVING count(line_id) FILTER (invoice_date IS NOT NULL) > 0"
     expected = run_sql(recent, odd_source).to_pandas().set_index("customer_id").sort_index().astype(float)
     history = population(odd_source)[expected.columns].astype(float)
     scaled = ((expected - history.min()) / (history.max() - history.min())).to_numpy() * [-1, 1, 1] + [1, 0, 0]

@@ -10,7 +10,7 @@ from patronage.schemas import RETENTION
 from patronage.session import small_frame
 from patronage.sources.workspace import Workspace
 from tests.shop import deliver, frame, line
-from tests.support import rows
+from tests.support import records, rows
 
 
 def cells_of(spark, lines, profile=MAIN):
@@ -39,13 +39,13 @@ def test_a_later_month_never_stands_in_for_month_one(spark):
 
 
 def test_written_matrices_go_beyond_the_first_year(spark, tmp_path):
-    source = deliver(tmp_path, raw_transactions=[line("1", "2009-01-10"), line("2", "2009-01-11"), line("1", "2011-03-10")])
-    workspace = Workspace(spark)
+    lines = [line("1", "2009-01-10"), line("2", "2009-01-11"), line("1", "2011-03-10")]
+    source, workspace = deliver(tmp_path, raw_transactions=lines), Workspace(spark)
     assert rows(retention.cohort_count_matrix(spark, source, workspace)) == [("2009-01", 2, *[None] * 12)]
     retention.notebook_retention_matrix(spark, source, workspace)
-    counts, shares = (workspace.reports.read(name).first().asDict() for name in ("cohort_count_matrix", "retention_matrix"))
-    assert counts == {"cohort_month": "2009-01", "month_0": 2, "month_26": 1}
-    assert shares == {"cohort_month": "2009-01", "Month 0": 100, "Month 26": 50}
+    counts, shares = (records(workspace.reports.read(name)) for name in ("cohort_count_matrix", "retention_matrix"))
+    assert counts == [{"cohort_month": "2009-01", "month_0": 2, "month_26": 1}]
+    assert shares == [{"cohort_month": "2009-01", "Month 0": 100, "Month 26": 50}]
 
 
 def test_an_early_repeat_is_one_to_thirty_days_after_the_first(spark):
@@ -66,4 +66,5 @@ def test_the_retention_job_reports_on_the_stored_table(spark, odd_source):
     assert len(indexes) > 13
     assert rows(workspace.reports.read("retention_preview")) == cells[:30]
     assert [index for index, _ in rows(workspace.reports.read("retention_first_year"))] == indexes[:13]
-    assert rows(workspace.reports.read("retention_shape"))[0][:3] == (len({cell[0] for cell in cells}), len(indexes), len(cells))
+    shape = (len({cell[0] for cell in cells}), len(indexes), len(cells))
+    assert rows(workspace.reports.read("retention_shape"))[0][:3] == shape

@@ -50,10 +50,8 @@ ACCEPTED = [
 ]
 
 REJECTED = [
-    *[
-        ("invoice_date", text, "bad_date")
-        for text in ("2011-02-30", "2011-3-4", "2011-03-04 24:00", "2011-03-04 10", "2011-03-04 10:15:00.5", "0000-01-01")
-    ],
+    *[("invoice_date", text, "bad_date") for text in ("2011-02-30", "2011-3-4", "0000-01-01")],
+    *[("invoice_date", f"2011-03-04 {time}", "bad_date") for time in ("24:00", "10", "10:15:00.5")],
     ("invoice_date", "to follow", "bad_date"),
     ("invoice_date", "40000", "bad_date"),
     ("quantity", "2147483647.5", "number_overflow"),

@@ -16,7 +16,9 @@ from tests.support import NO_BROADCASTS, assert_same, rows, run_sql, settings
 
 def customers(spark, content):
     """From ``(recency, frequency, spend, segment)`` tuples."""
-    listed = [(str(number), days, orders, Decimal(spend), name) for number, (days, orders, spend, name) in enumerate(content)]
+    listed = [
+        (str(number), days, orders, Decimal(spend), name) for number, (days, orders, spend, name) in enumerate(content)
+    ]
     return small_frame(spark, listed, table(CUSTOMER_METRICS, segment=TEXT))
 
 
@@ -36,11 +38,13 @@ def test_grouped_percentiles_match_numpy_across_blocks_signs_and_ties(spark):
     }
     content = customers(spark, [(None, 1, spend, name) for name, spends in groups.items() for spend in spends])
     with settings(spark, NO_BROADCASTS):
-        found = rows(percentiles(value_counts(content, ["monetary_value", "recency_days"], ["segment"]), percents, ["segment"]))
+        counts = value_counts(content, ["monetary_value", "recency_days"], ["segment"])
+        found = rows(percentiles(counts, percents, ["segment"]))
     assert len(found) == len(groups)
     for name, _, count, *cuts in found:
         assert count == len(groups[name])
-        assert list(map(float, cuts)) == pytest.approx(np.percentile(np.array(groups[name], float), percents), rel=1e-12)
+        expected = np.percentile(np.array(groups[name], float), percents)
+        assert list(map(float, cuts)) == pytest.approx(expected, rel=1e-12)
 
 
 def test_histogram_edges_belong_to_the_upper_bin_and_a_constant_is_centred(spark):
@@ -57,9 +61,11 @@ def test_histogram_edges_belong_to_the_upper_bin_and_a_constant_is_centred(spark
 
 
 def test_a_group_without_spread_has_a_median_but_no_density(spark):
-    capped = distributions.capped_counts(customers(spark, [(5, 1, 10, "Dormant"), (9, 1, 10, "Dormant"), (99, 7, 80, "Loyal")]))
+    scores = customers(spark, [(5, 1, 10, "Dormant"), (9, 1, 10, "Dormant"), (99, 7, 80, "Loyal")])
+    capped = distributions.capped_counts(scores)
     assert distributions.medians(capped).count() == 6
-    assert rows(distributions.densities(capped).groupBy("segment", "metric").count()) == [("Dormant", "recency_days", 100)]
+    points = distributions.densities(capped).groupBy("segment", "metric").count()
+    assert rows(points) == [("Dormant", "recency_days", 100)]
 
 
 def test_the_sample_is_weighted_and_representative(spark, sample_source):
@@ -77,7 +83,7 @@ def test_the_sample_is_weighted_and_representative(spark, sample_source):
 
 
 def test_the_sample_of_a_large_segment_is_full_uniform_and_independent_of_row_order(spark):
-    everyone = spark.range(100_000).select(F.col("id").cast("string").alias("customer_id"), "id", F.lit("Loyal").alias("segment"))
+    everyone = spark.range(100_000).selectExpr("string(id) AS customer_id", "id", "'Loyal' AS segment")
     drawn = segments.sample(everyone)
     assert_same(drawn, segments.sample(everyone.repartition(7).sortWithinPartitions(F.desc("id"))))
     ids = np.sort([row["id"] for row in drawn.collect()])

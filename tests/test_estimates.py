@@ -25,7 +25,8 @@ def roughly(count: int):
 
 
 def test_percentiles_are_within_their_rank_error(spark, source):
-    customers, found = run_sql(CUSTOMER_METRICS, source).to_pandas(), rows(estimates.approx_rfm_quantiles(spark, source))
+    customers = run_sql(CUSTOMER_METRICS, source).to_pandas()
+    found = rows(estimates.approx_rfm_quantiles(spark, source))
     assert len(found) == 18
     for metric, percent, count, value in found:
         values = customers[metric].dropna().astype(float)

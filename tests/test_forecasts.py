@@ -30,7 +30,8 @@ def simulate(parameters, count: int) -> list[tuple[int, int, int]]:
     r, alpha, a, b = parameters
     random, found = np.random.default_rng(2), []
     for age in random.choice([200, 400, 700], count):
-        days = np.ceil(random.exponential(alpha / random.gamma(r), min(random.geometric(random.beta(a, b)), 700)).cumsum())
+        repeats = min(random.geometric(random.beta(a, b)), 700)
+        days = np.ceil(random.exponential(alpha / random.gamma(r), repeats).cumsum())
         days = np.unique(days[days < age])
         found.append((len(days), int(days.max(initial=0)), int(age)))
     return found
@@ -126,7 +127,8 @@ def test_churn_is_predicted_better_than_by_recency_on_the_held_out_period(spark,
     area, error = brute_force.area_under_roc(chances, churned), ((chances - churned) ** 2).mean()
     assert area > brute_force.area_under_roc(found["recency_days"].to_numpy(), churned)
     assert error < churned.var()
-    assert rows(workspace.reports.read("churn_evaluation"))[0] == pytest.approx((len(found), churned.sum(), error, area))
+    (reported,) = rows(workspace.reports.read("churn_evaluation"))
+    assert reported == pytest.approx((len(found), churned.sum(), error, area))
 
 
 def test_later_lines_do_not_leak_into_the_churn_probability(spark, tmp_path):

@@ -8,10 +8,11 @@ from patronage.functions.rounding import percentage, quotient, sample_deviation
 from patronage.profiles import Rounding
 
 CENT = Decimal("0.01")
+RULES = {Rounding.HALF_EVEN: ROUND_HALF_EVEN, Rounding.HALF_UP: ROUND_HALF_UP}
 
 
 @pytest.mark.parametrize("decimals", [1, 2])
-@pytest.mark.parametrize(("rounding", "rule"), [(Rounding.HALF_EVEN, ROUND_HALF_EVEN), (Rounding.HALF_UP, ROUND_HALF_UP)])
+@pytest.mark.parametrize(("rounding", "rule"), RULES.items())
 def test_quotient_is_the_exact_value_rounded_once(spark, decimals, rounding, rule):
     pairs = [(Decimal(top), Decimal(bottom)) for top in range(-70, 71) for bottom in (-8, 3, 4, 8, 20, 200)]
     # A hair's breadth from a tie, far beyond what a double or a decimal division resolves.

@@ -26,14 +26,15 @@ def test_every_kind_of_cell_is_read(spark, tmp_path):
         '<c r="F3"><v>2.3999999999999999</v></c><c r="G3" t="e"><v>#N/A</v></c>'
         '<c r="H3" t="str"><f>H1</f><v>R&amp;D</v></c><c r="K3" t="e"><v>#REF!</v></c></row>'
         '<row r="4"><c r="A4" t="s"><v>2</v></c><c r="B4"/><c r="C4"><v/></c></row>'
-        '<row><c><v>9</v></c><c t="b"><v>1</v></c><c r="E5" t="d"><v>2011-03-04T10:15:00</v></c><c><v>1E-2</v></c></row>'
+        '<row><c><v>9</v></c><c t="b"><v>1</v></c>'
+        '<c r="E5" t="d"><v>2011-03-04T10:15:00</v></c><c><v>1E-2</v></c></row>'
         '<row r="6"><c r="E6"><v>40000.999999</v></c></row>'
         '<row r="7"><c r="E7"><v>1e9</v></c></row>'
         '<row r="8"><c r="E8"><v>2958466</v></c></row>'
         '<row r="9"><c r="E9" t="inlineStr"><is><t>40000</t></is></c></row>'
     )
-    source = deliver(tmp_path, workbook_files=[upload(1, workbook({INVOICE_SHEET: text_rows([HEADER]) + body}, shared))])
-    workspace = Workspace(spark)
+    content = workbook({INVOICE_SHEET: text_rows([HEADER]) + body}, shared)
+    source, workspace = deliver(tmp_path, workbook_files=[upload(1, content)]), Workspace(spark)
     assert rows(loading.load_workbooks(spark, source, workspace)) == [
         (1, 3, "C7", "85123", "TALL JUG\r", 6, datetime(2011, 6, 11, 11, 20), Decimal("2.40"), None, "R&D"),
         (1, 5, "9", "TRUE", None, None, datetime(2011, 3, 4, 10, 15), Decimal("0.01"), None, None),
@@ -71,7 +72,8 @@ def test_bad_files_are_refused_whole_and_stop_nothing(spark, tmp_path):
     expected = [(number, "desk.xlsx", *about) for number, (_, about) in enumerate(files)]
     workspace = Workspace(spark)
     assert rows(loading.workbook_inventory(spark, source)) == expected
-    assert rows(loading.load_workbooks(spark, source, workspace).select("file_id", "row_no")) == [(0, 2), (1, 2), (3, 2)]
+    loaded = loading.load_workbooks(spark, source, workspace)
+    assert rows(loaded.select("file_id", "row_no")) == [(0, 2), (1, 2), (3, 2)]
     assert rows(workspace.tables.read("refused_files")) == [about[:3] for about in expected[4:]]
 
 
@@ -119,7 +121,8 @@ def naive_cells(content: bytes) -> dict[tuple[int, str], str]:
         return "".join(piece.data for each in node.getElementsByTagName(tag) for piece in each.childNodes)
 
     links = {each.getAttribute("name"): each.getAttribute("r:id") for each in elements("xl/workbook.xml", "sheet")}
-    paths = {each.getAttribute("Id"): each.getAttribute("Target") for each in elements("xl/_rels/workbook.xml.rels", "Relationship")}
+    parts = elements("xl/_rels/workbook.xml.rels", "Relationship")
+    paths = {each.getAttribute("Id"): each.getAttribute("Target") for each in parts}
     shared = [text(item, "t") for item in elements("xl/sharedStrings.xml", "si")]
     cells = {}
     for cell in elements(f"xl/{paths.get(links.get(INVOICE_SHEET))}", "c"):
