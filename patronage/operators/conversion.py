@@ -83,8 +83,8 @@ def convert_worksheets(
 
 
 def convert_workbooks(rows: DataFrame) -> Converted:
-    """Convert the unpacked rows of the workbooks that are fit to load."""
-    return convert(rows.where("usable"), ("file_id", "row_no"))
+    """Convert the unpacked rows of workbooks."""
+    return convert(rows, ("file_id", "row_no"))
 
 
 def merge_overlapping(lines: DataFrame, sheets: Sequence[str]) -> DataFrame:

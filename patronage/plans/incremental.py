@@ -108,8 +108,8 @@ def weekly_rfm_refresh(
     """Bring the target's scores up to date with the feed, reading the history only on the first run.
 
     A backlog of weeks is worked off in ``refreshes`` steps, with fresh scores after each. A week is
-    applied once, so while lines are still being posted give ``until``: weeks that have not ended
-    before that day are left for a later run. Returns the scores with each customer's opening segment.
+    applied once, so one that has not ended before ``until``, by default today, is left for a later run.
+    Returns the scores with each customer's opening segment.
     """
     state = WeeklyScores(Workspace.at(spark, target), profile)
     if not state.is_started():
@@ -117,7 +117,7 @@ def weekly_rfm_refresh(
     feed = feed_lines(spark, source)
     posted = {row[0] for row in feed.select(week_start("posted_at")).distinct().collect()}
     applied = state.applied_weeks()
-    weeks = [week for week in sorted(posted - applied) if until is None or week + timedelta(7) <= until]
+    weeks = [week for week in sorted(posted - applied) if week + timedelta(7) <= (until or date.today())]
     for step in range(refreshes):
         state.refresh(feed, weeks[step * len(weeks) // refreshes : (step + 1) * len(weeks) // refreshes])
     if not weeks and not applied:

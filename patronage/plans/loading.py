@@ -1,15 +1,14 @@
 """Jobs that bring invoice lines into the raw table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from patronage.operators.conversion import convert_worksheets
 from patronage.operators.joins import stack
 from patronage.plans import stages
-from patronage.schemas import CELLS, STORED_TABLES
+from patronage.schemas import STORED_TABLES
 from patronage.sources.inputs import raw_lines, read_input
 from patronage.sources.stores import describe_table
-from patronage.sources.workbooks import INVOICE_SHEET, open_sheets, read_workbooks
+from patronage.sources.workbooks import INVOICE_SHEET, Sheets, read_workbooks
 from patronage.sources.workspace import Target, Workspace
 
 
@@ -64,7 +63,6 @@ def workbook_inventory(
 
     The first rows of each sheet are written to the report ``workbook_preview``.
     """
-    sheets = open_sheets(read_workbooks(spark, source), sheet)
-    preview = sheets.rows.where(F.col("data_row") <= preview_rows).select("file_id", "row_no", *CELLS)
-    stages.report(Workspace.at(spark, target), {"workbook_preview": preview.orderBy("file_id", "row_no")})
-    return sheets.files
+    sheets = Sheets(read_workbooks(spark, source), sheet)
+    stages.report(Workspace.at(spark, target), {"workbook_preview": sheets.preview(preview_rows)})
+    return sheets.files()

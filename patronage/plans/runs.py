@@ -21,7 +21,7 @@ from patronage.profiles import EXPLORATORY, MAIN, STRICT, Profile
 from patronage.schemas import INT, LONG, METRICS, RAW_LINES, SCORES, TEXT, table
 from patronage.session import concurrently, small_frame
 from patronage.sources.shared import pin
-from patronage.sources.workbooks import open_sheets, read_workbooks
+from patronage.sources.workbooks import Sheets, read_workbooks
 from patronage.sources.workspace import Target, Workspace
 
 log = logging.getLogger(__name__)
@@ -185,7 +185,7 @@ def notebook_full_run(
     The table behind every chart and check is written as a report. Returns all four segments, best first.
     """
     workspace = Workspace.at(spark, target)
-    loaded = pin(convert_workbooks(open_sheets(read_workbooks(spark, source)).rows).accepted)
+    loaded = pin(convert_workbooks(Sheets(read_workbooks(spark, source)).rows()).accepted)
     raw = loaded.select(*RAW_LINES.names)
 
     def on_lines() -> None:
@@ -230,5 +230,5 @@ def notebook_full_run(
 def _is_intact(stage: Stage, row_count: int) -> bool:
     try:
         return stage.count() == row_count
-    except AnalysisException:
+    except (AnalysisException, FileNotFoundError):
         return False

@@ -21,7 +21,7 @@ from patronage.schemas import RAW_LINES
 from patronage.session import concurrently
 from patronage.sources.inputs import read_input
 from patronage.sources.stores import confirm_row_count
-from patronage.sources.workbooks import INVOICE_SHEET, open_sheets, read_workbooks
+from patronage.sources.workbooks import INVOICE_SHEET, Sheets, read_workbooks
 from patronage.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -47,9 +47,9 @@ def report(workspace: Workspace, tables: Mapping[str, DataFrame | Callable[[], D
 
 def load_workbooks(workspace: Workspace, source: str, sheet: str = INVOICE_SHEET) -> DataFrame:
     """Fill the raw table from workbooks; refused files and rejected rows are set aside with a reason."""
-    sheets = open_sheets(read_workbooks(workspace.spark, source), sheet)
-    workspace.folders.replace("refused_files", sheets.refused)
-    return _store_raw(workspace, convert_workbooks(sheets.rows))
+    sheets = Sheets(read_workbooks(workspace.spark, source), sheet)
+    workspace.folders.replace("refused_files", sheets.refused())
+    return _store_raw(workspace, convert_workbooks(sheets.rows()))
 
 
 def load_worksheet_rows(workspace: Workspace, source: str, sheet: str = INVOICE_SHEET) -> DataFrame:

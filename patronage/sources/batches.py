@@ -5,7 +5,6 @@ that is run again rewrites the same folder, so a retry doubles nothing, and ``be
 the table as its first attempt did.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.schemas import FLAG, LONG, table
-from patronage.sources.shared import literal_pattern, matching_paths
+from patronage.sources.shared import COMPLETE, literal_pattern, matching_paths, write_marked
 
 # An optional column of an upsert: true removes the row with that key.
 REMOVED = "removed"
@@ -29,14 +28,14 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store the rows as this batch, in place of any earlier attempt, and return them as stored."""
-        writer = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema]).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self._folder(batch))
+        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        write_marked(typed, self._folder(batch))
         return self.read_batches([batch])
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches in order, or of those below ``before``."""
-        markers = matching_paths(self.spark, self.path, "batch-*/_SUCCESS")
-        numbers = sorted(int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+        markers = matching_paths(self.spark, self.path, f"batch-*/{COMPLETE}")
+        numbers = sorted(int(marker.split("/")[-2].removeprefix("batch-")) for marker in markers)
         return [number for number in numbers if before is None or number < before]
 
     def next_batch(self) -> int:

@@ -34,13 +34,16 @@ def stream_input(spark: SparkSession, source: str, name: str) -> DataFrame:
     """An input table as a stream of its files, present and future."""
     # A file stream wants a folder or a glob; the one-letter class makes a glob of a single file too.
     pattern = _existing_pattern(spark, source, name).removesuffix("t") + "[t]"
-    reader = spark.readStream.schema(INPUTS[name]).option("maxFilesPerTrigger", files_per_batch(spark))
-    return reader.parquet(pattern)
+    return spark.readStream.schema(INPUTS[name]).options(**stream_options(spark)).parquet(pattern)
 
 
-def files_per_batch(spark: SparkSession) -> int:
-    """The session's limit on new files per micro-batch."""
-    return int(spark.conf.get(FILES_PER_BATCH_SETTING, DEFAULT_FILES_PER_BATCH))
+def stream_options(spark: SparkSession) -> dict[str, str]:
+    """The options of every file stream."""
+    return {
+        "maxFilesPerTrigger": spark.conf.get(FILES_PER_BATCH_SETTING, DEFAULT_FILES_PER_BATCH),
+        # By default Spark skips a file that was last modified a week before the newest one it has seen.
+        "maxFileAge": "36500d",
+    }
 
 
 def _existing_pattern(spark: SparkSession, source: str, name: str) -> str:

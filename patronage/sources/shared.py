@@ -1,4 +1,4 @@
-"""The folder that all machines of the cluster share, named by ``spark.checkpoint.dir``."""
+"""Files that all machines of the cluster share, starting with the folder named by ``spark.checkpoint.dir``."""
 
 import re
 import tempfile
@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+COMPLETE = "_SUCCESS"
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -49,6 +50,12 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def write_marked(rows: DataFrame, folder: str) -> None:
+    """Replace a table's Parquet folder, which gets the ``COMPLETE`` marker only once all rows are in it."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.mode("overwrite").parquet(folder)
+
+
 def literal_pattern(path: str) -> str:
     """A glob pattern that matches exactly this path."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.schemas import STORED_TABLES
-from patronage.sources.shared import literal_pattern
+from patronage.sources.shared import COMPLETE, exists, literal_pattern, write_marked
 
 
 class TableStore(Protocol):
@@ -30,12 +30,14 @@ class FolderStore:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return the table as stored."""
-        rows.write.mode("overwrite").parquet(f"{self.root}/{name}")
+        write_marked(rows, f"{self.root}/{name}")
         self._schemas[name] = rows.schema
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
         """The stored table. Its schema is read from the files unless this store has just written it."""
+        if not exists(self.spark, f"{self.root}/{name}/{COMPLETE}"):
+            raise FileNotFoundError(f"The table {name} under {self.root} is missing or was not written to its end")
         reader = self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
         return reader.parquet(literal_pattern(f"{self.root}/{name}"))
 

@@ -1,62 +1,94 @@
 """Uploaded workbooks as a Spark source.
 
-Each file is unpacked by one task; a sheet holds about a million rows at most, so parallelism comes
-from the number of files. The tasks only emit cell text, which :mod:`patronage.operators.conversion`
-then types.
+A small file is unpacked by the task that reads it, and a large one is shared among several. The tasks
+only emit cell text, which :mod:`patronage.operators.conversion` then types.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from patronage.operators.joins import lookup
 from patronage.schemas import CELLS, FLAG, INT, LONG, SHEET_CELLS, TEXT, table
-from patronage.sources.inputs import files_per_batch, input_path, read_input, stream_input
+from patronage.sources.inputs import input_path, read_input, stream_input, stream_options
 from patronage.sources.shared import exists, literal_pattern, pin
 from patronage.sources.xlsx import DAMAGE, MissingSheet, SheetRow, sheet_rows
 
 INVOICE_SHEET = "Year 2010-2011"
 PREVIOUS_SHEET = "Year 2009-2010"
 
+# A file is shared among one task per this many of its bytes.
+SHARE_BYTES = 2 * 1024 * 1024
+
 _UPLOAD_TABLE = "workbook_files"
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 _FOLDER_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": "true"}
 _TIME_COLUMN = CELLS.index("cell_e") + 1
 _ROWS_PER_BATCH = 10_000
 
-_FILE = table(file_name=TEXT, status=TEXT, column_count=INT, row_count=LONG, header=TEXT)
-_ROW = table(table(row_no=INT, data_row=INT, serial_time=FLAG), SHEET_CELLS)
-_RECORD = table(table(file_id=LONG), _FILE, _ROW)
+# A task emits one record per row, and then one about its share of the file.
+_ROW = table(table(row_no=INT, rows_so_far=INT, serial_time=FLAG), SHEET_CELLS)
+_SHARE = table(file_name=TEXT, problem=TEXT, column_count=INT, row_count=LONG, header=TEXT)
+_RECORD = table(table(file_id=LONG), _ROW, _SHARE)
 _LAYOUT = to_arrow_schema(_RECORD)
 
 
-@dataclass(frozen=True)
 class Sheets:
-    """The same sheet of many workbooks.
+    """The same sheet of many workbooks, unpacked once. A bad file gets a status and stops nothing."""
 
-    Attributes:
-        files: One row per file with its ``status`` (``unreadable``, ``missing_sheet``,
-            ``wrong_width`` or ``ok``), shape and header.
-        rows: The cell text of every row below a header. ``data_row`` numbers these within the file,
-            ``serial_time`` says that the time cell is a number, and ``usable`` that the file is ok.
-    """
+    def __init__(self, workbooks: DataFrame, sheet: str = INVOICE_SHEET):
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for work in zip(*batch.columns, strict=True):
+                    yield from _unpack(sheet, *(value.as_py() for value in work))
 
-    files: DataFrame
-    rows: DataFrame
+        records = pin(_shared_out(workbooks).mapInArrow(unpack, table(_RECORD, refused=FLAG)))
+        self._rows = records.where(F.col("row_no").isNotNull())
+        self._shares = records.where(F.col("row_no").isNull())
+
+    def files(self) -> DataFrame:
+        """Per file its shape, header and ``status``: unreadable, missing_sheet, wrong_width or ok."""
+        return self._verdicts().drop("shares")
 
-    @property
     def refused(self) -> DataFrame:
         """The files that are not fit to load, with their status as the ``reason``."""
         status = F.col("status")
-        return self.files.where(status != "ok").select("file_id", "file_name", status.alias("reason"))
+        return self.files().where(status != "ok").select("file_id", "file_name", status.alias("reason"))
+
+    def rows(self) -> DataFrame:
+        """The cell text below the header of every fit file; ``serial_time`` marks a numeric time cell."""
+        # A file read in one piece has marked its own rows. Only shared files need their verdict looked up.
+        spoiled = self._verdicts().where((F.col("shares") > 1) & (F.col("status") != "ok")).select("file_id", "status")
+        rows = self._rows.where(~F.col("refused")).select("file_id", "row_no", "serial_time", *CELLS)
+        return lookup(rows, spoiled, ["file_id"], "left").where(F.col("status").isNull()).drop("status")
+
+    def preview(self, count: int = 5) -> DataFrame:
+        """The first rows with a value below each header, also of files that are not fit to load."""
+        place = F.row_number().over(Window.partitionBy("file_id").orderBy("row_no"))
+        early = self._rows.where(F.col("rows_so_far") <= count).withColumn("place", place)
+        first = early.where(F.col("place") <= count).select("file_id", "row_no", *CELLS)
+        return first.sortWithinPartitions("file_id", "row_no")
+
+    def _verdicts(self) -> DataFrame:
+        problem, width = F.max("problem"), F.max("column_count")
+        status = F.coalesce(problem, F.when(width == len(CELLS), "ok").otherwise("wrong_width"))
+        shape = {"column_count": width, "row_count": F.sum("row_count"), "header": F.max("header")}
+        return self._shares.groupBy("file_id", "file_name").agg(
+            status.alias("status"),
+            *[F.when(problem.isNull(), measure).alias(name) for name, measure in shape.items()],
+            F.count("*").alias("shares"),
+        )
 
 
 def read_workbooks(spark: SparkSession, source: str) -> DataFrame:
-    """``(file_id, file_name, file_bytes)`` from the source's upload table, or else from its .xlsx files."""
+    """``(file_id, file_name, file_bytes)`` from the source's upload table, or else from its .xlsx files.
+
+    Spark does not list files of zero bytes, so only the upload table can report one as unreadable.
+    """
     if exists(spark, input_path(source, _UPLOAD_TABLE)):
         return read_input(spark, source, _UPLOAD_TABLE)
     files = spark.read.format("binaryFile").options(**_FOLDER_OPTIONS).load(_existing_pattern(spark, source))
@@ -70,46 +102,37 @@ def stream_workbooks(spark: SparkSession, source: str) -> DataFrame:
     if exists(spark, input_path(source, _UPLOAD_TABLE)):
         return stream_input(spark, source, _UPLOAD_TABLE)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    reader = reader.options(**_FOLDER_OPTIONS, maxFilesPerTrigger=files_per_batch(spark))
+    reader = reader.options(**_FOLDER_OPTIONS, **stream_options(spark))
     return _as_uploads(reader.load(_existing_pattern(spark, source)))
 
 
-def open_sheets(workbooks: DataFrame, sheet: str = INVOICE_SHEET) -> Sheets:
-    """Unpack the named sheet of every workbook, once. A bad file gets a status and stops nothing."""
-    files = workbooks.select("file_id", "file_name", "file_bytes")
-    # Unpacking costs far more than moving the bytes, so a source in few splits is spread first.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        files = files.repartition(cores, "file_id")
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for upload in zip(*batch.columns, strict=True):
-                yield from _unpack(*(part.as_py() for part in upload), sheet)
-
-    unpacked = pin(files.mapInArrow(unpack, table(_RECORD, usable=FLAG)))
-    return Sheets(
-        files=unpacked.where(F.col("status").isNotNull()).select("file_id", *_FILE.names),
-        rows=unpacked.where(F.col("status").isNull()).select("file_id", *_ROW.names, "usable"),
-    )
+def _shared_out(workbooks: DataFrame) -> DataFrame:
+    """One row per file and ``share`` of it. Small files are not moved, unless they lie in too few splits."""
+    shares = F.greatest(F.ceil(F.length("file_bytes") / SHARE_BYTES), F.lit(1))
+    files = workbooks.select("file_id", "file_name", "file_bytes", shares.alias("shares"))
+    cores, splits = files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions()
+    work = files.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    if splits < cores:
+        return work.repartition(cores, "file_id", "share")
+    whole, shared = work.where(F.col("shares") == 1), work.where(F.col("shares") > 1)
+    return whole.unionByName(shared.repartition(splits, "file_id", "share"))
 
 
-def _unpack(file_id: int, file_name: str, content: bytes, sheet: str) -> list[pa.RecordBatch]:
-    """A file's records. They are held back, compactly, until the last row has shown whether it is usable."""
+def _unpack(sheet: str, file_id: int, file_name: str, content: bytes, shares: int, share: int) -> list[pa.RecordBatch]:
+    """The records of one share. They are held back, compactly, until its last row has been read."""
     about = {"file_id": file_id, "file_name": file_name}
     try:
-        records, batches = _records(about, sheet_rows(content, sheet)), []
+        records, batches = _records(about, sheet_rows(content, sheet, share, shares)), []
         while chunk := list(islice(records, _ROWS_PER_BATCH)):
             batches.append(pa.RecordBatch.from_pylist(chunk, _LAYOUT))
-    except (MissingSheet, *DAMAGE) as problem:
-        status = "missing_sheet" if isinstance(problem, MissingSheet) else "unreadable"
-        batches = [pa.RecordBatch.from_pylist([{**about, "status": status}], _LAYOUT)]
-    usable = batches[-1]["status"][-1].as_py() == "ok"
-    return [batch.append_column("usable", pa.repeat(usable, len(batch))) for batch in batches]
+    except (MissingSheet, *DAMAGE) as error:
+        problem = "missing_sheet" if isinstance(error, MissingSheet) else "unreadable"
+        batches = [pa.RecordBatch.from_pylist([{**about, "problem": problem}], _LAYOUT)]
+    refused = shares == 1 and batches[-1]["column_count"][-1].as_py() != len(CELLS)
+    return [batch.append_column("refused", pa.repeat(refused, len(batch))) for batch in batches]
 
 
 def _records(about: dict, rows: Iterator[SheetRow]) -> Iterator[dict]:
-    """One record per row below the header, then one about the file."""
     width, count, header = 0, 0, ""
     for number, values, numeric in rows:
         width = max(width, *values)
@@ -118,10 +141,9 @@ def _records(about: dict, rows: Iterator[SheetRow]) -> Iterator[dict]:
             continue
         count += 1
         record = {name: values.get(column) for column, name in enumerate(CELLS, 1)}
-        record.update(file_id=about["file_id"], row_no=number, data_row=count, serial_time=_TIME_COLUMN in numeric)
+        record.update(file_id=about["file_id"], row_no=number, rows_so_far=count, serial_time=_TIME_COLUMN in numeric)
         yield record
-    status = "ok" if width == len(CELLS) else "wrong_width"
-    yield {**about, "status": status, "column_count": width, "row_count": count, "header": header}
+    yield {**about, "column_count": width, "row_count": count, "header": header}
 
 
 def _existing_pattern(spark: SparkSession, source: str) -> str:

@@ -7,6 +7,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from io import BytesIO
+from itertools import cycle
 from typing import NamedTuple
 from xml.etree import ElementTree
 
@@ -24,6 +25,9 @@ DAMAGE = (
     ValueError,
 )
 
+BLOCK_BYTES = 64 * 1024
+_NUMBERED_ROW = re.compile(rb"<(?:\w+:)?row\s(?:[^<>]*\s)?r=")
+
 # How the format writes a character that XML cannot hold. Surrogates are left as they stand.
 _ESCAPE = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 
@@ -40,8 +44,11 @@ class SheetRow(NamedTuple):
     numeric: set[int]
 
 
-def sheet_rows(content: bytes, sheet: str) -> Iterator[SheetRow]:
-    """The rows of the named sheet that have a value. Absent, empty and error cells have none."""
+def sheet_rows(content: bytes, sheet: str, share: int = 0, shares: int = 1) -> Iterator[SheetRow]:
+    """The rows of the named sheet that have a value. Absent, empty and error cells have none.
+
+    Several tasks can divide a large sheet: each of the ``shares`` gets its own stretches of rows.
+    """
     with zipfile.ZipFile(BytesIO(content)) as archive:
         book = _parts(archive, "").get("officeDocument", "xl/workbook.xml")
         parts = _parts(archive, book)
@@ -56,11 +63,12 @@ def sheet_rows(content: bytes, sheet: str) -> Iterator[SheetRow]:
         if "sharedStrings" in parts:
             shared = [_rich_text(item) for item in _elements(archive, parts["sharedStrings"], "si")]
         number = 0
-        for element in _elements(archive, parts[link], "row"):
-            number = int(element.get("r", number + 1))
-            row = _row(element, number, shared)
-            if row.values:
-                yield row
+        for element in _elements(archive, parts[link], "row", share, shares):
+            # Every share sees the start of the sheet. Any unnumbered rows there belong to the first.
+            if number or not share or "r" in element.attrib:
+                number = int(element.get("r", number + 1))
+                if (row := _row(element, number, shared)).values:
+                    yield row
 
 
 def _parts(archive: zipfile.ZipFile, owner: str) -> dict[str, str]:
@@ -73,14 +81,35 @@ def _parts(archive: zipfile.ZipFile, owner: str) -> dict[str, str]:
     return found
 
 
-def _elements(archive: zipfile.ZipFile, path: str, name: str) -> Iterator[ElementTree.Element]:
-    """The elements of one name, parsed and released one at a time."""
-    suffix = "}" + name
-    with archive.open(path) as part:
-        for _, element in ElementTree.iterparse(part):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+def _elements(
+    archive: zipfile.ZipFile, path: str, name: str, share: int = 0, shares: int = 1
+) -> Iterator[ElementTree.Element]:
+    """The elements of one name, parsed and released one at a time.
+
+    Inflating is fast and parsing slow, so every share inflates everything, and the shares take turns
+    at parsing. The turn passes on at the first numbered row of each block.
+    """
+    parser, suffix = ElementTree.XMLPullParser(), "}" + name
+    turns, mine = cycle(range(shares)), True
+    with archive.open(path) as xml:
+        while block := xml.read(BLOCK_BYTES):
+            if start := _NUMBERED_ROW.search(block):
+                parser.feed(block[: start.start()] if mine else b"")
+                block, mine = block[start.start() :], next(turns) == share
+            parser.feed(block if mine else b"")
+            yield from _finished(parser, suffix)
+    if mine:
+        parser.close()
+    else:
+        parser.flush()
+    yield from _finished(parser, suffix)
+
+
+def _finished(parser: ElementTree.XMLPullParser, suffix: str) -> Iterator[ElementTree.Element]:
+    for _, element in parser.read_events():
+        if element.tag.endswith(suffix):
+            yield element
+            element.clear()
 
 
 def _row(element: ElementTree.Element, number: int, shared: list[str]) -> SheetRow:

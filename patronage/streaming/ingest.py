@@ -9,7 +9,7 @@ from patronage.operators.conversion import convert_workbooks
 from patronage.profiles import MAIN, Profile
 from patronage.schemas import CLEANED_LINES, INT, LONG, RAW_LINES, SHEET_CELLS, TEXT, table
 from patronage.sources.inputs import stream_input
-from patronage.sources.workbooks import INVOICE_SHEET, open_sheets, stream_workbooks
+from patronage.sources.workbooks import INVOICE_SHEET, Sheets, stream_workbooks
 from patronage.sources.workspace import Target, Workspace
 from patronage.streaming.common import live_purchases
 from patronage.streaming.runtime import on_changes, run
@@ -34,11 +34,11 @@ def stream_load_workbooks(
     files = workspace.batch_table("loaded_files", LOADED_FILES)
 
     def load(workbooks: DataFrame, batch: int) -> None:
-        sheets = open_sheets(workbooks, sheet)
-        converted = convert_workbooks(sheets.rows)
+        sheets = Sheets(workbooks, sheet)
+        converted = convert_workbooks(sheets.rows())
         loaded = lines.write(converted.accepted, batch).groupBy("file_id").agg(F.count("*").alias("lines_loaded"))
         rejected = rejects.write(converted.rejected, batch).groupBy("file_id").agg(F.count("*").alias("lines_rejected"))
-        files.write(sheets.files.join(loaded, "file_id", "left").join(rejected, "file_id", "left").fillna(0), batch)
+        files.write(sheets.files().join(loaded, "file_id", "left").join(rejected, "file_id", "left").fillna(0), batch)
 
     on_changes(stream_workbooks(spark, source), workspace, "load_workbooks", load)
     refused = (F.col("status") != "ok").alias("refused")

@@ -66,6 +66,14 @@ def test_a_missing_input_table_is_named(spark, tmp_path):
         raw_lines(spark, str(tmp_path))
 
 
+def test_a_table_that_was_not_written_to_its_end_is_not_read(spark, tmp_path):
+    tables = Workspace(spark, str(tmp_path)).tables
+    tables.replace("lines", spark.range(3))
+    (tmp_path / "tables" / "lines" / "_SUCCESS").unlink()
+    with pytest.raises(FileNotFoundError, match="not written to its end"):
+        tables.read("lines")
+
+
 def test_a_short_table_fails_its_confirmation(spark):
     with pytest.raises(RuntimeError, match="holds 2 rows after 3"):
         confirm_row_count("lines", spark.range(2), 3)

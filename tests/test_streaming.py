@@ -1,3 +1,4 @@
+import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from time import sleep
@@ -63,6 +64,15 @@ def test_cleaned_lines_are_appended_once_across_restarts_and_a_replay(spark, tmp
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_a_file_that_arrives_with_an_old_modification_time_still_counts(spark, tmp_path):
+    source, workspace = deliver(tmp_path, invoice_feed=[posted(1, "2012-01-01", line())]), Workspace(spark)
+    ingest.stream_monthly_revenue(spark, source, workspace)
+    deliver(source, invoice_feed=[posted(2, "2012-01-01", line())])
+    for path in tmp_path.glob("invoice_feed.parquet/*"):
+        os.utime(path, (10**9, 10**9))
+    assert rows(ingest.stream_monthly_revenue(spark, source, workspace)) == [("2011-06", 5)]
+
+
 def test_a_trigger_is_raised_by_time_alone_then_corrected_then_withdrawn(spark, tmp_path):
     source = deliver(tmp_path, raw_transactions=[line(day="2011-10-01")])
     lapse = ("1", date(2011, 10, 1), date(2011, 12, 30))

@@ -1,3 +1,4 @@
+import re
 import zipfile
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -9,9 +10,10 @@ import pytest
 
 from patronage.plans import loading, loading_sql
 from patronage.schemas import RAW_LINES
-from patronage.sources.workbooks import INVOICE_SHEET
+from patronage.sources.workbooks import INVOICE_SHEET, Sheets
 from patronage.sources.workspace import Workspace
-from tests.shop import HEADER, as_cells, deliver, line, odd_lines, sheet_row, text_rows, upload, workbook
+from patronage.sources.xlsx import sheet_rows
+from tests.shop import HEADER, as_cells, deliver, frame, line, odd_lines, sheet_row, text_rows, upload, workbook
 from tests.support import assert_matches_sql, assert_same, rows
 
 GOOD_ROW = as_cells(line())
@@ -77,6 +79,37 @@ def test_bad_files_are_refused_whole_and_stop_nothing(spark, tmp_path):
     assert rows(workspace.tables.read("refused_files")) == [about[:3] for about in expected[4:]]
 
 
+def test_sharing_large_files_among_tasks_changes_nothing(spark, monkeypatch):
+    body = [as_cells(each) for each in odd_lines(1500, "2011-01-01", 300, seed=1)]
+    xml = text_rows([HEADER, *[[]] * 9000, *body])
+    variants = [
+        xml,
+        re.sub(r'<row r="\d+">', "<row>", xml),
+        re.sub(r'<row r="\d*[1-8]">', "<row>", xml),
+        text_rows([HEADER, *body, [*GOOD_ROW, "note"], *body]),
+        # Damaged on purpose, in the middle and at the end.
+        xml.replace('<row r="9900">', '<row r="9900"><'),
+        xml + "<row>",
+    ]
+    files = [upload(number, workbook({INVOICE_SHEET: each})) for number, each in enumerate(variants)]
+    workbooks = frame(spark, files, "workbook_files")
+    whole = Sheets(workbooks)
+    monkeypatch.setattr("patronage.sources.workbooks.SHARE_BYTES", 20_000)
+    assert [row[2] for row in rows(whole.files())] == ["ok", "ok", "ok", "wrong_width", "unreadable", "unreadable"]
+    for splits in (1, spark.sparkContext.defaultParallelism):
+        shared = Sheets(workbooks.repartition(splits))
+        assert_same(shared.files(), whole.files())
+        assert_same(shared.rows(), whole.rows())
+        assert_same(shared.preview().where("file_id < 4"), whole.preview())
+
+
+def test_the_shares_of_a_sheet_are_about_equal():
+    content = workbook({INVOICE_SHEET: text_rows([GOOD_ROW] * 6000)})
+    counts = [len(list(sheet_rows(content, INVOICE_SHEET, share, 4))) for share in range(4)]
+    assert sum(counts) == 6000
+    assert max(counts) < 1700
+
+
 def test_the_preview_has_the_first_five_rows_with_a_value(spark, tmp_path):
     content = workbook({INVOICE_SHEET: text_rows([HEADER, GOOD_ROW, [], *[GOOD_ROW] * 7])})
     workspace = Workspace(spark)
