@@ -78,7 +78,7 @@ def stage_list(
         Stage(
             "export",
             lambda: stages.export(workspace, profile),
-            lambda: workspace.exports.count_rows(*stages.EXPORTS),
+            lambda: stages.export_receipts(workspace).agg(F.sum("row_count")).first()[0],
         ),
     ]
     return [stage for stage in listed if clusters or stage.name != "clusters"]

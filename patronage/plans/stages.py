@@ -14,6 +14,7 @@ from patronage.models.passes import held
 from patronage.operators import cohorts, profiling, segments
 from patronage.operators.cleaning import clean_lines
 from patronage.operators.conversion import Converted, convert_workbooks, convert_worksheets
+from patronage.operators.joins import stack
 from patronage.operators.metrics import customer_metrics
 from patronage.operators.scoring import score_customers
 from patronage.profiles import MAIN, Profile
@@ -132,6 +133,12 @@ def export(workspace: Workspace, profile: Profile = MAIN) -> None:
     concurrently(workspace.spark, *writes)
 
 
+def export_receipts(workspace: Workspace) -> DataFrame:
+    """The header, row count and control total of each export, read back from its files."""
+    reading = [partial(workspace.exports.receipt, name, column) for name, column in EXPORTS.items()]
+    return stack(concurrently(workspace.spark, *reading))
+
+
 def read_export(workspace: Workspace, name: str, profile: Profile = MAIN) -> DataFrame:
     """One of the four exports, read back from its files in the types it was written from."""
     rows, _ = _export_contents(workspace, profile)[name]

@@ -49,11 +49,6 @@ class CsvExports:
         reader = self.spark.read.options(**READ_OPTIONS, enforceSchema="false", mode="FAILFAST")
         return reader.schema(schema).csv(literal_pattern(self.path(name)))
 
-    def count_rows(self, *names: str) -> int:
-        """The data rows in the files of the named exports together."""
-        reader = self.spark.read.options(**READ_OPTIONS).schema("first_column string")
-        return reader.csv([literal_pattern(self.path(name)) for name in names]).count()
-
     def receipt(self, name: str, control_column: str) -> DataFrame:
         """One row that a recipient can check the files against: header, row count and a control total."""
         rows = self.read_text(name)

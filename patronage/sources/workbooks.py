@@ -1,28 +1,34 @@
 """Uploaded workbooks as a Spark source.
 
-A small file is unpacked by the task that reads it, and a large one is shared among several. The tasks
-only emit cell text, which :mod:`patronage.operators.conversion` then types.
+Tasks first take the sheet's XML out of each file, which is quick, and then parse it into cell text,
+which is slow. In between, a large sheet is cut into pieces that are dealt out over the cluster.
+:mod:`patronage.operators.conversion` types the text.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, MapType
 
 from patronage.operators.joins import lookup
 from patronage.schemas import CELLS, FLAG, INT, LONG, SHEET_CELLS, TEXT, table
 from patronage.sources.inputs import input_path, read_input, stream_input, stream_options
 from patronage.sources.shared import exists, literal_pattern, pin
-from patronage.sources.xlsx import DAMAGE, MissingSheet, SheetRow, sheet_rows
+from patronage.sources.xlsx import DAMAGE, MissingSheet, SheetRow, piece_rows, sheet_pieces
 
 INVOICE_SHEET = "Year 2010-2011"
 PREVIOUS_SHEET = "Year 2009-2010"
 
-# A file is shared among one task per this many of its bytes.
-SHARE_BYTES = 2 * 1024 * 1024
+# The size of the pieces that a sheet's XML is cut into, and the file size from which they are dealt out.
+PIECE_BYTES = 2 * 1024 * 1024
+LARGE_FILE_BYTES = 512 * 1024
+
+Batches = Iterator[pa.RecordBatch]
 
 _UPLOAD_TABLE = "workbook_files"
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
@@ -30,29 +36,26 @@ _FOLDER_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup"
 _TIME_COLUMN = CELLS.index("cell_e") + 1
 _ROWS_PER_BATCH = 10_000
 
-# A task emits one record per row, and then one about its share of the file.
+_FILE = table(file_id=LONG, file_name=TEXT, problem=TEXT)
+_PIECE = table(_FILE, piece=INT, xml=BinaryType(), shared=MapType(INT, TEXT), whole=FLAG)
+
+# Parsing a piece gives one record per row, and then one about the piece.
 _ROW = table(table(row_no=INT, rows_so_far=INT, serial_time=FLAG), SHEET_CELLS)
-_SHARE = table(file_name=TEXT, problem=TEXT, column_count=INT, row_count=LONG, header=TEXT)
-_RECORD = table(table(file_id=LONG), _ROW, _SHARE)
-_LAYOUT = to_arrow_schema(_RECORD)
+_RECORD = table(_FILE, _ROW, column_count=INT, row_count=LONG, header=TEXT)
+_PIECE_LAYOUT, _RECORD_LAYOUT = to_arrow_schema(_PIECE), to_arrow_schema(_RECORD)
 
 
 class Sheets:
     """The same sheet of many workbooks, unpacked once. A bad file gets a status and stops nothing."""
 
     def __init__(self, workbooks: DataFrame, sheet: str = INVOICE_SHEET):
-        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for work in zip(*batch.columns, strict=True):
-                    yield from _unpack(sheet, *(value.as_py() for value in work))
-
-        records = pin(_shared_out(workbooks).mapInArrow(unpack, table(_RECORD, refused=FLAG)))
+        records = pin(_pieces(workbooks, sheet).mapInArrow(_per_row(_parse), table(_RECORD, refused=FLAG)))
         self._rows = records.where(F.col("row_no").isNotNull())
-        self._shares = records.where(F.col("row_no").isNull())
+        self._pieces = records.where(F.col("row_no").isNull())
 
     def files(self) -> DataFrame:
         """Per file its shape, header and ``status``: unreadable, missing_sheet, wrong_width or ok."""
-        return self._verdicts().drop("shares")
+        return self._verdicts().drop("pieces")
 
     def refused(self) -> DataFrame:
         """The files that are not fit to load, with their status as the ``reason``."""
@@ -61,8 +64,8 @@ class Sheets:
 
     def rows(self) -> DataFrame:
         """The cell text below the header of every fit file; ``serial_time`` marks a numeric time cell."""
-        # A file read in one piece has marked its own rows. Only shared files need their verdict looked up.
-        spoiled = self._verdicts().where((F.col("shares") > 1) & (F.col("status") != "ok")).select("file_id", "status")
+        # A file read in one piece has marked its own rows. Only the others need their verdict looked up.
+        spoiled = self._verdicts().where((F.col("pieces") > 1) & (F.col("status") != "ok")).select("file_id", "status")
         rows = self._rows.where(~F.col("refused")).select("file_id", "row_no", "serial_time", *CELLS)
         return lookup(rows, spoiled, ["file_id"], "left").where(F.col("status").isNull()).drop("status")
 
@@ -77,10 +80,10 @@ class Sheets:
         problem, width = F.max("problem"), F.max("column_count")
         status = F.coalesce(problem, F.when(width == len(CELLS), "ok").otherwise("wrong_width"))
         shape = {"column_count": width, "row_count": F.sum("row_count"), "header": F.max("header")}
-        return self._shares.groupBy("file_id", "file_name").agg(
+        return self._pieces.groupBy("file_id", "file_name").agg(
             status.alias("status"),
             *[F.when(problem.isNull(), measure).alias(name) for name, measure in shape.items()],
-            F.count("*").alias("shares"),
+            F.count("*").alias("pieces"),
         )
 
 
@@ -106,30 +109,55 @@ def stream_workbooks(spark: SparkSession, source: str) -> DataFrame:
     return _as_uploads(reader.load(_existing_pattern(spark, source)))
 
 
-def _shared_out(workbooks: DataFrame) -> DataFrame:
-    """One row per file and ``share`` of it. Small files are not moved, unless they lie in too few splits."""
-    shares = F.greatest(F.ceil(F.length("file_bytes") / SHARE_BYTES), F.lit(1))
-    files = workbooks.select("file_id", "file_name", "file_bytes", shares.alias("shares"))
+def _pieces(workbooks: DataFrame, sheet: str) -> DataFrame:
+    """The pieces of every file's sheet. Small files are not moved, unless they lie in too few splits."""
+    files = workbooks.select("file_id", "file_name", "file_bytes")
     cores, splits = files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions()
-    work = files.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-    if splits < cores:
-        return work.repartition(cores, "file_id", "share")
-    whole, shared = work.where(F.col("shares") == 1), work.where(F.col("shares") > 1)
-    return whole.unionByName(shared.repartition(splits, "file_id", "share"))
+    is_large, cut = F.length("file_bytes") >= LARGE_FILE_BYTES, _per_row(partial(_cut, sheet, PIECE_BYTES))
+    small = files.where(~is_large) if splits >= cores else files.where(~is_large).repartition(cores, "file_id")
+    dealt_out = files.where(is_large).mapInArrow(cut, _PIECE).repartition(max(cores, splits), "file_id", "piece")
+    return small.mapInArrow(cut, _PIECE).unionByName(dealt_out).drop("piece")
+
+
+def _per_row(handle: Callable[..., Batches]) -> Callable[[Batches], Batches]:
+    """A function for ``mapInArrow`` that hands over the values of one row at a time."""
+
+    def handle_all(batches: Batches) -> Batches:
+        for batch in batches:
+            for row in zip(*batch.columns, strict=True):
+                yield from handle(*(value.as_py() for value in row))
+
+    return handle_all
+
 
+def _cut(sheet: str, piece_bytes: int, file_id: int, file_name: str, content: bytes) -> Batches:
+    def record(**values: object) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{"file_id": file_id, "file_name": file_name, **values}], _PIECE_LAYOUT)
 
-def _unpack(sheet: str, file_id: int, file_name: str, content: bytes, shares: int, share: int) -> list[pa.RecordBatch]:
-    """The records of one share. They are held back, compactly, until its last row has been read."""
-    about = {"file_id": file_id, "file_name": file_name}
     try:
-        records, batches = _records(about, sheet_rows(content, sheet, share, shares)), []
-        while chunk := list(islice(records, _ROWS_PER_BATCH)):
-            batches.append(pa.RecordBatch.from_pylist(chunk, _LAYOUT))
-    except (MissingSheet, *DAMAGE) as error:
-        problem = "missing_sheet" if isinstance(error, MissingSheet) else "unreadable"
-        batches = [pa.RecordBatch.from_pylist([{**about, "problem": problem}], _LAYOUT)]
-    refused = shares == 1 and batches[-1]["column_count"][-1].as_py() != len(CELLS)
-    return [batch.append_column("refused", pa.repeat(refused, len(batch))) for batch in batches]
+        for number, piece in enumerate(sheet_pieces(content, sheet, piece_bytes)):
+            yield record(piece=number, **piece._asdict())
+    except MissingSheet:
+        yield record(problem="missing_sheet")
+    except DAMAGE:
+        yield record(problem="unreadable")
+
+
+def _parse(file_id: int, file_name: str, problem: str | None, xml: bytes, shared: list, whole: bool) -> Batches:
+    """The records of a piece. They are held back until its last row has shown whether the file is refused."""
+    about, batches = {"file_id": file_id, "file_name": file_name}, []
+    if not problem:
+        try:
+            records = _records(about, piece_rows(xml, dict(shared)))
+            while chunk := list(islice(records, _ROWS_PER_BATCH)):
+                batches.append(pa.RecordBatch.from_pylist(chunk, _RECORD_LAYOUT))
+        except DAMAGE:
+            problem = "unreadable"
+    if problem:
+        batches = [pa.RecordBatch.from_pylist([{**about, "problem": problem}], _RECORD_LAYOUT)]
+    refused = bool(whole) and batches[-1]["column_count"][-1].as_py() != len(CELLS)
+    for batch in batches:
+        yield batch.append_column("refused", pa.repeat(refused, len(batch)))
 
 
 def _records(about: dict, rows: Iterator[SheetRow]) -> Iterator[dict]:

@@ -7,8 +7,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from io import BytesIO
-from itertools import cycle
-from typing import NamedTuple
+from typing import IO, NamedTuple
 from xml.etree import ElementTree
 
 # What a damaged archive or damaged XML raises.
@@ -25,7 +24,8 @@ DAMAGE = (
     ValueError,
 )
 
-BLOCK_BYTES = 64 * 1024
+_OPENING = re.compile(rb".*?<(\w+:|)sheetData\s*>", re.DOTALL)
+_WHOLE_VALUE = re.compile(rb"v>\s*(\d{1,9})\s*<")
 _NUMBERED_ROW = re.compile(rb"<(?:\w+:)?row\s(?:[^<>]*\s)?r=")
 
 # How the format writes a character that XML cannot hold. Surrogates are left as they stand.
@@ -36,6 +36,14 @@ class MissingSheet(Exception):
     """The workbook is readable but has no sheet of that name."""
 
 
+class Piece(NamedTuple):
+    """Well-formed sheet XML, the shared strings it needs by index, and whether it is the whole sheet."""
+
+    xml: bytes
+    shared: dict[int, str]
+    whole: bool
+
+
 class SheetRow(NamedTuple):
     """The cells of a row that have a value, by column position from 1, and which of them are numbers."""
 
@@ -44,31 +52,53 @@ class SheetRow(NamedTuple):
     numeric: set[int]
 
 
-def sheet_rows(content: bytes, sheet: str, share: int = 0, shares: int = 1) -> Iterator[SheetRow]:
-    """The rows of the named sheet that have a value. Absent, empty and error cells have none.
-
-    Several tasks can divide a large sheet: each of the ``shares`` gets its own stretches of rows.
-    """
+def sheet_pieces(content: bytes, sheet: str, piece_bytes: int) -> Iterator[Piece]:
+    """The named sheet in pieces of about the given size, cut without parsing its rows."""
     with zipfile.ZipFile(BytesIO(content)) as archive:
-        book = _parts(archive, "").get("officeDocument", "xl/workbook.xml")
-        parts = _parts(archive, book)
-        sheets = ElementTree.fromstring(archive.read(book)).findall("{*}sheets/{*}sheet")
-        if not sheets:
-            raise ValueError("not a workbook")
-        entry = next((each for each in sheets if each.get("name") == sheet), None)
-        if entry is None:
-            raise MissingSheet(sheet)
-        link = [value for name, value in entry.items() if name.endswith("}id")][0]
-        shared = []
-        if "sharedStrings" in parts:
-            shared = [_rich_text(item) for item in _elements(archive, parts["sharedStrings"], "si")]
-        number = 0
-        for element in _elements(archive, parts[link], "row", share, shares):
-            # Every share sees the start of the sheet. Any unnumbered rows there belong to the first.
-            if number or not share or "r" in element.attrib:
-                number = int(element.get("r", number + 1))
-                if (row := _row(element, number, shared)).values:
-                    yield row
+        path, shared = _locate(archive, sheet)
+        with archive.open(path) as xml:
+            pending, whole = bytearray(xml.read(piece_bytes)), True
+            opening = _OPENING.match(bytes(pending))
+            while block := xml.read(piece_bytes):
+                # A piece can start only at a row that states its number.
+                if cut := opening and _NUMBERED_ROW.search(block):
+                    closing = b"</%ssheetData></%sworksheet>" % (opening[1], opening[1])
+                    yield _excerpt(pending + block[: cut.start()] + closing, shared)
+                    pending, block, whole = bytearray(opening[0]), block[cut.start() :], False
+                pending += block
+        yield Piece(bytes(pending), shared, True) if whole else _excerpt(pending, shared)
+
+
+def piece_rows(xml: bytes, shared: dict[int, str]) -> Iterator[SheetRow]:
+    """The rows of a piece that have a value. Absent, empty and error cells have none."""
+    number = 0
+    for element in _elements(BytesIO(xml), "row"):
+        number = int(element.get("r", number + 1))
+        if (row := _row(element, number, shared)).values:
+            yield row
+
+
+def _excerpt(xml: bytearray, shared: dict[int, str]) -> Piece:
+    """Part of a sheet, with just the shared strings whose index occurs in it."""
+    mentioned = map(int, set(_WHOLE_VALUE.findall(bytes(xml))))
+    return Piece(bytes(xml), {index: shared[index] for index in mentioned if index in shared}, False)
+
+
+def _locate(archive: zipfile.ZipFile, sheet: str) -> tuple[str, dict[int, str]]:
+    """The sheet's path in the archive, and the workbook's shared strings."""
+    book = _parts(archive, "").get("officeDocument", "xl/workbook.xml")
+    parts = _parts(archive, book)
+    sheets = ElementTree.fromstring(archive.read(book)).findall("{*}sheets/{*}sheet")
+    if not sheets:
+        raise ValueError("not a workbook")
+    entry = next((each for each in sheets if each.get("name") == sheet), None)
+    if entry is None:
+        raise MissingSheet(sheet)
+    (link,) = (value for name, value in entry.items() if name.endswith("}id"))
+    if "sharedStrings" not in parts:
+        return parts[link], {}
+    with archive.open(parts["sharedStrings"]) as xml:
+        return parts[link], dict(enumerate(map(_rich_text, _elements(xml, "si"))))
 
 
 def _parts(archive: zipfile.ZipFile, owner: str) -> dict[str, str]:
@@ -81,45 +111,23 @@ def _parts(archive: zipfile.ZipFile, owner: str) -> dict[str, str]:
     return found
 
 
-def _elements(
-    archive: zipfile.ZipFile, path: str, name: str, share: int = 0, shares: int = 1
-) -> Iterator[ElementTree.Element]:
-    """The elements of one name, parsed and released one at a time.
-
-    Inflating is fast and parsing slow, so every share inflates everything, and the shares take turns
-    at parsing. The turn passes on at the first numbered row of each block.
-    """
-    parser, suffix = ElementTree.XMLPullParser(), "}" + name
-    turns, mine = cycle(range(shares)), True
-    with archive.open(path) as xml:
-        while block := xml.read(BLOCK_BYTES):
-            if start := _NUMBERED_ROW.search(block):
-                parser.feed(block[: start.start()] if mine else b"")
-                block, mine = block[start.start() :], next(turns) == share
-            parser.feed(block if mine else b"")
-            yield from _finished(parser, suffix)
-    if mine:
-        parser.close()
-    else:
-        parser.flush()
-    yield from _finished(parser, suffix)
-
-
-def _finished(parser: ElementTree.XMLPullParser, suffix: str) -> Iterator[ElementTree.Element]:
-    for _, element in parser.read_events():
+def _elements(xml: IO[bytes], name: str) -> Iterator[ElementTree.Element]:
+    """The elements of one name, parsed and released one at a time."""
+    suffix = "}" + name
+    for _, element in ElementTree.iterparse(xml):
         if element.tag.endswith(suffix):
             yield element
             element.clear()
 
 
-def _row(element: ElementTree.Element, number: int, shared: list[str]) -> SheetRow:
+def _row(element: ElementTree.Element, number: int, shared: dict[int, str]) -> SheetRow:
     if not 0 < number < 2**31:
         raise ValueError(f"row number {number}")
     space = element.tag.removesuffix("row")
     row, column = SheetRow(number, {}, set()), 0
     for cell in element.findall(f"{space}c"):
         address, kind = cell.get("r"), cell.get("t", "n")
-        column = _column(address.rstrip("0123456789")) if address else column + 1
+        column = _column(address) if address else column + 1
         value = cell.findtext(f"{space}v")
         if kind == "inlineStr":
             value = "".join(map(_rich_text, cell.findall(f"{space}is")))
@@ -134,12 +142,12 @@ def _row(element: ElementTree.Element, number: int, shared: list[str]) -> SheetR
     return row
 
 
-def _column(letters: str) -> int:
+def _column(address: str) -> int:
     position = 0
-    for letter in letters:
+    for letter in address.rstrip("0123456789"):
         position = position * 26 + int(letter, 36) - 9
     if not 0 < position <= 16_384:
-        raise ValueError(f"column {letters}")
+        raise ValueError(f"cell address {address}")
     return position
 
 

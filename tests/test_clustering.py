@@ -1,3 +1,4 @@
+from functools import partial
 from math import comb
 
 import numpy as np
@@ -11,6 +12,8 @@ from patronage.plans.clustering_sql import SCALED_METRICS
 from patronage.plans.common_sql import CUSTOMER_SCORES, HISTORY_AND_FEED, metrics
 from patronage.plans.segmentation_sql import SEGMENT_SHARES
 from patronage.profiles import SEGMENTS
+from patronage.session import concurrently
+from patronage.sources.shared import pin
 from patronage.sources.workspace import Workspace
 from tests import brute_force
 from tests.shop import deliver, line, posted
@@ -70,8 +73,8 @@ def test_tiny_heavy_blobs_are_found_beside_a_far_outlier(spark):
 
 def test_a_fit_does_not_depend_on_partitioning(spark):
     points = weighted_points(spark, np.random.default_rng(1).random((3000, 3)))
-    first, second = (kmeans.fit(each, [5])[5] for each in (points.coalesce(1), points.repartition(5)))
-    assert first.centres == pytest.approx(second.centres, abs=1e-12)
+    first, second = concurrently(spark, *[partial(kmeans.fit, pin(points.repartition(n)), [5]) for n in (1, 5)])
+    assert first[5].centres == pytest.approx(second[5].centres, abs=1e-12)
 
 
 def test_with_few_distinct_points_each_is_a_cluster(spark, tmp_path):

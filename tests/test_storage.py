@@ -153,7 +153,8 @@ def test_awkward_text_and_large_amounts_survive_an_export(spark):
     fields = [tuple(row.values()) for row in csv_rows(exports.path("names"))]
     assert fields == [("", ""), *[(name, str(amount)) for name, amount in content]]
     assert rows(exports.read("names", schema)) == [(None, None), *content]
-    assert exports.count_rows("names") == len(content) + 1
+    total = sum(amount for _, amount in content)
+    assert rows(exports.receipt("names", "amount")) == [("names", "name,amount", len(content) + 1, total)]
 
 
 @pytest.mark.parametrize("strict", [False, True], ids=["main", "strict"])

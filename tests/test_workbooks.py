@@ -12,7 +12,7 @@ from patronage.plans import loading, loading_sql
 from patronage.schemas import RAW_LINES
 from patronage.sources.workbooks import INVOICE_SHEET, Sheets
 from patronage.sources.workspace import Workspace
-from patronage.sources.xlsx import sheet_rows
+from patronage.sources.xlsx import piece_rows, sheet_pieces
 from tests.shop import HEADER, as_cells, deliver, frame, line, odd_lines, sheet_row, text_rows, upload, workbook
 from tests.support import assert_matches_sql, assert_same, rows
 
@@ -94,7 +94,8 @@ def test_sharing_large_files_among_tasks_changes_nothing(spark, monkeypatch):
     files = [upload(number, workbook({INVOICE_SHEET: each})) for number, each in enumerate(variants)]
     workbooks = frame(spark, files, "workbook_files")
     whole = Sheets(workbooks)
-    monkeypatch.setattr("patronage.sources.workbooks.SHARE_BYTES", 20_000)
+    monkeypatch.setattr("patronage.sources.workbooks.PIECE_BYTES", 50_000)
+    monkeypatch.setattr("patronage.sources.workbooks.LARGE_FILE_BYTES", 20_000)
     assert [row[2] for row in rows(whole.files())] == ["ok", "ok", "ok", "wrong_width", "unreadable", "unreadable"]
     for splits in (1, spark.sparkContext.defaultParallelism):
         shared = Sheets(workbooks.repartition(splits))
@@ -103,11 +104,15 @@ def test_sharing_large_files_among_tasks_changes_nothing(spark, monkeypatch):
         assert_same(shared.preview().where("file_id < 4"), whole.preview())
 
 
-def test_the_shares_of_a_sheet_are_about_equal():
-    content = workbook({INVOICE_SHEET: text_rows([GOOD_ROW] * 6000)})
-    counts = [len(list(sheet_rows(content, INVOICE_SHEET, share, 4))) for share in range(4)]
-    assert sum(counts) == 6000
-    assert max(counts) < 1700
+def test_pieces_are_small_and_carry_only_their_own_shared_strings():
+    numbers = range(1, 3000)
+    xml = "".join(f'<row spans="1:1" r="{each}"><c t="s"><v>{each - 1}</v></c></row>' for each in numbers)
+    content = workbook({INVOICE_SHEET: xml}, "".join(f"<si><t>text {each}</t></si>" for each in numbers))
+    pieces = list(sheet_pieces(content, INVOICE_SHEET, 10_000))
+    found = [(row.number, row.values[1]) for piece in pieces for row in piece_rows(piece.xml, piece.shared)]
+    assert found == [(each, f"text {each}") for each in numbers]
+    assert max(len(piece.xml) for piece in pieces) < 10_500
+    assert sum(len(piece.shared) for piece in pieces) == len(numbers)
 
 
 def test_the_preview_has_the_first_five_rows_with_a_value(spark, tmp_path):
