@@ -26,9 +26,13 @@ MAX_STEPS = 300
 # A fit has converged when its centres' squared moves add up to less than this share of the variance.
 TOLERANCE = 1e-4
 
+# These bound everything that is collected: 384 candidates, and five sums per centre.
 CANDIDATE_DRAWS = 3
 CANDIDATES_PER_DRAW = 128
 
+# The columns of a matrix of points. A tally has their weighted sums per centre, and the squared distances.
+_PLACE, _WEIGHT, _SCATTER = slice(0, 3), 3, 4
+
 
 @dataclass(frozen=True, eq=False)
 class Clustering:
@@ -49,8 +53,9 @@ def fit(points: DataFrame, ks: Sequence[int], starts: int = 10, seed: int = 42)
     if not len(candidates):
         return {k: Clustering(candidates, np.zeros(0), 0.0) for k in ks}
     (cells,) = _tally_all(rows, [candidates])
-    summary = np.column_stack([_means(cells, candidates), cells[:, 3]])
-    threshold = TOLERANCE * np.cov(summary[:, :3].T, aweights=summary[:, 3], ddof=0).trace() / 3
+    summary = np.column_stack([_means(cells, candidates), cells[:, _WEIGHT]])
+    threshold = TOLERANCE * np.cov(summary[:, _PLACE].T, aweights=summary[:, _WEIGHT], ddof=0).trace() / 3
+    # Starts that arrive at the same centres on the candidates are followed only once.
     runs = {}
     for k in ks:
         for start in range(starts):
@@ -93,8 +98,9 @@ def label_all(points: DataFrame, fits: Mapping[int, Clustering]) -> DataFrame:
         for batch in batches:
             matrix = as_matrix(batch)
             for k, places in centres.items():
-                labelled = batch.append_column("grouping", pa.array(np.full(len(matrix), k), pa.int32()))
-                yield labelled.append_column("label", pa.array(_distances(matrix, places).argmin(axis=1), pa.int32()))
+                owner = _squared_distances(matrix, places).argmin(axis=1).astype(np.int32)
+                grouping = pa.array(np.full_like(owner, k))
+                yield batch.append_column("grouping", grouping).append_column("label", pa.array(owner))
 
     return rows.mapInArrow(label, table(rows.schema, grouping=INT, label=INT))
 
@@ -102,19 +108,22 @@ def label_all(points: DataFrame, fits: Mapping[int, Clustering]) -> DataFrame:
 def _iterate(
     rows: DataFrame, runs: list[np.ndarray], threshold: float, spares: np.ndarray | None = None
 ) -> list[Clustering]:
-    """Lloyd's algorithm for many sets of centres at once, one pass over the rows per step."""
+    """Lloyd's algorithm for many sets of centres at once, one pass over the rows per step.
+
+    A centre without points moves to the one of the ``spares`` that is farthest from all centres.
+    """
     finished = []
     for step in range(1, MAX_STEPS + 1):
         moving = []
         for centres, tally in zip(runs, _tally_all(rows, runs), strict=True):
-            moved, sizes = _means(tally, centres), tally[:, 3]
+            moved, sizes = _means(tally, centres), tally[:, _WEIGHT]
             refill = spares is not None and not sizes.all()
             if refill:
-                moved[sizes.argmin()] = spares[_distances(spares, moved).min(axis=1).argmax()]
+                moved[sizes.argmin()] = spares[_squared_distances(spares, moved).min(axis=1).argmax()]
             if step < MAX_STEPS and (refill or ((moved - centres) ** 2).sum() > threshold):
                 moving.append(moved)
             else:
-                finished.append(Clustering(centres, sizes, float(tally[:, 4].sum())))
+                finished.append(Clustering(centres, sizes, float(tally[:, _SCATTER].sum())))
         if not moving:
             break
         runs = moving
@@ -124,28 +133,32 @@ def _iterate(
 def _tally_all(rows: DataFrame, runs: list[np.ndarray]) -> list[np.ndarray]:
     """The :func:`_tally` of every set of centres over the whole table."""
     totals = sum_over(rows, lambda matrix: np.vstack([_tally(matrix, centres) for centres in runs]))
-    return np.split(totals.reshape(-1, 5), np.cumsum([len(centres) for centres in runs])[:-1])
+    return np.split(totals.reshape(-1, _SCATTER + 1), np.cumsum([len(centres) for centres in runs])[:-1])
 
 
 def _tally(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Per centre, weighted sums over its nearest rows of: the three features, 1, the squared distance."""
-    distances = _distances(matrix, centres)
-    owner, weight = distances.argmin(axis=1), matrix[:, 3]
-    terms = (*matrix[:, :3].T, 1.0, distances[np.arange(len(matrix)), owner])
+    distances = _squared_distances(matrix, centres)
+    owner, weight = distances.argmin(axis=1), matrix[:, _WEIGHT]
+    terms = (*matrix[:, _PLACE].T, 1.0, distances[np.arange(len(matrix)), owner])
     return np.column_stack([np.bincount(owner, weight * term, len(centres)) for term in terms])
 
 
 def _means(tally: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    sizes = tally[:, 3:4]
-    return np.divide(tally[:, :3], sizes, out=centres.copy(), where=sizes > 0)
+    sizes = tally[:, [_WEIGHT]]
+    return np.divide(tally[:, _PLACE], sizes, out=centres.copy(), where=sizes > 0)
 
 
-def _distances(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _squared_distances(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return sum((matrix[:, axis, None] - centres[:, axis]) ** 2 for axis in range(3))
 
 
 def _draw_candidates(rows: DataFrame, seed: int) -> np.ndarray:
-    """Draw points without replacement, by weight times squared distance to those drawn before."""
+    """Draw points without replacement, by weight times squared distance to those drawn before.
+
+    Each point gets an exponential waiting time at that rate from a hash of its place, and the earliest
+    win. The draw is therefore the same however the points are partitioned or retried.
+    """
     drawn = np.zeros((0, 3))
     for draw in range(CANDIDATE_DRAWS):
         uniform = (F.shiftrightunsigned(F.xxhash64(*FEATURES, F.lit(seed), F.lit(draw)), 12) + 0.5) / 2.0**52
@@ -159,7 +172,7 @@ def _draw_candidates(rows: DataFrame, seed: int) -> np.ndarray:
             .limit(CANDIDATES_PER_DRAW)
             .collect()
         )
-        drawn = np.vstack([drawn, *[winner[:3] for winner in winners]])
+        drawn = np.vstack([drawn, *[winner[_PLACE] for winner in winners]])
         if len(winners) < CANDIDATES_PER_DRAW:
             break
     return drawn
@@ -167,17 +180,17 @@ def _draw_candidates(rows: DataFrame, seed: int) -> np.ndarray:
 
 def _with_gap(drawn: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch.append_column("gap", pa.array(_distances(as_matrix(batch), drawn).min(axis=1)))
+        yield batch.append_column("gap", pa.array(_squared_distances(as_matrix(batch), drawn).min(axis=1)))
 
 
 def _starting_centres(summary: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ on the weighted candidates, run to convergence and ordered by spend."""
-    places, weight = summary[:, :3], summary[:, 3]
+    places, weight = summary[:, _PLACE], summary[:, _WEIGHT]
     centres = places[[random.choice(len(places), p=weight / weight.sum())]]
     while len(centres) < k:
-        gap = _distances(places, centres).min(axis=1)
+        gap = _squared_distances(places, centres).min(axis=1)
         trials = places[random.choice(len(places), 2 + int(np.log(k)), p=weight * gap / (weight @ gap))]
-        left = weight @ np.minimum(gap[:, None], _distances(places, trials))
+        left = weight @ np.minimum(gap[:, None], _squared_distances(places, trials))
         centres = np.vstack([centres, trials[left.argmin()]])
     for _ in range(MAX_STEPS):
         previous, centres = centres, _means(_tally(summary, centres), centres)

@@ -7,7 +7,7 @@ they leave for good with a probability drawn from Beta(a, b). Time is in days.
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date
-from itertools import combinations, product
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -152,33 +152,39 @@ def _chance_alive(model: PurchaseModel) -> Column:
 
 
 def _maximise(objective: Objective) -> tuple[np.ndarray, float]:
-    """Newton's method from the best point of a coarse grid, trying many step lengths in each pass."""
-    starts = product((0.1, 1, 10), (3, 30, 300, 3000), (0.1, 1, 10), (0.3, 3, 30))
-    grid = np.log([(r, r * days_between, a, a * odds_of_staying) for r, days_between, a, odds_of_staying in starts])
-    values = objective(grid)
-    point, best = grid[values.argmax()], values.max()
-    lengths = 2.0 ** np.arange(2, -12, -1)
+    """Newton's method from three starts at once, trying many step lengths in each pass.
+
+    The likelihood can have one peak where customers are about equally ready to leave, and another
+    where they either leave at once or never. Each start is the best grid point for one such spread.
+    """
+    shapes = list(product((0.1, 1, 10), (3, 30, 300, 3000), (0.3, 3, 10, 30)))
+    grid = np.log([[(r, r * days_between, a, a * odds) for r, days_between, odds in shapes] for a in (0.003, 0.5, 10)])
+    points, values = _best_of_each(grid, objective(grid))
+    lengths = np.append(2.0 ** np.arange(2, -10, -1), 0)
     for _ in range(MAX_STEPS):
-        trials = np.clip(point + lengths[:, None] * _newton_step(objective, point, best), -_LOG_BOUND, _LOG_BOUND)
-        values = objective(trials)
-        gain = values.max() - best
-        if gain > 0:
-            point, best = trials[values.argmax()], values.max()
-        if gain < TOLERANCE:
+        steps = lengths[:, None] * _newton_steps(objective, points, values)[:, None]
+        trials, previous = np.clip(points[:, None] + steps, -_LOG_BOUND, _LOG_BOUND), values
+        points, values = _best_of_each(trials, objective(trials))
+        if (values - previous).max() < TOLERANCE:
             break
-    return point, best
-
-
-def _newton_step(objective: Objective, point: np.ndarray, value: float) -> np.ndarray:
-    """The step to the top of the local quadratic, measured by central differences in one pass."""
-    axes, pairs = np.eye(4), list(combinations(range(4), 2))
-    probes = np.vstack([axes, [axes[i] + axes[j] for i, j in pairs]]) * _STEP
-    above, below = objective(np.stack([point + probes, point - probes]))
-    slope = (above - below)[:4] / (2 * _STEP)
-    bends = (above + below - 2 * value) / _STEP**2
-    curvature = np.diag(bends[:4])
-    for (i, j), bend in zip(pairs, bends[4:], strict=True):
-        curvature[i, j] = curvature[j, i] = (bend - bends[i] - bends[j]) / 2
-    # Taking every curvature as downward keeps the step uphill on saddles and plateaus.
-    sharpness, directions = np.linalg.eigh(curvature)
-    return directions @ np.clip(slope @ directions / np.maximum(np.abs(sharpness), 1e-8), -2, 2)
+    return points[values.argmax()], values.max()
+
+
+def _best_of_each(trials: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return trials[np.arange(len(trials)), values.argmax(axis=1)], values.max(axis=1)
+
+
+def _newton_steps(objective: Objective, points: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """From each point, the step to the top of the local quadratic, measured by differences in one pass."""
+    axes, (rows, columns) = np.eye(4), np.triu_indices(4, 1)
+    probes = np.vstack([axes, axes[rows] + axes[columns]]) * _STEP
+    steps = []
+    for value, (above, below) in zip(values, objective(points[:, None, None] + [probes, -probes]), strict=True):
+        slope = (above - below)[:4] / (2 * _STEP)
+        bends = (above + below - 2 * value) / _STEP**2
+        curvature = np.diag(bends[:4])
+        curvature[rows, columns] = curvature[columns, rows] = (bends[4:] - bends[rows] - bends[columns]) / 2
+        # Taking every curvature as downward keeps the step uphill on saddles and plateaus.
+        sharpness, directions = np.linalg.eigh(curvature)
+        steps.append(directions @ np.clip(slope @ directions / np.maximum(np.abs(sharpness), 1e-8), -2, 2))
+    return np.array(steps)

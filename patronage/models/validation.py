@@ -82,6 +82,7 @@ def agreement(clustered: DataFrame) -> DataFrame:
     count, everyone = F.col("customers"), Window.partitionBy()
 
     def same_group_pairs(group_size: Column) -> Column:
+        """Twice the number of pairs within groups: each customer pairs with the rest of their group."""
         return F.sum(count.cast("double") * (group_size - 1)).over(everyone)
 
     both, in_segment, in_cluster, pairs = map(F.col, ("both", "in_segment", "in_cluster", "pairs"))

@@ -66,8 +66,8 @@ class WeeklyScores:
     def rescore(self, batch: int) -> None:
         """Replace the score table from the totals after a batch, as of the day after their latest purchase."""
         totals = self.workspace.folders.read(_totals_table(batch))
-        (latest,) = totals.agg(F.max("last_purchase")).first()
-        metrics = with_recency(totals, latest + timedelta(1) if latest else self.profile.snapshot)
+        snapshot = totals.agg(F.date_add(F.max("last_purchase"), 1)).scalar()
+        metrics = with_recency(totals, snapshot)
         self.workspace.tables.replace("rfm_scores", score_customers(metrics, self.profile))
 
     def scores(self) -> DataFrame:

@@ -1,11 +1,9 @@
 """Whole runs from spreadsheets to exports, which can be restarted where they stopped."""
 
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from contextlib import suppress
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,27 +15,15 @@ from patronage.operators.conversion import convert_workbooks
 from patronage.operators.quantiles import describe
 from patronage.operators.scoring import segment_customers
 from patronage.plans import stages
+from patronage.plans.progress import Stage, run_stages
 from patronage.profiles import EXPLORATORY, MAIN, STRICT, Profile
-from patronage.schemas import INT, LONG, METRICS, RAW_LINES, SCORES, TEXT, table
+from patronage.schemas import LONG, METRICS, RAW_LINES, SCORES, STORED_TABLES, TEXT, table
 from patronage.session import concurrently, small_frame
 from patronage.sources.shared import pin
+from patronage.sources.stores import TableStore
 from patronage.sources.workbooks import Sheets, read_workbooks
 from patronage.sources.workspace import Target, Workspace
 
-log = logging.getLogger(__name__)
-
-# One row when an attempt starts, without a stage, and one whenever it finishes a stage.
-RUN_LOG = table(run=INT, attempt=INT, stage=TEXT, position=INT, row_count=LONG)
-
-
-@dataclass(frozen=True)
-class Stage:
-    """A named step, and how to count the rows of its stored output."""
-
-    name: str
-    run: Callable[[], object]
-    count: Callable[[], int]
-
 
 class RunStopped(Exception):
     """A run was stopped on purpose."""
@@ -53,71 +39,24 @@ def stage_list(
 ) -> list[Stage]:
     """The stages of a run. Each reads only what earlier ones stored, so any of them can run alone."""
     stored = workspace.tables.read
-    listed = [
-        Stage("load", lambda: load(workspace, source), lambda: stored("raw_transactions").count()),
-        Stage(
-            "clean",
-            lambda: clean(workspace, stored("raw_transactions"), profile),
-            lambda: stored("cleaned_transactions").count(),
-        ),
-        Stage(
-            "score",
-            lambda: stages.score(workspace, stored("cleaned_transactions"), profile),
-            lambda: stored("rfm_scores").count(),
-        ),
-        Stage(
-            "cohorts",
-            lambda: stages.build_cohorts(workspace, stored("cleaned_transactions"), profile),
-            lambda: stored("cohort_retention").count(),
-        ),
-        Stage(
-            "clusters",
-            lambda: stages.check_clusters(workspace, profile),
-            lambda: workspace.reports.read("cluster_profile").count(),
-        ),
-        Stage(
-            "export",
-            lambda: stages.export(workspace, profile),
-            lambda: stages.export_receipts(workspace).agg(F.sum("row_count")).first()[0],
-        ),
-    ]
-    return [stage for stage in listed if clusters or stage.name != "clusters"]
 
+    def rows_of(name: str, store: TableStore = workspace.tables) -> Callable[[], int]:
+        return lambda: store.read(name).count()
 
-def run_stages(workspace: Workspace, listed: Sequence[Stage], resume: bool = False) -> DataFrame:
-    """Run stages in order and return, per stage, the attempt that produced its output and its rows.
+    def exported_rows() -> int:
+        return stages.export_receipts(workspace).agg(F.sum("row_count")).first()[0]
 
-    A stage is logged only after its output is stored and counted. With ``resume``, the target's last
-    run continues at the first stage that is not logged or whose output no longer has that count.
-    """
-    spark, run_log = workspace.spark, workspace.batch_table("run_log", RUN_LOG)
-
-    def record(*entry: object) -> None:
-        run_log.write(small_frame(spark, [entry], RUN_LOG), run_log.next_batch())
-
-    last = run_log.read_latest().first()
-    if resume and last:
-        run, attempt = last["run"], last["attempt"] + 1
-        entries = run_log.read().where(F.col("run") == run).dropna().collect()
-    else:
-        run, attempt, entries = (last["run"] + 1 if last else 1), 1, []
-    # Redoing a stage outdates whatever an earlier attempt built on its old output.
-    finished = []
-    for entry in sorted(entries, key=lambda entry: (entry["attempt"], entry["position"])):
-        finished[entry["position"] - 1 :] = [entry]
-    record(run, attempt, None, None, None)
-    outcome = []
-    for position, stage in enumerate(listed, 1):
-        done = finished.pop(0) if finished else None
-        if done and done["stage"] == stage.name and _is_intact(stage, done["row_count"]):
-            outcome.append((run, done["attempt"], stage.name, position, done["row_count"]))
-            continue
-        finished.clear()
-        stage.run()
-        outcome.append((run, attempt, stage.name, position, stage.count()))
-        record(*outcome[-1])
-        log.info("Run %d, attempt %d: %s (stage %d) stored %d rows", *outcome[-1])
-    return small_frame(spark, outcome, RUN_LOG).select("stage", "position", "attempt", "row_count")
+    raw, cleaned, scores, cells = STORED_TABLES
+    listed = [
+        Stage("load", lambda: load(workspace, source), rows_of(raw)),
+        Stage("clean", lambda: clean(workspace, stored(raw), profile), rows_of(cleaned)),
+        Stage("score", lambda: stages.score(workspace, stored(cleaned), profile), rows_of(scores)),
+        Stage("cohorts", lambda: stages.build_cohorts(workspace, stored(cleaned), profile), rows_of(cells)),
+    ]
+    if clusters:
+        profiled = rows_of("cluster_profile", workspace.reports)
+        listed.append(Stage("clusters", lambda: stages.check_clusters(workspace, profile), profiled))
+    return [*listed, Stage("export", lambda: stages.export(workspace, profile), exported_rows)]
 
 
 def full_run(
@@ -225,10 +164,3 @@ def notebook_full_run(
 
     concurrently(spark, on_lines, on_cohorts, on_customers)
     return workspace.reports.read("segment_summary").orderBy("position")
-
-
-def _is_intact(stage: Stage, row_count: int) -> bool:
-    try:
-        return stage.count() == row_count
-    except (AnalysisException, FileNotFoundError):
-        return False

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.schemas import FLAG, LONG, table
+from patronage.session import small_frame
 from patronage.sources.shared import COMPLETE, literal_pattern, matching_paths, write_marked
 
 # An optional column of an upsert: true removes the row with that key.
@@ -53,8 +54,7 @@ class BatchTable:
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches."""
         if not batches:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return small_frame(self.spark, [], self.schema)
         folders = [literal_pattern(self._folder(batch)) for batch in batches]
         return self.spark.read.schema(self.schema).parquet(*folders)
 

@@ -72,8 +72,9 @@ def test_the_fit_recovers_the_parameters_of_simulated_customers(spark):
         [(0, 0, 300)] * 50 + [(1, 1, 300)],
         [(6, 170 + extra, 180) for extra in range(10)],
         [(0, 0, 20), (0, 0, 370), (2, 30, 360), (3, 290, 300), (372, 372, 373)],
+        [(4, 268, 292), (12, 230, 232), (8, 329, 366), (1, 7, 91), (5, 119, 158)],
     ],
-    ids=["one customer", "one repeat", "nobody leaves", "a daily buyer"],
+    ids=["one customer", "one repeat", "nobody leaves", "a daily buyer", "two peaks"],
 )
 def test_the_fit_reaches_the_top_even_where_it_lies_at_infinity(spark, histories):
     model = fitted(spark, histories)

@@ -1,7 +1,7 @@
 import pytest
 
 from patronage.plans import common_sql, loading, quality_sql, retention_sql, runs, segmentation_sql, stages
-from patronage.plans.runs import Stage, run_stages
+from patronage.plans.progress import Stage, run_stages
 from patronage.schemas import RAW_LINES, STORED_TABLES
 from patronage.sources.workspace import Workspace
 from tests.shop import deliver

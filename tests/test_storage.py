@@ -17,6 +17,7 @@ from patronage.plans import (
     segmentation,
     segmentation_sql,
 )
+from patronage.plans.progress import run_stages
 from patronage.schemas import INT, MONEY, RETENTION, STORED_TABLES, TEXT, table
 from patronage.session import small_frame
 from patronage.sources import shared
@@ -140,7 +141,7 @@ def test_rows_that_a_retried_task_inserted_twice_do_not_stay(spark, monkeypatch)
 def test_a_whole_run_can_keep_its_tables_in_the_database(spark, odd_source):
     in_folders, in_database = Workspace(spark), Workspace(spark, tables=DatabaseStore(spark))
     for workspace in (in_folders, in_database):
-        runs.run_stages(workspace, runs.stage_list(workspace, odd_source)[:4])
+        run_stages(workspace, runs.stage_list(workspace, odd_source)[:4])
     for name in STORED_TABLES:
         assert_same(in_database.tables.read(name), in_folders.tables.read(name))
     assert in_database.tables.read("raw_transactions").rdd.getNumPartitions() > 1
