@@ -1,7 +1,7 @@
 """K-means over all customers, with every start and every k sharing the same passes.
 
 Ten starts for each of seven values of k would be seventy separate Spark ML fits and well over a
-thousand scans. Here one scan advances all of them by a step, so the whole sweep takes about ten.
+thousand scans. Here one scan advances all of them by a step, so a whole sweep takes some twenty.
 Spark ML also cannot start from given centres, which :func:`settle` needs.
 
 Starts are seeded as in k-means|| (Bahmani et al., 2012): a few hundred candidates are drawn, far

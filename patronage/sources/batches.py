@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from patronage.schemas import FLAG, LONG, table
 from patronage.session import small_frame
-from patronage.sources.shared import COMPLETE, literal_pattern, matching_paths, write_marked
+from patronage.sources.shared import COMPLETE, matching_paths, write_marked
 
 # An optional column of an upsert: true removes the row with that key.
 REMOVED = "removed"
@@ -55,12 +55,11 @@ class BatchTable:
         """The rows of the given batches."""
         if not batches:
             return small_frame(self.spark, [], self.schema)
-        folders = [literal_pattern(self._folder(batch)) for batch in batches]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))
 
     def stream_batch(self, batch: int) -> DataFrame:
         """One batch as a stream that delivers all its rows in a query's first micro-batch."""
-        return self.spark.readStream.schema(self.schema).parquet(literal_pattern(self._folder(batch)))
+        return self.spark.readStream.schema(self.schema).parquet(self._folder(batch))
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch-{batch:08d}"

@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patronage.sources.shared import literal_pattern
-
 # Plain CSV as other tools expect it. By default Spark escapes quotes with a backslash and trims text.
 CSV_OPTIONS = {
     "header": "true",
@@ -42,12 +40,12 @@ class CsvExports:
 
     def read_text(self, name: str) -> DataFrame:
         """An export as text columns named by its header."""
-        return self.spark.read.options(**READ_OPTIONS).csv(literal_pattern(self.path(name)))
+        return self.spark.read.options(**READ_OPTIONS).csv(self.path(name))
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """An export in the given types. A file with another header or a malformed row is an error."""
         reader = self.spark.read.options(**READ_OPTIONS, enforceSchema="false", mode="FAILFAST")
-        return reader.schema(schema).csv(literal_pattern(self.path(name)))
+        return reader.schema(schema).csv(self.path(name))
 
     def receipt(self, name: str, control_column: str) -> DataFrame:
         """One row that a recipient can check the files against: header, row count and a control total."""

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -63,12 +64,22 @@ def literal_pattern(path: str) -> str:
 
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern, on any file system that Spark can read."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_pattern(folder)}/{pattern}")
-    files = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    files, glob = _locate(spark, f"{literal_pattern(folder)}/{pattern}")
     return [status.getPath().toString() for status in files.globStatus(glob) or ()]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path in full. The catalog would take a relative one from its warehouse, not the working folder."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(location)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.schemas import STORED_TABLES
-from patronage.sources.shared import COMPLETE, exists, literal_pattern, write_marked
+from patronage.session import small_frame
+from patronage.sources.shared import COMPLETE, exists, write_marked
 
 
 class TableStore(Protocol):
@@ -39,7 +40,7 @@ class FolderStore:
         if not exists(self.spark, f"{self.root}/{name}/{COMPLETE}"):
             raise FileNotFoundError(f"The table {name} under {self.root} is missing or was not written to its end")
         reader = self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
-        return reader.parquet(literal_pattern(f"{self.root}/{name}"))
+        return reader.parquet(f"{self.root}/{name}")
 
     def written(self) -> list[str]:
         """The tables that have been written through this object, in alphabetical order."""
@@ -47,40 +48,43 @@ class FolderStore:
 
 
 class CatalogStore:
-    """Typed tables in a namespace of the session's catalog, where ``spark.sql`` can query them."""
+    """Typed tables in a namespace of the session's catalog, where ``spark.sql`` can query them.
 
-    def __init__(self, spark: SparkSession, namespace: str, location: str | None = None):
-        """``location`` is where the namespace keeps its tables, should it have to be created."""
+    They are external tables under ``location``, so a later session finds them again even if its
+    catalog starts out empty.
+    """
+
+    def __init__(self, spark: SparkSession, namespace: str, location: str):
         self.spark = spark
         self.namespace = ".".join(map(_identifier, namespace.split(".")))
-        place = f"LOCATION {sql_text(location)}" if location else ""
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} {place}")
+        self.location = location
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {sql_text(location)}")
 
     def recreate(self) -> None:
         """Drop the four stored tables if they exist, and create them empty."""
-        for name in STORED_TABLES:
+        for name, (schema, _) in STORED_TABLES.items():
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-            self._create(name)
+            if self.read(name).inputFiles():
+                self.replace(name, small_frame(self.spark, [], schema))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Overwrite the table's rows, creating it if missing and otherwise keeping its definition."""
-        self._create(name)
+        """Overwrite the table's rows, keeping its definition, and return the table as stored."""
         rows.select(*self.read(name).columns).write.insertInto(self.qualified(name), overwrite=True)
-        return self.read(name)
+        return self.spark.table(self.qualified(name))
 
     def read(self, name: str) -> DataFrame:
-        """The stored table."""
+        """The stored table, which is first entered in the catalog if it is not there."""
+        schema, comment = STORED_TABLES[name]
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({schema.toDDL()}) USING parquet "
+            f"COMMENT {sql_text(comment)} LOCATION {sql_text(f'{self.location}/{name}')}"
+        )
         return self.spark.table(self.qualified(name))
 
     def qualified(self, name: str) -> str:
         """The table's name as SQL text."""
         return f"{self.namespace}.{_identifier(name)}"
 
-    def _create(self, name: str) -> None:
-        schema, comment = STORED_TABLES[name]
-        definition = f"({schema.toDDL()}) USING parquet COMMENT {sql_text(comment)}"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} {definition}")
-
 
 def describe_table(store: TableStore, name: str) -> DataFrame:
     """One row per column of a stored table, with the table's row count."""

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from patronage.sources.batches import BatchTable, KeyedTable
 from patronage.sources.buckets import BucketedKeys
 from patronage.sources.exports import CsvExports
-from patronage.sources.shared import new_run_folder
+from patronage.sources.shared import absolute, literal_pattern, new_run_folder
 from patronage.sources.stores import CatalogStore, FolderStore, TableStore
 
 
@@ -26,12 +26,16 @@ class Workspace:
         Tables that streams and incremental jobs change batch by batch.
     ``checkpoints/``
         The progress and state of streams.
+    ``catalog/``
+        The files of tables that are kept in the catalog.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, tables: TableStore | None = None):
         """Without a root, the workspace is a new folder under ``spark.checkpoint.dir``."""
         self.spark = spark
-        self.root = str(root).rstrip("/") if root else new_run_folder(spark)
+        self.root = absolute(spark, str(root or new_run_folder(spark)))
+        if literal_pattern(self.root) != self.root:
+            raise ValueError(f"Spark would read the target {self.root} as a glob pattern; choose a plainer name")
         self.folders = FolderStore(spark, f"{self.root}/tables")
         self.tables = tables or self.folders
         self.reports = FolderStore(spark, f"{self.root}/reports")
@@ -44,8 +48,8 @@ class Workspace:
 
     def catalog(self, namespace: str | None = None) -> CatalogStore:
         """A catalog namespace for the stored tables; by default one named after this workspace."""
-        own_name = f"patronage_{sha256(self.root.encode()).hexdigest()[:16]}"
-        return CatalogStore(self.spark, namespace or own_name, f"{self.root}/catalog")
+        namespace = namespace or f"patronage_{sha256(self.root.encode()).hexdigest()[:16]}"
+        return CatalogStore(self.spark, namespace, f"{self.root}/catalog/{namespace}")
 
     def batch_table(self, name: str, schema: StructType) -> BatchTable:
         """A live table that batches are appended to."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +16,15 @@ def unseen(rows: DataFrame, *key: str) -> DataFrame:
     Spark shuffles every copy of a key to one task before it drops any. Copies within an Arrow batch are
     therefore removed first, which shrinks a hot key ten-thousandfold and spares the state most lookups.
     """
+    columns = list(key or rows.columns)
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grouped = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from grouped.aggregate([]).combine_chunks().to_batches()
+            numbered = pa.table(batch.select(columns)).append_column("row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(columns, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
 
-    return rows.mapInArrow(distinct, rows.schema).dropDuplicates(list(key) or None)
+    return rows.mapInArrow(distinct, rows.schema).dropDuplicates(columns)
 
 
 def running_totals(lines: DataFrame, history: DataFrame | None = None) -> DataFrame:

@@ -1,4 +1,5 @@
 import csv
+import os
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -32,10 +33,10 @@ from tests.support import NO_BROADCASTS, assert_matches_sql, assert_same, rows,
 PAIRS = table(key=TEXT, value=INT)
 
 
-def csv_rows(folder: str | Path) -> list[dict]:
+def csv_rows(folder: Path) -> list[dict]:
     """An export as an ordinary CSV reader sees it, taking the files by name."""
     found = []
-    for path in sorted(Path(folder).glob("*.csv")):
+    for path in sorted(folder.glob("*.csv")):
         with path.open(encoding="utf-8", newline="") as file:
             found += csv.DictReader(file)
     return found
@@ -62,6 +63,11 @@ def test_a_cluster_must_name_its_database():
         DatabaseStore(cluster_session(None)[0])
 
 
+def test_a_target_that_reads_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="glob pattern"):
+        Workspace(spark, str(tmp_path / "run[1]"))
+
+
 def test_a_missing_input_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="raw_transactions is missing"):
         raw_lines(spark, str(tmp_path))
@@ -96,6 +102,18 @@ def test_the_schema_is_recreated_over_filled_tables(spark, odd_source, tmp_path)
     assert_same(spark.table("shop.raw_transactions"), lines)
 
 
+def test_a_later_session_with_an_empty_catalog_finds_and_recreates_the_tables(spark, odd_source, tmp_path):
+    catalog, lines = Workspace(spark, os.path.relpath(tmp_path)).catalog(), raw_lines(spark, odd_source)
+    forget = f"DROP TABLE {catalog.qualified('raw_transactions')}"
+    catalog.replace("raw_transactions", lines)
+    assert list(tmp_path.glob("catalog/*/raw_transactions/*.parquet"))
+    spark.sql(forget)
+    assert_same(catalog.read("raw_transactions"), lines)
+    spark.sql(forget)
+    catalog.recreate()
+    assert catalog.read("raw_transactions").isEmpty()
+
+
 def test_a_database_refresh_replaces_rows_and_keeps_table_definitions(spark, odd_source, tmp_path):
     workspace = Workspace(spark)
     publishing.database_refresh(spark, deliver(tmp_path, raw_transactions=[line("from an earlier run")]))
@@ -147,11 +165,11 @@ def test_a_whole_run_can_keep_its_tables_in_the_database(spark, odd_source):
     assert in_database.tables.read("raw_transactions").rdd.getNumPartitions() > 1
 
 
-def test_awkward_text_and_large_amounts_survive_an_export(spark):
-    exports, schema = Workspace(spark).exports, table(name=TEXT, amount=MONEY)
+def test_awkward_text_and_large_amounts_survive_an_export(spark, tmp_path):
+    exports, schema = Workspace(spark, str(tmp_path)).exports, table(name=TEXT, amount=MONEY)
     content = [(name, Decimal("123456789012345.60")) for name in sorted([*ODD_IDS, "a\nb", "a\rb", "\ta"])]
     exports.replace("names", small_frame(spark, [*content, (None, None)], schema), ["name"])
-    fields = [tuple(row.values()) for row in csv_rows(exports.path("names"))]
+    fields = [tuple(row.values()) for row in csv_rows(tmp_path / "exports" / "names")]
     assert fields == [("", ""), *[(name, str(amount)) for name, amount in content]]
     assert rows(exports.read("names", schema)) == [(None, None), *content]
     total = sum(amount for _, amount in content)
