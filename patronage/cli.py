@@ -84,6 +84,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("source", help="the folder of input tables or workbooks")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print (default: 20)")
         command.add_argument("--save", metavar="FOLDER", help="also write the result to this new folder")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         for parameter in _own_parameters(job):
             _add_option(command, parameter)
     return parser
@@ -94,7 +95,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("patronage").setLevel(logging.INFO)
-    spark, job = build_session(), jobs()[options.job]
+    spark = build_session(settings=dict(setting.split("=", 1) for setting in options.conf))
+    job = jobs()[options.job]
     arguments = {each.name: _argument(spark, each, options) for each in _own_parameters(job)}
     result = job(spark, options.source, **arguments)
     if options.save:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.sources.shared import cached, pin
+from patronage.scratch import cached, pin
 
 # Rows handed to a kernel at once, so that its intermediate arrays stay in the processor's cache.
 ROWS_PER_CALL = 2048

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from patronage.models.features import CENTRE, FEATURES, squared_distance, weighted_centre
 from patronage.models.passes import as_matrix
 from patronage.schemas import DOUBLE, INT, table
-from patronage.sources.shared import pin
+from patronage.scratch import pin
 
 # Interpolation nodes per strip. The error shrinks about fourfold with each, to 1e-10 of the strip's length.
 NODES = 16

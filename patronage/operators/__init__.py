@@ -1 +1 @@
-"""DataFrame-to-DataFrame transformations. They know nothing about where data is stored."""
+"""DataFrame-to-DataFrame transformations. They know nothing of inputs or targets."""

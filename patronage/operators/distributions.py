@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from patronage.operators.quantiles import percentiles, value_counts
 from patronage.schemas import METRICS
-from patronage.sources.shared import pin
+from patronage.scratch import pin
 
 # Densities below this are reported as 0.
 NEGLIGIBLE_DENSITY = 1e-100

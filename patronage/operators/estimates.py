@@ -15,7 +15,7 @@ from patronage.operators.quantiles import QUARTILES
 from patronage.operators.scoring import with_scores
 from patronage.profiles import MAIN, Profile
 from patronage.schemas import MONEY, RETENTION
-from patronage.sources.shared import pin
+from patronage.scratch import pin
 
 # A percentile's rank is off by at most one part in this many.
 RANK_ACCURACY = 10_000
@@ -82,8 +82,9 @@ class _Bucket:
 def _locate(customers: DataFrame, places: Sequence[int], tolerance: float) -> list[_Bucket]:
     """For each zero-based place in the order by frequency and id, a small bucket that contains it.
 
-    Counts per frequency find the tie that a place falls in. Each further pass counts that tie by two
-    more bytes of the id, which gives at most 65,793 rows, until the bucket is within the tolerance.
+    Counts per frequency find the tie that a place falls in; n invoices allow only about sqrt(2n) distinct
+    frequencies. Each further pass counts that tie by two more bytes of the id, which gives at most
+    65,793 rows, until the bucket is within the tolerance.
     """
     id_bytes = F.col("customer_id").cast("binary")
     ties = [(frequency, b"", count) for frequency, count in customers.groupBy("frequency").count().collect()]

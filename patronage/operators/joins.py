@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.sources.shared import pin
+from patronage.scratch import pin
 
 # The most rows that are ever broadcast.
 BROADCAST_ROWS_SETTING = "spark.patronage.join.broadcastRows"

@@ -14,7 +14,7 @@ from pyspark.sql.types import DecimalType
 
 from patronage.functions.rounding import hundredths, quotient, rounded, sample_deviation
 from patronage.schemas import MONEY
-from patronage.sources.shared import pin
+from patronage.scratch import pin
 
 # With two decimals, a block of this width holds at most 100,000 distinct values.
 BLOCK_WIDTH = 1000

@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.sources.shared import pin
+from patronage.scratch import pin
 
 
 def with_rank(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -15,7 +15,7 @@ from patronage.operators.quantiles import PERCENTILE, QUARTILES, percentiles, va
 from patronage.operators.ranking import with_rank
 from patronage.profiles import MAIN, Profile
 from patronage.schemas import METRICS, TEXT, table
-from patronage.sources.shared import pin
+from patronage.scratch import pin
 
 # The three quartiles of each metric, by the metric's name.
 Edges = Mapping[str, Sequence[Column]]

@@ -17,8 +17,8 @@ from patronage.plans import stages
 from patronage.plans.common import measured_customers, purchases, scored_customers
 from patronage.profiles import FEED_SNAPSHOT, MAIN, Profile
 from patronage.schemas import INVOICE_TOTALS
+from patronage.scratch import pin
 from patronage.sources.inputs import feed_lines
-from patronage.sources.shared import pin
 from patronage.sources.workspace import Target, Workspace
 
 _PLACEMENT = ("customer_id", *FEATURES, "cluster", *CENTRE)

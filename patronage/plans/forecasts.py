@@ -6,14 +6,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.models import churn
-from patronage.models import purchases as repeat_buying
+from patronage.models import churn, repeat_buying
 from patronage.operators.marketing import LAPSE_DAYS
 from patronage.plans import stages
 from patronage.plans.common import purchases
 from patronage.profiles import MAIN, Profile
+from patronage.scratch import pin
 from patronage.session import small_frame
-from patronage.sources.shared import pin
 from patronage.sources.workspace import Target, Workspace
 
 

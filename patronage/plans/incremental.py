@@ -15,9 +15,9 @@ from patronage.operators.scoring import score_customers
 from patronage.plans.common import purchases
 from patronage.profiles import MAIN, Profile
 from patronage.schemas import CLEANED_LINES, DAY, INVOICE_TOTALS, LONG, MONEY, RETENTION, TEXT, table
+from patronage.scratch import cached, pin
 from patronage.session import small_frame
 from patronage.sources.inputs import feed_lines
-from patronage.sources.shared import cached, pin
 from patronage.sources.workspace import Target, Workspace
 
 

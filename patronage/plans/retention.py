@@ -10,8 +10,8 @@ from patronage.plans import stages
 from patronage.plans.common import purchases, scored_customers
 from patronage.profiles import EXPLORATORY, MAIN, STRICT, Profile
 from patronage.schemas import RETENTION
+from patronage.scratch import pin
 from patronage.sources.inputs import read_input
-from patronage.sources.shared import pin
 from patronage.sources.workbooks import INVOICE_SHEET, PREVIOUS_SHEET
 from patronage.sources.workspace import Target, Workspace
 

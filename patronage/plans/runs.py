@@ -18,8 +18,8 @@ from patronage.plans import stages
 from patronage.plans.progress import Stage, run_stages
 from patronage.profiles import EXPLORATORY, MAIN, STRICT, Profile
 from patronage.schemas import LONG, METRICS, RAW_LINES, SCORES, STORED_TABLES, TEXT, table
+from patronage.scratch import pin
 from patronage.session import concurrently, small_frame
-from patronage.sources.shared import pin
 from patronage.sources.stores import TableStore
 from patronage.sources.workbooks import Sheets, read_workbooks
 from patronage.sources.workspace import Target, Workspace

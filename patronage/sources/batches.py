@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from patronage.schemas import FLAG, LONG, table
 from patronage.session import small_frame
-from patronage.sources.shared import COMPLETE, matching_paths, write_marked
+from patronage.sources.files import COMPLETE, matching_paths, write_marked
 
 # An optional column of an upsert: true removes the row with that key.
 REMOVED = "removed"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patronage.sources.shared import matching_paths
+from patronage.sources.files import matching_paths
 from patronage.sources.stores import CatalogStore, sql_text
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.schemas import STORED_TABLES
-from patronage.sources.shared import is_single_process, pin
+from patronage.scratch import is_single_process, pin
 
 log = logging.getLogger(__name__)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.schemas import INPUTS
-from patronage.sources.shared import exists, literal_pattern
+from patronage.sources.files import exists, literal_pattern
 
 # The most files that a stream takes into one micro-batch; the rest follow in later ones.
 FILES_PER_BATCH_SETTING = "spark.patronage.stream.filesPerBatch"
@@ -12,7 +12,7 @@ DEFAULT_FILES_PER_BATCH = "1000"
 
 def input_path(source: str, name: str) -> str:
     """Where an input table lies."""
-    return f"{source.rstrip('/')}/{name}.parquet"
+    return f"{str(source).rstrip('/')}/{name}.parquet"
 
 
 def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from patronage.schemas import STORED_TABLES
 from patronage.session import small_frame
-from patronage.sources.shared import COMPLETE, exists, write_marked
+from patronage.sources.files import COMPLETE, exists, write_marked
 
 
 class TableStore(Protocol):

@@ -17,8 +17,9 @@ from pyspark.sql.types import BinaryType, MapType
 
 from patronage.operators.joins import lookup
 from patronage.schemas import CELLS, FLAG, INT, LONG, SHEET_CELLS, TEXT, table
+from patronage.scratch import pin
+from patronage.sources.files import exists, literal_pattern
 from patronage.sources.inputs import input_path, read_input, stream_input, stream_options
-from patronage.sources.shared import exists, literal_pattern, pin
 from patronage.sources.xlsx import DAMAGE, MissingSheet, SheetRow, piece_rows, sheet_pieces
 
 INVOICE_SHEET = "Year 2010-2011"

@@ -6,10 +6,11 @@ from hashlib import sha256
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from patronage.scratch import new_run_folder
 from patronage.sources.batches import BatchTable, KeyedTable
 from patronage.sources.buckets import BucketedKeys
 from patronage.sources.exports import CsvExports
-from patronage.sources.shared import absolute, literal_pattern, new_run_folder
+from patronage.sources.files import absolute, literal_pattern
 from patronage.sources.stores import CatalogStore, FolderStore, TableStore
 
 

@@ -24,6 +24,9 @@ DAMAGE = (
     ValueError,
 )
 
+_USUAL_BOOK = "xl/workbook.xml"
+
+# For cutting a sheet: everything before its rows, a value that may index a shared string, a numbered row.
 _OPENING = re.compile(rb".*?<(\w+:|)sheetData\s*>", re.DOTALL)
 _WHOLE_VALUE = re.compile(rb"v>\s*(\d{1,9})\s*<")
 _NUMBERED_ROW = re.compile(rb"<(?:\w+:)?row\s(?:[^<>]*\s)?r=")
@@ -86,7 +89,7 @@ def _excerpt(xml: bytearray, shared: dict[int, str]) -> Piece:
 
 def _locate(archive: zipfile.ZipFile, sheet: str) -> tuple[str, dict[int, str]]:
     """The sheet's path in the archive, and the workbook's shared strings."""
-    book = _parts(archive, "").get("officeDocument", "xl/workbook.xml")
+    book = _USUAL_BOOK if _USUAL_BOOK in archive.namelist() else _parts(archive, "")["officeDocument"]
     parts = _parts(archive, book)
     sheets = ElementTree.fromstring(archive.read(book)).findall("{*}sheets/{*}sheet")
     if not sheets:

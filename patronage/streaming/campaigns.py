@@ -10,10 +10,10 @@ from patronage.operators.marketing import LAPSE_DAYS, followup_offer, lapses
 from patronage.plans.common import purchases
 from patronage.profiles import MAIN, Profile
 from patronage.schemas import DAY, TEXT, table
+from patronage.scratch import cached
 from patronage.session import small_frame
 from patronage.sources.batches import REMOVED
 from patronage.sources.inputs import stream_input
-from patronage.sources.shared import cached
 from patronage.sources.workspace import Target, Workspace
 from patronage.streaming.common import live_purchases, stored_history
 from patronage.streaming.runtime import on_changes

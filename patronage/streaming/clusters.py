@@ -10,8 +10,8 @@ from patronage.models.features import CENTRE, FEATURES, weighted_centre
 from patronage.operators.metrics import customer_metrics, with_recency
 from patronage.profiles import MAIN, Profile
 from patronage.schemas import DOUBLE, INT, LONG, TEXT, table
+from patronage.scratch import cached, pin
 from patronage.session import small_frame
-from patronage.sources.shared import cached, pin
 from patronage.sources.workspace import Target, Workspace
 from patronage.streaming.common import history_invoices, live_purchases, stored_history
 from patronage.streaming.runtime import on_changes

@@ -6,7 +6,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from patronage.sources.shared import is_single_process
+from patronage.scratch import is_single_process
 from patronage.sources.workspace import Workspace
 
 # Set to a duration such as "1 minute" to keep streams running instead of stopping once caught up.

@@ -12,8 +12,8 @@ from patronage.plans.clustering_sql import SCALED_METRICS
 from patronage.plans.common_sql import CUSTOMER_SCORES, HISTORY_AND_FEED, metrics
 from patronage.plans.segmentation_sql import SEGMENT_SHARES
 from patronage.profiles import SEGMENTS
+from patronage.scratch import pin
 from patronage.session import concurrently
-from patronage.sources.shared import pin
 from patronage.sources.workspace import Workspace
 from tests import brute_force
 from tests.shop import deliver, line, posted

@@ -1,5 +1,8 @@
+import random
+import string
+from contextlib import suppress
 from datetime import datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,6 +93,44 @@ def test_the_first_reason_that_applies_is_given(spark):
     assert rows(result.rejected.select("row_no", "reason")) == [(2, "bad_date"), (3, "number_overflow")]
 
 
+def plain_number(text: str, places: str, low: str, high: str):
+    """The loaded value or the reason for rejection, by Python's own decimal parser."""
+    text = text.strip(string.whitespace)
+    if not set(text) <= set("0123456789+-.eE"):
+        return None
+    try:
+        number = Decimal(text)
+    except InvalidOperation:
+        return None
+    value = number.quantize(Decimal(places), ROUND_HALF_UP) if number.copy_abs() < 10**12 else number
+    return value if Decimal(low) <= value <= Decimal(high) else "number_overflow"
+
+
+def plain_time(text: str):
+    text = text.strip(string.whitespace)
+    with suppress(ValueError):
+        moment = datetime.fromisoformat(text).replace(tzinfo=None)
+        if len(text) in (10, 16, 19) and str(moment).startswith(text.replace("T", " ")):
+            return moment
+    return "bad_date" if text else None
+
+
+def test_random_text_loads_as_python_reads_it(spark):
+    pick, cases = random.Random(4), []
+    for _ in range(5000):
+        number = "".join(pick.choices("0004559912.eE+- \t_,d", k=pick.randrange(12)))
+        moment = list("2012-02-29 23:59:59"[: pick.choice([10, 16, 19])])
+        moment[pick.randrange(len(moment))] = pick.choice([*"0123469T:- Z", "", "00"])
+        cases += [
+            ("quantity", number, plain_number(number, "1", "-2147483648", "2147483647")),
+            ("unit_price", number, plain_number(number, "0.01", "-99999999.99", "99999999.99")),
+            ("invoice_date", "".join(moment), plain_time("".join(moment))),
+        ]
+    found = records(converted(spark, [{column: text} for column, text, _ in cases]).rows.orderBy("row_no"))
+    for (column, text, expected), row in zip(cases, found, strict=True):
+        assert (row["reason"] or row[column]) == expected, (column, text)
+
+
 def test_a_load_stores_every_row_in_one_of_two_tables(spark, odd_source):
     workspace = Workspace(spark)
     loaded = loading.load_worksheet_rows(spark, odd_source, workspace)

@@ -5,7 +5,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from patronage.models import purchases
+from patronage.models import repeat_buying
 from patronage.plans import forecasts
 from patronage.plans.common_sql import CLEANED_LINES, metrics
 from patronage.sources.workspace import Workspace
@@ -53,8 +53,8 @@ def best_by_random_search(histories, steps: int) -> float:
     return best
 
 
-def fitted(spark, histories) -> purchases.PurchaseModel:
-    return purchases.fit(spark.createDataFrame(histories, "repeat_days int, active_days int, age_days int"))
+def fitted(spark, histories) -> repeat_buying.PurchaseModel:
+    return repeat_buying.fit(spark.createDataFrame(histories, "repeat_days int, active_days int, age_days int"))
 
 
 def test_the_fit_recovers_the_parameters_of_simulated_customers(spark):
@@ -104,12 +104,12 @@ def test_the_forecast_follows_the_published_formulas(spark, request, name):
 @pytest.mark.parametrize(("x", "age"), [(0, 1), (0, 370), (3, 40), (372, 373), (3000, 3650)])
 def test_expected_purchases_match_the_closed_form(parameters, x, age):
     expected = brute_force.purchases_if_active(parameters, x, age)
-    assert purchases.purchases_if_alive(parameters, x, age, 365) == pytest.approx(expected, rel=1e-7)
+    assert repeat_buying.purchases_if_alive(parameters, x, age, 365) == pytest.approx(expected, rel=1e-7)
 
 
 def test_expected_purchases_are_continuous_where_the_closed_form_divides_by_zero():
     beside = brute_force.purchases_if_active((0.5, 30.0, 1.000001, 2.0), 4, 100)
-    assert purchases.purchases_if_alive((0.5, 30.0, 1.0, 2.0), 4, 100, 365) == pytest.approx(beside, rel=1e-5)
+    assert repeat_buying.purchases_if_alive((0.5, 30.0, 1.0, 2.0), 4, 100, 365) == pytest.approx(beside, rel=1e-5)
 
 
 def test_without_repeat_customers_nothing_is_forecast(spark, tmp_path, empty_source):

@@ -20,8 +20,8 @@ from patronage.plans import (
 )
 from patronage.plans.progress import run_stages
 from patronage.schemas import INT, MONEY, RETENTION, STORED_TABLES, TEXT, table
+from patronage.scratch import new_run_folder
 from patronage.session import small_frame
-from patronage.sources import shared
 from patronage.sources.batches import BatchTable, KeyedTable
 from patronage.sources.database import DatabaseStore
 from patronage.sources.inputs import raw_lines
@@ -52,10 +52,10 @@ def cluster_session(configured: str | None):
 
 def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
     session, used = cluster_session("hdfs:///shared/")
-    assert shared.new_run_folder(session).startswith("hdfs:///shared/run_")
+    assert new_run_folder(session).startswith("hdfs:///shared/run_")
     assert used == ["hdfs:///shared/"]
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared.new_run_folder(cluster_session(None)[0])
+        new_run_folder(cluster_session(None)[0])
 
 
 def test_a_cluster_must_name_its_database():

@@ -1,3 +1,4 @@
+import random
 import re
 import zipfile
 from datetime import datetime, timedelta
@@ -12,7 +13,7 @@ from patronage.plans import loading, loading_sql
 from patronage.schemas import RAW_LINES
 from patronage.sources.workbooks import INVOICE_SHEET, Sheets
 from patronage.sources.workspace import Workspace
-from patronage.sources.xlsx import piece_rows, sheet_pieces
+from patronage.sources.xlsx import DAMAGE, MissingSheet, piece_rows, sheet_pieces
 from tests.shop import HEADER, as_cells, deliver, frame, line, odd_lines, sheet_row, text_rows, upload, workbook
 from tests.support import assert_matches_sql, assert_same, rows
 
@@ -115,6 +116,19 @@ def test_pieces_are_small_and_carry_only_their_own_shared_strings():
     assert sum(len(piece.shared) for piece in pieces) == len(numbers)
 
 
+def test_random_damage_raises_only_what_marks_a_file_as_refused():
+    pick, refused = random.Random(0), 0
+    for _ in range(3000):
+        content = bytearray(GOOD_FILE)
+        content[pick.randrange(len(content))] = pick.randrange(256)
+        try:
+            for piece in sheet_pieces(bytes(content), INVOICE_SHEET, 10_000):
+                list(piece_rows(piece.xml, piece.shared))
+        except (MissingSheet, *DAMAGE):
+            refused += 1
+    assert refused > 1000
+
+
 def test_the_preview_has_the_first_five_rows_with_a_value(spark, tmp_path):
     content = workbook({INVOICE_SHEET: text_rows([HEADER, GOOD_ROW, [], *[GOOD_ROW] * 7])})
     workspace = Workspace(spark)
