@@ -4,7 +4,7 @@ Lines are combined by customer and invoice before they are shuffled, so a trade
 third of all lines is spread over the cluster by its invoices.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,6 +31,35 @@ def invoice_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def totals_by_view(lines: DataFrame, views: Mapping[str, Column]) -> DataFrame:
+    """The :func:`customer_totals` of a few overlapping selections of the lines, from one scan.
+
+    ``views`` names each selection and gives its condition. There is a row per ``view`` and customer with
+    a line in it. Lines are not copied per view: each view has its own columns until they are reduced.
+    """
+    per_invoice, per_customer = [], []
+    for number, (name, selected) in enumerate(views.items()):
+        day, spend = f"day_{number}", f"spend_{number}"
+        per_invoice.append(F.max(F.when(selected, F.col("invoice_date"))).alias(day))
+        per_invoice.append(F.sum(F.when(selected, F.col("line_revenue"))).alias(spend))
+        totals = F.struct(
+            F.lit(name).alias("view"),
+            F.col("customer_id"),
+            F.max(day).alias("last_purchase"),
+            F.count(F.when(F.col(spend).isNotNull(), F.col("invoice_no"))).alias("frequency"),
+            F.sum(spend).cast(MONEY).alias("monetary_value"),
+        )
+        per_customer.append(totals)
+    return (
+        lines.groupBy("customer_id", "invoice_no")
+        .agg(*per_invoice)
+        .groupBy("customer_id")
+        .agg(F.array(*per_customer).alias("views"))
+        .select(F.inline("views"))
+        .where(F.col("monetary_value").isNotNull())
+    )
+
+
 def with_recency(totals: DataFrame, snapshot: date | Column) -> DataFrame:
     """Replace ``last_purchase`` by ``recency_days``, which is null for a customer with no dated line."""
     recency = whole_days_until(snapshot, F.col("last_purchase")).alias("recency_days")

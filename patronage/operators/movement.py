@@ -2,16 +2,21 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.rounding import percentage
+from patronage.operators.cleaning import all_of, cleaning_rules, line_value
 from patronage.operators.joins import stack
-from patronage.operators.metrics import metrics_as_of
+from patronage.operators.metrics import metrics_as_of, totals_by_view, with_recency
 from patronage.operators.scoring import score_customers
-from patronage.profiles import MAIN, Profile, Rounding
+from patronage.profiles import MAIN, Profile
 from patronage.schemas import MONEY
+from patronage.scratch import pin
+from patronage.session import concurrently
 
 
 def validity_periods(lines: DataFrame, snapshots: Sequence[date], profile: Profile = MAIN) -> DataFrame:
@@ -33,30 +38,52 @@ def validity_periods(lines: DataFrame, snapshots: Sequence[date], profile: Profi
     )
 
 
-def migration(earlier: DataFrame, current: DataFrame, rounding: Rounding = Rounding.HALF_EVEN) -> DataFrame:
-    """Customers and their current revenue by earlier and current segment; ``New`` if not scored earlier."""
-    origins = earlier.select("customer_id", F.col("segment").alias("origin"))
+def migration(lines: DataFrame, since: date, profile: Profile = MAIN) -> DataFrame:
+    """Customers and their revenue by the segment they had on an earlier day, or ``New``, and have now."""
+    is_now = F.col("view") == "now"
+    totals = totals_by_view(lines, {"then": F.col("invoice_date") < since, "now": F.lit(True)})
+    metrics = with_recency(totals, F.when(is_now, profile.snapshot).otherwise(since))
     from_there = F.sum("customers").over(Window.partitionBy("from_segment"))
     return (
-        current.join(origins, "customer_id", "left")
-        .groupBy(F.coalesce("origin", F.lit("New")).alias("from_segment"), F.col("segment").alias("to_segment"))
-        .agg(F.count("*").alias("customers"), F.sum("monetary_value").cast(MONEY).alias("revenue"))
-        .withColumn("share_pct", percentage(F.col("customers"), from_there, 1, rounding))
+        score_customers(metrics, profile, by=["view"])
+        .groupBy("customer_id")
+        .agg(
+            _segment_in("then", "New").alias("from_segment"),
+            _segment_in("now", None).alias("to_segment"),
+            F.max(F.when(is_now, F.col("monetary_value"))).alias("spend"),
+        )
+        .groupBy("from_segment", "to_segment")
+        .agg(F.count("*").alias("customers"), F.sum("spend").cast(MONEY).alias("revenue"))
+        .withColumn("share_pct", percentage(F.col("customers"), from_there, 1, profile.rounding))
     )
 
 
-def disagreement(scorings: Mapping[str, DataFrame]) -> DataFrame:
-    """Customers per combination of ``<name>_segment``; ``Absent`` where a scoring lacks the customer."""
-    columns = [f"{name}_segment" for name in scorings]
-    sides = [
-        scores.select("customer_id", F.col("segment").alias(column))
-        for column, scores in zip(columns, scorings.values(), strict=True)
-    ]
+def disagreement(raw: DataFrame, profiles: Mapping[str, Profile]) -> DataFrame:
+    """Customers per combination of ``<name>_segment``; ``Absent`` where a profile keeps none of their lines.
+
+    The uncleaned lines are read once for all profiles.
+    """
+    views = {name: all_of(cleaning_rules(profile).values()) for name, profile in profiles.items()}
+    lines = raw.where(reduce(or_, views.values())).withColumn("line_revenue", line_value())
+    totals = pin(totals_by_view(lines, views))
+
+    def scored(name: str, profile: Profile) -> DataFrame:
+        own = totals.where(F.col("view") == name)
+        if not profile.keep_precision:
+            own = own.withColumn("last_purchase", F.to_date("last_purchase"))
+        return score_customers(with_recency(own, profile.snapshot), profile)
+
+    columns = {name: f"{name}_segment" for name in profiles}
     return (
-        stack(sides)
+        stack(concurrently(raw.sparkSession, *[partial(scored, *named) for named in profiles.items()]))
         .groupBy("customer_id")
-        .agg(*[F.coalesce(F.max(column), F.lit("Absent")).alias(column) for column in columns])
-        .groupBy(*columns)
+        .agg(*[_segment_in(name, "Absent").alias(column) for name, column in columns.items()])
+        .groupBy(*columns.values())
         .agg(F.count("*").alias("customers"))
-        .withColumn("all_agree", F.size(F.array_distinct(F.array(*columns))) == 1)
+        .withColumn("all_agree", F.size(F.array_distinct(F.array(*columns.values()))) == 1)
     )
+
+
+def _segment_in(view: str, otherwise: str | None) -> Column:
+    """Aggregate over a customer's rows: their segment in the view, if they have a row there."""
+    return F.coalesce(F.max(F.when(F.col("view") == view, F.col("segment"))), F.lit(otherwise))

@@ -26,7 +26,12 @@ _CUTS = QUARTILE_TABLE.names[1:]
 
 def segment_customers(raw: DataFrame, profile: Profile = MAIN) -> DataFrame:
     """From uncleaned lines to one scored and segmented row per customer."""
-    return score_customers(customer_metrics(clean_lines(raw, profile), profile.snapshot), profile)
+    return score_purchases(clean_lines(raw, profile), profile)
+
+
+def score_purchases(lines: DataFrame, profile: Profile = MAIN) -> DataFrame:
+    """From cleaned lines to one scored and segmented row per customer."""
+    return score_customers(customer_metrics(lines, profile.snapshot), profile)
 
 
 def score_customers(metrics: DataFrame, profile: Profile = MAIN, by: Sequence[str] = ()) -> DataFrame:

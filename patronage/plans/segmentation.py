@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from patronage.operators.scoring import frequency_order, score_customers
 from patronage.plans import stages
 from patronage.plans.common import measured_customers, purchases, scored_customers
 from patronage.profiles import EXPLORATORY, MAIN, STRICT, Profile
-from patronage.session import concurrently
+from patronage.sources.inputs import raw_lines
 from patronage.sources.workspace import Target, Workspace
 
 
@@ -101,9 +100,7 @@ def revenue_concentration(spark: SparkSession, source: str, profile: Profile = M
 
 def variant_disagreement(spark: SparkSession, source: str) -> DataFrame:
     """How many customers fall in each combination of their main, strict and exploratory segment."""
-    profiles = {"main": MAIN, "strict": STRICT, "notebook": EXPLORATORY}
-    scorings = concurrently(spark, *[partial(scored_customers, spark, source, each) for each in profiles.values()])
-    return movement.disagreement(dict(zip(profiles, scorings, strict=True)))
+    return movement.disagreement(raw_lines(spark, source), {"main": MAIN, "strict": STRICT, "notebook": EXPLORATORY})
 
 
 def segment_history(
@@ -126,11 +123,4 @@ def segment_history(
 
 def segment_migration(spark: SparkSession, source: str, profile: Profile = MAIN, days: int = 90) -> DataFrame:
     """How customers, and their revenue, moved between segments in the ``days`` before the snapshot."""
-    then = profile.snapshot - timedelta(days)
-    earlier_lines = purchases(spark, source, profile).where(F.col("invoice_date") < then)
-    earlier, current = concurrently(
-        spark,
-        lambda: score_customers(customer_metrics(earlier_lines, then), profile),
-        lambda: scored_customers(spark, source, profile),
-    )
-    return movement.migration(earlier, current, profile.rounding)
+    return movement.migration(purchases(spark, source, profile), profile.snapshot - timedelta(days), profile)

@@ -15,8 +15,7 @@ from patronage.operators import cohorts, profiling, segments
 from patronage.operators.cleaning import clean_lines
 from patronage.operators.conversion import Converted, convert_workbooks, convert_worksheets
 from patronage.operators.joins import stack
-from patronage.operators.metrics import customer_metrics
-from patronage.operators.scoring import score_customers
+from patronage.operators.scoring import score_purchases
 from patronage.profiles import MAIN, Profile
 from patronage.schemas import RAW_LINES
 from patronage.session import concurrently
@@ -84,8 +83,7 @@ def clean_and_validate(workspace: Workspace, raw: DataFrame, profile: Profile =
 
 def score(workspace: Workspace, lines: DataFrame, profile: Profile = MAIN) -> DataFrame:
     """Replace the score table, and report the size of each segment or its revenue."""
-    scored = score_customers(customer_metrics(lines, profile.snapshot), profile)
-    scores = workspace.tables.replace("rfm_scores", scored)
+    scores = workspace.tables.replace("rfm_scores", score_purchases(lines, profile))
     if profile.summary_by_revenue:
         report(workspace, {"segment_revenue": segments.revenue_report(scores, profile.rounding)})
     else:

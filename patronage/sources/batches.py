@@ -18,6 +18,8 @@ from patronage.sources.files import COMPLETE, matching_paths, write_marked
 # An optional column of an upsert: true removes the row with that key.
 REMOVED = "removed"
 
+COMPACT_EVERY = 50
+
 
 class BatchTable:
     """A table that batches are appended to."""
@@ -69,29 +71,28 @@ class KeyedTable:
     """A table with one row per key, which batches upsert into.
 
     A batch stores only the rows it changes, and reading lays those changes over the last full copy.
-    Every ``compact_every``-th batch writes a new full copy, so that few changes are ever pending.
+    Every ``COMPACT_EVERY``-th batch writes a new full copy, so that few changes are ever pending.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], compact_every: int = 50
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
         self.schema = schema
         self.key = list(key)
-        self.compact_every = compact_every
         self._copies = BatchTable(spark, f"{path}/full", schema)
         self._changes = BatchTable(spark, f"{path}/changes", table(schema, **{REMOVED: FLAG}, batch=LONG))
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Insert, replace or remove rows by key. Each key may occur once; null key parts are equal."""
+        """Insert, replace or remove rows by key. Each key may occur once; null key parts are equal.
+
+        The rows are evaluated exactly once, as the micro-batch of a stateful stream must be.
+        """
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
-        changes = rows.select(*self.schema.names, removed.alias(REMOVED), F.lit(batch).cast(LONG).alias("batch"))
         if batch == 0:
-            self._copies.write(changes.where(~F.col(REMOVED)), batch)
-        elif batch % self.compact_every:
-            self._changes.write(changes, batch)
-        else:
-            copy, pending = self._layers(batch)
-            self._copies.write(self._overlay(copy, pending.unionByName(changes)), batch)
+            self._copies.write(rows.where(~removed), batch)
+            return
+        stored = self._changes.write(rows.withColumns({REMOVED: removed, "batch": F.lit(batch)}), batch)
+        if batch % COMPACT_EVERY == 0:
+            copy, pending = self._layers(before=batch)
+            self._copies.write(self._overlay(copy, pending.unionByName(stored)), batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given batch."""
@@ -102,6 +103,7 @@ class KeyedTable:
         return max(self._copies.next_batch(), self._changes.next_batch())
 
     def _layers(self, before: int | None) -> tuple[DataFrame, DataFrame]:
+        """The last full copy, and the changes made since."""
         last_copy = self._copies.batches(before)[-1:]
         pending = [batch for batch in self._changes.batches(before) if batch > max(last_copy, default=-1)]
         return self._copies.read_batches(last_copy), self._changes.read_batches(pending)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patronage import EXPLORATORY, MAIN, STRICT
 from patronage.operators import segments
 from patronage.operators.cleaning import clean_lines
-from patronage.operators.metrics import customer_metrics, metrics_as_of
+from patronage.operators.metrics import customer_metrics, customer_totals, metrics_as_of, totals_by_view
 from patronage.operators.ranking import with_rank
 from patronage.operators.scoring import frequency_order, score_customers, segment_customers
 from patronage.plans import segmentation
@@ -90,6 +90,14 @@ def test_metrics_at_several_snapshots_equal_those_of_each_alone(spark, odd_sourc
         assert_same(together.where(F.col("snapshot") == day).drop("snapshot"), alone)
 
 
+def test_totals_of_overlapping_views_equal_those_of_each_alone(spark, odd_source):
+    lines = clean_lines(raw_lines(spark, odd_source))
+    views = {"all": F.lit(True), "dear": F.col("unit_price") > 5, "summer": F.month("invoice_date").between(6, 8)}
+    together = totals_by_view(lines, views)
+    for name, selected in views.items():
+        assert_same(together.where(F.col("view") == name).drop("view"), customer_totals(lines.where(selected)))
+
+
 def test_the_scoring_job_stores_both_tables_and_reports_the_largest_segment_first(spark, odd_source):
     workspace = Workspace(spark)
     scores = segmentation.rfm_scores(spark, odd_source, workspace)

@@ -230,8 +230,9 @@ def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     assert rows(stored.read_latest(before=1)) == [("a", 1)]
 
 
-def test_a_keyed_table_follows_a_dictionary_through_retries_and_compaction(spark, tmp_path):
-    stored, expected = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_every=3), {}
+def test_a_keyed_table_follows_a_dictionary_through_retries_and_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("patronage.sources.batches.COMPACT_EVERY", 3)
+    stored, expected = KeyedTable(spark, str(tmp_path), PAIRS, ["key"]), {}
     batches = [{"a": 1, None: 2, "x": None}, {"a": 3, "b": 4}, {"a": None, None: 5}, {"b": None, "c": 6}, {"a": 7}]
     for batch, changes in enumerate([*batches, {}, {}]):
         earlier = expected

@@ -2,6 +2,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from time import sleep
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -34,10 +35,11 @@ def run_in_pieces(spark, folder, job, last_table: str):
     """Feed the job three overlapping files, one per micro-batch, with a stop and a crash in between.
 
     The crash comes after a micro-batch has stored everything and before Spark has noted that it did.
+    The last micro-batch also compacts the stored tables.
     """
     feed, target = sorted(TABLES["invoice_feed"], key=lambda row: row["posted_at"]), str(folder / "target")
     source = deliver(folder, raw_transactions=TABLES["raw_transactions"], invoice_feed=feed[200:400])
-    with settings(spark, {FILES_PER_BATCH_SETTING: "1"}):
+    with settings(spark, {FILES_PER_BATCH_SETTING: "1"}), patch("patronage.sources.batches.COMPACT_EVERY", 2):
         job(spark, source, target)
         deliver(source, invoice_feed=feed[350:])
         deliver(source, invoice_feed=feed[:250])
