@@ -36,12 +36,12 @@ def quotient(
 
 def percentage(part: Column, whole: Column, decimals: int, rounding: Rounding = Rounding.HALF_EVEN) -> Column:
     """``part`` as a percentage of ``whole``, exactly rounded."""
-    return quotient(part.cast(_AMOUNT) * 100, whole, decimals, rounding).cast(DecimalType(3 + decimals, decimals))
+    return quotient(part.cast(_AMOUNT) * 100, whole, decimals, rounding).cast(percent_type(decimals))
 
 
-def mean(column: str, decimals: int, rounding: Rounding = Rounding.HALF_EVEN) -> Column:
-    """Aggregate: the exactly rounded mean of a column's non-null values."""
-    return quotient(F.sum(column), F.count(column), decimals, rounding)
+def percent_type(decimals: int) -> DecimalType:
+    """The type that holds 0 to 100 with so many decimals."""
+    return DecimalType(3 + decimals, decimals)
 
 
 def hundredths(amount: Column) -> Column:

@@ -22,9 +22,11 @@ class Scaling:
     @classmethod
     def fit(cls, metrics: DataFrame) -> "Scaling":
         """Measure the extremes over the customers who have a recency."""
-        extremes = [F.struct(F.min(name), F.max(name) - F.min(name)) for name in METRICS]
-        found = _placeable(metrics).agg(*extremes).first()
-        return cls(tuple(float(low or 0) for low, _ in found), tuple(float(span or 1) for _, span in found))
+        lowest = [F.min(name).cast("double") for name in METRICS]
+        # Subtracted as doubles, just as in `apply`, so that the maximum scales to exactly 1.
+        spans = [F.max(name).cast("double") - low for name, low in zip(METRICS, lowest, strict=True)]
+        minima, ranges = _placeable(metrics).agg(F.array(*lowest), F.array(*spans)).first()
+        return cls(tuple(low or 0.0 for low in minima), tuple(span or 1.0 for span in ranges))
 
     def apply(self, metrics: DataFrame) -> DataFrame:
         """The customers who have a recency, with their features. New extremes fall outside 0..1."""

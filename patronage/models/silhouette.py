@@ -36,7 +36,7 @@ _STRIP = ["grouping", "r_scaled", "f_scaled", "strip"]
 
 
 def exact(points: DataFrame, labels: int, strip_length: float) -> DataFrame:
-    """Add ``own_distance``, ``other_distance`` and ``silhouette`` to every distinct point.
+    """Add ``own_distance``, ``other_distance`` and ``silhouette`` to every distinct point, of so many ``labels``.
 
     Recency and frequency are whole numbers, so the points lie on parallel lines along the spend axis.
     The lines are cut into strips, whose length must not exceed the distance between two lines. From
@@ -55,6 +55,7 @@ def exact(points: DataFrame, labels: int, strip_length: float) -> DataFrame:
         .agg(*[F.sum(share * F.col(name)).alias(name) for name in _names("weight", labels)])
         .withColumns(_sums_within_strip(labels))
     )
+    # A node's own strip is taken out of its sums here, and each point adds back the exact figure.
     beyond = [(F.col(f"sum_{label}") - F.col(f"near_{label}")).alias(f"far_{label}") for label in range(labels)]
     far = nodes.join(_distance_sums(nodes, labels), _PLACE).select(*_STRIP, spend.alias("node"), *beyond)
     totals = [
@@ -109,11 +110,12 @@ def _stand_ins(strip_length: float) -> Column:
     spend, start = F.col("m_scaled"), F.col("strip")
     angle = F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), (spend - start) * 2 / strip_length - 1)))
 
-    def wave(gap: Column) -> Column:
+    def dirichlet(gap: Column) -> Column:
+        """At Chebyshev nodes, a Lagrange weight is the sum of two such kernels in the angle."""
         return F.coalesce(F.try_divide(F.sin(gap * (NODES - 0.5)), F.sin(gap / 2)), F.lit(2.0 * NODES - 1))
 
     def node(at: Column) -> Column:
-        share = (wave(angle - at) + wave(angle + at)) / (2 * NODES)
+        share = (dirichlet(angle - at) + dirichlet(angle + at)) / (2 * NODES)
         return F.struct((start + (F.cos(at) + 1) * (strip_length / 2)).alias("node"), share.alias("share"))
 
     shared_out = F.transform(F.lit([(index + 0.5) * math.pi / NODES for index in range(NODES)]), node)
@@ -140,7 +142,8 @@ def _sums_within_strip(labels: int) -> dict[str, Column]:
 def _distance_sums(summary: DataFrame, labels: int) -> DataFrame:
     """``sum_<label>`` for each place of a pinned summary: its summed distance to that label's weight.
 
-    The places are dealt into bands, and one tile adds up the distances between two bands.
+    The places are dealt into bands, and one tile adds up the distances between two bands. The arithmetic
+    is quadratic in the size of the summary, and memory per task is fixed.
     """
     weights, sums = _names("weight", labels), _names("sum", labels)
     (largest,) = summary.groupBy("grouping").count().agg(F.max("count")).first()
@@ -152,6 +155,7 @@ def _distance_sums(summary: DataFrame, labels: int) -> DataFrame:
         band = F.pmod(F.xxhash64(*FEATURES), bands).cast("int").alias(own_band)
         dealt = places.select(*columns, band, F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias(every_band))
         tile = ["grouping", "row", "column"]
+        # Renaming the columns to themselves lets Spark tell the two sides of the cogroup apart.
         return dealt.toDF(*dealt.columns).repartition(tasks, *tile).groupBy(*tile)
 
     def add_up(asking: pa.Table, answering: pa.Table) -> pa.Table:
@@ -176,6 +180,7 @@ def _tile_sums(askers: np.ndarray, answerers: np.ndarray, weights: np.ndarray) -
 
 def _with_silhouette(summed: DataFrame, everyone: DataFrame, labels: int) -> DataFrame:
     """Turn each row's ``sum_<label>`` into mean distances, given everyone's weights, and compare them."""
+    # One row per grouping, so it is safe to broadcast.
     sizes = everyone.groupBy("grouping").agg(*[F.sum(f"weight_{n}").alias(f"size_{n}") for n in range(labels)])
     label, none = F.col("label"), F.lit(None).cast("double")
     own, others = [none], [none]

@@ -8,10 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from patronage.functions.dates import month_label, month_start, months_since
-from patronage.functions.rounding import mean, percentage, quotient, rounded
+from patronage.functions.rounding import percent_type, percentage, quotient, rounded
 from patronage.operators.cleaning import dated
 from patronage.operators.joins import lookup
 from patronage.profiles import MAIN, Profile, Rounding
@@ -36,9 +35,8 @@ def customer_months(lines: DataFrame, with_revenue: bool = False) -> DataFrame:
         months = grouped.agg(F.sum("line_revenue").alias("revenue"))
     else:
         months = activity(lines).distinct()
-    return months.withColumn(
-        "cohort_month", F.min("active_month").over(Window.partitionBy("customer_id"))
-    ).withColumn("cohort_index", months_since("cohort_month", "active_month"))
+    placed = months.withColumn("cohort_month", F.min("active_month").over(Window.partitionBy("customer_id")))
+    return placed.withColumn("cohort_index", months_since("cohort_month", "active_month"))
 
 
 def cell_counts(months: DataFrame, *measures: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -53,9 +51,9 @@ def cell_counts(months: DataFrame, *measures: Column, by: Sequence[str] = ()) ->
 def with_retention(cells: DataFrame, profile: Profile = MAIN, by: Sequence[str] = ()) -> DataFrame:
     """Add ``cohort_size``, the count at index 0, and each cell's ``retention_pct`` of it."""
     founders = F.when(F.col("cohort_index") == 0, F.col("customer_count"))
-    share = percentage(
-        F.least("customer_count", "cohort_size"), F.col("cohort_size"), profile.retention_decimals, profile.rounding
-    )
+    # Only an estimated count can exceed its cohort.
+    active = F.least("customer_count", "cohort_size")
+    share = percentage(active, F.col("cohort_size"), profile.retention_decimals, profile.rounding)
     sized = cells.withColumn("cohort_size", F.max(founders).over(Window.partitionBy(*by, "cohort_month")))
     return sized.withColumn("retention_pct", share)
 
@@ -71,9 +69,8 @@ def retention_with_revenue(lines: DataFrame, profile: Profile = MAIN) -> DataFra
     cells = with_retention(cell_counts(months, F.sum("revenue").cast(MONEY).alias("revenue")), profile)
     so_far = F.sum("revenue").over(Window.partitionBy("cohort_month").orderBy("cohort_index"))
     per_customer = quotient(F.col("cumulative_revenue"), F.col("cohort_size"), 2, profile.rounding)
-    return cells.withColumn("cumulative_revenue", so_far.cast(MONEY)).withColumn(
-        "cumulative_per_customer", per_customer
-    )
+    accumulated = cells.withColumn("cumulative_revenue", so_far.cast(MONEY))
+    return accumulated.withColumn("cumulative_per_customer", per_customer)
 
 
 def retention_by_segment(lines: DataFrame, scores: DataFrame, profile: Profile = MAIN) -> DataFrame:
@@ -117,22 +114,21 @@ def heatmap(cells: DataFrame) -> DataFrame:
 
 def curve(cells: DataFrame, profile: Profile = MAIN) -> DataFrame:
     """Mean, lowest and highest retention per month index. Every cohort with a cell weighs the same."""
-    decimals = profile.curve_decimals
-    band = {"min_retention_pct": F.min("retention_pct"), "max_retention_pct": F.max("retention_pct")}
-    if decimals is None:
-        points = {"avg_retention_pct": F.sum("retention_pct").cast("double") / F.count("*"), **band}
-    else:
-        exact = {name: rounded(edge, decimals, profile.rounding) for name, edge in band.items()}
-        exact = {"avg_retention_pct": mean("retention_pct", decimals, profile.rounding), **exact}
-        points = {name: point.cast(DecimalType(3 + decimals, decimals)) for name, point in exact.items()}
-    return _per_index(cells, *[point.alias(name) for name, point in points.items()])
+    share, decimals = F.col("retention_pct"), profile.curve_decimals
+    shown = share if decimals is None else rounded(share, decimals, profile.rounding).cast(percent_type(decimals))
+    return _per_index(
+        cells,
+        _mean_share(share, decimals, profile.rounding).alias("avg_retention_pct"),
+        F.min(shown).alias("min_retention_pct"),
+        F.max(shown).alias("max_retention_pct"),
+    )
 
 
 def mean_by_index(cells: DataFrame) -> DataFrame:
     """Mean retention per month index to one decimal, halves up, and the cohorts behind it."""
     return _per_index(
         cells,
-        mean("retention_pct", 1, Rounding.HALF_UP).cast("decimal(4,1)").alias("avg_retention_pct"),
+        _mean_share(F.col("retention_pct"), 1, Rounding.HALF_UP).alias("avg_retention_pct"),
         F.count("*").alias("cohorts_contributing"),
     )
 
@@ -152,18 +148,17 @@ def first_month_drop(cells: DataFrame, profile: Profile = MAIN) -> DataFrame:
 
     def mean_at(index: int) -> Column:
         share = F.when(F.col("cohort_index") == index, F.col("retention_pct"))
-        if profile.curve_decimals is None:
-            return F.try_divide(F.sum(share).cast("double"), F.count(share))
-        return quotient(F.sum(share), F.count(share), profile.curve_decimals, profile.rounding)
-
-    kind = "double" if profile.curve_decimals is None else "decimal(5,2)"
-    return cells.agg(
-        F.size(F.collect_set("cohort_month")).cast("long").alias("cohorts"),
-        F.size(F.collect_set("cohort_index")).cast("long").alias("month_indexes"),
+        return _mean_share(share, profile.curve_decimals, profile.rounding)
+
+    shape = cells.agg(
+        F.count_distinct("cohort_month").alias("cohorts"),
+        F.count_distinct("cohort_index").alias("month_indexes"),
         F.count("*").alias("cells"),
-        mean_at(0).cast(kind).alias("month_0_pct"),
-        mean_at(1).cast(kind).alias("month_1_pct"),
-    ).withColumn("drop_points", (F.col("month_0_pct") - F.col("month_1_pct")).cast(kind))
+        mean_at(0).alias("month_0_pct"),
+        mean_at(1).alias("month_1_pct"),
+    )
+    drop = F.col("month_0_pct") - F.col("month_1_pct")
+    return shape.withColumn("drop_points", drop.cast(shape.schema["month_0_pct"].dataType))
 
 
 def early_repeat_retention(lines: DataFrame, within_days: int = 30, profile: Profile = MAIN) -> DataFrame:
@@ -236,6 +231,13 @@ def apply_cell_changes(cells: DataFrame, changes: DataFrame, profile: Profile =
     return with_retention(counts, profile).select(*RETENTION.names)
 
 
+def _mean_share(share: Column, decimals: int | None, rounding: Rounding) -> Column:
+    """Aggregate: the mean of the non-null percentages, exactly rounded, or as a double without decimals."""
+    if decimals is None:
+        return F.try_divide(F.sum(share).cast("double"), F.count(share))
+    return quotient(F.sum(share), F.count(share), decimals, rounding).cast(percent_type(decimals))
+
+
 def _per_index(cells: DataFrame, *measures: Column) -> DataFrame:
     index = F.col("cohort_index").alias("months_since_acquisition")
     return cells.groupBy(index).agg(*measures).orderBy("months_since_acquisition")

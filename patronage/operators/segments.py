@@ -1,6 +1,6 @@
 """Reports over scored customers.
 
-Shares are taken with a window over the aggregated rows, of which there is one per segment.
+What is broadcast, or put under a window without partitions, is one aggregated row per segment.
 """
 
 import math

@@ -31,6 +31,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it."""
+    files, location = _locate(spark, path)
+    files.create(location).close()
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path in full. The catalog would take a relative one from its warehouse, not the working folder."""
     files, location = _locate(spark, path)

@@ -10,9 +10,12 @@ from patronage.scratch import new_run_folder
 from patronage.sources.batches import BatchTable, KeyedTable
 from patronage.sources.buckets import BucketedKeys
 from patronage.sources.exports import CsvExports
-from patronage.sources.files import absolute, literal_pattern
+from patronage.sources.files import absolute, exists, literal_pattern, touch
 from patronage.sources.stores import CatalogStore, FolderStore, TableStore
 
+_MARKER = "_PATRONAGE"
+_SUBFOLDERS = ("tables", "reports", "exports", "live", "checkpoints", "catalog")
+
 
 class Workspace:
     """A job's outputs. Only these subfolders are written; anything else under the root is left alone.
@@ -35,8 +38,7 @@ class Workspace:
         """Without a root, the workspace is a new folder under ``spark.checkpoint.dir``."""
         self.spark = spark
         self.root = absolute(spark, str(root or new_run_folder(spark)))
-        if literal_pattern(self.root) != self.root:
-            raise ValueError(f"Spark would read the target {self.root} as a glob pattern; choose a plainer name")
+        _claim(spark, self.root)
         self.folders = FolderStore(spark, f"{self.root}/tables")
         self.tables = tables or self.folders
         self.reports = FolderStore(spark, f"{self.root}/reports")
@@ -73,5 +75,16 @@ class Workspace:
         return f"{self.root}/checkpoints/{name}"
 
 
+def _claim(spark: SparkSession, root: str) -> None:
+    """Mark the root as a workspace, unless replacing a table there could hit somebody else's files."""
+    if literal_pattern(root) != root:
+        raise ValueError(f"Spark would read the target {root} as a glob pattern; choose a plainer name")
+    if exists(spark, f"{root}/{_MARKER}"):
+        return
+    if taken := [name for name in _SUBFOLDERS if exists(spark, f"{root}/{name}")]:
+        raise FileExistsError(f"The target {root} already has {', '.join(taken)} from elsewhere; choose another")
+    touch(spark, f"{root}/{_MARKER}")
+
+
 # A folder, a prepared workspace, or None for a new folder under spark.checkpoint.dir.
 Target = Workspace | str | None

@@ -35,6 +35,12 @@ def weighted_points(spark, points: np.ndarray, weights=1):
     return spark.createDataFrame(pd.DataFrame(points, columns=AXES).assign(weight=weights))
 
 
+def test_extremes_scale_to_exactly_0_and_1_and_undated_customers_play_no_part(spark, tmp_path):
+    lines = [line("low", price="0.10"), line("high", price="0.40"), line("undated", None, price="99")]
+    features = clustering.rfm_features(spark, deliver(tmp_path, raw_transactions=lines))
+    assert rows(features) == [("high", 1.0, 0.0, 1.0), ("low", 1.0, 0.0, 0.0)]
+
+
 def test_clusters_are_converged_and_as_tight_as_ten_plain_runs(spark, source):
     found = to_pandas(clustering.kmeans_clusters(spark, source))
     assert sorted(found["customer_id"]) == sorted(population(source)["customer_id"])

@@ -101,7 +101,7 @@ def test_the_exploratory_run_writes_every_chart_and_no_stage_table(spark, odd_so
         assert_matches_sql(workspace.reports.read(name), sql, loaded_source)
     assert len(workspace.reports.written()) == 17
     assert not any(workspace.reports.read(name).isEmpty() for name in workspace.reports.written())
-    assert [path.name for path in tmp_path.iterdir()] == ["reports"]
+    assert [path.name for path in tmp_path.iterdir() if path.is_dir()] == ["reports"]
 
 
 def test_runs_over_no_lines_end_with_empty_results(spark, empty_source):

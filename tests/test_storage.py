@@ -68,6 +68,15 @@ def test_a_target_that_reads_as_a_pattern_is_refused(spark, tmp_path):
         Workspace(spark, str(tmp_path / "run[1]"))
 
 
+def test_folders_that_the_jobs_did_not_make_are_never_replaced(spark, odd_source, tmp_path):
+    precious = tmp_path / "tables" / "rejected_rows" / "notes.txt"
+    precious.parent.mkdir(parents=True)
+    precious.touch()
+    with pytest.raises(FileExistsError, match="already has tables"):
+        loading.load_rejects(spark, odd_source, str(tmp_path))
+    assert precious.exists()
+
+
 def test_a_missing_input_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="raw_transactions is missing"):
         raw_lines(spark, str(tmp_path))
