@@ -1,10 +1,10 @@
 """K-means over all customers, with every start and every k sharing the same passes.
 
 Ten starts for each of seven values of k would be seventy separate Spark ML fits and well over a
-thousand scans. Here one scan advances all of them by a step, so a whole sweep takes some twenty.
+thousand scans. Here one scan advances all of them by a step, and a sweep usually takes under ten.
 Spark ML also cannot start from given centres, which :func:`settle` needs.
 
-Starts are seeded as in k-means|| (Bahmani et al., 2012): a few hundred candidates are drawn, far
+Starts are seeded as in k-means|| (Bahmani et al., 2012): a fixed number of candidates is drawn, far
 points being favoured, and k-means++ runs on those, weighted by the customers nearest to each.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.models.features import CENTRE, FEATURES, squared_distance
-from patronage.models.passes import as_matrix, sum_over
+from patronage.models.passes import as_matrix, portions, sum_over
 from patronage.schemas import DOUBLE, INT, table
 
 MAX_STEPS = 300
@@ -26,9 +26,9 @@ MAX_STEPS = 300
 # A fit has converged when its centres' squared moves add up to less than this share of the variance.
 TOLERANCE = 1e-4
 
-# These bound everything that is collected: 384 candidates, and five sums per centre.
+# These bound everything that is collected: 1,200 candidates, and five sums per centre.
 CANDIDATE_DRAWS = 3
-CANDIDATES_PER_DRAW = 128
+CANDIDATES_PER_DRAW = 400
 
 # The columns of a matrix of points. A tally has their weighted sums per centre, and the squared distances.
 _PLACE, _WEIGHT, _SCATTER = slice(0, 3), 3, 4
@@ -180,7 +180,8 @@ def _draw_candidates(rows: DataFrame, seed: int) -> np.ndarray:
 
 def _with_gap(drawn: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch.append_column("gap", pa.array(_squared_distances(as_matrix(batch), drawn).min(axis=1)))
+        for rows in portions(batch):
+            yield rows.append_column("gap", pa.array(_squared_distances(as_matrix(rows), drawn).min(axis=1)))
 
 
 def _starting_centres(summary: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from patronage.scratch import cached, pin
 
-# Rows handed to a kernel at once, so that its intermediate arrays stay in the processor's cache.
+# Rows handed to a kernel at once, which keeps its intermediate arrays small.
 ROWS_PER_CALL = 2048
 
 
@@ -24,6 +24,11 @@ def as_matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     return np.column_stack([np.asarray(column, dtype=float) for column in rows.columns])
 
 
+def portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of ``ROWS_PER_CALL`` rows."""
+    return (batch.slice(start, ROWS_PER_CALL) for start in range(0, len(batch), ROWS_PER_CALL))
+
+
 def sum_over(rows: DataFrame, kernel: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """Add up ``kernel`` over all rows of a non-empty numeric frame; the result is flat.
 
@@ -34,9 +39,8 @@ def sum_over(rows: DataFrame, kernel: Callable[[np.ndarray], np.ndarray]) -> np.
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
-            matrix = as_matrix(batch)
-            for start in range(0, len(matrix), ROWS_PER_CALL):
-                part = kernel(matrix[start : start + ROWS_PER_CALL]).ravel()
+            for portion in portions(batch):
+                part = kernel(as_matrix(portion)).ravel()
                 total = part if total is None else total + part
         if total is not None:
             yield pa.record_batch({"slot": np.arange(len(total)), "part": total})

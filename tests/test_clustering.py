@@ -83,6 +83,12 @@ def test_a_fit_does_not_depend_on_partitioning(spark):
     assert first[5].centres == pytest.approx(second[5].centres, abs=1e-12)
 
 
+def test_a_start_that_leaves_a_centre_without_points_still_ends_with_k_clusters(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "_starting_centres", lambda *_: np.array([[0.0, 0, 0], [9, 9, 9]]))
+    points = weighted_points(spark, np.array([[0.0, 0, 0], [0.1, 0, 0], [1, 0, 0]]))
+    assert list(kmeans.fit(points, [2])[2].sizes) == [2, 1]
+
+
 def test_with_few_distinct_points_each_is_a_cluster(spark, tmp_path):
     lines = [line(str(number), price=price) for number, price in enumerate(["1", "1", "1", "2", "9"])]
     source = deliver(tmp_path, raw_transactions=lines)
