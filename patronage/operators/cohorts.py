@@ -82,12 +82,13 @@ def retention_by_segment(lines: DataFrame, scores: DataFrame, profile: Profile =
 
 def customer_cohorts(lines: DataFrame) -> DataFrame:
     """The first day of the month of each customer's earliest dated line, as ``cohort_month``."""
-    return dated(lines).groupBy("customer_id").agg(month_start(F.min("invoice_date")).alias("cohort_month"))
+    return dated(lines).groupBy("customer_id").agg(_first_month())
 
 
 def tag_lines(lines: DataFrame) -> DataFrame:
     """Every line with its customer's ``cohort_month`` and its own ``cohort_index``."""
-    return lookup(lines, customer_cohorts(lines), ["customer_id"], "left").select(
+    customers = lines.groupBy("customer_id").agg(_first_month(), F.count("*").alias("_lines"))
+    return lookup(lines, customers, ["customer_id"], counted_in="_lines").select(
         *lines.columns,
         month_label("cohort_month").alias("cohort_month"),
         months_since("cohort_month", "invoice_date").alias("cohort_index"),
@@ -231,6 +232,10 @@ def apply_cell_changes(cells: DataFrame, changes: DataFrame, profile: Profile =
     return with_retention(counts, profile).select(*RETENTION.names)
 
 
+def _first_month() -> Column:
+    return month_start(F.min("invoice_date")).alias("cohort_month")
+
+
 def _mean_share(share: Column, decimals: int | None, rounding: Rounding) -> Column:
     """Aggregate: the mean of the non-null percentages, exactly rounded, or as a double without decimals."""
     if decimals is None:

@@ -25,25 +25,28 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", counted_in: str | None = None
+) -> DataFrame:
     """Join ``rows`` to a narrow ``table`` that has one row per key; ``how`` is inner or left.
 
     The table is counted. A small one is broadcast, so the rows do not move. Beyond that the join
-    shuffles, with the rows of hot keys spread over several tasks.
+    shuffles, with the rows of hot keys spread over several tasks. Finding those keys takes a pass over
+    the rows, unless ``counted_in`` names a column of the table that already counts each key's rows.
     """
     table = pin(table)
     if table.count() <= _broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
-    return _salted_join(rows, table, list(keys), how)
+    sizes = table.select(*keys, F.col(counted_in).alias("count")) if counted_in else rows.groupBy(*keys).count()
+    return _salted_join(rows, table, sizes, list(keys), how)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, sizes: DataFrame, keys: list[str], how: str) -> DataFrame:
     spark = rows.sparkSession
     per_task = int(spark.conf.get(HOT_KEY_ROWS_SETTING, DEFAULT_HOT_KEY_ROWS))
     # The limit bounds the broadcast. A hot key beyond it is joined unsplit, and none is lost.
     hottest = (
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / per_task).alias("_splits"))
+        sizes.withColumn("_splits", F.ceil(F.col("count") / per_task))
         .where(F.col("_splits") > 1)
         .orderBy(F.desc("_splits"))
         .limit(_broadcast_rows(spark))
