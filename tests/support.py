@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators.joins import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
-from patronage.schemas import INPUTS
 from patronage.sources.batches import BatchTable
 
 # Makes small tables take the paths that huge ones would.
@@ -55,11 +54,9 @@ def crash_once(table: str, batch: int, written: bool = False):
 
 def run_sql(sql: str, source: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in INPUTS:
-            path = Path(source, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(source).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(database.sql(sql))
 
 
