@@ -1,6 +1,9 @@
 """DataFrame steps that several corpus operators share."""
 
-from pyspark.sql import Column, DataFrame, Window
+import pickle
+
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.scratch import pin
@@ -24,6 +27,19 @@ def settle(frame: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size together with its classes, which executors need not have installed."""
+    return spark.sparkContext.broadcast(_WithItsCode(model))
+
+
+class _WithItsCode:
+    def __init__(self, model: object):
+        self.packed = cloudpickle.dumps(model)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.packed,)
+
+
 def one_per_id(docs: DataFrame) -> DataFrame:
     """Of rows that share a ``doc_id``, the one whose text sorts first. Rows without an id all stay.
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm.frames import readable
+from patronage.llm.frames import readable, share
 from patronage.llm.texts import Texts, fold, portions, ramps, slabs, wide_view
 
 UNDETERMINED = "und"
@@ -157,17 +157,17 @@ def _judge(column: pa.Array, model: LanguageModel, penalty: float) -> list[tuple
         free, chosen = estimate_mixtures(*words, penalty)
         learned, names = free[:-1], [*model.languages, UNDETERMINED]
         for row, main, score, shares in zip(lettered, learned.argmax(axis=0), learned.max(axis=0), chosen.T.tolist()):
-            mixture = [(name, share) for name, share in zip(names, shares) if share > 0]
+            mixture = [(name, part) for name, part in zip(names, shares) if part > 0]
             verdicts[row] = (model.languages[main], min(float(score), 1.0), mixture)
     return verdicts
 
 
 def _verdict(spark: SparkSession, model: LanguageModel, penalty: float) -> Column:
-    shared = spark.sparkContext.broadcast(tuple(model))
+    shared = share(spark, model)
 
     @F.arrow_udf("lang_pred string, score double, mixture map<string, double>")
     def judge(texts: pa.Array) -> pa.Array:
-        known = LanguageModel(*shared.value)
+        known = shared.value
         parts = slabs([pa.record_batch({"text": texts})], limit=_CELLS // known.evidence.shape[1])
         return pa.array([verdict for part in parts for verdict in _judge(part["text"], known, penalty)], _VERDICT)
 

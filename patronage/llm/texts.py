@@ -12,8 +12,10 @@ import pyarrow.compute as pc
 SPACE = r"[\x20\x09-\x0D]"
 NON_SPACE = r"[^\x20\x09-\x0D]"
 
+# The odd multiplier of Fibonacci hashing.
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 _GAP = 8
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -111,9 +113,9 @@ def cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of 64-bit integers."""
-    values = (values ^ values >> 32) * _GOLDEN_RATIO
+    values = (values ^ values >> 32) * GOLDEN_RATIO
     values ^= values >> 29
-    values *= _GOLDEN_RATIO
+    values *= GOLDEN_RATIO
     values ^= values >> 32
     return values
 
@@ -121,12 +123,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of all the bytes of each span."""
     lengths = ends - starts
-    hashes = leading_bytes(data, starts, lengths) + lengths.astype(np.uint64) * _GOLDEN_RATIO
+    hashes = leading_bytes(data, starts, lengths) + lengths.astype(np.uint64) * GOLDEN_RATIO
     long = np.flatnonzero(lengths > 8)
     further = (lengths[long] - 1) // 8
     span, skipped = np.repeat(long, further), ramps(1, further) * 8
     blocks = leading_bytes(data, starts[span] + skipped, lengths[span] - skipped)
-    np.add.at(hashes, span, scramble(blocks + skipped.astype(np.uint64) * _GOLDEN_RATIO))
+    np.add.at(hashes, span, scramble(blocks + skipped.astype(np.uint64) * GOLDEN_RATIO))
     return scramble(hashes)
 
 
@@ -134,6 +136,6 @@ def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """At each position, a hash of the ``size`` hashes from there on. The last few stand for shorter runs."""
     grams = hashes.copy()
     for step in range(1, size):
-        grams *= _GOLDEN_RATIO
+        grams *= GOLDEN_RATIO
         grams[:-step] += hashes[step:]
     return scramble(grams)

@@ -44,8 +44,8 @@ def odd_frame(spark: SparkSession) -> DataFrame:
         (2, twice, None, None),
         (3, None, "aa", "web"),
         (4, "", "aa", "books"),
-        (5, "ka first", "aa", "web"),
-        (5, "ka second", "aa", "web"),
+        (5, "ka kima", "aa", "web"),
+        (5, "ka muto", "aa", "web"),
         (None, prose(3, 60), "aa", "web"),
         (-6, long, "aa", "books"),
     ]
