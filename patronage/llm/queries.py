@@ -5,7 +5,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import exact_dedup, language_id, mixing, secret_scan
+from patronage.llm import (
+    decontamination,
+    exact_dedup,
+    language_id,
+    lm_scoring,
+    mixing,
+    near_dedup,
+    secret_scan,
+    substring_dedup,
+    suffix_dedup,
+)
 from patronage.llm.frames import identified
 from patronage.sources.files import literal_pattern
 from patronage.sources.inputs import input_path
@@ -57,6 +67,45 @@ def exact_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     return exact_dedup.exact_duplicates(docs).join(identified(docs).select("doc_id", digest), "doc_id")
 
 
+def near_duplicate_components(spark: SparkSession, source: str) -> DataFrame:
+    """Which document stays for each group of documents linked by sharing 80% of their word pairs."""
+    return near_dedup.near_duplicates(read_table(spark, source), shingle_words=2)
+
+
+def repeated_passage_removal(spark: SparkSession, source: str) -> DataFrame:
+    """How many words each document loses to passages of 35 words that occur twice, and a digest of the rest."""
+    left = substring_dedup.remove_repeated_passages(read_table(spark, source))
+    digest = F.sha2(F.trim(exact_dedup.normalised(F.col("text"))), 256)
+    return left.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def seen_byte_removal(spark: SparkSession, source: str) -> DataFrame:
+    """How many bytes each document loses to strings of 50 bytes in earlier documents, and a digest of the rest."""
+    return suffix_dedup.remove_seen_bytes(read_table(spark, source)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
+    """Every document that holds an item of the table ``benchmark``, with the item and the evidence."""
+    items = decontamination.as_questions(read_table(spark, source, "benchmark"))
+    return decontamination.find_leaks(read_table(spark, source), items)
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's log10 probability, by a model that has not seen the fifth of them that is ``held_out``."""
+    docs = read_table(spark, source)
+    model = lm_scoring.fit_language_model(docs.where(~_held_out(folds=5)))
+    train_tokens = F.lit(model.total).cast("long").alias("train_tokens")
+    return lm_scoring.score_documents(docs, model).select(
+        "doc_id", _held_out(folds=5).alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def _held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
 
