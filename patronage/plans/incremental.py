@@ -24,24 +24,28 @@ from patronage.sources.workspace import Target, Workspace
 class WeeklyScores:
     """Scores kept current from stored customer state, one or more whole weeks of the feed at a time.
 
-    The state is each customer's totals and the invoices they have had, so that an invoice whose lines
-    arrive in different weeks counts once. Applied weeks are recorded last: a refresh that fails is
-    simply run again, and overwrites its own partial work.
+    The state is each customer's totals, the invoices they have had and the ids of the merged lines. An
+    invoice whose lines arrive in different weeks thus counts once, and so does a line, however long after
+    its week it is delivered. Applied weeks are recorded last: a refresh that fails is simply run again,
+    and overwrites its own partial work.
     """
 
     def __init__(self, workspace: Workspace, profile: Profile = MAIN):
         self.workspace = workspace
         self.profile = profile
         self._invoices = workspace.bucketed_keys("weekly_invoices", table(customer_id=TEXT, invoice_no=TEXT))
+        self._lines = workspace.bucketed_keys("weekly_lines", table(line_id=LONG))
         self._weeks = workspace.batch_table("weeks_applied", table(week=DAY))
 
     def is_started(self) -> bool:
         """Whether the state of the history is stored."""
         return self._weeks.next_batch() > 0
 
-    def applied_weeks(self) -> set[date]:
-        """The Mondays of the weeks whose lines are in the state."""
-        return {row["week"] for row in self._weeks.read().collect()}
+    def pending_weeks(self, feed: DataFrame) -> list[date]:
+        """In order, the Mondays of the weeks with a line that is not in the state, applied before or not."""
+        posted = feed.select("line_id", week_start("posted_at").alias("week"))
+        weeks = self._lines.unseen(posted, self._weeks.next_batch()).select("week").distinct()
+        return sorted(row["week"] for row in weeks.collect())
 
     def start(self, history: DataFrame) -> None:
         """Store the state of the cleaned history, and the segments that it gives."""
@@ -51,21 +55,22 @@ class WeeklyScores:
         self._record([], 0)
 
     def refresh(self, feed: DataFrame, mondays: Sequence[date]) -> None:
-        """Merge the lines posted in the given weeks and rescore. Weeks already applied are skipped."""
-        weeks = sorted(set(mondays) - self.applied_weeks())
+        """Merge the lines posted in the given weeks and rescore. Lines already merged are skipped."""
+        weeks = sorted(mondays)
         if not weeks:
             return
         batch, posted = self._weeks.next_batch(), F.col("posted_at")
         # The range lets Parquet skip the rest of the feed.
         in_range = (posted >= midnight(weeks[0])) & (posted < midnight(weeks[-1] + timedelta(7)))
         arrived = feed.where(in_range & week_start(posted).isin(weeks))
-        self._merge(clean_feed(arrived, self.profile, INVOICE_TOTALS.names), batch)
+        new_ids = self._lines.add(arrived.select("line_id").distinct(), batch)
+        self._merge(clean_feed(arrived, self.profile, INVOICE_TOTALS.names).join(new_ids, "line_id"), batch)
         self.rescore(batch)
         self._record(weeks, batch)
 
-    def rescore(self, batch: int) -> None:
-        """Replace the score table from the totals after a batch, as of the day after their latest purchase."""
-        totals = self.workspace.folders.read(_totals_table(batch))
+    def rescore(self, batch: int | None = None) -> None:
+        """Replace the scores from the totals after a batch, or the last, as of the day after their latest purchase."""
+        totals = self.workspace.folders.read(_totals_table(self._weeks.next_batch() - 1 if batch is None else batch))
         snapshot = totals.agg(F.date_add(F.max("last_purchase"), 1)).scalar()
         metrics = with_recency(totals, snapshot)
         self.workspace.tables.replace("rfm_scores", score_customers(metrics, self.profile))
@@ -107,21 +112,19 @@ def weekly_rfm_refresh(
 ) -> DataFrame:
     """Bring the target's scores up to date with the feed, reading the history only on the first run.
 
-    A backlog of weeks is worked off in ``refreshes`` steps, with fresh scores after each. A week is
-    applied once, so one that has not ended before ``until``, by default today, is left for a later run.
+    A backlog of weeks is worked off in ``refreshes`` steps, with fresh scores after each. The whole
+    feed is applied, except that with ``until`` the weeks that have not ended before that day are left.
     Returns the scores with each customer's opening segment.
     """
     state = WeeklyScores(Workspace.at(spark, target), profile)
     if not state.is_started():
         state.start(purchases(spark, source, profile))
     feed = feed_lines(spark, source)
-    posted = {row[0] for row in feed.select(week_start("posted_at")).distinct().collect()}
-    applied = state.applied_weeks()
-    weeks = [week for week in sorted(posted - applied) if week + timedelta(7) <= (until or date.today())]
+    weeks = [week for week in state.pending_weeks(feed) if until is None or week + timedelta(7) <= until]
     for step in range(refreshes):
         state.refresh(feed, weeks[step * len(weeks) // refreshes : (step + 1) * len(weeks) // refreshes])
-    if not weeks and not applied:
-        state.rescore(0)
+    if not weeks:
+        state.rescore()
     return state.scores()
 
 

@@ -38,6 +38,8 @@ class BucketedKeys:
         """
         arriving = keys.select(*self.columns).repartition(self.buckets, *self.columns)
         self.spark.sql(f"INSERT OVERWRITE {self.table} PARTITION (batch = {batch}) TABLE {{keys}}", keys=arriving)
-        stored = self.spark.table(self.table)
-        added, earlier = stored.where(F.col("batch") == batch), stored.where(F.col("batch") < batch)
-        return added.join(earlier, self.columns, "left_anti").select(*self.columns)
+        return self.unseen(self.spark.table(self.table).where(F.col("batch") == batch).select(*self.columns), batch)
+
+    def unseen(self, rows: DataFrame, before: int) -> DataFrame:
+        """The rows whose key is in none of the batches below ``before``."""
+        return rows.join(self.spark.table(self.table).where(F.col("batch") < before), self.columns, "left_anti")

@@ -33,6 +33,18 @@ def test_a_week_that_has_not_ended_waits_for_its_remaining_lines(spark, tmp_path
     assert totals(date(2011, 12, 26)) == [(2, 8.5)]
 
 
+def test_a_line_delivered_into_an_applied_week_counts_once_and_no_clock_cuts_the_feed(spark, tmp_path):
+    feed = [posted(1, "2011-12-13", line(invoice="101")), posted(2, "2999-01-01", line(customer="2"))]
+    source, target = deliver(tmp_path, raw_transactions=[line()], invoice_feed=feed), str(tmp_path / "target")
+    incremental.weekly_rfm_refresh(spark, source, target, refreshes=1)
+    straggler = posted(3, "2011-12-14", line(invoice="102", price="100"))
+    for _ in range(2):
+        deliver(source, invoice_feed=[straggler, feed[0]])
+        scores = incremental.weekly_rfm_refresh(spark, source, target)
+        assert rows(scores.select("customer_id", "frequency", "monetary_value")) == [("1", 3, 105), ("2", 1, 2.5)]
+    assert_matches_sql(scores, REFRESHED_SCORES, source)
+
+
 def test_a_refresh_that_fails_before_recording_its_weeks_adds_nothing_twice(spark, odd_source, tmp_path):
     with crash_once("weeks_applied", batch=1), pytest.raises(RuntimeError, match="simulated"):
         incremental.weekly_rfm_refresh(spark, odd_source, str(tmp_path))
