@@ -1,21 +1,15 @@
 """Typing the text of spreadsheet cells. No expression here fails on bad input; it gives null."""
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from patronage.functions.dates import midnight
 from patronage.schemas import TIME
 
 WHITE_SPACE = " \t\n\r\x0b\x0c"
 NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 MOMENT = r"\A(?!0000)\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}(?::\d{2})?)?\z"
 
-# Day 0 of a spreadsheet's serial dates.
-SERIAL_EPOCH = date(1899, 12, 30)
-
 
 def trimmed(cell: Column) -> Column:
     """The cell without outer ASCII white space."""
@@ -44,10 +38,10 @@ def to_moment(cell: Column) -> Column:
     return F.when(text.rlike(MOMENT), text.try_cast(TIME))
 
 
-def serial_to_moment(cell: Column) -> Column:
-    """A number of days since the serial epoch, as a time to the nearest second."""
+def serial_to_moment(cell: Column, epoch: Column) -> Column:
+    """A number of days since an epoch day, as a time to the nearest second."""
     seconds = F.round(to_decimal(number_text(cell), DecimalType(31, 24)) * 86_400).cast("long")
-    return F.timestamp_add("SECOND", seconds, midnight(SERIAL_EPOCH))
+    return F.timestamp_add("SECOND", seconds, epoch.cast(TIME))
 
 
 def to_customer_id(cell: Column) -> Column:

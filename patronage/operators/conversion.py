@@ -37,13 +37,13 @@ def convert(rows: DataFrame, origin: Sequence[str]) -> Converted:
     """Name the cells by position, type them and check that they fit the raw table.
 
     Text that is no number loads as null. A row is rejected as ``bad_date``, ``number_overflow`` or
-    ``text_too_long``, whichever applies first. Where the rows have a true ``serial_time``, the time
-    cell counts days instead of spelling a date. ``origin`` names the columns that identify a row.
+    ``text_too_long``, whichever applies first. Where the rows have a ``serial_epoch``, the time cell
+    counts days from it instead of spelling a date. ``origin`` names the columns that identify a row.
     """
     invoice, stock_code, description, quantity, moment, price, customer, country = map(F.col, CELLS)
-    if "serial_time" in rows.columns:
-        spelled = F.coalesce(cells.serial_to_moment(moment).cast("string"), moment)
-        moment = F.when(F.col("serial_time"), spelled).otherwise(moment)
+    if "serial_epoch" in rows.columns:
+        epoch = F.col("serial_epoch")
+        moment = F.coalesce(F.when(epoch.isNotNull(), cells.serial_to_moment(moment, epoch).cast("string")), moment)
     typed = rows.withColumns(
         {"_quantity": cells.number_text(quantity), "_moment": moment, "_price": cells.number_text(price)}
     ).withColumns(

@@ -25,6 +25,19 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in files.globStatus(glob) or ()]
 
 
+def all_paths(spark: SparkSession, root: str) -> list[str]:
+    """The root and every file and folder under it, hidden and empty ones too."""
+    jvm, pattern, found = spark._jvm, literal_pattern(root.rstrip("/")), []
+    while True:
+        files, glob = _locate(spark, pattern)
+        if not (level := files.globStatus(glob)):
+            return found
+        # Joined, a whole level leaves the JVM in one call.
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(level)
+        found += jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0").split("\0")
+        pattern += "/*"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     files, location = _locate(spark, path)

@@ -1,33 +1,36 @@
 """Uploaded workbooks as a Spark source.
 
 Tasks first take the sheet's XML out of each file, which is quick, and then parse it into cell text,
-which is slow. In between, a large sheet is cut into pieces that are dealt out over the cluster.
+which is slow. In between, sheets are cut into pieces of bounded size that are dealt out over the cluster.
 :mod:`patronage.operators.conversion` types the text.
 """
 
 from collections.abc import Callable, Iterator
+from datetime import date
 from functools import partial
 from itertools import islice
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, MapType
 
 from patronage.operators.joins import lookup
-from patronage.schemas import CELLS, FLAG, INT, LONG, SHEET_CELLS, TEXT, table
+from patronage.schemas import CELLS, DAY, INT, LONG, SHEET_CELLS, TEXT, table
 from patronage.scratch import pin
-from patronage.sources.files import exists, literal_pattern
+from patronage.session import small_frame
+from patronage.sources.files import all_paths, exists, literal_pattern
 from patronage.sources.inputs import input_path, read_input, stream_input, stream_options
 from patronage.sources.xlsx import DAMAGE, MissingSheet, SheetRow, piece_rows, sheet_pieces
 
 INVOICE_SHEET = "Year 2010-2011"
 PREVIOUS_SHEET = "Year 2009-2010"
 
-# The size of the pieces that a sheet's XML is cut into, and the file size from which they are dealt out.
+# The size of the pieces that a sheet's XML is cut into.
 PIECE_BYTES = 2 * 1024 * 1024
-LARGE_FILE_BYTES = 512 * 1024
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -37,11 +40,12 @@ _FOLDER_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup"
 _TIME_COLUMN = CELLS.index("cell_e") + 1
 _ROWS_PER_BATCH = 10_000
 
+_CONTENTS = table(path=TEXT, content=BinaryType())
 _FILE = table(file_id=LONG, file_name=TEXT, problem=TEXT)
-_PIECE = table(_FILE, piece=INT, xml=BinaryType(), shared=MapType(INT, TEXT), whole=FLAG)
+_PIECE = table(_FILE, piece=INT, xml=BinaryType(), shared=MapType(INT, TEXT), epoch=DAY)
 
 # Parsing a piece gives one record per row, and then one about the piece.
-_ROW = table(table(row_no=INT, rows_so_far=INT, serial_time=FLAG), SHEET_CELLS)
+_ROW = table(table(row_no=INT, serial_epoch=DAY), SHEET_CELLS)
 _RECORD = table(_FILE, _ROW, column_count=INT, row_count=LONG, header=TEXT)
 _PIECE_LAYOUT, _RECORD_LAYOUT = to_arrow_schema(_PIECE), to_arrow_schema(_RECORD)
 
@@ -50,13 +54,18 @@ class Sheets:
     """The same sheet of many workbooks, unpacked once. A bad file gets a status and stops nothing."""
 
     def __init__(self, workbooks: DataFrame, sheet: str = INVOICE_SHEET):
-        records = pin(_pieces(workbooks, sheet).mapInArrow(_per_row(_parse), table(_RECORD, refused=FLAG)))
+        records = pin(unpack(workbooks, sheet))
         self._rows = records.where(F.col("row_no").isNotNull())
         self._pieces = records.where(F.col("row_no").isNull())
 
     def files(self) -> DataFrame:
         """Per file its shape, header and ``status``: unreadable, missing_sheet, wrong_width or ok."""
-        return self._verdicts().drop("pieces")
+        problem, width = F.max("problem"), F.max("column_count")
+        status = F.coalesce(problem, F.when(width == len(CELLS), "ok").otherwise("wrong_width"))
+        shape = {"column_count": width, "row_count": F.sum("row_count"), "header": F.max("header")}
+        return self._pieces.groupBy("file_id", "file_name").agg(
+            status.alias("status"), *[F.when(problem.isNull(), measure).alias(name) for name, measure in shape.items()]
+        )
 
     def refused(self) -> DataFrame:
         """The files that are not fit to load, with their status as the ``reason``."""
@@ -64,45 +73,41 @@ class Sheets:
         return self.files().where(status != "ok").select("file_id", "file_name", status.alias("reason"))
 
     def rows(self) -> DataFrame:
-        """The cell text below the header of every fit file; ``serial_time`` marks a numeric time cell."""
-        # A file read in one piece has marked its own rows. Only the others need their verdict looked up.
-        spoiled = self._verdicts().where((F.col("pieces") > 1) & (F.col("status") != "ok")).select("file_id", "status")
-        rows = self._rows.where(~F.col("refused")).select("file_id", "row_no", "serial_time", *CELLS)
-        return lookup(rows, spoiled, ["file_id"], "left").where(F.col("status").isNull()).drop("status")
+        """The cell text below the header of every fit file. A numeric time cell comes with its ``serial_epoch``."""
+        return self._rows_outside(self.refused())
 
     def preview(self, count: int = 5) -> DataFrame:
-        """The first rows with a value below each header, also of files that are not fit to load."""
+        """The first rows with a value below the header of each readable sheet, also one of the wrong width."""
+        rows = self._rows_outside(self.refused().where(F.col("reason") == "unreadable"))
         place = F.row_number().over(Window.partitionBy("file_id").orderBy("row_no"))
-        early = self._rows.where(F.col("rows_so_far") <= count).withColumn("place", place)
-        first = early.where(F.col("place") <= count).select("file_id", "row_no", *CELLS)
+        first = rows.withColumn("place", place).where(F.col("place") <= count).select("file_id", "row_no", *CELLS)
         return first.sortWithinPartitions("file_id", "row_no")
 
-    def _verdicts(self) -> DataFrame:
-        problem, width = F.max("problem"), F.max("column_count")
-        status = F.coalesce(problem, F.when(width == len(CELLS), "ok").otherwise("wrong_width"))
-        shape = {"column_count": width, "row_count": F.sum("row_count"), "header": F.max("header")}
-        return self._pieces.groupBy("file_id", "file_name").agg(
-            status.alias("status"),
-            *[F.when(problem.isNull(), measure).alias(name) for name, measure in shape.items()],
-            F.count("*").alias("pieces"),
-        )
+    def _rows_outside(self, refused: DataFrame) -> DataFrame:
+        marked = lookup(self._rows.select("file_id", *_ROW.names), refused.drop("file_name"), ["file_id"], "left")
+        return marked.where(F.col("reason").isNull()).drop("reason")
 
 
 def read_workbooks(spark: SparkSession, source: str) -> DataFrame:
-    """``(file_id, file_name, file_bytes)`` from the source's upload table, or else from its .xlsx files.
-
-    Spark does not list files of zero bytes, so only the upload table can report one as unreadable.
-    """
+    """``(file_id, file_name, file_bytes)`` from the source's upload table, or else from all its .xlsx files."""
     if exists(spark, input_path(source, _UPLOAD_TABLE)):
         return read_input(spark, source, _UPLOAD_TABLE)
-    files = spark.read.format("binaryFile").options(**_FOLDER_OPTIONS).load(_existing_pattern(spark, source))
-    if files.select("path").isEmpty():
+    paths = _workbook_paths(spark, source)
+    if not paths:
         raise FileNotFoundError(f"No workbooks to load: {source} has neither .xlsx files nor {_UPLOAD_TABLE}.parquet")
-    return _as_uploads(files)
+    scanned = _scan(spark, source)
+    return _as_uploads(scanned.union(_passed_over(paths, scanned)))
+
+
+def overlooked_workbooks(spark: SparkSession, source: str, known: DataFrame) -> DataFrame:
+    """The files that :func:`stream_workbooks` will never deliver, less those whose ``file_id`` is known."""
+    if exists(spark, input_path(source, _UPLOAD_TABLE)):
+        return _as_uploads(small_frame(spark, [], _CONTENTS))
+    return _as_uploads(_passed_over(_workbook_paths(spark, source), _scan(spark, source), known))
 
 
 def stream_workbooks(spark: SparkSession, source: str) -> DataFrame:
-    """The files of :func:`read_workbooks` as a stream, present and future."""
+    """The files of :func:`read_workbooks` as a stream, present and future, but for those that Spark passes over."""
     if exists(spark, input_path(source, _UPLOAD_TABLE)):
         return stream_input(spark, source, _UPLOAD_TABLE)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
@@ -110,14 +115,12 @@ def stream_workbooks(spark: SparkSession, source: str) -> DataFrame:
     return _as_uploads(reader.load(_existing_pattern(spark, source)))
 
 
-def _pieces(workbooks: DataFrame, sheet: str) -> DataFrame:
-    """The pieces of every file's sheet. Small files are not moved, unless they lie in too few splits."""
+def unpack(workbooks: DataFrame, sheet: str) -> DataFrame:
+    """From one scan of the files, a record for each row of their sheet and one about each of its pieces."""
     files = workbooks.select("file_id", "file_name", "file_bytes")
-    cores, splits = files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions()
-    is_large, cut = F.length("file_bytes") >= LARGE_FILE_BYTES, _per_row(partial(_cut, sheet, PIECE_BYTES))
-    small = files.where(~is_large) if splits >= cores else files.where(~is_large).repartition(cores, "file_id")
-    dealt_out = files.where(is_large).mapInArrow(cut, _PIECE).repartition(max(cores, splits), "file_id", "piece")
-    return small.mapInArrow(cut, _PIECE).unionByName(dealt_out).drop("piece")
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
+    pieces = files.mapInArrow(_per_row(partial(_cut, sheet, PIECE_BYTES)), _PIECE)
+    return pieces.repartition(tasks, "file_id", "piece").drop("piece").mapInArrow(_per_row(_parse), _RECORD)
 
 
 def _per_row(handle: Callable[..., Batches]) -> Callable[[Batches], Batches]:
@@ -144,47 +147,77 @@ def _cut(sheet: str, piece_bytes: int, file_id: int, file_name: str, content: by
         yield record(problem="unreadable")
 
 
-def _parse(file_id: int, file_name: str, problem: str | None, xml: bytes, shared: list, whole: bool) -> Batches:
-    """The records of a piece. They are held back until its last row has shown whether the file is refused."""
-    about, batches = {"file_id": file_id, "file_name": file_name}, []
+def _parse(file_id: int, file_name: str, problem: str | None, xml: bytes, shared: list, epoch: date) -> Batches:
+    about = {"file_id": file_id, "file_name": file_name}
     if not problem:
         try:
-            records = _records(about, piece_rows(xml, dict(shared)))
+            records = _records(about, piece_rows(xml, dict(shared)), epoch)
             while chunk := list(islice(records, _ROWS_PER_BATCH)):
-                batches.append(pa.RecordBatch.from_pylist(chunk, _RECORD_LAYOUT))
+                yield pa.RecordBatch.from_pylist(chunk, _RECORD_LAYOUT)
         except DAMAGE:
             problem = "unreadable"
     if problem:
-        batches = [pa.RecordBatch.from_pylist([{**about, "problem": problem}], _RECORD_LAYOUT)]
-    refused = bool(whole) and batches[-1]["column_count"][-1].as_py() != len(CELLS)
-    for batch in batches:
-        yield batch.append_column("refused", pa.repeat(refused, len(batch)))
+        yield pa.RecordBatch.from_pylist([{**about, "problem": problem}], _RECORD_LAYOUT)
 
 
-def _records(about: dict, rows: Iterator[SheetRow]) -> Iterator[dict]:
+def _records(about: dict, rows: Iterator[SheetRow], epoch: date) -> Iterator[dict]:
     width, count, header = 0, 0, ""
     for number, values, numeric in rows:
         width = max(width, *values)
         if number == 1:
-            header = "|".join(values[column] for column in sorted(values))
+            header = max(header, "|".join(values[column] for column in sorted(values)))
             continue
         count += 1
         record = {name: values.get(column) for column, name in enumerate(CELLS, 1)}
-        record.update(file_id=about["file_id"], row_no=number, rows_so_far=count, serial_time=_TIME_COLUMN in numeric)
+        record.update(file_id=about["file_id"], row_no=number, serial_epoch=epoch if _TIME_COLUMN in numeric else None)
         yield record
     yield {**about, "column_count": width, "row_count": count, "header": header}
 
 
+def _workbook_paths(spark: SparkSession, source: str) -> list[str]:
+    return [path for path in all_paths(spark, source) if path.lower().endswith(".xlsx")]
+
+
+def _scan(spark: SparkSession, source: str) -> DataFrame:
+    reader = spark.read.format("binaryFile").options(**_FOLDER_OPTIONS)
+    return reader.load(_existing_pattern(spark, source)).select(*_CONTENTS.names)
+
+
+def _passed_over(paths: list[str], scanned: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The listed files that Spark's scan leaves out: empty ones, and those under a name that starts with _ or a dot.
+
+    Tasks open them with Arrow. On a file system that Arrow does not know they come back empty, and so are refused.
+    """
+
+    def fetch(path: str) -> Batches:
+        try:
+            system, inner_path = FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://"))
+        except pa.ArrowInvalid:
+            yield pa.record_batch({"path": [path], "content": [b""]})
+            return
+        if system.get_file_info(inner_path).is_file:
+            with system.open_input_file(inner_path) as file:
+                yield pa.record_batch({"path": [path], "content": [file.read()]})
+
+    spark = scanned.sparkSession
+    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    missing = listed.join(scanned.select("path"), "path", "left_anti")
+    if known is not None:
+        missing = missing.join(known, _file_id() == F.col("file_id"), "left_anti")
+    return pin(missing.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(_per_row(fetch), _CONTENTS))
+
+
 def _existing_pattern(spark: SparkSession, source: str) -> str:
     if not exists(spark, source):
         raise FileNotFoundError(f"No workbooks to load: nothing at {source}")
     return literal_pattern(source)
 
 
+def _file_id() -> Column:
+    """Files on disk are numbered by a hash of their path, so that a rerun numbers them alike."""
+    return F.xxhash64("path")
+
+
 def _as_uploads(files: DataFrame) -> DataFrame:
-    """Files on disk, numbered by a hash of their path so that a rerun numbers them alike."""
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").alias("file_bytes"),
-    )
+    name = F.substring_index("path", "/", -1)
+    return files.select(_file_id().alias("file_id"), name.alias("file_name"), F.col("content").alias("file_bytes"))

@@ -6,6 +6,8 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
+from datetime import date
 from io import BytesIO
 from typing import IO, NamedTuple
 from xml.etree import ElementTree
@@ -26,10 +28,16 @@ DAMAGE = (
 
 _USUAL_BOOK = "xl/workbook.xml"
 
-# For cutting a sheet: everything before its rows, a value that may index a shared string, a numbered row.
-_OPENING = re.compile(rb".*?<(\w+:|)sheetData\s*>", re.DOTALL)
-_WHOLE_VALUE = re.compile(rb"v>\s*(\d{1,9})\s*<")
+# The days from which a workbook counts its times: usually, and if it declares the 1904 date system.
+_USUAL_EPOCH, _EPOCH_OF_1904 = date(1899, 12, 30), date(1904, 1, 1)
+
+# For cutting a sheet: everything before its rows, a numbered row, and the stretches in which markup is mere text.
+_OPENING = re.compile(rb".*?<((?:\w+:)?worksheet)\s.*?<((?:\w+:)?sheetData)\s*>", re.DOTALL)
 _NUMBERED_ROW = re.compile(rb"<(?:\w+:)?row\s(?:[^<>]*\s)?r=")
+_VERBATIM = re.compile(rb"<!--.*?-->|<!\[CDATA\[.*?]]>|<\?.*?\?>", re.DOTALL)
+
+# The start of any value element and, if that is written in plain ASCII without references, its text.
+_VALUE = re.compile(rb"""v(?<=[<:]v)(?=[\s>])(?:(?:\s+[\w:]+="[^"<>]*")*>([^<&\x80-\xff]*)(</))?""")
 
 # How the format writes a character that XML cannot hold. Surrogates are left as they stand.
 _ESCAPE = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
@@ -40,11 +48,11 @@ class MissingSheet(Exception):
 
 
 class Piece(NamedTuple):
-    """Well-formed sheet XML, the shared strings it needs by index, and whether it is the whole sheet."""
+    """Well-formed sheet XML, the shared strings it needs by index, and the day that its times count from."""
 
     xml: bytes
     shared: dict[int, str]
-    whole: bool
+    epoch: date
 
 
 class SheetRow(NamedTuple):
@@ -58,18 +66,10 @@ class SheetRow(NamedTuple):
 def sheet_pieces(content: bytes, sheet: str, piece_bytes: int) -> Iterator[Piece]:
     """The named sheet in pieces of about the given size, cut without parsing its rows."""
     with zipfile.ZipFile(BytesIO(content)) as archive:
-        path, shared = _locate(archive, sheet)
+        path, shared, epoch = _locate(archive, sheet)
         with archive.open(path) as xml:
-            pending, whole = bytearray(xml.read(piece_bytes)), True
-            opening = _OPENING.match(bytes(pending))
-            while block := xml.read(piece_bytes):
-                # A piece can start only at a row that states its number.
-                if cut := opening and _NUMBERED_ROW.search(block):
-                    closing = b"</%ssheetData></%sworksheet>" % (opening[1], opening[1])
-                    yield _excerpt(pending + block[: cut.start()] + closing, shared)
-                    pending, block, whole = bytearray(opening[0]), block[cut.start() :], False
-                pending += block
-        yield Piece(bytes(pending), shared, True) if whole else _excerpt(pending, shared)
+            for part in _cut(xml, piece_bytes):
+                yield Piece(part, _needed_strings(part, shared), epoch)
 
 
 def piece_rows(xml: bytes, shared: dict[int, str]) -> Iterator[SheetRow]:
@@ -81,27 +81,54 @@ def piece_rows(xml: bytes, shared: dict[int, str]) -> Iterator[SheetRow]:
             yield row
 
 
-def _excerpt(xml: bytearray, shared: dict[int, str]) -> Piece:
-    """Part of a sheet, with just the shared strings whose index occurs in it."""
-    mentioned = map(int, set(_WHOLE_VALUE.findall(bytes(xml))))
-    return Piece(bytes(xml), {index: shared[index] for index in mentioned if index in shared}, False)
+def _cut(xml: IO[bytes], size: int) -> Iterator[bytes]:
+    pending = bytearray(xml.read(size))
+    opening = _OPENING.match(bytes(pending))
+    can_cut = opening and _ends_among_rows(opening[0], opening[2])
+    while block := xml.read(size):
+        # A piece can start only at a row that states its number.
+        row = can_cut and _NUMBERED_ROW.search(block)
+        if row and _ends_among_rows(part := bytes(pending + block[: row.start()]), opening[2]):
+            yield b"%s</%s></%s>" % (part, opening[2], opening[1])
+            pending, block = bytearray(opening[0]), block[row.start() :]
+        pending += block
+    yield bytes(pending)
+
+
+def _ends_among_rows(xml: bytes, rows_element: bytes) -> bool:
+    markup = _VERBATIM.sub(b"", xml)
+    return not any(sign in markup for sign in (b"<!", b"<?", b"</" + rows_element))
+
+
+def _needed_strings(xml: bytes, shared: dict[int, str]) -> dict[int, str]:
+    """The shared strings whose index is a value in the XML; all of them unless every value can be read unparsed."""
+    values = set(_VALUE.findall(xml))
+    if b"\0" in xml or b"<!DOCTYPE" in xml or not all(is_plain for _, is_plain in values):
+        return shared
+    needed = {}
+    for text, _ in values:
+        with suppress(ValueError, KeyError):
+            needed[int(text)] = shared[int(text)]
+    return needed
 
 
-def _locate(archive: zipfile.ZipFile, sheet: str) -> tuple[str, dict[int, str]]:
-    """The sheet's path in the archive, and the workbook's shared strings."""
+def _locate(archive: zipfile.ZipFile, sheet: str) -> tuple[str, dict[int, str], date]:
+    """The sheet's path in the archive, and the workbook's shared strings and epoch."""
     book = _USUAL_BOOK if _USUAL_BOOK in archive.namelist() else _parts(archive, "")["officeDocument"]
-    parts = _parts(archive, book)
-    sheets = ElementTree.fromstring(archive.read(book)).findall("{*}sheets/{*}sheet")
+    parts, outline = _parts(archive, book), ElementTree.fromstring(archive.read(book))
+    sheets = outline.findall("{*}sheets/{*}sheet")
     if not sheets:
         raise ValueError("not a workbook")
     entry = next((each for each in sheets if each.get("name") == sheet), None)
     if entry is None:
         raise MissingSheet(sheet)
     (link,) = (value for name, value in entry.items() if name.endswith("}id"))
+    from_1904 = any(settings.get("date1904") in ("1", "true") for settings in outline.findall("{*}workbookPr"))
+    epoch = _EPOCH_OF_1904 if from_1904 else _USUAL_EPOCH
     if "sharedStrings" not in parts:
-        return parts[link], {}
+        return parts[link], {}, epoch
     with archive.open(parts["sharedStrings"]) as xml:
-        return parts[link], dict(enumerate(map(_rich_text, _elements(xml, "si"))))
+        return parts[link], dict(enumerate(map(_rich_text, _elements(xml, "si")))), epoch
 
 
 def _parts(archive: zipfile.ZipFile, owner: str) -> dict[str, str]:

@@ -9,7 +9,7 @@ from patronage.operators.conversion import convert_workbooks
 from patronage.profiles import MAIN, Profile
 from patronage.schemas import CLEANED_LINES, INT, LONG, RAW_LINES, SHEET_CELLS, TEXT, table
 from patronage.sources.inputs import stream_input
-from patronage.sources.workbooks import INVOICE_SHEET, Sheets, stream_workbooks
+from patronage.sources.workbooks import INVOICE_SHEET, Sheets, overlooked_workbooks, stream_workbooks
 from patronage.sources.workspace import Target, Workspace
 from patronage.streaming.common import live_purchases
 from patronage.streaming.runtime import on_changes, run
@@ -40,7 +40,13 @@ def stream_load_workbooks(
         rejected = rejects.write(converted.rejected, batch).groupBy("file_id").agg(F.count("*").alias("lines_rejected"))
         files.write(sheets.files().join(loaded, "file_id", "left").join(rejected, "file_id", "left").fillna(0), batch)
 
-    on_changes(stream_workbooks(spark, source), workspace, "load_workbooks", load)
+    def load_overlooked() -> None:
+        # These batches count down from -1, clear of the stream's own.
+        overlooked = overlooked_workbooks(spark, source, known=files.read(before=0))
+        if not overlooked.isEmpty():
+            load(overlooked, min(files.batches(before=0), default=0) - 1)
+
+    run(stream_workbooks(spark, source).writeStream.foreachBatch(load), workspace, "load_workbooks", load_overlooked)
     refused = (F.col("status") != "ok").alias("refused")
     return files.read().select("file_id", "file_name", refused, "lines_loaded", "lines_rejected")
 

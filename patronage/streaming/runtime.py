@@ -21,16 +21,22 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_CHORE_SECONDS = 300
 _STARTING = Lock()
 
 
-def run(writer: DataStreamWriter, workspace: Workspace, name: str) -> None:
-    """Run a query from its checkpoint in the workspace until it ends. Its failure is raised here."""
+def run(writer: DataStreamWriter, workspace: Workspace, name: str, chore: Callable[[], None] = lambda: None) -> None:
+    """Run a query from its checkpoint in the workspace until it ends. Its failure is raised here.
+
+    The ``chore`` is done every few minutes meanwhile, and once more at the end.
+    """
     interval = workspace.spark.conf.get(INTERVAL_SETTING, None)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     query = _start(workspace.spark, writer.option("checkpointLocation", workspace.checkpoint_path(name)))
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(_CHORE_SECONDS):
+            chore()
+        chore()
     finally:
         query.stop()
 

@@ -87,7 +87,7 @@ def text_rows(content: list[list]) -> str:
     )
 
 
-def workbook(sheets: dict[str, str], shared: str = "") -> bytes:
+def workbook(sheets: dict[str, str], shared: str = "", settings: str = "") -> bytes:
     """An .xlsx file from the XML of each sheet's rows. Sheets are stored in the reverse of their order."""
 
     def links(*targets: tuple[str, str]) -> str:
@@ -102,7 +102,7 @@ def workbook(sheets: dict[str, str], shared: str = "") -> bytes:
     content = BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         archive.writestr("_rels/.rels", links(("officeDocument", "xl/workbook.xml")))
-        book = f'<workbook xmlns="{_SHEET}" xmlns:r="{_LINK}"><sheets>{listed}</sheets></workbook>'
+        book = f'<workbook xmlns="{_SHEET}" xmlns:r="{_LINK}">{settings}<sheets>{listed}</sheets></workbook>'
         archive.writestr("xl/workbook.xml", book)
         parts = [*[("worksheet", path) for path in paths], ("sharedStrings", "/xl/strings.xml")]
         archive.writestr("xl/_rels/workbook.xml.rels", links(*parts))

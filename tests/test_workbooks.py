@@ -11,11 +11,12 @@ import pytest
 
 from patronage.plans import loading, loading_sql
 from patronage.schemas import RAW_LINES
-from patronage.sources.workbooks import INVOICE_SHEET, Sheets
+from patronage.sources.workbooks import INVOICE_SHEET, Sheets, read_workbooks, unpack
 from patronage.sources.workspace import Workspace
 from patronage.sources.xlsx import DAMAGE, MissingSheet, piece_rows, sheet_pieces
+from patronage.streaming.ingest import stream_load_workbooks
 from tests.shop import HEADER, as_cells, deliver, frame, line, odd_lines, sheet_row, text_rows, upload, workbook
-from tests.support import assert_matches_sql, assert_same, rows
+from tests.support import assert_matches_sql, assert_same, crash_once, rows
 
 GOOD_ROW = as_cells(line())
 GOOD_FILE = workbook({"Notes": text_rows([["memo"]]), INVOICE_SHEET: text_rows([HEADER, GOOD_ROW])})
@@ -80,29 +81,67 @@ def test_bad_files_are_refused_whole_and_stop_nothing(spark, tmp_path):
     assert rows(workspace.tables.read("refused_files")) == [about[:3] for about in expected[4:]]
 
 
-def test_sharing_large_files_among_tasks_changes_nothing(spark, monkeypatch):
+def test_cutting_sheets_into_pieces_changes_nothing(spark, monkeypatch):
     body = [as_cells(each) for each in odd_lines(1500, "2011-01-01", 300, seed=1)]
     xml = text_rows([HEADER, *[[]] * 9000, *body])
+    spellings = ['<v xml:space="preserve">1</v>', "<v>&#49;</v>", "<v><![CDATA[1]]></v>", "<v a='>'> +1</v>"]
     variants = [
         xml,
         re.sub(r'<row r="\d+">', "<row>", xml),
         re.sub(r'<row r="\d*[1-8]">', "<row>", xml),
+        f"{xml}<!--{xml}-->",
+        *(f'{xml}<row r="20000"><c t="s">{value}</c></row>' for value in spellings),
         text_rows([HEADER, *body, [*GOOD_ROW, "note"], *body]),
         # Damaged on purpose, in the middle and at the end.
         xml.replace('<row r="9900">', '<row r="9900"><'),
         xml + "<row>",
     ]
-    files = [upload(number, workbook({INVOICE_SHEET: each})) for number, each in enumerate(variants)]
+    shared = "<si><t>zero</t></si><si><t>one</t></si>"
+    files = [upload(number, workbook({INVOICE_SHEET: each}, shared)) for number, each in enumerate(variants)]
     workbooks = frame(spark, files, "workbook_files")
     whole = Sheets(workbooks)
+    assert [row[2] for row in rows(whole.files())] == [*["ok"] * 8, "wrong_width", "unreadable", "unreadable"]
+    assert rows(whole.rows().where("row_no = 20000").select("cell_a")) == [("one",)] * 4
     monkeypatch.setattr("patronage.sources.workbooks.PIECE_BYTES", 50_000)
-    monkeypatch.setattr("patronage.sources.workbooks.LARGE_FILE_BYTES", 20_000)
-    assert [row[2] for row in rows(whole.files())] == ["ok", "ok", "ok", "wrong_width", "unreadable", "unreadable"]
     for splits in (1, spark.sparkContext.defaultParallelism):
-        shared = Sheets(workbooks.repartition(splits))
-        assert_same(shared.files(), whole.files())
-        assert_same(shared.rows(), whole.rows())
-        assert_same(shared.preview().where("file_id < 4"), whole.preview())
+        cut = Sheets(workbooks.repartition(splits))
+        assert_same(cut.files(), whole.files())
+        assert_same(cut.rows(), whole.rows())
+        assert_same(cut.preview(), whole.preview())
+
+
+def test_a_workbook_on_the_1904_system_counts_its_days_from_then(spark, tmp_path):
+    xml = text_rows([HEADER]) + '<row r="2"><c r="E2"><v>39000.5</v></c></row>'
+    settings = ["", '<workbookPr date1904="0"/>', '<workbookPr date1904="1"/>', '<workbookPr date1904="true"/>']
+    files = [upload(number, workbook({INVOICE_SHEET: xml}, settings=each)) for number, each in enumerate(settings)]
+    loaded = loading.load_workbooks(spark, deliver(tmp_path, workbook_files=files))
+    usual, later = datetime(2006, 10, 10, 12), datetime(2010, 10, 11, 12)
+    assert rows(loaded.select("file_id", "invoice_date")) == [(0, usual), (1, usual), (2, later), (3, later)]
+
+
+def test_every_workbook_of_a_folder_is_loaded_or_refused_from_one_scan(spark, odd_source, tmp_path):
+    def put(name: str, content: bytes = GOOD_FILE) -> None:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+
+    for name in ("a 100%.xlsx", "_march é.xlsx", "_2011/b.xlsx", "folder.xlsx/c.xlsx"):
+        put(name)
+    put("empty.xlsx", b"")
+    source, workspace = str(tmp_path), Workspace(spark)
+    assert loading.load_workbooks(spark, source, workspace).count() == 4
+    assert rows(workspace.tables.read("refused_files").drop("file_id")) == [("empty.xlsx", "unreadable")]
+    for each in (source, odd_source):
+        plan = unpack(read_workbooks(spark, each), INVOICE_SHEET)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") == 1
+
+    stream_load_workbooks(spark, source, workspace)
+    put("_april.xlsx")
+    with crash_once("loaded_files", batch=-2), pytest.raises(RuntimeError, match="simulated"):
+        stream_load_workbooks(spark, source, workspace)
+    streamed = dict(rows(stream_load_workbooks(spark, source, workspace).select("file_name", "lines_loaded")))
+    loaded = ["a 100%.xlsx", "_march é.xlsx", "_april.xlsx", "b.xlsx", "c.xlsx"]
+    assert streamed == {**dict.fromkeys(loaded, 1), "empty.xlsx": 0}
+    assert workspace.batch_table("raw_transactions", RAW_LINES).read().count() == 5
 
 
 def test_pieces_are_small_and_carry_only_their_own_shared_strings():
