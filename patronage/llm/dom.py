@@ -152,7 +152,8 @@ class Forest:
     def _describe(self, tag: str, attributes: str) -> tuple[int, int]:
         if (tag, attributes) not in self._described:
             names = " ".join(re.findall("[A-Z]?[a-z]+|[A-Z]+", " ".join(_NAMES.findall(attributes)))).lower()
-            named = Cue.CONTENT * bool(_CONTENT_NAME.search(names)) + Cue.FURNITURE * bool(_FURNITURE_NAME.search(names))
+            own = re.sub(r"\b(?:has|with|no) \w+", "", names)
+            named = Cue.CONTENT * bool(_CONTENT_NAME.search(own)) + Cue.FURNITURE * bool(_FURNITURE_NAME.search(own))
             look = self._looks.setdefault((tag, names), len(self._looks))
             self._described[tag, attributes] = int(Cue.HIDDEN if _HIDDEN.search(attributes) else named), look
         return self._described[tag, attributes]

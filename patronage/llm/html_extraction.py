@@ -26,8 +26,10 @@ _TAG_GROUPS = f"""div, {TEXT}, html, article, main, section, p, h1, h2 h3 h4 h5
     table thead tbody tfoot tr, td th caption, figure figcaption, nav menu, aside dialog, header, footer, form,
     button label""".split(",")
 _TAG_NUMBERS = {tag: number for number, group in enumerate(_TAG_GROUPS) for tag in group.split()}
-_NOTICE = re.compile(r"©|cookie|rights reserved|advertis|sponsored|subscribe|sign (?:in|up)|log in|comments|reply|says:")
-_FEATURES, _VALUES_PER_FEATURE = 14, 32
+# Wording that is typical of a page's notices, and of its imprint.
+_NOTICE = re.compile("cookie|advertis|sponsored|subscribe|sign in|sign up|log in|comments|says:")
+_IMPRINT = re.compile("©|rights reserved")
+_FEATURES, _VALUES_PER_FEATURE = 16, 32
 _PAGES_PER_STEP = 50
 
 
@@ -40,7 +42,10 @@ def sample_pages(pages: DataFrame, max_pages: int, max_page_bytes: int = 1 << 17
 
 
 def label_by_markup(pages: DataFrame) -> DataFrame:
-    """Labelled pages at no cost: ``html`` and main ``text`` of those that mark one ``article`` outside all furniture."""
+    """Labelled pages at no cost: ``html`` and main ``text`` of those that mark one ``article`` outside all furniture.
+
+    Each comes a second time without its telling tags and names, or a model would learn nothing but them.
+    """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, "html"):
@@ -50,7 +55,9 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
             texts = _page_texts(forest, plain & (forest.enclosing(articles) > 0))
             yield slab.append_column("text", texts).filter(np.bincount(forest.pages, articles) == 1)
 
-    return pages.select(readable("html").alias("html")).mapInArrow(label, "html string, text string")
+    labelled = pages.select(readable("html").alias("html")).mapInArrow(label, "html string, text string")
+    bare = F.regexp_replace("html", r"(?i)<(/?)(div|article|main|section|nav|aside|header|footer)\b[^<>]*", "<$1div")
+    return labelled.withColumn("html", F.explode(F.array("html", bare)))
 
 
 def fit_extractor(labelled: DataFrame, max_pages: int = 1500) -> TreeModel:
@@ -92,9 +99,11 @@ def _page_texts(forest: Forest, kept: np.ndarray) -> pa.Array:
 
 
 def _is_named_furniture(forest: Forest) -> np.ndarray:
-    """Elements whose tag or attributes say so. The header of an article, which holds its title, is none."""
-    titles = (forest.enclosing(forest.has_tag("article", "main")) > 0) & (forest.total(forest.has_tag("h1")) > 0)
-    return (forest.has_tag(*_FURNITURE_TAGS) | (forest.cues >= Cue.FURNITURE)) & ~titles
+    """Elements whose tag or attributes say so, unless they are the title of a marked article or enclose one."""
+    titled, claims = forest.total(forest.has_tag("h1")) > 0, forest.has_tag("article", "main")
+    heads = (forest.enclosing(claims) > 0) & (titled | forest.has_tag("header"))
+    frames = forest.total(forest.has_tag("main") | claims & titled) > 0
+    return (forest.has_tag(*_FURNITURE_TAGS) | (forest.cues >= Cue.FURNITURE)) & ~heads & ~frames
 
 
 def _best_of_page(forest: Forest, merit: np.ndarray) -> np.ndarray:
@@ -113,48 +122,63 @@ def _bearing(forest: Forest, landmark: np.ndarray) -> np.ndarray:
     return np.select([*within, sibling, cousin], [0, 1, 2, 3, 4 + after, 6 + after], 8 + after)
 
 
-def _describe(forest: Forest) -> Trees:
-    leaf, furniture, h1 = forest.has_tag(TEXT), _is_named_furniture(forest), forest.has_tag("h1")
-    roots, layers = run_starts(forest.pages)[forest.pages], forest.enclosing(furniture)
-    chars, prose = forest.total(forest.chars), forest.chars - forest.link_chars
-    marked = forest.enclosing(forest.has_tag("article", "main"))
+def _landmarks(forest: Forest, layers: np.ndarray, claims: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each node, its page's likeliest title, and its core: the element with the most prose in own paragraphs."""
     # Text counts less for each layer of furniture around it, and more within an element that claims the article.
-    credit = 0.02 ** np.minimum(layers, 4) * (1 + 9 * (marked > 0) + 2 * (forest.enclosing(forest.cues == Cue.CONTENT) > 0))
-    title = _best_of_page(forest, h1 * credit * np.minimum(chars, 60))
-    beside_title = 1 + 2 * (h1[title] & (_bearing(forest, title) < 8))
+    named = forest.enclosing(forest.cues == Cue.CONTENT) > 0
+    credit, h1 = 0.02 ** np.minimum(layers, 4) * (1 + 9 * (claims > 0) + 2 * named), forest.has_tag("h1")
+    title = _best_of_page(forest, h1 * credit * np.minimum(forest.total(forest.chars), 60))
+    beside = np.isin(_bearing(forest, title), (5, 7)) | (np.arange(len(title)) == forest.parents[title])
     is_paragraph = forest.ends[forest.parents] - forest.parents == 2
     holders = np.where(is_paragraph, forest.parents[forest.parents], forest.parents)
-    core = _best_of_page(forest, np.bincount(holders, prose * credit, len(leaf)) * beside_title)
-    from_core, from_title = _bearing(forest, core), np.where(h1[title], _bearing(forest, title), 10)
+    prose = (forest.chars - forest.link_chars) * credit * (1 + 3 * forest.has_tag("p", "h1")[forest.parents])
+    return title, _best_of_page(forest, np.bincount(holders, prose, len(title)) * (1 + 2 * (h1[title] & beside)))
 
-    def share_of_page(values: np.ndarray) -> np.ndarray:
-        totals = forest.total(values)
-        return np.digitize(totals / np.maximum(totals[roots], 1), [1e-9, 0.05, 0.25, 0.5, 0.8, 0.999])
-
-    wording = np.zeros(len(leaf), np.int64)
-    wording[list(forest.texts)] = [
-        1 + text.rstrip().endswith((".", "!", "?")) + 2 * bool(len(text) < 200 and _NOTICE.search(text.lower()))
-        for text in forest.texts.values()
-    ]
+
+def _wording(forest: Forest) -> np.ndarray:
+    """0 for an element. For text 1, plus 1 if it ends a sentence, plus 2 for a notice or 4 for an imprint."""
+    wording = np.zeros(len(forest.tags), np.int64)
+    for leaf, text in forest.texts.items():
+        brief = text.lower() if len(text) < 300 else ""
+        kind = 2 if _IMPRINT.search(brief) else bool(_NOTICE.search(brief))
+        wording[leaf] = 1 + text.rstrip().endswith((".", "!", "?")) + 2 * kind
+    return wording
+
+
+def _describe(forest: Forest) -> Trees:
+    leaf, furniture, wording = forest.has_tag(TEXT), _is_named_furniture(forest), _wording(forest)
+    layers, claims = forest.enclosing(furniture), forest.enclosing(forest.has_tag("article", "main"))
+    title, core = _landmarks(forest, layers, claims)
+    from_core, from_title = _bearing(forest, core), np.where(forest.has_tag("h1")[title], _bearing(forest, title), 10)
+    holds_core, buried = from_core < 2, layers > layers[core]
+    chars, prose = forest.total(forest.chars), forest.chars - forest.link_chars
+    linked = np.digitize(forest.total(forest.link_chars) / np.maximum(chars, 1), [1e-9, 0.2, 0.5, 0.8])
     _, look, alike = np.unique(forest.parents * len(leaf) + forest.looks, return_inverse=True, return_counts=True)
-    leaves, holds_core = forest.total(leaf), from_core < 2
-    features = [
-        np.array([_TAG_NUMBERS.get(tag, 0) for tag in forest.tags]),
-        forest.cues + 5 * holds_core,
-        np.minimum(np.log2(chars + 1), 11).astype(np.int64) + 12 * leaf,
-        np.digitize(forest.total(forest.link_chars) / np.maximum(chars, 1), [1e-9, 0.2, 0.5, 0.8]) + 5 * np.minimum(leaves, 3),
-        share_of_page(prose),
-        share_of_page(prose * (layers <= layers[core])) + 7 * (leaves > 1),
-        from_title + 11 * (layers[title] > layers[core]),
-        from_core + 10 * (leaves > 1),
-        furniture + 2 * holds_core + 4 * (from_title < 2) + 8 * (layers > layers[core]),
-        wording + 5 * np.minimum(forest.total(wording > 2), 2) * ~holds_core,
-        (forest.total(forest.has_tag("form", "button", "label")) > 0) + 2 * holds_core,
-        np.minimum(alike[look], 3) + 4 * np.minimum(leaves, 3) + 16 * leaf,
-        (forest.looks == forest.looks[core]) + 2 * (forest.depths == forest.depths[core]),
-        np.sign(marked - marked[core]) + 1 + 3 * (marked > 0) + 6 * holds_core,
-    ]
-    numbers = np.stack(features, axis=1) + _VALUES_PER_FEATURE * np.arange(_FEATURES)
+    leaves, has_paragraph = np.minimum(forest.total(leaf), 3), forest.total(forest.has_tag("p")) > 0
+
+    def share_of_page(values: np.ndarray) -> np.ndarray:
+        whole = np.maximum(np.bincount(forest.pages, values), 1)[forest.pages]
+        return np.digitize(forest.total(values) / whole, [1e-9, 0.05, 0.25, 0.5, 0.8, 0.999])
+
+    features = {
+        "tag": np.array([_TAG_NUMBERS.get(tag, 0) for tag in forest.tags]),
+        "names": forest.cues + 5 * holds_core,
+        "length": np.minimum(np.log2(chars + 1), 11).astype(np.int64) + 12 * leaf,
+        "link density": linked + 5 * leaves,
+        "share of all prose": share_of_page(prose),
+        "share of prose outside furniture": share_of_page(prose * ~buried) + 7 * (leaves > 1),
+        "place from the title": from_title + 11 * buried[title],
+        "place from the core": from_core + 10 * (leaves > 1),
+        "furniture": furniture + 2 * holds_core + 4 * (from_title < 2) + 8 * buried + 16 * (layers[core] > 0),
+        "wording": wording + 7 * np.minimum(forest.total(wording > 2), 2) * ~holds_core,
+        "controls": (forest.total(forest.has_tag("form", "button", "label")) > 0) + 2 * holds_core,
+        "like its siblings": np.minimum(alike[look], 3) + 4 * leaves + 16 * leaf,
+        "like the core": (forest.looks == forest.looks[core]) + 2 * (forest.depths == forest.depths[core]),
+        "claims": np.sign(claims - claims[core]) + 1 + 3 * (claims > 0) + 6 * holds_core,
+        "paragraphs": forest.has_tag("div") + 2 * has_paragraph + 4 * has_paragraph[core] + 8 * (leaves > 1),
+        "end of the page": (forest.ends == forest.ends[run_starts(forest.pages)][forest.pages]) + 2 * wording,
+    }
+    numbers = np.column_stack(list(features.values())) + _VALUES_PER_FEATURE * np.arange(_FEATURES)
     return Trees(forest.parents, forest.depths, leaf.astype(np.int64), numbers)
 
 

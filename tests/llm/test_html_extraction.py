@@ -64,7 +64,9 @@ def test_unseen_pages_give_their_article_however_long(spark, model):
 
 def test_pages_that_mark_their_article_label_themselves(spark):
     pages = frame(spark, [None] * 3, html=[page(1)[0], page(2)[0], None])
-    assert rows(label_by_markup(pages)) == [page(1)]
+    (bare, bare_text), marked = rows(label_by_markup(pages))
+    assert marked == page(1) and bare_text == page(1)[1]
+    assert "article" not in bare and "Comments" not in bare
 
 
 def test_odd_rows_keep_their_columns_and_empty_tables_give_nothing(spark, model):
