@@ -45,7 +45,7 @@ class LeakRule:
 
 
 def as_questions(items: DataFrame) -> DataFrame:
-    """``item_id``, ``question`` and ``answer`` for items that are one ``text``: the last of several sentences answers."""
+    """``item_id``, ``question`` and ``answer`` for items that are one ``text``, whose last sentence answers."""
     question = F.regexp_extract("text", r"(?s)^(.*[.?!]\s+)\S", 1)
     split = F.length(question) > 0
     answer = F.when(split, F.substr("text", F.length(question) + 1)).alias("answer")

@@ -8,7 +8,7 @@ which are the last axis of every state.
 import math
 from collections.abc import Iterator
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -36,14 +36,16 @@ class Network:
 
     def __init__(self, shape: Shape, weights: np.ndarray | None = None):
         hidden, classes, width = self.shape = shape
-        layout = [(shape.symbols + 1, 3 * hidden), (3 * hidden, hidden), (classes, hidden + 1), (classes, width, hidden + 1)]
+        gates, features = 3 * hidden, hidden + 1
+        layout = [(shape.symbols + 1, gates), (gates, hidden), (classes, features), (classes, width, features)]
         ends = np.cumsum([math.prod(part) for part in layout])
         self.weights = np.zeros(ends[-1], np.float32) if weights is None else weights.astype(np.float32)
+        parts = map(np.reshape, np.split(self.weights, ends), layout)
         # The last column of each output matrix is its bias.
-        self.inputs, self.recurrent, self.to_class, self.to_member = map(np.reshape, np.split(self.weights, ends), layout)
+        self.inputs, self.recurrent, self.to_class, self.to_member = parts
 
     @classmethod
-    def untrained(cls, shape: Shape, masses: np.ndarray, seed: int = 0) -> "Network":
+    def untrained(cls, shape: Shape, masses: np.ndarray, seed: int = 0) -> Self:
         """A network that gives each symbol its share of the masses, whatever came before."""
         network, chance = cls(shape), np.random.default_rng(seed)
         network.inputs[:] = chance.normal(0, 0.3, network.inputs.shape)
@@ -109,14 +111,14 @@ class Network:
             states[:, step] = state = proposal + keep * (state - proposal)
         return states, traces
 
-    def _propagate(self, previous: np.ndarray, traces: list[tuple], errors: np.ndarray, gradient: "Network") -> None:
+    def _propagate(self, previous: np.ndarray, traces: list[tuple], errors: np.ndarray, gradient: Self) -> None:
         at_inputs, carried = np.empty((*previous.shape, 3 * self.shape.hidden), np.float32), 0
         for step, (continues, state, keep, reset, recalled, proposal) in reversed(list(enumerate(traces))):
             error = errors[:, step] + carried
             renewed = error * (1 - keep)
             at_proposal = renewed * (1 - proposal * proposal)
-            at_recalled = at_proposal * reset
-            at_gates = np.concatenate([renewed * keep * (state - proposal), at_recalled * recalled * (1 - reset), at_proposal])
+            at_keep, at_recalled = renewed * keep * (state - proposal), at_proposal * reset
+            at_gates = np.concatenate([at_keep, at_recalled * recalled * (1 - reset), at_proposal])
             at_inputs[step] = at_gates.T
             at_gates[-len(state) :] = at_recalled
             gradient.recurrent += at_gates @ state.T
@@ -125,7 +127,7 @@ class Network:
         np.add.at(gradient.inputs.ravel(), cells.ravel(), at_inputs.ravel())
 
     def _predict(
-        self, states: np.ndarray, targets: np.ndarray, gradient: "Network | None" = None, shares: np.ndarray | None = None
+        self, states: np.ndarray, targets: np.ndarray, gradient: Self | None = None, shares: np.ndarray | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """The targets' log-probabilities. Given a gradient to add to, also the loss's derivative at the states."""
         order = np.argsort(targets, kind="stable")

@@ -53,7 +53,7 @@ class ByteWindows(RepeatSearch):
 
 
 def remove_seen_bytes(docs: DataFrame, search: ByteWindows = ByteWindows()) -> DataFrame:
-    """Per document: ``doc_id``, ``n_bytes``, the removed ``spans`` (``start``, exclusive ``end``) and the ``kept`` bytes.
+    """Per document: ``doc_id``, ``n_bytes``, removed ``spans`` (``start``, exclusive ``end``) and ``kept`` bytes.
 
     A byte of the UTF-8 text goes if it lies in a window that also starts in a document with a smaller id. Windows
     are judged on the input and never cross documents. A span may end inside a character, so ``kept`` is binary.

@@ -8,7 +8,7 @@ import pytest
 from patronage.llm.bm25 import Index
 from patronage.llm.decontamination import as_questions, drop_leaks, find_leaks
 from tests.llm.corpus import edited, frame, ids_of, odd_frame, prose
-from tests.support import records, rows
+from tests.support import rows
 
 ITEMS = "item_id long, question string, answer string"
 
@@ -42,11 +42,11 @@ def test_leaks_are_verified_by_question_and_answer_whatever_the_sharding(spark):
     given = [(1, question, answer), (1, question, answer), (2, essay, "Yes"), (3, None, None), (None, "ka", "")]
     items = spark.createDataFrame(given + [(seed, prose(seed, 25), None) for seed in range(10, 40)], ITEMS)
     texts = [f"{prose(50, 64 * 40 + skipped)} {question} {answer} {prose(51, 70)}" for skipped in range(0, 64, 9)]
-    texts += [question.upper().replace(" ", "… “"), f"{edited(essay, 0, 6)}? Yes.", " ".join(sorted(question.split()))]
-    texts += ["Yes", prose(60, 500)]
+    texts += [question.upper().replace(" ", "… “"), f"{edited(essay, 0, 6)}? Yes."]
+    texts += [" ".join(sorted(question.split())), "Yes", prose(60, 500)]
     docs = frame(spark, texts)
     found = find_leaks(docs, items).toArrow()
-    evidence = {row["doc_id"]: (row["item_id"], row["question_overlap"], row["answer_overlap"]) for row in records(found)}
+    evidence = {doc_id: (item_id, *overlaps) for doc_id, item_id, _, *overlaps in rows(found)}
     whole = dict.fromkeys(range(8), ("1", 1, 1))
     assert evidence == {**whole, 8: ("1", 1, 0), 9: ("2", pytest.approx(0.97, abs=0.02), 1)}
     assert len(found) == 10 and rows(find_leaks(docs, items, shard_bytes=4000)) == rows(found)

@@ -51,6 +51,7 @@ def test_the_digest_of_secrets_covers_the_spans_of_a_known_form(spark, sample_so
 
 def test_exactly_the_documents_that_quote_the_benchmark_are_leaks(spark, sample_source, documents):
     items = pq.read_table(f"{sample_source}/benchmark.parquet").to_pylist()
-    quoted = {(key, str(item["item_id"])) for key, text in documents["text"].items() for item in items if item["text"] in text}
+    texts = documents["text"].items()
+    quoted = {(key, str(item["item_id"])) for key, text in texts for item in items if item["text"] in text}
     found = to_pandas(queries.benchmark_leaks(spark, sample_source))
     assert quoted and set(zip(found["doc_id"], found["item_id"], strict=True)) == quoted
