@@ -1,21 +1,23 @@
 """Silhouettes with plain Euclidean distances. Spark ML's evaluator squares them, which is another measure.
 
 A point's silhouette compares its mean distance to its own group with that to the nearest other
-group. By definition that involves every pair of points, but no pair of customers is ever formed
-here. The points are condensed to a summary whose size follows the extent of the data rather than
-the number of customers, and distances are added up on that summary.
+group. By definition that involves every pair of points. The exact silhouette measures distances
+one by one only between near neighbours and to isolated points, and interpolates all others, so its
+work grows as n log n. The estimate compares all pairs of cells of a grid that hardly grows at all.
 
 Input rows are weighted points with a ``label`` from 0 (their group) and a ``grouping``, so that
-several ways of grouping the same customers can be judged in one job.
+one estimate can judge several ways of grouping the same customers. The exact form takes a single one.
 """
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from patronage.models.distance_sums import direct_sums, summed_distances
 from patronage.models.features import CENTRE, FEATURES, squared_distance, weighted_centre
 from patronage.models.passes import as_matrix
 from patronage.schemas import DOUBLE, INT, table
@@ -35,14 +37,15 @@ _PLACE = ["grouping", *FEATURES]
 _STRIP = ["grouping", "r_scaled", "f_scaled", "strip"]
 
 
-def exact(points: DataFrame, labels: int, strip_length: float) -> DataFrame:
+def exact(points: DataFrame, labels: int, strip_length: float, steps: Sequence[float]) -> DataFrame:
     """Add ``own_distance``, ``other_distance`` and ``silhouette`` to every distinct point, of so many ``labels``.
 
     Recency and frequency are whole numbers, so the points lie on parallel lines along the spend axis.
     The lines are cut into strips, whose length must not exceed the distance between two lines. From
     anywhere outside a strip, the distance to a point in it is then so smooth a function of spend that
     a few Chebyshev nodes stand in for any number of points, to within rounding error. Inside a strip,
-    distances are differences of spend and follow from running sums.
+    distances are differences of spend and follow from running sums. The nodes, and the points of sparse
+    strips, then go to :func:`summed_distances` with the ``steps`` between the values of each feature.
     """
     spend = F.col("m_scaled")
     placed = _per_label(points, labels).withColumn("strip", F.floor(spend / strip_length) * strip_length)
@@ -57,7 +60,8 @@ def exact(points: DataFrame, labels: int, strip_length: float) -> DataFrame:
     )
     # A node's own strip is taken out of its sums here, and each point adds back the exact figure.
     beyond = [(F.col(f"sum_{label}") - F.col(f"near_{label}")).alias(f"far_{label}") for label in range(labels)]
-    far = nodes.join(_distance_sums(nodes, labels), _PLACE).select(*_STRIP, spend.alias("node"), *beyond)
+    sums = summed_distances(nodes, _names("weight", labels), _names("sum", labels), steps)
+    far = nodes.join(sums, list(FEATURES)).select(*_STRIP, spend.alias("node"), *beyond)
     totals = [
         (F.max(f"near_{label}") + F.sum(share * F.col(f"far_{label}"))).alias(f"sum_{label}")
         for label in range(labels)
@@ -160,7 +164,7 @@ def _distance_sums(summary: DataFrame, labels: int) -> DataFrame:
 
     def add_up(asking: pa.Table, answering: pa.Table) -> pa.Table:
         askers, answerers = (as_matrix(each.select(FEATURES)) for each in (asking, answering))
-        found = _tile_sums(askers, answerers, as_matrix(answering.select(weights)))
+        found = direct_sums(askers, answerers, as_matrix(answering.select(weights)))
         return pa.table([*asking.select(_PLACE).columns, *found.T], names=[*_PLACE, *sums])
 
     tiles = side(_PLACE, "row", "column").cogroup(side([*_PLACE, *weights], "column", "row"))
@@ -168,16 +172,6 @@ def _distance_sums(summary: DataFrame, labels: int) -> DataFrame:
     return partial.groupBy(*_PLACE).agg(*[F.sum(name).alias(name) for name in sums])
 
 
-def _tile_sums(askers: np.ndarray, answerers: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    axes = np.ascontiguousarray(answerers.T)
-    found = np.zeros((len(askers), weights.shape[1]))
-    # A few askers at a time, so that their distances stay in the processor's cache.
-    for start in range(0, len(askers), 8):
-        gaps = askers[start : start + 8, :, None] - axes
-        found[start : start + 8] = np.sqrt(np.einsum("ijk,ijk->ik", gaps, gaps)) @ weights
-    return found
-
-
 def _with_silhouette(summed: DataFrame, everyone: DataFrame, labels: int) -> DataFrame:
     """Turn each row's ``sum_<label>`` into mean distances, given everyone's weights, and compare them."""
     # One row per grouping, so it is safe to broadcast.

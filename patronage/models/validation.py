@@ -114,7 +114,8 @@ def customer_silhouettes(scores: DataFrame) -> DataFrame:
     # No longer than one day or one order, and holding a bounded number of distinct spends.
     strip_length = min(1 / days, 1 / orders, BLOCK_WIDTH / spend)
     customers = _labelled(scaling.apply(scores))
-    points = silhouette.exact(distinct_points(customers, "grouping", "label"), len(SEGMENTS), strip_length)
+    distinct = distinct_points(customers, "grouping", "label")
+    points = silhouette.exact(distinct, len(SEGMENTS), strip_length, steps=(1 / days, 1 / orders, 0.0))
     return lookup(customers, points, ["grouping", "label", *FEATURES]).select(
         "customer_id", "segment", "own_distance", "other_distance", "silhouette"
     )

@@ -1,15 +1,17 @@
 from decimal import Decimal
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from patronage.models import silhouette, validation
+from patronage.models import distance_sums, silhouette, validation
 from patronage.models.features import FEATURES, with_features
 from patronage.plans.clustering import customer_silhouette
 from patronage.plans.common import scored_customers
 from patronage.plans.estimates import approx_segment_silhouette
 from patronage.profiles import MAIN, SEGMENTS
 from patronage.schemas import CUSTOMER_METRICS, TEXT, table
+from patronage.scratch import pin
 from patronage.session import small_frame
 from tests import brute_force
 from tests.support import rows, to_pandas
@@ -33,6 +35,7 @@ POPULATIONS = {
     "crowded strips": drawn(1500, days=3, orders=3, pence=40_000),
     "squashed by an outlier": [*drawn(1200, days=4, orders=2, pence=900), (40_000, 9000, 10**7, 0)],
     "spread in all directions": drawn(1200, days=300, orders=300, pence=10**7),
+    "beside a huge cheap account": [*drawn(5000, days=370, orders=9, pence=10**5), (1, 2_000_000, 2 * 10**8, 0)],
 }
 
 
@@ -62,6 +65,8 @@ def assert_agrees_with_all_pairs(scores, exact, estimated):
 @pytest.mark.parametrize("name", POPULATIONS)
 def test_on_built_populations(spark, monkeypatch, name):
     monkeypatch.setattr(silhouette, "TILE_POINTS", 250)
+    monkeypatch.setattr(distance_sums, "BOX_PLACES", 40)
+    monkeypatch.setattr(distance_sums, "BAND_PLACES", 700)
     scores = scored(spark, POPULATIONS[name])
     exact, estimated = validation.customer_silhouettes(scores), validation.segment_silhouettes(with_features(scores))
     assert_agrees_with_all_pairs(scores, exact, estimated)
@@ -74,6 +79,21 @@ def test_the_jobs(spark, request, name):
     assert_agrees_with_all_pairs(scored_customers(spark, source, MAIN), exact, estimated)
 
 
+def test_four_times_the_customers_beside_a_huge_account_take_under_six_times_the_distances(spark, monkeypatch):
+    monkeypatch.setattr(distance_sums, "direct_sums", lambda these, those, _: np.ones((len(these), 1)) * len(those))
+
+    def distances(count: int) -> float:
+        random = np.random.default_rng(count)
+        days, orders = random.integers(0, 374, count), random.geometric(0.3, count)
+        spend = random.lognormal(6, 1.2, count)
+        columns = dict(zip(FEATURES, (days / 373, orders / 2e6, spend / 2e6), strict=True), weight=np.ones(count))
+        places = pin(spark.createDataFrame(pa.table(columns)).coalesce(1))
+        counted = distance_sums.summed_distances(places, ["weight"], ["distances"], (1 / 373, 1 / 2e6, 0))
+        return counted.groupBy().sum("distances").first()[0]
+
+    assert distances(100_000) < 6 * distances(25_000) < 2 * 25_000**2
+
+
 def test_distances_are_not_squared(spark):
     means = rows(validation.segment_silhouettes(with_features(scored(spark, POPULATIONS["two pairs"]))))
     assert means[0] == ("All", 4, pytest.approx(0.746032, abs=1e-6))
