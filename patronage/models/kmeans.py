@@ -59,7 +59,7 @@ def fit(points: DataFrame, ks: Sequence[int], starts: int = 10, seed: int = 42)
     runs = {}
     for k in ks:
         for start in range(starts):
-            centres = _starting_centres(summary, min(k, len(summary)), np.random.default_rng([seed, k, start]))
+            centres = _best_start(summary, min(k, len(summary)), np.random.default_rng([seed, k, start]))
             runs[centres.tobytes()] = centres
     finished = _iterate(rows, list(runs.values()), threshold, spares=candidates)
     return {
@@ -184,6 +184,12 @@ def _with_gap(drawn: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[
             yield rows.append_column("gap", pa.array(_squared_distances(as_matrix(rows), drawn).min(axis=1)))
 
 
+def _best_start(summary: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Among few points the local optima differ widely and tries cost little, so the best of several is taken."""
+    tries = (_starting_centres(summary, k, random) for _ in range(min(300 // len(summary) + 1, 8)))
+    return min(tries, key=lambda centres: _tally(summary, centres)[:, _SCATTER].sum())
+
+
 def _starting_centres(summary: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ on the weighted candidates, run to convergence and ordered by spend."""
     places, weight = summary[:, _PLACE], summary[:, _WEIGHT]

@@ -152,13 +152,19 @@ def _chance_alive(model: PurchaseModel) -> Column:
 
 
 def _maximise(objective: Objective) -> tuple[np.ndarray, float]:
-    """Newton's method from three starts at once, trying many step lengths in each pass.
+    """Newton's method from six starts at once, trying many step lengths in each pass.
 
     The likelihood can have one peak where customers are about equally ready to leave, and another
-    where they either leave at once or never. Each start is the best grid point for one such spread.
+    where they either leave at once or never; likewise for whether they buy at one rate or at many.
+    Each start is the best grid point for one such combination.
     """
-    shapes = list(product((0.1, 1, 10), (3, 30, 300, 3000), (0.3, 3, 10, 30)))
-    grid = np.log([[(r, r * days_between, a, a * odds) for r, days_between, odds in shapes] for a in (0.003, 0.5, 10)])
+    habits = list(product((3, 10, 30, 100, 300, 3000), (0.1, 1, 3, 10, 100)))
+    grid = np.log(
+        [
+            [(r, r * days_between, a, a * odds) for r in shapes for days_between, odds in habits]
+            for a, shapes in product((0.003, 0.5, 10), ((0.1, 1), (10, 100)))
+        ]
+    )
     points, values = _best_of_each(grid, objective(grid))
     lengths = np.append(2.0 ** np.arange(2, -10, -1), 0)
     for _ in range(MAX_STEPS):

@@ -65,6 +65,18 @@ def test_the_fit_recovers_the_parameters_of_simulated_customers(spark):
     assert model.mean_log_likelihood >= mean_log_likelihood(truth, histories)
 
 
+@pytest.mark.parametrize(
+    ("histories", "higher_peak"),
+    [
+        ([(2, 2, 3), (17, 250, 281)], -35.19346),
+        ([(1, 1, 3), (2, 203, 248)], -8.14027),
+        ([(1, 27, 77), (1, 1, 27)], -3.6391),
+    ],
+)
+def test_the_fit_finds_the_higher_of_two_peaks(spark, histories, higher_peak):
+    assert fitted(spark, histories).mean_log_likelihood > higher_peak - 0.001
+
+
 @pytest.mark.parametrize(
     "histories",
     [
