@@ -9,19 +9,18 @@ from patronage.models.clusters import MODEL_TABLE, ClusterModel
 from patronage.models.features import CENTRE, FEATURES, weighted_centre
 from patronage.operators.metrics import customer_metrics, with_recency
 from patronage.profiles import MAIN, Profile
-from patronage.schemas import DOUBLE, INT, LONG, TEXT, table
-from patronage.scratch import cached, pin
+from patronage.schemas import DOUBLE, INT, LONG, table
+from patronage.scratch import pin
 from patronage.session import small_frame
 from patronage.sources.workspace import Target, Workspace
 from patronage.streaming.common import history_invoices, live_purchases, stored_history
 from patronage.streaming.runtime import on_changes
-from patronage.streaming.state import running_totals
+from patronage.streaming.state import before_and_after, changing_totals
 
 # Cells per unit of a scaled metric, in the summary on which the centres are moved.
 GRID_STEPS = 100
 
 _ADDRESS = [f"cell_{name}" for name in FEATURES]
-POINTS = table(customer_id=TEXT, **dict.fromkeys(FEATURES, DOUBLE))
 GRID = table(**dict.fromkeys(_ADDRESS, LONG), **dict.fromkeys(FEATURES, DOUBLE), weight=LONG)
 CENTRES = table(cluster=INT, customers=LONG, **dict.fromkeys(CENTRE, DOUBLE), drift=DOUBLE)
 
@@ -32,55 +31,40 @@ def stream_cluster_update(
     """Let the four cluster centres follow the customers as the feed changes their metrics.
 
     Scaling and centres are fitted once, on the history. All customers are then kept summarised on a
-    fine grid. A micro-batch moves only its own customers between cells, and the centres settle on the
-    grid from where they were. Recency stays measured from the history's snapshot: the passing of time
-    shifts all customers alike, and newer purchases lie above 1.
+    fine grid. A micro-batch moves only its own customers between cells, knowing their old places from
+    the stream's state, and the centres settle on the grid from where they were.
+
+    Recency stays measured from the history's snapshot: the passing of time shifts all customers alike,
+    and newer purchases lie above 1.
 
     Returns each cluster's customers, centre, and ``drift``: the distance from the fitted centre.
     """
     workspace = Workspace.at(spark, target)
     history = history_invoices(workspace, source, profile)
-    grid = CustomerGrid(workspace)
+    grid = workspace.batch_table("cluster_grid", GRID)
     centres = workspace.batch_table("cluster_centres", CENTRES)
 
     def fit() -> DataFrame:
-        metrics = pin(customer_metrics(history.read(), profile.snapshot))
-        fitted = ClusterModel.fit(metrics)
-        grid.move(fitted.scaling.apply(metrics), 0)
-        return fitted.to_table(spark)
+        return ClusterModel.fit(pin(customer_metrics(history.read(), profile.snapshot))).to_table(spark)
 
     model = ClusterModel.from_table(stored_history(workspace, "cluster_start", MODEL_TABLE, fit).read())
 
-    def follow(customers: DataFrame, batch: int) -> None:
-        with cached(model.scaling.apply(with_recency(customers, profile.snapshot))) as moved:
-            cells = grid.move(moved, batch + 1)
+    def follow(changes: DataFrame, batch: int) -> None:
+        moves = model.scaling.apply(with_recency(before_and_after(changes), profile.snapshot))
+        cells = grid.write(_moved(grid.read_latest(before=batch), moves), batch)
         centres.write(_settled(cells, centres.read_latest(before=batch), model.centres), batch)
 
-    totals = running_totals(live_purchases(spark, source, profile), history.stream_batch(0))
-    on_changes(totals, workspace, "cluster_update", follow)
+    totals = changing_totals(live_purchases(spark, source, profile), history.stream_batch(0))
+    on_changes(totals, workspace, "cluster_moves", follow)
     return centres.read_latest()
 
 
-class CustomerGrid:
-    """Each customer's current point, and the count and mean of the points in each cell of a grid."""
-
-    def __init__(self, workspace: Workspace):
-        self._points = workspace.keyed_table("cluster_points", POINTS, ["customer_id"])
-        self._cells = workspace.batch_table("cluster_grid", GRID)
-
-    def move(self, customers: DataFrame, step: int) -> DataFrame:
-        """Take scaled customers out of their old cells, if any, and put them in their new ones."""
-        leaving = self._points.read(before=step).join(customers, "customer_id", "left_semi")
-        entries = customers.select(*FEATURES, F.lit(1).alias("weight")).union(leaving.select(*FEATURES, F.lit(-1)))
-        address = {cell: F.floor(F.col(name) * GRID_STEPS) for cell, name in zip(_ADDRESS, FEATURES, strict=True)}
-        cells = (
-            entries.withColumns(address)
-            .unionByName(self._cells.read_latest(before=step))
-            .groupBy(*_ADDRESS)
-            .agg(*weighted_centre(FEATURES), F.sum("weight").alias("weight"))
-        )
-        self._points.upsert(customers, step)
-        return self._cells.write(cells.where(F.col("weight") > 0), step)
+def _moved(cells: DataFrame, moves: DataFrame) -> DataFrame:
+    """The count and mean of the points in each cell of the grid, after points have left (-1) and entered (1)."""
+    address = {cell: F.floor(F.col(name) * GRID_STEPS) for cell, name in zip(_ADDRESS, FEATURES, strict=True)}
+    entries = moves.select(*FEATURES, "weight").withColumns(address).unionByName(cells)
+    merged = entries.groupBy(*_ADDRESS).agg(*weighted_centre(FEATURES), F.sum("weight").alias("weight"))
+    return merged.where(F.col("weight") > 0)
 
 
 def _settled(cells: DataFrame, previous: DataFrame, fitted: np.ndarray) -> DataFrame:

@@ -4,10 +4,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.schemas import MONEY
+from patronage.schemas import LONG, MONEY
+
+_SUMS = {"frequency": LONG, "monetary_value": MONEY}
 
 
 def unseen(rows: DataFrame, *key: str) -> DataFrame:
@@ -34,25 +36,49 @@ def running_totals(lines: DataFrame, history: DataFrame | None = None) -> DataFr
     invoice totals. Invoices are remembered one state row each rather than as a set per customer, so an
     account with millions of them is spread over the cluster like everyone else.
     """
-    amounts = unseen(lines.select("line_id", "customer_id", "invoice_date", "line_revenue"), "line_id")
-    invoices = lines.select("customer_id", "invoice_no")
-    if history is not None:
-        amounts = amounts.unionByName(history.drop("invoice_no"), allowMissingColumns=True)
-        invoices = invoices.unionByName(history.select(*invoices.columns))
     return (
-        amounts.unionByName(unseen(invoices), allowMissingColumns=True)
+        _contributions(lines, history)
         .groupBy("customer_id")
-        .agg(
-            F.max("invoice_date").alias("last_purchase"),
-            F.count("invoice_no").alias("frequency"),
-            F.sum("line_revenue").cast(MONEY).alias("monetary_value"),
-            F.count("line_id").alias("feed_lines"),
-        )
+        .agg(F.max("invoice_date").alias("last_purchase"), *_sums(), F.count("line_id").alias("feed_lines"))
         .where(F.col("feed_lines") > 0)
         .drop("feed_lines")
     )
 
 
+def changing_totals(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """Two rows for each customer whom a micro-batch touches, from which :func:`before_and_after` follows.
+
+    One row has their sums in all, and the other what this micro-batch added to them. Purchase days, which the
+    calendar bounds, are stamped with the time of the micro-batch that first saw them.
+    """
+    days = lines.select("customer_id", "invoice_date").unionByName(history.select("customer_id", "invoice_date"))
+    new_days = unseen(days.toDF("customer_id", "day"))
+    parts = _contributions(lines, history).unionByName(new_days, allowMissingColumns=True)
+    timed = parts.withColumn("seen_at", F.current_timestamp())
+    twice = timed.withColumn("added_at", F.explode(F.array(F.lit(None), "seen_at")))
+    stamped = F.when(F.col("day").isNotNull() & F.col("added_at").isNull(), F.struct("day", "seen_at"))
+    return twice.groupBy("customer_id", "added_at").agg(F.collect_list(stamped).alias("days"), *_sums())
+
+
+def before_and_after(changes: DataFrame) -> DataFrame:
+    """A micro-batch of :func:`changing_totals` as each customer's old totals at ``weight`` -1 and new ones at 1."""
+    sign = F.when(F.col("added_at").isNull(), 1).otherwise(-1)
+    customers = changes.groupBy("customer_id").agg(
+        F.max("added_at").alias("now"),
+        F.flatten(F.collect_list("days")).alias("days"),
+        *(F.sum(F.col(name) * sign).alias(f"old_{name}") for name in _SUMS),
+        *(F.sum(F.when(sign > 0, F.col(name))).alias(f"new_{name}") for name in _SUMS),
+    )
+
+    def totals(age: str, days: Column, weight: int) -> Column:
+        sums = (F.col(f"{age}_{name}").cast(kind).alias(name) for name, kind in _SUMS.items())
+        return F.struct(F.array_max(days["day"]).alias("last_purchase"), *sums, F.lit(weight).alias("weight"))
+
+    earlier = F.filter("days", lambda day: day["seen_at"] != F.col("now"))
+    both = F.array(totals("old", earlier, -1), totals("new", F.col("days"), 1))
+    return customers.select("customer_id", F.inline(both))
+
+
 def growing_sets(entries: DataFrame, key: str, day: str) -> DataFrame:
     """For each key that a micro-batch gives a new day: its sorted days ``before`` and ``after`` it.
 
@@ -63,3 +89,17 @@ def growing_sets(entries: DataFrame, key: str, day: str) -> DataFrame:
     sets = stamped.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(day, "seen_at"))).alias("members"))
     earlier = F.filter("members", lambda member: member["seen_at"] != F.current_timestamp())
     return sets.select(key, earlier[day].alias("before"), F.col("members")[day].alias("after"))
+
+
+def _contributions(lines: DataFrame, history: DataFrame | None) -> DataFrame:
+    """A row with date and revenue for each new line, and a row with the number of each new invoice."""
+    amounts = unseen(lines.select("line_id", "customer_id", "invoice_date", "line_revenue"), "line_id")
+    invoices = lines.select("customer_id", "invoice_no")
+    if history is not None:
+        amounts = amounts.unionByName(history.drop("invoice_no"), allowMissingColumns=True)
+        invoices = invoices.unionByName(history.select(*invoices.columns))
+    return amounts.unionByName(unseen(invoices), allowMissingColumns=True)
+
+
+def _sums() -> list[Column]:
+    return [F.count("invoice_no").alias("frequency"), F.sum("line_revenue").cast(MONEY).alias("monetary_value")]
