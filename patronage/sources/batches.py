@@ -6,6 +6,7 @@ the table as its first attempt did.
 """
 
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,13 +14,16 @@ from pyspark.sql.types import StructType
 
 from patronage.schemas import FLAG, LONG, table
 from patronage.session import small_frame
-from patronage.sources.files import COMPLETE, matching_paths, write_marked
+from patronage.sources.files import COMPLETE, exists, matching_paths, read_note, write_marked, write_note
 
 # An optional column of an upsert: true removes the row with that key.
 REMOVED = "removed"
 
 COMPACT_EVERY = 50
 
+# A note of the highest batch ever begun, from which the last complete one is found without listing them all.
+_NEWEST = "_NEWEST"
+
 
 class BatchTable:
     """A table that batches are appended to."""
@@ -32,6 +36,7 @@ class BatchTable:
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store the rows as this batch, in place of any earlier attempt, and return them as stored."""
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        write_note(self.spark, f"{self.path}/{_NEWEST}", str(max(batch, self._newest())))
         write_marked(typed, self._folder(batch))
         return self.read_batches([batch])
 
@@ -41,9 +46,18 @@ class BatchTable:
         numbers = sorted(int(marker.split("/")[-2].removeprefix("batch-")) for marker in markers)
         return [number for number in numbers if before is None or number < before]
 
+    def last(self, before: int | None = None) -> list[int]:
+        """The number of the last complete batch, or of the last below ``before``, if there is one."""
+        highest = self._newest() if before is None else min(self._newest(), before - 1)
+        return list(islice(filter(self.is_complete, range(highest, -1, -1)), 1))
+
+    def is_complete(self, batch: int) -> bool:
+        """Whether this batch has been written to its end."""
+        return exists(self.spark, f"{self._folder(batch)}/{COMPLETE}")
+
     def next_batch(self) -> int:
         """The number after the last complete batch; 0 for a new table."""
-        return max(self.batches(), default=-1) + 1
+        return max(self.last(), default=-1) + 1
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those below ``before``."""
@@ -51,7 +65,7 @@ class BatchTable:
 
     def read_latest(self, before: int | None = None) -> DataFrame:
         """The last batch alone, for a small table of which every batch is a new edition."""
-        return self.read_batches(self.batches(before)[-1:])
+        return self.read_batches(self.last(before))
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches."""
@@ -63,6 +77,10 @@ class BatchTable:
         """One batch as a stream that delivers all its rows in a query's first micro-batch."""
         return self.spark.readStream.schema(self.schema).parquet(self._folder(batch))
 
+    def _newest(self) -> int:
+        noted = read_note(self.spark, f"{self.path}/{_NEWEST}")
+        return int(noted) if noted else max(self.batches(), default=-1)
+
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch-{batch:08d}"
 
@@ -104,8 +122,9 @@ class KeyedTable:
 
     def _layers(self, before: int | None) -> tuple[DataFrame, DataFrame]:
         """The last full copy, and the changes made since."""
-        last_copy = self._copies.batches(before)[-1:]
-        pending = [batch for batch in self._changes.batches(before) if batch > max(last_copy, default=-1)]
+        last_copy = self._copies.last(before)
+        since = range(max(last_copy, default=-1) + 1, max(self._changes.last(before), default=-1) + 1)
+        pending = list(filter(self._changes.is_complete, since))
         return self._copies.read_batches(last_copy), self._changes.read_batches(pending)
 
     def _overlay(self, copy: DataFrame, changes: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Finding and writing files on any file system that Spark can reach."""
 
 import re
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,22 @@ def touch(spark: SparkSession, path: str) -> None:
     files.create(location).close()
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a short text file."""
+    files, location = _locate(spark, path)
+    with closing(files.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """A short text file; empty if it is missing or its writer was interrupted."""
+    files, location = _locate(spark, path)
+    if not files.exists(location):
+        return ""
+    with closing(files.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path in full. The catalog would take a relative one from its warehouse, not the working folder."""
     files, location = _locate(spark, path)
