@@ -22,7 +22,9 @@ from patronage.plans import (
     retention,
     runs,
     segmentation,
+    stored,
 )
+from patronage.plans.registry import jobs_of, parameters
 from patronage.profiles import EXPLORATORY, MAIN, STRICT
 from patronage.session import build_session
 from patronage.sources.database import DatabaseStore
@@ -41,6 +43,7 @@ JOB_MODULES = (
     estimates,
     publishing,
     incremental,
+    stored,
     ingest,
     customers,
     clusters,
@@ -62,16 +65,8 @@ OPTION_KINDS = {
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job modules that starts with ``(spark, source)``."""
-    return {
-        name: function
-        for module in JOB_MODULES
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
-    }
+    """Every job by name."""
+    return jobs_of(*JOB_MODULES)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -81,7 +76,8 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
-        command.add_argument("source", help="the folder of input tables or workbooks")
+        optional = "?" if parameters(job)["source"].annotation == str | None else None
+        command.add_argument("source", nargs=optional, help="input tables, workbooks, or the target of an earlier job")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print (default: 20)")
         command.add_argument("--save", metavar="FOLDER", help="also write the result to this new folder")
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
@@ -111,7 +107,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _own_parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
-    return list(inspect.signature(job).parameters.values())[2:]
+    return list(parameters(job).values())[2:]
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

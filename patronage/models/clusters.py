@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from patronage.models import kmeans
@@ -24,6 +25,7 @@ class ClusterModel:
 
     scaling: Scaling
     centres: np.ndarray
+    model_id: int | None = None
 
     @classmethod
     def fit(cls, metrics: DataFrame, k: int = CLUSTERS) -> "ClusterModel":
@@ -48,3 +50,19 @@ class ClusterModel:
         rows = sorted(stored.collect())
         minima, ranges = (rows[0]["minima"], rows[0]["ranges"]) if rows else ([0.0] * 3, [1.0] * 3)
         return cls(Scaling(tuple(minima), tuple(ranges)), np.array([row["centre"] for row in rows]).reshape(-1, 3))
+
+    @classmethod
+    def newest_usable(cls, archive: DataFrame) -> "ClusterModel":
+        """The last saved model of an archive, the larger id in a tie, passing over saves that went wrong.
+
+        A model is usable if it has a centre, all its numbers are finite and its divisors are positive. If none
+        is, the result places nobody.
+        """
+        metrics = ("recency", "frequency", "monetary")
+        minima, divisors = (F.array(*(f"{metric}_{part}" for metric in metrics)) for part in ("min", "divisor"))
+        centres = F.transform("centres", lambda centre: F.array(centre["r"], centre["f"], centre["m"]))
+        finite = F.forall(F.concat(minima, divisors, F.flatten(centres)), lambda number: F.abs(number) < np.inf)
+        usable = archive.where((F.size("centres") > 0) & finite & (F.array_min(divisors) > 0))
+        newest = usable.orderBy(F.desc("saved_at"), F.desc("model_id")).select("model_id", minima, divisors, centres)
+        model_id, lows, spans, places = newest.first() or (None, [0.0] * 3, [1.0] * 3, [])
+        return cls(Scaling(tuple(lows), tuple(spans)), np.array(places).reshape(-1, 3), model_id)

@@ -9,6 +9,7 @@ from pyspark.sql.types import DecimalType
 
 from patronage.functions import cells
 from patronage.schemas import CELLS, PRICE, RAW_LINES, TEXT_LIMITS
+from patronage.scratch import pin
 
 # The most copies of one line that a single row is expanded to.
 COPIES_PER_ROW = 10_000
@@ -16,12 +17,16 @@ COPIES_PER_ROW = 10_000
 
 @dataclass(frozen=True)
 class Converted:
-    """The ``taken`` rows, and the same ``rows`` with typed columns and any ``reason`` to reject them."""
+    """Rows with their cells, their typed columns and any ``reason`` to reject them."""
 
-    taken: DataFrame
     rows: DataFrame
     origin: Sequence[str]
 
+    def pinned(self) -> "Converted":
+        """The same rows, converted once for all their uses. Only rejected rows keep their cells."""
+        cells_if_rejected = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in CELLS}
+        return Converted(pin(self.rows.withColumns(cells_if_rejected)), self.origin)
+
     @property
     def accepted(self) -> DataFrame:
         """The origin and the eight line columns of every row that can be stored."""
@@ -72,7 +77,7 @@ def convert(rows: DataFrame, origin: Sequence[str]) -> Converted:
         .when(lost("_quantity", "quantity") | lost("_price", "unit_price"), "number_overflow")
         .when(too_long, "text_too_long")
     )
-    return Converted(rows, typed.select(*origin, *CELLS, *RAW_LINES.names, reason.alias("reason")), origin)
+    return Converted(typed.select(*origin, *CELLS, *RAW_LINES.names, reason.alias("reason")), origin)
 
 
 def convert_worksheets(

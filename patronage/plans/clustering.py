@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from patronage.models import validation
 from patronage.models.clusters import ClusterModel
-from patronage.models.features import CENTRE, FEATURES, with_features
+from patronage.models.features import CENTRE, FEATURES, squared_distance, with_features
 from patronage.operators.cleaning import clean_feed
 from patronage.operators.metrics import customer_totals, with_recency
 from patronage.plans import stages
@@ -18,7 +18,7 @@ from patronage.plans.common import measured_customers, purchases, scored_custome
 from patronage.profiles import FEED_SNAPSHOT, MAIN, Profile
 from patronage.schemas import INVOICE_TOTALS
 from patronage.scratch import pin
-from patronage.sources.inputs import feed_lines
+from patronage.sources.inputs import feed_lines, read_input
 from patronage.sources.workspace import Target, Workspace
 
 _PLACEMENT = ("customer_id", *FEATURES, "cluster", *CENTRE)
@@ -45,7 +45,7 @@ def kmeans_validation(
 ) -> DataFrame:
     """Store the scores, write the sweep over k and the segment shares, and profile the four clusters."""
     workspace = Workspace.at(spark, target)
-    workspace.tables.replace("rfm_scores", scored_customers(spark, source, profile))
+    workspace.store("rfm_scores", scored_customers(spark, source, profile), profile)
     return stages.check_clusters(workspace, profile)
 
 
@@ -66,20 +66,28 @@ def assign_saved_clusters(
     """Fit and store a cluster model on the history, then place the feed's customers with the stored model."""
     workspace = Workspace.at(spark, target)
     model = ClusterModel.fit(pin(measured_customers(spark, source, profile)))
-    workspace.folders.replace("cluster_model", model.to_table(spark))
-    return place_recent_customers(spark, source, workspace, profile, today)
+    saved = ClusterModel.from_table(workspace.folders.replace("cluster_model", model.to_table(spark)))
+    return saved.assign(_recent_customers(spark, source, profile, today)).select(*_PLACEMENT)
 
 
 def place_recent_customers(
-    spark: SparkSession, source: str, target: Workspace | str, profile: Profile = MAIN, today: date = FEED_SNAPSHOT
+    spark: SparkSession, source: str, saved_in: str | None = None, profile: Profile = MAIN, today: date = FEED_SNAPSHOT
 ) -> DataFrame:
-    """Place every customer with a dated feed line by the target's stored model, without refitting."""
-    model = ClusterModel.from_table(Workspace.at(spark, target).folders.read("cluster_model"))
-    feed = clean_feed(feed_lines(spark, source), profile, INVOICE_TOTALS.names)
-    lines = purchases(spark, source, profile).unionByName(feed, allowMissingColumns=True)
-    recent = F.bool_or(F.col("line_id").isNotNull() & F.col("invoice_date").isNotNull())
-    totals = customer_totals(lines, recent.alias("recent")).where("recent")
-    return model.assign(with_recency(totals, today)).select(*_PLACEMENT)
+    """Place every customer with a dated feed line by a stored model, without fitting or writing anything.
+
+    The model is the newest usable one of the source's ``cluster_models``, or else the one that
+    ``assign_saved_clusters`` left in the target ``saved_in``, which has no id.
+    """
+    if saved_in is None:
+        model = ClusterModel.newest_usable(read_input(spark, source, "cluster_models"))
+    elif workspace := Workspace.existing(spark, saved_in):
+        model = ClusterModel.from_table(workspace.folders.read("cluster_model"))
+    else:
+        raise FileNotFoundError(f"No job has stored a model at {saved_in}")
+    distance = F.sqrt(squared_distance(list(map(F.col, CENTRE)))).alias("distance")
+    return model.assign(_recent_customers(spark, source, profile, today)).select(
+        "customer_id", F.lit(model.model_id).cast("long").alias("model_id"), *FEATURES, "cluster", distance
+    )
 
 
 def segment_inertia(spark: SparkSession, source: str, profile: Profile = MAIN) -> DataFrame:
@@ -90,3 +98,11 @@ def segment_inertia(spark: SparkSession, source: str, profile: Profile = MAIN) -
 def customer_silhouette(spark: SparkSession, source: str, profile: Profile = MAIN) -> DataFrame:
     """Every customer's exact silhouette. A negative one marks a customer closer to another segment."""
     return validation.customer_silhouettes(scored_customers(spark, source, profile))
+
+
+def _recent_customers(spark: SparkSession, source: str, profile: Profile, today: date) -> DataFrame:
+    """The metrics, over history and feed together, of the customers with a dated feed line."""
+    feed = clean_feed(feed_lines(spark, source), profile, INVOICE_TOTALS.names)
+    lines = purchases(spark, source, profile).unionByName(feed, allowMissingColumns=True)
+    recent = F.bool_or(F.col("line_id").isNotNull() & F.col("invoice_date").isNotNull())
+    return with_recency(customer_totals(lines, recent.alias("recent")).where("recent"), today)

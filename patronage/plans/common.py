@@ -1,24 +1,58 @@
-"""The starting points that most jobs share, derived from a source's raw lines."""
+"""The starting points that most jobs share.
+
+A source is a folder of input tables, or the target of an earlier job. From a target, a table that was stored
+under the wanted rules is taken as it stands, and anything else is derived from the nearest table that is there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronage.operators import cohorts
 from patronage.operators.cleaning import clean_lines
 from patronage.operators.metrics import customer_metrics
-from patronage.operators.scoring import segment_customers
+from patronage.operators.scoring import score_purchases
 from patronage.profiles import Profile
-from patronage.sources.inputs import raw_lines
+from patronage.schemas import CUSTOMER_METRICS
+from patronage.sources.files import exists
+from patronage.sources.inputs import input_path, read_input
+from patronage.sources.workspace import Source, Workspace
+
+
+def raw_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """The typed, uncleaned invoice lines of the closed period."""
+    workspace = _earlier_target(spark, source)
+    return workspace.stored("raw_transactions") if workspace else read_input(spark, source, "raw_transactions")
 
 
-def purchases(spark: SparkSession, source: str, profile: Profile) -> DataFrame:
+def purchases(spark: SparkSession, source: Source, profile: Profile) -> DataFrame:
     """The cleaned lines."""
-    return clean_lines(raw_lines(spark, source), profile)
+    stored = _stored(spark, source, "cleaned_transactions", profile)
+    return clean_lines(raw_lines(spark, source), profile) if stored is None else stored
 
 
-def measured_customers(spark: SparkSession, source: str, profile: Profile) -> DataFrame:
+def measured_customers(spark: SparkSession, source: Source, profile: Profile) -> DataFrame:
     """Recency, frequency and spend per customer."""
+    if (stored := _stored(spark, source, "rfm_scores", profile)) is not None:
+        return stored.select(*CUSTOMER_METRICS.names)
     return customer_metrics(purchases(spark, source, profile), profile.snapshot)
 
 
-def scored_customers(spark: SparkSession, source: str, profile: Profile) -> DataFrame:
-    """Metrics, scores and segment per customer. They are pinned, so reading them twice is cheap."""
-    return segment_customers(raw_lines(spark, source), profile)
+def scored_customers(spark: SparkSession, source: Source, profile: Profile) -> DataFrame:
+    """Metrics, scores and segment per customer. They are stored or pinned, so reading them twice is cheap."""
+    stored = _stored(spark, source, "rfm_scores", profile)
+    return score_purchases(purchases(spark, source, profile), profile) if stored is None else stored
+
+
+def retention_cells(spark: SparkSession, source: Source, profile: Profile) -> DataFrame:
+    """Active customers and their share, by cohort and month index."""
+    stored = _stored(spark, source, "cohort_retention", profile)
+    return cohorts.retention(purchases(spark, source, profile), profile) if stored is None else stored
+
+
+def _earlier_target(spark: SparkSession, source: Source) -> Workspace | None:
+    has_input = not isinstance(source, Workspace) and exists(spark, input_path(source, "raw_transactions"))
+    return None if has_input else Workspace.existing(spark, source)
+
+
+def _stored(spark: SparkSession, source: Source, name: str, profile: Profile) -> DataFrame | None:
+    workspace = _earlier_target(spark, source)
+    return workspace.tables.read(name) if workspace and workspace.holds(name, profile) else None

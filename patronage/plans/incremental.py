@@ -73,7 +73,7 @@ class WeeklyScores:
         totals = self.workspace.folders.read(_totals_table(self._weeks.next_batch() - 1 if batch is None else batch))
         snapshot = totals.agg(F.date_add(F.max("last_purchase"), 1)).scalar()
         metrics = with_recency(totals, snapshot)
-        self.workspace.tables.replace("rfm_scores", score_customers(metrics, self.profile))
+        self.workspace.store("rfm_scores", score_customers(metrics, self.profile), self.profile)
 
     def scores(self) -> DataFrame:
         """The stored scores, with the segment each customer had in the history; null if they are new."""
@@ -134,8 +134,10 @@ def late_line_backfill(
     """Add feed lines dated in the closed period to its stored lines, and repair its retention table.
 
     Only the customers with late lines are recounted; one may move to an earlier cohort with all their
-    months. A line already merged is not merged again. Returns every cell with its count in the
-    history and now, its retention now, and the late lines in it.
+    months. A line already merged is not merged again. The repaired cells replace the stored retention
+    table, unless a stream keeps that table current, late lines included.
+
+    Returns every cell with its count in the history and now, its retention now, and the late lines in it.
     """
     workspace = Workspace.at(spark, target)
     lines = workspace.batch_table("closed_transactions", table(CLEANED_LINES, line_id=LONG))
@@ -151,6 +153,8 @@ def late_line_backfill(
     touched = pin(_months_of_late_customers(lines.read_batches([0]), lines.read_batches(range(1, batch + 1))))
     before = cells.read_batches([0])
     after = cells.write(cohorts.apply_cell_changes(before, cohorts.cell_changes(touched), profile), batch)
+    if not workspace.batch_table("cohort_retention", RETENTION).last():
+        workspace.store("cohort_retention", after, profile)
     return _backfill_report(before, after, touched)
 
 

@@ -4,6 +4,7 @@ from patronage.plans.common_sql import (
     CUSTOMER_SCORES,
     HISTORY_AND_FEED,
     RETENTION_CELLS,
+    curve,
     metrics,
     ranked_scores,
     retention,
@@ -22,3 +23,16 @@ BACKFILLED_RETENTION = f"""
            coalesce(now.customer_count, 0) AS count_after, now.retention_pct, coalesce(late, 0) AS late_lines
     FROM ({RETENTION_CELLS}) was
     FULL JOIN ({retention(_CLOSED_PERIOD, extra=", count(line_id) AS late")}) now USING (cohort_month, cohort_index)"""
+
+DASHBOARD_EDITIONS = " UNION ALL ".join(
+    f"""SELECT '{edition}' AS edition, cells.*, avg_retention_pct, totals.*
+        FROM ({cells}) cells JOIN ({curve(cells)}) ON cohort_index = months_since_acquisition,
+             (SELECT count(*) AS exported_customers,
+                     coalesce(sum(monetary_value), 0)::DECIMAL(22, 2) AS exported_revenue
+              FROM ({scores})) totals"""
+    for edition, cells, scores in (
+        ("initial", RETENTION_CELLS, CUSTOMER_SCORES),
+        ("backfilled", retention(_CLOSED_PERIOD), CUSTOMER_SCORES),
+        ("refreshed", retention(HISTORY_AND_FEED), metrics(HISTORY_AND_FEED)),
+    )
+)

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.operators.conversion import convert_worksheets
 from patronage.operators.joins import stack
 from patronage.plans import stages
+from patronage.plans.common import raw_lines
 from patronage.schemas import STORED_TABLES
-from patronage.sources.inputs import raw_lines, read_input
+from patronage.sources.inputs import read_input
 from patronage.sources.stores import describe_table
 from patronage.sources.workbooks import INVOICE_SHEET, Sheets, read_workbooks
 from patronage.sources.workspace import Target, Workspace

@@ -15,47 +15,48 @@ from patronage.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-RUN_LOG = table(run=INT, attempt=INT, position=INT, stage=TEXT, row_count=LONG)
+RUN_LOG = table(run=INT, attempt=INT, position=INT, stage=TEXT, row_count=LONG, inputs=TEXT)
 
 
 @dataclass(frozen=True)
 class Stage:
-    """A named step, and how to count the rows of its stored output."""
+    """A named step that returns the number of rows it stored, and how to count them again later."""
 
     name: str
-    run: Callable[[], object]
+    run: Callable[[], int]
     count: Callable[[], int]
 
 
 class Entry(NamedTuple):
-    """A row of the run log: an attempt has finished a stage or, at position 0, has started."""
+    """A row of the run log: an attempt has finished a stage or, at position 0, has started on its inputs."""
 
     run: int
     attempt: int
     position: int = 0
     stage: str | None = None
     row_count: int | None = None
+    inputs: str | None = None
 
 
-def run_stages(workspace: Workspace, stages: Sequence[Stage], resume: bool = False) -> DataFrame:
+def run_stages(workspace: Workspace, stages: Sequence[Stage], resume: bool = False, inputs: str = "") -> DataFrame:
     """Run the stages and return, for each, the attempt that produced its output and that output's rows.
 
     A stage is logged only after its output is stored and counted. With ``resume``, the target's last
     run continues at the first stage that is not logged or whose output no longer has that count.
+    If that run had other ``inputs``, a description of source and rules, a new run starts instead.
     """
     earlier = _last_run(workspace)
-    if resume and earlier:
+    if resume and earlier and earlier[0].inputs == inputs:
         start = Entry(earlier[-1].run, earlier[-1].attempt + 1)
         finished = _still_finished(earlier, stages)
     else:
         start, finished = Entry(earlier[-1].run + 1 if earlier else 1, attempt=1), []
-    _record(workspace, start)
+    _record(workspace, start._replace(inputs=inputs))
     for position, stage in enumerate(stages[len(finished) :], len(finished) + 1):
-        stage.run()
-        entry = start._replace(position=position, stage=stage.name, row_count=stage.count())
+        entry = start._replace(position=position, stage=stage.name, row_count=stage.run())
         _record(workspace, entry)
         finished.append(entry)
-        log.info("Run %d, attempt %d: stage %d (%s) stored %d rows", *entry)
+        log.info("Run %d, attempt %d: stage %d (%s) stored %d rows", *entry[:-1])
     return small_frame(workspace.spark, finished, RUN_LOG).select("stage", "position", "attempt", "row_count")
 
 

@@ -1,6 +1,6 @@
 """What is handed to other systems, in DuckDB SQL."""
 
-from patronage.plans.common_sql import CUSTOMER_SCORES, RETENTION_CELLS
+from patronage.plans.common_sql import CLEANED_LINES, CUSTOMER_SCORES, RETENTION_CELLS
 from patronage.plans.retention_sql import RETENTION_CURVE
 from patronage.plans.segmentation_sql import SEGMENT_SUMMARY
 
@@ -29,3 +29,21 @@ MERGED_CONTACTS = f"""
     FROM (SELECT *, CASE WHEN contact_id IS NULL THEN 'inserted' WHEN segment IS NULL THEN 'unmatched'
                          WHEN segment = crm_tag THEN 'unchanged' ELSE 'updated' END AS outcome
           FROM crm_contacts FULL JOIN ({CUSTOMER_SCORES}) USING (customer_id))"""
+
+BEST_BUNDLES = f"""
+    WITH items AS (
+        SELECT DISTINCT customer_id, invoice_no, stock_code FROM ({CLEANED_LINES}) WHERE stock_code NOT NULL),
+    owned AS (SELECT DISTINCT customer_id, stock_code FROM items),
+    loyal AS (SELECT customer_id FROM ({CUSTOMER_SCORES}) WHERE segment = 'Loyal'),
+    pairs AS (
+        SELECT a.stock_code AS bought_code, b.stock_code AS offer_code, count(*) AS baskets
+        FROM items a JOIN items b USING (customer_id, invoice_no) GROUP BY ALL),
+    totals AS (SELECT stock_code AS bought_code, count(invoice_no) AS total FROM items GROUP BY ALL),
+    suitable AS (
+        SELECT has.customer_id, pairs.*, baskets / total AS confidence
+        FROM loyal JOIN owned has USING (customer_id) JOIN pairs ON bought_code = has.stock_code
+        JOIN totals USING (bought_code)
+        ANTI JOIN owned ON owned.customer_id = has.customer_id AND owned.stock_code = offer_code)
+    FROM loyal LEFT JOIN suitable USING (customer_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id ORDER BY confidence DESC, baskets DESC, offer_code, bought_code) = 1"""

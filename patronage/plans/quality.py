@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.operators import profiling
 from patronage.operators.quantiles import describe
 from patronage.plans import stages
-from patronage.plans.common import purchases
+from patronage.plans.common import purchases, raw_lines
 from patronage.profiles import MAIN, STRICT, Profile
-from patronage.sources.inputs import raw_lines
 from patronage.sources.workspace import Target, Workspace
 
 

@@ -7,7 +7,7 @@ from patronage.operators import cohorts
 from patronage.operators.cleaning import clean_lines
 from patronage.operators.conversion import convert_worksheets, merge_overlapping
 from patronage.plans import stages
-from patronage.plans.common import purchases, scored_customers
+from patronage.plans.common import purchases, retention_cells, scored_customers
 from patronage.profiles import EXPLORATORY, MAIN, STRICT, Profile
 from patronage.schemas import RETENTION
 from patronage.scratch import pin
@@ -21,7 +21,7 @@ def cohort_retention(
 ) -> DataFrame:
     """Store the cleaned lines, then the share of each monthly cohort that buys in each later month."""
     workspace = Workspace.at(spark, target)
-    lines = workspace.tables.replace("cleaned_transactions", purchases(spark, source, profile))
+    lines = workspace.store("cleaned_transactions", purchases(spark, source, profile), profile)
     return stages.build_cohorts(workspace, lines, profile)
 
 
@@ -53,7 +53,7 @@ def cohort_count_matrix(
     spark: SparkSession, source: str, target: Target = None, profile: Profile = MAIN
 ) -> DataFrame:
     """Active customers by cohort and month index. Writes the whole matrix and returns its first year."""
-    cells = pin(cohorts.retention(purchases(spark, source, profile), profile))
+    cells = pin(retention_cells(spark, source, profile))
     stages.report(Workspace.at(spark, target), {"cohort_count_matrix": cohorts.matrix(cells, "customer_count")})
     return cohorts.matrix(cells, "customer_count", cohorts.FIRST_YEAR)
 
@@ -62,14 +62,14 @@ def notebook_retention_matrix(
     spark: SparkSession, source: str, target: Target = None, profile: Profile = EXPLORATORY
 ) -> DataFrame:
     """The retention heatmap under the exploratory rules. Writes all of it and returns its first year."""
-    cells = pin(cohorts.retention(purchases(spark, source, profile), profile))
+    cells = pin(retention_cells(spark, source, profile))
     stages.report(Workspace.at(spark, target), {"retention_matrix": cohorts.heatmap(cells)})
     return cohorts.matrix(cells, "retention_pct", cohorts.FIRST_YEAR)
 
 
 def retention_curve(spark: SparkSession, source: str, profile: Profile = MAIN) -> DataFrame:
     """The unweighted mean retention of all cohorts per month index, with its lowest and highest value."""
-    return cohorts.curve(cohorts.retention(purchases(spark, source, profile), profile), profile)
+    return cohorts.curve(retention_cells(spark, source, profile), profile)
 
 
 def notebook_retention_curve(spark: SparkSession, source: str, profile: Profile = EXPLORATORY) -> DataFrame:
@@ -79,17 +79,17 @@ def notebook_retention_curve(spark: SparkSession, source: str, profile: Profile
 
 def retention_first_year(spark: SparkSession, source: str, profile: Profile = MAIN) -> DataFrame:
     """The headline curve: mean retention to one decimal at the first thirteen month indexes."""
-    return cohorts.first_year(cohorts.retention(purchases(spark, source, profile), profile))
+    return cohorts.first_year(retention_cells(spark, source, profile))
 
 
 def retention_by_index(spark: SparkSession, source: str, profile: Profile = STRICT) -> DataFrame:
     """Mean retention per month index under the strict rules, and how many cohorts stand behind each."""
-    return cohorts.mean_by_index(cohorts.retention(purchases(spark, source, profile), profile))
+    return cohorts.mean_by_index(retention_cells(spark, source, profile))
 
 
 def first_month_drop(spark: SparkSession, source: str, profile: Profile = MAIN) -> DataFrame:
     """One row: how far mean retention falls after the first month, and the size of the retention table."""
-    return cohorts.first_month_drop(cohorts.retention(purchases(spark, source, profile), profile), profile)
+    return cohorts.first_month_drop(retention_cells(spark, source, profile), profile)
 
 
 def cohort_revenue(spark: SparkSession, source: str, profile: Profile = MAIN) -> DataFrame:

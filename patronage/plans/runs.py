@@ -20,7 +20,7 @@ from patronage.profiles import EXPLORATORY, MAIN, STRICT, Profile
 from patronage.schemas import LONG, METRICS, RAW_LINES, SCORES, STORED_TABLES, TEXT, table
 from patronage.scratch import pin
 from patronage.session import concurrently, small_frame
-from patronage.sources.stores import TableStore
+from patronage.sources.files import absolute
 from patronage.sources.workbooks import Sheets, read_workbooks
 from patronage.sources.workspace import Target, Workspace
 
@@ -38,46 +38,60 @@ def stage_list(
     clusters: bool = True,
 ) -> list[Stage]:
     """The stages of a run. Each reads only what earlier ones stored, so any of them can run alone."""
-    stored = workspace.tables.read
+    stored = workspace.stored
 
-    def rows_of(name: str, store: TableStore = workspace.tables) -> Callable[[], int]:
-        return lambda: store.read(name).count()
+    def storing(name: str, output: str, work: Callable[[], DataFrame]) -> Stage:
+        def run() -> int:
+            work()
+            return workspace.row_counts[output]
+
+        return Stage(name, run, lambda: stored(output).count())
+
+    def profiled_clusters() -> int:
+        return workspace.reports.read("cluster_profile").count()
 
     def exported_rows() -> int:
         return stages.export_receipts(workspace).agg(F.sum("row_count")).first()[0]
 
     raw, cleaned, scores, cells = STORED_TABLES
     listed = [
-        Stage("load", lambda: load(workspace, source), rows_of(raw)),
-        Stage("clean", lambda: clean(workspace, stored(raw), profile), rows_of(cleaned)),
-        Stage("score", lambda: stages.score(workspace, stored(cleaned), profile), rows_of(scores)),
-        Stage("cohorts", lambda: stages.build_cohorts(workspace, stored(cleaned), profile), rows_of(cells)),
+        storing("load", raw, lambda: load(workspace, source)),
+        storing("clean", cleaned, lambda: clean(workspace, stored(raw), profile)),
+        storing("score", scores, lambda: stages.score(workspace, stored(cleaned), profile)),
+        storing("cohorts", cells, lambda: stages.build_cohorts(workspace, stored(cleaned), profile)),
     ]
     if clusters:
-        profiled = rows_of("cluster_profile", workspace.reports)
-        listed.append(Stage("clusters", lambda: stages.check_clusters(workspace, profile), profiled))
+        listed.append(Stage("clusters", lambda: stages.check_clusters(workspace, profile).count(), profiled_clusters))
     return [*listed, Stage("export", lambda: stages.export(workspace, profile), exported_rows)]
 
 
 def full_run(
     spark: SparkSession, source: str, target: Target = None, profile: Profile = MAIN, resume: bool = False
 ) -> DataFrame:
-    """From workbooks to stored tables, cluster check and exports. Returns the exported segment summary."""
+    """From workbooks to stored tables, cluster check and exports. Returns the exported segment summary.
+
+    With ``resume``, finished stages of the target's last run are kept, provided it had this source and profile.
+    """
     workspace = Workspace.at(spark, target)
-    counts = run_stages(workspace, stage_list(workspace, source, profile), resume)
+    inputs = f"workbooks of {absolute(spark, source)} under {profile!r}"
+    counts = run_stages(workspace, stage_list(workspace, source, profile), resume, inputs)
     stages.report(workspace, {"stage_counts": counts})
     return stages.read_export(workspace, "segment_summary", profile)
 
 
 def run_stage(
-    spark: SparkSession, source: str, target: Workspace | str, stage: str, profile: Profile = MAIN
+    spark: SparkSession, source: str | None, target: Workspace | str, stage: str, profile: Profile = MAIN
 ) -> DataFrame:
-    """Run one stage on the target's stored tables: load, clean, score, cohorts, clusters or export."""
+    """Run one stage on the target's stored tables: load, clean, score, cohorts, clusters or export.
+
+    Only that stage's output is replaced, and its input counts as it stands. Only the load needs a source.
+    """
     listed = {each.name: each for each in stage_list(Workspace.at(spark, target), source, profile)}
     if stage not in listed:
         raise ValueError(f"Unknown stage {stage!r}; expected one of {', '.join(listed)}")
-    listed[stage].run()
-    return small_frame(spark, [(stage, listed[stage].count())], table(stage=TEXT, row_count=LONG))
+    if stage == "load" and source is None:
+        raise ValueError("The stage 'load' needs a source")
+    return small_frame(spark, [(stage, listed[stage].run())], table(stage=TEXT, row_count=LONG))
 
 
 def strict_full_run(
@@ -106,7 +120,7 @@ def resume_run(spark: SparkSession, source: str, target: Target = None, profile:
     workspace = Workspace.at(spark, target)
     listed = stage_list(workspace, source, profile, stages.load_worksheet_rows, clusters=False)
 
-    def stop_while_scoring() -> None:
+    def stop_while_scoring() -> int:
         workspace.tables.replace("rfm_scores", small_frame(spark, [], SCORES))
         raise RunStopped
 

@@ -12,9 +12,9 @@ from patronage.operators.metrics import customer_metrics
 from patronage.operators.ranking import with_rank
 from patronage.operators.scoring import frequency_order, score_customers
 from patronage.plans import stages
-from patronage.plans.common import measured_customers, purchases, scored_customers
+from patronage.plans.common import measured_customers, purchases, raw_lines, scored_customers
 from patronage.profiles import EXPLORATORY, MAIN, STRICT, Profile
-from patronage.sources.inputs import raw_lines
+from patronage.scratch import pin
 from patronage.sources.workspace import Target, Workspace
 
 
@@ -26,7 +26,7 @@ def rfm_metrics(spark: SparkSession, source: str, profile: Profile = MAIN) -> Da
 def rfm_scores(spark: SparkSession, source: str, target: Target = None, profile: Profile = MAIN) -> DataFrame:
     """Store the cleaned lines, then every customer's quartile scores and segment."""
     workspace = Workspace.at(spark, target)
-    lines = workspace.tables.replace("cleaned_transactions", purchases(spark, source, profile))
+    lines = workspace.store("cleaned_transactions", purchases(spark, source, profile), profile)
     return stages.score(workspace, lines, profile)
 
 
@@ -87,7 +87,7 @@ def ranked_customers(
 ) -> DataFrame:
     """Rank customers by spend within their segment, and export one member list per segment."""
     scores = scored_customers(spark, source, profile)
-    ranked = segments.with_spend_rank(scores.select("customer_id", "segment", "rfm_code", "monetary_value"))
+    ranked = pin(segments.with_spend_rank(scores.select("customer_id", "segment", "rfm_code", "monetary_value")))
     order = [F.desc("monetary_value"), "customer_id"]
     Workspace.at(spark, target).exports.replace("segment_members", ranked, order, split_by="segment")
     return ranked

@@ -18,7 +18,7 @@ from patronage.operators.joins import stack
 from patronage.operators.scoring import score_purchases
 from patronage.profiles import MAIN, Profile
 from patronage.schemas import RAW_LINES
-from patronage.session import concurrently
+from patronage.session import concurrently, counted
 from patronage.sources.inputs import read_input
 from patronage.sources.stores import confirm_row_count
 from patronage.sources.workbooks import INVOICE_SHEET, Sheets, read_workbooks
@@ -60,7 +60,7 @@ def load_worksheet_rows(workspace: Workspace, source: str, sheet: str = INVOICE_
 
 def clean(workspace: Workspace, raw: DataFrame, profile: Profile = MAIN) -> DataFrame:
     """Replace the cleaned table, and report how many lines and customers are left."""
-    lines = workspace.tables.replace("cleaned_transactions", clean_lines(raw, profile))
+    lines = workspace.store("cleaned_transactions", clean_lines(raw, profile), profile)
     counts = lines.agg(
         F.lit(raw.count()).cast("long").alias("raw_lines"),
         F.count("*").alias("cleaned_lines"),
@@ -72,7 +72,7 @@ def clean(workspace: Workspace, raw: DataFrame, profile: Profile = MAIN) -> Data
 
 def clean_and_validate(workspace: Workspace, raw: DataFrame, profile: Profile = MAIN) -> DataFrame:
     """Replace the cleaned table, summarise it, and fail if a stored line breaks a basic rule."""
-    lines = workspace.tables.replace("cleaned_transactions", clean_lines(raw, profile))
+    lines = workspace.store("cleaned_transactions", clean_lines(raw, profile), profile)
     checks = profiling.violations({"raw_transactions": raw, "cleaned_transactions": lines})
     report(workspace, {"quality_checks": checks, "cleaned_overview": profiling.cleaned_overview(lines)})
     found = workspace.reports.read("quality_checks").where(F.col("source") == "cleaned_transactions").first()
@@ -83,7 +83,7 @@ def clean_and_validate(workspace: Workspace, raw: DataFrame, profile: Profile =
 
 def score(workspace: Workspace, lines: DataFrame, profile: Profile = MAIN) -> DataFrame:
     """Replace the score table, and report the size of each segment or its revenue."""
-    scores = workspace.tables.replace("rfm_scores", score_purchases(lines, profile))
+    scores = workspace.store("rfm_scores", score_purchases(lines, profile), profile)
     if profile.summary_by_revenue:
         report(workspace, {"segment_revenue": segments.revenue_report(scores, profile.rounding)})
     else:
@@ -93,7 +93,7 @@ def score(workspace: Workspace, lines: DataFrame, profile: Profile = MAIN) -> Da
 
 def build_cohorts(workspace: Workspace, lines: DataFrame, profile: Profile = MAIN) -> DataFrame:
     """Replace the retention table, and report its shape, first cells and mean per month index."""
-    cells = workspace.tables.replace("cohort_retention", cohorts.retention(lines, profile))
+    cells = _in_one_part(workspace.store("cohort_retention", cohorts.retention(lines, profile), profile))
     reports = {
         "retention_shape": cohorts.first_month_drop(cells, profile),
         "retention_preview": cohorts.preview(cells),
@@ -106,7 +106,7 @@ def build_cohorts(workspace: Workspace, lines: DataFrame, profile: Profile = MAI
 
 def check_clusters(workspace: Workspace, profile: Profile = MAIN) -> DataFrame:
     """From the stored scores, write the sweep over k, the segment shares and the four clusters' profile."""
-    scores = workspace.tables.read("rfm_scores")
+    scores = workspace.stored("rfm_scores")
     customers = with_features(scores)
     with held(distinct_points(customers)) as points:
         fits = kmeans.fit(points, validation.SWEEP_KS)
@@ -122,13 +122,13 @@ def check_clusters(workspace: Workspace, profile: Profile = MAIN) -> DataFrame:
     return workspace.reports.read("cluster_profile")
 
 
-def export(workspace: Workspace, profile: Profile = MAIN) -> None:
-    """Replace the four CSV exports from the stored score and retention tables."""
+def export(workspace: Workspace, profile: Profile = MAIN) -> int:
+    """Replace the four CSV exports from the stored score and retention tables, and return the rows written."""
     writes = [
         partial(workspace.exports.replace, name, rows, order)
         for name, (rows, order) in _export_contents(workspace, profile).items()
     ]
-    concurrently(workspace.spark, *writes)
+    return sum(concurrently(workspace.spark, *writes))
 
 
 def export_receipts(workspace: Workspace) -> DataFrame:
@@ -145,26 +145,33 @@ def read_export(workspace: Workspace, name: str, profile: Profile = MAIN) -> Dat
 
 def _export_contents(workspace: Workspace, profile: Profile) -> dict[str, tuple[DataFrame, list]]:
     """The rows and sort order of each export."""
-    scores, cells = workspace.tables.read("rfm_scores"), workspace.tables.read("cohort_retention")
+    scores, cells = workspace.stored("rfm_scores"), _in_one_part(workspace.stored("cohort_retention"))
     if profile.summary_by_revenue:
-        summary = segments.revenue_report(scores, profile.rounding), [F.desc("total_revenue"), "segment"]
+        summary, order = segments.revenue_report(scores, profile.rounding), [F.desc("total_revenue"), "segment"]
     else:
-        summary = segments.summary(scores, profile.rounding), ["segment"]
+        summary, order = segments.summary(scores, profile.rounding), ["segment"]
     return {
         "rfm_segments": (scores, ["segment", F.desc("monetary_value"), "customer_id"]),
-        "segment_summary": summary,
+        "segment_summary": (_in_one_part(summary), order),
         "cohort_retention": (cells, list(cohorts.CELL)),
         "avg_retention_curve": (cohorts.curve(cells, profile), ["months_since_acquisition"]),
     }
 
 
+def _in_one_part(few_rows: DataFrame) -> DataFrame:
+    """A table with a row per segment or pair of months, which can then be grouped and sorted without a shuffle."""
+    return few_rows.coalesce(1)
+
+
 def _store_raw(workspace: Workspace, converted: Converted) -> DataFrame:
-    stored, rejected, taken = concurrently(
+    converted = converted.pinned()
+    lines, sent = counted(converted.accepted.select(*RAW_LINES.names))
+    rejects, rejected = counted(converted.rejected)
+    stored, _ = concurrently(
         workspace.spark,
-        lambda: workspace.tables.replace("raw_transactions", converted.accepted.select(*RAW_LINES.names)),
-        lambda: workspace.folders.replace("rejected_rows", converted.rejected).count(),
-        converted.taken.count,
+        lambda: workspace.tables.replace("raw_transactions", lines),
+        lambda: workspace.folders.replace("rejected_rows", rejects),
     )
-    loaded = confirm_row_count("raw_transactions", stored, taken - rejected)
-    log.info("Loaded %d lines into raw_transactions and rejected %d", loaded, rejected)
+    workspace.row_counts["raw_transactions"] = confirm_row_count("raw_transactions", stored, sent())
+    log.info("Loaded %d lines into raw_transactions and rejected %d", sent(), rejected())
     return converted.accepted

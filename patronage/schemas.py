@@ -58,6 +58,12 @@ INPUTS = {
     "worksheet_rows": table(table(book_id=LONG, sheet_name=TEXT, row_no=INT), SHEET_CELLS),
     "workbook_files": table(file_id=LONG, file_name=TEXT, uploaded_at=TIME, file_bytes=T.BinaryType()),
     "crm_contacts": table(contact_id=LONG, customer_id=TEXT, opted_in=FLAG, crm_tag=TEXT, updated_at=TIME),
+    "cluster_models": table(
+        model_id=LONG,
+        saved_at=TIME,
+        **{f"{name}_{part}": DOUBLE for name in ("recency", "frequency", "monetary") for part in ("min", "divisor")},
+        centres=T.ArrayType(table(r=DOUBLE, f=DOUBLE, m=DOUBLE)),
+    ),
 }
 
 # Schema and catalog comment of each table that a run maintains.

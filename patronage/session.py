@@ -1,4 +1,4 @@
-"""Starting a Spark session, and two conveniences for working with one."""
+"""Starting a Spark session, and conveniences for working with one."""
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -6,7 +6,8 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -39,6 +40,12 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [action.result() for action in running]
 
 
+def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """The rows, and a function that tells their number without a job of its own once they have been written."""
+    observation = Observation()
+    return rows.observe(observation, F.count("*").alias("rows")), lambda: observation.get["rows"]
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: StructType) -> DataFrame:
     """A few computed rows, such as model parameters, as a frame that needs no Python worker to read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -1,14 +1,16 @@
 """Stored tables in a relational database, reached over JDBC."""
 
 import logging
+from bisect import bisect_right
 from collections.abc import Mapping
-from datetime import date
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
+from py4j.java_gateway import JavaObject, is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.schemas import STORED_TABLES
+from patronage.schemas import DAY, STORED_TABLES, TIME
 from patronage.scratch import is_single_process, pin
 
 log = logging.getLogger(__name__)
@@ -76,6 +78,19 @@ class DatabaseStore:
         schema, _ = STORED_TABLES[name]
         return rows.select(*[F.col(field.name).cast(field.dataType).alias(field.name) for field in schema])
 
+    def has(self, name: str) -> bool:
+        """Whether the database has the table. Any other trouble with the database is raised."""
+        try:
+            self.spark.read.jdbc(self.url, name, properties=self.options)
+        except Py4JJavaError as error:
+            cause = error.java_exception
+            while cause and not is_instance_of(self.spark.sparkContext._gateway, cause, "java.sql.SQLException"):
+                cause = cause.getCause()
+            if not (cause and self._dialect().isObjectNotFoundException(cause)):
+                raise
+            return False
+        return True
+
     def query(self, sql: str) -> DataFrame:
         """The result of a statement that the database itself runs."""
         return self.spark.read.format("jdbc").options(**self.options, url=self.url, query=sql).load()
@@ -84,18 +99,25 @@ class DatabaseStore:
         """A column as quoted SQL text, in whichever case the database keeps its name."""
         stored = self.spark.read.jdbc(self.url, table, properties=self.options).columns
         spelling = next(column for column in stored if column.lower() == name)
-        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(spelling)
+        return self._dialect().quoteIdentifier(spelling)
+
+    def _dialect(self) -> JavaObject:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
     def _ranges(self, name: str) -> list[str] | None:
-        """Conditions that split the table among the connections. Spark cannot split on a zone-less time."""
-        if name not in SPLIT_COLUMNS:
+        """Conditions that give each connection about as many rows, from the database's row count per day."""
+        parts = int(self.options["numPartitions"])
+        if name not in SPLIT_COLUMNS or parts < 2:
             return None
-        column, parts = self.column(name, SPLIT_COLUMNS[name]), int(self.options["numPartitions"])
-        low, high = self.query(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {name}").first()
-        if low == high or parts < 2:
+        column, kind = self.column(name, SPLIT_COLUMNS[name]), STORED_TABLES[name][0][SPLIT_COLUMNS[name]].dataType
+        day = f"CAST({column} AS DATE)" if kind == TIME else column
+        counts = self.query(f"SELECT {day} AS split_day, COUNT(*) AS day_rows FROM {name} GROUP BY {day}")
+        days = sorted(counts.dropna().collect())
+        if len(days) < 2:
             return None
-        values = sorted({low + (high - low) * part // parts for part in range(1, parts)})
-        cuts = [f"'{value}'" if isinstance(value, date) else value for value in values]
+        running = list(accumulate(rows for _, rows in days))
+        values = sorted({days[bisect_right(running, running[-1] * part // parts)][0] for part in range(1, parts)})
+        cuts = [{TIME: "'{} 00:00:00'", DAY: "'{}'"}.get(kind, "{}").format(value) for value in values]
         inner = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]
         return [f"{column} IS NULL OR {column} < {cuts[0]}", *inner, f"{column} >= {cuts[-1]}"]
 

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from patronage.session import counted
+
 # Plain CSV as other tools expect it. By default Spark escapes quotes with a backslash and trims text.
 CSV_OPTIONS = {
     "header": "true",
@@ -28,15 +30,17 @@ class CsvExports:
         self.spark = spark
         self.root = root
 
-    def replace(self, name: str, rows: DataFrame, order: Sequence[Column | str], split_by: str | None = None) -> None:
-        """Replace an export by range-sorted files, which keep the order when taken by name.
+    def replace(self, name: str, rows: DataFrame, order: Sequence[Column | str], split_by: str | None = None) -> int:
+        """Replace an export by range-sorted files, which keep the order when taken by name; return its row count.
 
         With ``split_by``, each value of that column gets its own subfolder. A large one is still
         written by many tasks.
         """
         folders = [split_by] if split_by else []
-        writer = rows.orderBy(*folders, *order).write.options(**CSV_OPTIONS, partitionOverwriteMode="static")
+        ordered, row_count = counted(rows.orderBy(*folders, *order))
+        writer = ordered.write.options(**CSV_OPTIONS, partitionOverwriteMode="static")
         writer.partitionBy(folders).mode("overwrite").csv(self.path(name))
+        return row_count()
 
     def read_text(self, name: str) -> DataFrame:
         """An export as text columns named by its header."""

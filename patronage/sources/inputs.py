@@ -20,11 +20,6 @@ def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.schema(INPUTS[name]).parquet(_existing_pattern(spark, source, name))
 
 
-def raw_lines(spark: SparkSession, source: str) -> DataFrame:
-    """The typed, uncleaned invoice lines of the closed period."""
-    return read_input(spark, source, "raw_transactions")
-
-
 def feed_lines(spark: SparkSession, source: str) -> DataFrame:
     """Everything the tills have sent so far, redelivered lines included."""
     return read_input(spark, source, "invoice_feed")

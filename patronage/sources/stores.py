@@ -20,6 +20,9 @@ class TableStore(Protocol):
     def read(self, name: str) -> DataFrame:
         """The stored table."""
 
+    def has(self, name: str) -> bool:
+        """Whether the table has been stored."""
+
 
 class FolderStore:
     """One Parquet folder per table under a common root."""
@@ -37,11 +40,15 @@ class FolderStore:
 
     def read(self, name: str) -> DataFrame:
         """The stored table. Its schema is read from the files unless this store has just written it."""
-        if not exists(self.spark, f"{self.root}/{name}/{COMPLETE}"):
+        if not self.has(name):
             raise FileNotFoundError(f"The table {name} under {self.root} is missing or was not written to its end")
         reader = self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
         return reader.parquet(f"{self.root}/{name}")
 
+    def has(self, name: str) -> bool:
+        """Whether the table has been written to its end."""
+        return exists(self.spark, f"{self.root}/{name}/{COMPLETE}")
+
     def written(self) -> list[str]:
         """The tables that have been written through this object, in alphabetical order."""
         return sorted(self._schemas)
@@ -81,6 +88,10 @@ class CatalogStore:
         )
         return self.spark.table(self.qualified(name))
 
+    def has(self, name: str) -> bool:
+        """Whether the table is in the catalog, or its folder is left from an earlier session."""
+        return self.spark.catalog.tableExists(self.qualified(name)) or exists(self.spark, f"{self.location}/{name}")
+
     def qualified(self, name: str) -> str:
         """The table's name as SQL text."""
         return f"{self.namespace}.{_identifier(name)}"

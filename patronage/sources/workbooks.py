@@ -204,7 +204,8 @@ def _passed_over(paths: list[str], scanned: DataFrame, known: DataFrame | None =
     missing = listed.join(scanned.select("path"), "path", "left_anti")
     if known is not None:
         missing = missing.join(known, _file_id() == F.col("file_id"), "left_anti")
-    return pin(missing.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(_per_row(fetch), _CONTENTS))
+    dealt_out = missing.repartition(spark.sparkContext.defaultParallelism, "path")
+    return pin(dealt_out.mapInArrow(_per_row(fetch), _CONTENTS))
 
 
 def _existing_pattern(spark: SparkSession, source: str) -> str:

@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 from hashlib import sha256
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from patronage.scratch import new_run_folder
+from patronage.profiles import MAIN, Profile
+from patronage.scratch import new_run_folder, pin
+from patronage.session import counted
 from patronage.sources.batches import BatchTable, KeyedTable
 from patronage.sources.buckets import BucketedKeys
 from patronage.sources.exports import CsvExports
-from patronage.sources.files import absolute, exists, literal_pattern, touch
+from patronage.sources.files import absolute, exists, literal_pattern, read_note, touch, write_note
 from patronage.sources.stores import CatalogStore, FolderStore, TableStore
 
 _MARKER = "_PATRONAGE"
@@ -43,12 +45,41 @@ class Workspace:
         self.tables = tables or self.folders
         self.reports = FolderStore(spark, f"{self.root}/reports")
         self.exports = CsvExports(spark, f"{self.root}/exports")
+        # The rows of each table as last stored through this object.
+        self.row_counts: dict[str, int] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, target: "Target") -> "Workspace":
         """The workspace that a job's ``target`` argument stands for."""
         return target if isinstance(target, cls) else cls(spark, target)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, place: "Workspace | str") -> "Workspace | None":
+        """The workspace that an earlier job made at this place, if any. Nothing is written."""
+        return cls.at(spark, place) if isinstance(place, cls) or exists(spark, f"{place}/{_MARKER}") else None
+
+    def store(self, name: str, rows: DataFrame, profile: Profile) -> DataFrame:
+        """Replace a table that follows from the raw lines, note by which rules, and return it as stored."""
+        if any(path.split("/")[-2] == name for path in rows.inputFiles()):
+            # The rows may come from the very files that they are to replace.
+            rows = pin(rows)
+        rows, row_count = counted(rows)
+        write_note(self.spark, self._rules_path(name), "being replaced")
+        stored = self.tables.replace(name, rows)
+        write_note(self.spark, self._rules_path(name), repr(profile))
+        self.row_counts[name] = row_count()
+        return stored
+
+    def stored(self, name: str) -> DataFrame:
+        """A table that an earlier job must have stored."""
+        if not self.tables.has(name):
+            raise FileNotFoundError(f"The target {self.root} holds no complete table {name}; run its stage first")
+        return self.tables.read(name)
+
+    def holds(self, name: str, profile: Profile) -> bool:
+        """Whether a table is stored under these rules. One that was put there by other means counts as ``MAIN``."""
+        return (read_note(self.spark, self._rules_path(name)) or repr(MAIN)) == repr(profile) and self.tables.has(name)
+
     def catalog(self, namespace: str | None = None) -> CatalogStore:
         """A catalog namespace for the stored tables; by default one named after this workspace."""
         namespace = namespace or f"patronage_{sha256(self.root.encode()).hexdigest()[:16]}"
@@ -74,6 +105,9 @@ class Workspace:
         """The checkpoint folder of a stream."""
         return f"{self.root}/checkpoints/{name}"
 
+    def _rules_path(self, name: str) -> str:
+        return f"{self.folders.root}/_rules/{name}"
+
 
 def _claim(spark: SparkSession, root: str) -> None:
     """Mark the root as a workspace, unless replacing a table there could hit somebody else's files."""
@@ -88,3 +122,6 @@ def _claim(spark: SparkSession, root: str) -> None:
 
 # A folder, a prepared workspace, or None for a new folder under spark.checkpoint.dir.
 Target = Workspace | str | None
+
+# A folder of input tables, or the target of an earlier job.
+Source = Workspace | str

@@ -56,6 +56,7 @@ def stream_cohort_retention(
     """The retention table over history and feed, changed only by customers who gain an active month.
 
     A late line from before a customer's first month moves them to that cohort with all their activity.
+    Every micro-batch replaces the stored table that reports and exports read.
     """
     workspace = Workspace.at(spark, target)
     history = stored_history(
@@ -67,6 +68,10 @@ def stream_cohort_retention(
     def recount(customers: DataFrame, batch: int) -> None:
         changes = cohorts.cell_changes(customers)
         cells.write(cohorts.apply_cell_changes(cells.read_latest(before=batch), changes, profile), batch)
+        workspace.store("cohort_retention", cells.read_latest(), profile)
 
+    if cells.last():
+        # Another job may have replaced the stored table since the last micro-batch.
+        workspace.store("cohort_retention", cells.read_latest(), profile)
     on_changes(growing_sets(activity, "customer_id", "active_month"), workspace, "cohort_retention", recount)
     return cells.read_latest()

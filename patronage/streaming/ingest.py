@@ -35,7 +35,7 @@ def stream_load_workbooks(
 
     def load(workbooks: DataFrame, batch: int) -> None:
         sheets = Sheets(workbooks, sheet)
-        converted = convert_workbooks(sheets.rows())
+        converted = convert_workbooks(sheets.rows()).pinned()
         loaded = lines.write(converted.accepted, batch).groupBy("file_id").agg(F.count("*").alias("lines_loaded"))
         rejected = rejects.write(converted.rejected, batch).groupBy("file_id").agg(F.count("*").alias("lines_rejected"))
         files.write(sheets.files().join(loaded, "file_id", "left").join(rejected, "file_id", "left").fillna(0), batch)

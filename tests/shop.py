@@ -49,6 +49,14 @@ def upload(file_id: int, content: bytes, name: str = "desk.xlsx") -> dict:
     return {"file_id": file_id, "file_name": name, "uploaded_at": datetime(2011, 12, 10), "file_bytes": content}
 
 
+def saved_model(model_id: int, day: int, **changes) -> dict:
+    """A usable cluster model with two equal centres, unless changed."""
+    centres = [dict(zip("rfm", place, strict=True)) for place in ((0.9, 0.5, 0.5), (0.5, 0.0, 0.0), (0.5, 0.0, 0.0))]
+    scaling = {"recency_min": 1.0, "recency_divisor": 370.0, "frequency_min": 1.0, "frequency_divisor": 9.0}
+    scaling |= {"monetary_min": 0.5, "monetary_divisor": 2000.0}
+    return {"model_id": model_id, "saved_at": datetime(2011, 12, day), **scaling, "centres": centres, **changes}
+
+
 def sheet_row(row_no: int, cells: list, book: int = 1, sheet: str = INVOICE_SHEET) -> dict:
     return {"book_id": book, "sheet_name": sheet, "row_no": row_no, **dict(zip(CELLS, cells, strict=True))}
 
@@ -138,7 +146,7 @@ def odd_lines(count: int, start: str, days: int, seed: int) -> list[dict]:
 
 
 def odd_tables() -> dict[str, list[dict]]:
-    """All five input tables, as awkward as their promises allow."""
+    """All input tables, as awkward as their promises allow."""
     pick = random.Random(0)
     history = odd_lines(900, "2010-09-01", 480, seed=0)
     history += [line("undated", None), line("unnumbered", invoice=None), line("alone", country="Åland")]
@@ -169,6 +177,8 @@ def odd_tables() -> dict[str, list[dict]]:
     files = [workbook({sheet: text_rows([HEADER, *content])}) for _, sheet, content in books]
     # A copy, and two files that are damaged on purpose.
     files += [files[1], files[1][:900], b""]
+    faults = [{"centres": each} for each in (None, [], [None], [{"r": 0.0, "f": None, "m": 0.0}])]
+    faults += [{"monetary_divisor": each} for each in (0.0, -1.0, None, float("nan"), float("inf"))]
     accounts = [None, "nobody", *ODD_IDS, *["7"] * 80, *map(str, range(150))]
     return {
         "raw_transactions": history,
@@ -179,6 +189,10 @@ def odd_tables() -> dict[str, list[dict]]:
             for number, row in enumerate([HEADER, *content], 1)
         ],
         "workbook_files": [upload(number, content) for number, content in enumerate(files)],
+        "cluster_models": [
+            *(saved_model(model_id, day) for model_id, day in ((9, 1), (1, 2), (2, 2))),
+            *(saved_model(10 + number, 3, **fault) for number, fault in enumerate(faults)),
+        ],
         "crm_contacts": [
             {
                 "contact_id": number,

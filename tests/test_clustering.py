@@ -41,6 +41,13 @@ def test_extremes_scale_to_exactly_0_and_1_and_undated_customers_play_no_part(sp
     assert rows(features) == [("high", 1.0, 0.0, 1.0), ("low", 1.0, 0.0, 0.0)]
 
 
+@pytest.mark.parametrize("seed", [98, 334, 478, 497])
+def test_tiny_populations_with_poor_local_optima_get_tight_clusters(spark, seed):
+    random = np.random.default_rng(seed)
+    points = random.random((random.integers(6, 25), 3)) ** random.integers(1, 4)
+    assert kmeans.fit(weighted_points(spark, points), [4])[4].inertia <= 1.01 * brute_force.best_inertia(points, 4)
+
+
 def test_clusters_are_converged_and_as_tight_as_ten_plain_runs(spark, source):
     found = to_pandas(clustering.kmeans_clusters(spark, source))
     assert sorted(found["customer_id"]) == sorted(population(source)["customer_id"])
@@ -173,4 +180,5 @@ def test_recent_customers_are_placed_by_the_model_of_the_history(spark, odd_sour
     assert list(found["customer_id"]) == list(expected.index)
     assert found[AXES].to_numpy() == pytest.approx(scaled)
     assert found[CENTRES].to_numpy() == pytest.approx(centres[brute_force.distances(scaled, centres).argmin(axis=1)])
-    assert_same(clustering.place_recent_customers(spark, odd_source, str(tmp_path)), placed)
+    again = clustering.place_recent_customers(spark, odd_source, str(tmp_path))
+    assert_same(again.drop("model_id", "distance"), placed.drop(*CENTRES))

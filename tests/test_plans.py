@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from patronage.operators.conversion import convert_worksheets
-from patronage.plans import distributions, quality, retention, segmentation
+from patronage.plans import distributions, quality, retention, segmentation, stages
 from patronage.schemas import LONG, table
 from patronage.sources.inputs import read_input
 from patronage.sources.workbooks import INVOICE_SHEET
@@ -77,6 +77,19 @@ def test_cells_are_parsed_once_and_only_for_the_wanted_sheet(spark, odd_source):
     assert not re.search("Filter .*RLIKE|Exchange", plan)
 
 
+def test_a_load_scans_its_worksheet_rows_once(spark, odd_source, monkeypatch):
+    cells, scanned = read_input(spark, odd_source, "worksheet_rows"), spark.sparkContext.accumulator(0)
+
+    def watch(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(stages, "read_input", lambda *_: cells.mapInArrow(watch, cells.schema))
+    assert stages.load_worksheet_rows(Workspace(spark), odd_source).count() > 0
+    assert scanned.value == cells.count()
+
+
 def test_new_keys_are_found_without_shuffling_the_stored_ones(spark):
     keys = Workspace(spark).bucketed_keys("seen", table(id=LONG))
     keys.add(spark.range(100), 0)

@@ -1,7 +1,10 @@
+from dataclasses import replace
+
 import pytest
 
 from patronage.plans import common_sql, loading, quality_sql, retention_sql, runs, segmentation_sql, stages
 from patronage.plans.progress import Stage, run_stages
+from patronage.profiles import MAIN
 from patronage.schemas import RAW_LINES, STORED_TABLES
 from patronage.sources.workspace import Workspace
 from tests.shop import deliver
@@ -29,6 +32,7 @@ def test_a_full_run_matches_sql_and_running_its_stages_again_doubles_nothing(spa
     first = contents(workspace)
     counts = dict(rows(workspace.reports.read("stage_counts").select("stage", "row_count")))
     assert (counts["load"], counts["clusters"]) == (len(first["raw_transactions"]), 4)
+    assert counts == {stage.name: stage.count() for stage in runs.stage_list(workspace, odd_source)}
     for stage in ("load", "clean", "score", "cohorts", "export"):
         assert rows(runs.run_stage(spark, odd_source, workspace.root, stage)) == [(stage, counts[stage])]
     assert contents(workspace) == first
@@ -57,17 +61,18 @@ class Steps:
     def __init__(self, spark):
         self.workspace, self.counts = Workspace(spark), dict.fromkeys("abc", 1)
 
-    def attempt(self, resume: bool, failing: str = "") -> str:
+    def attempt(self, resume: bool, failing: str = "", inputs: str = "") -> str:
         ran = []
 
-        def run(name: str) -> None:
+        def run(name: str) -> int:
             ran.append(name)
             if name == failing:
                 raise runs.RunStopped
+            return self.counts[name]
 
         listed = [Stage(name, lambda name=name: run(name), lambda name=name: self.counts[name]) for name in "abc"]
         try:
-            run_stages(self.workspace, listed, resume)
+            run_stages(self.workspace, listed, resume, inputs)
         except runs.RunStopped:
             ran.append("!")
         return "".join(ran)
@@ -79,6 +84,20 @@ def test_a_resumed_run_does_not_trust_stages_that_an_older_run_finished(spark):
     assert attempts == ["abc", "ab!", "bc", ""]
 
 
+def test_resuming_with_another_source_or_other_rules_starts_afresh(spark, monkeypatch):
+    steps, described = Steps(spark), []
+
+    def note_inputs(workspace, listed, resume, inputs):
+        described.append(inputs)
+        raise runs.RunStopped
+
+    monkeypatch.setattr(runs, "run_stages", note_inputs)
+    for source, profile in (("a", MAIN), ("a/", MAIN), ("b", MAIN), ("b", replace(MAIN, country="France"))):
+        with pytest.raises(runs.RunStopped):
+            runs.full_run(spark, source, steps.workspace, profile, resume=True)
+    assert [steps.attempt(True, inputs=inputs) for inputs in described] == ["abc", "", "abc", "abc"]
+
+
 def test_a_damaged_output_is_redone_with_everything_after_it(spark):
     steps = Steps(spark)
     steps.attempt(False)

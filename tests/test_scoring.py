@@ -12,9 +12,9 @@ from patronage.operators.metrics import customer_metrics, customer_totals, metri
 from patronage.operators.ranking import with_rank
 from patronage.operators.scoring import frequency_order, score_customers, segment_customers
 from patronage.plans import segmentation
+from patronage.plans.common import raw_lines
 from patronage.schemas import CUSTOMER_METRICS
 from patronage.session import small_frame
-from patronage.sources.inputs import raw_lines
 from patronage.sources.workspace import Workspace
 from tests.shop import frame, line
 from tests.support import NO_BROADCASTS, assert_same, rows, settings

@@ -1,5 +1,6 @@
 import csv
 import os
+from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -18,16 +19,16 @@ from patronage.plans import (
     segmentation,
     segmentation_sql,
 )
+from patronage.plans.common import raw_lines
 from patronage.plans.progress import run_stages
 from patronage.schemas import INT, MONEY, RETENTION, STORED_TABLES, TEXT, table
 from patronage.scratch import new_run_folder
 from patronage.session import small_frame
 from patronage.sources.batches import BatchTable, KeyedTable
 from patronage.sources.database import DatabaseStore
-from patronage.sources.inputs import raw_lines
 from patronage.sources.stores import confirm_row_count
 from patronage.sources.workspace import Workspace
-from tests.shop import ODD_IDS, deliver, line
+from tests.shop import ODD_IDS, deliver, frame, line
 from tests.support import NO_BROADCASTS, assert_matches_sql, assert_same, rows, run_sql, settings
 
 PAIRS = table(key=TEXT, value=INT)
@@ -174,6 +175,15 @@ def test_a_whole_run_can_keep_its_tables_in_the_database(spark, odd_source):
     assert in_database.tables.read("raw_transactions").rdd.getNumPartitions() > 1
 
 
+def test_one_outlying_date_leaves_the_connections_evenly_loaded(spark):
+    lines = [line(day=datetime(2011, 1, 1) + timedelta(hours=10 * number)) for number in range(800)]
+    database = DatabaseStore(spark)
+    stored = database.replace("raw_transactions", frame(spark, [*lines, line(day="1900-01-01"), line(day=None)]))
+    loads = [count for _, count in rows(stored.groupBy(F.spark_partition_id()).count())]
+    assert len(loads) == 8 and sum(loads) == 802 and max(loads) < 110
+    assert database.has("raw_transactions") and not database.has("never_stored")
+
+
 def test_awkward_text_and_large_amounts_survive_an_export(spark, tmp_path):
     exports, schema = Workspace(spark, str(tmp_path)).exports, table(name=TEXT, amount=MONEY)
     content = [(name, Decimal("123456789012345.60")) for name in sorted([*ODD_IDS, "a\nb", "a\rb", "\ta"])]
@@ -251,3 +261,5 @@ def test_a_keyed_table_follows_a_dictionary_through_retries_and_compaction(spark
             stored.upsert(edits, batch)
         assert_same(stored.read(), small_frame(spark, list(expected.items()), PAIRS))
         assert dict(rows(stored.read(before=batch))) == earlier
+    monkeypatch.setattr(BatchTable, "batches", lambda *_: pytest.fail("every batch folder was listed"))
+    assert dict(rows(stored.read())) == expected
