@@ -26,9 +26,8 @@ _TAG_GROUPS = f"""div, {TEXT}, html, article, main, section, p, h1, h2 h3 h4 h5
     table thead tbody tfoot tr, td th caption, figure figcaption, nav menu, aside dialog, header, footer, form,
     button label""".split(",")
 _TAG_NUMBERS = {tag: number for number, group in enumerate(_TAG_GROUPS) for tag in group.split()}
-# Wording that is typical of a page's notices, and of its imprint.
-_NOTICE = re.compile("cookie|advertis|sponsored|subscribe|sign in|sign up|log in|comments|says:")
-_IMPRINT = re.compile("©|rights reserved")
+# Wording that is typical of a page's notices.
+_NOTICE = re.compile("cookie|rights reserved|advertis|sponsored|subscribe|sign in|sign up|log in|comments|says:")
 _FEATURES, _VALUES_PER_FEATURE = 16, 32
 _PAGES_PER_STEP = 50
 
@@ -140,7 +139,7 @@ def _wording(forest: Forest) -> np.ndarray:
     wording = np.zeros(len(forest.tags), np.int64)
     for leaf, text in forest.texts.items():
         brief = text.lower() if len(text) < 300 else ""
-        kind = 2 if _IMPRINT.search(brief) else bool(_NOTICE.search(brief))
+        kind = 2 if "©" in brief else bool(_NOTICE.search(brief))
         wording[leaf] = 1 + text.rstrip().endswith((".", "!", "?")) + 2 * kind
     return wording
 
