@@ -85,9 +85,10 @@ class RepeatSearch(ABC):
         if not 0 < self.gram <= self.window < _STRETCH:
             raise ValueError(f"A window must be shorter than {_STRETCH} units and hold its gram.")
         common = docs.sparkSession.sparkContext.broadcast(self._common_grams(docs))
-        marks = []
+        # The fixed order lets a repeated task merge the same pieces as the attempt that was lost.
+        ordered, marks = docs.sortWithinPartitions("doc_id"), []
         for turn in range(self.passes):
-            pieces = docs.mapInArrow(partial(self._send, common=common, turn=turn), _ROWS)
+            pieces = ordered.mapInArrow(partial(self._send, common=common, turn=turn), _ROWS)
             for attempt in count():
                 rows = settle(pieces.repartition("key").sortWithinPartitions("key").mapInArrow(self._receive, _ROWS))
                 marks.append(rows.where(F.col("text").isNull()))
@@ -152,9 +153,10 @@ class RepeatSearch(ABC):
             keys = scramble(grams[anchors]).view(np.int64)
             text = np.searchsorted(units.firsts, first + begins, side="right") - 1
             due = np.flatnonzero((first + begins < stops[text]) & (keys % self.passes == turn))
-            text, starts, windows = text[due], first + begins[due], windows[due]
-            packed = cut(texts.data, *units.spans(starts, windows + self.window - 1))
-            yield _rows(keys[due], doc_ids[text], starts - units.firsts[text], windows, (anchors - begins)[due], packed)
+            columns = keys, doc_ids[text], first + begins - units.firsts[text], windows, anchors - begins
+            starts, ends = units.spans(first + begins[due], windows[due] + self.window - 1)
+            for part in portions(ends - starts, self.slab_bytes):
+                yield _rows(*(column[due[part]] for column in columns), cut(texts.data, starts[part], ends[part]))
 
     def _receive(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, split_key in _whole_buckets(slabs(batches, limit=self.slab_bytes), self.slab_bytes):
