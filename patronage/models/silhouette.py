@@ -12,7 +12,6 @@ one estimate can judge several ways of grouping the same customers. The exact fo
 import math
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
