@@ -151,7 +151,8 @@ def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
     partners = F.sequence(F.lit(0), outer + F.when(inside, 0).otherwise(inner) - 1)
     dealt = sized.where(outer > 0).withColumn("block", block).withColumn("partner", F.explode(partners))
     low, high = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    return dealt.select("group", low, high, "label", "text")
+    # Left partitioned by group, as the join leaves them, all tiles of a group would run in one task.
+    return dealt.select("group", low, high, "label", "text").repartition("group", "low", "high")
 
 
 def _links_in_tile(tile: pa.Table, shingle_words: int, percent: int) -> pa.Table:

@@ -7,8 +7,9 @@ import pytest
 
 from patronage.llm.components import connected_components
 from patronage.llm.minhash import CirculantMinHash, shingle_hashes
-from patronage.llm.near_dedup import drop_near_duplicates, near_duplicates
+from patronage.llm.near_dedup import _tiles, drop_near_duplicates, near_duplicates
 from tests.llm.corpus import by_id, edited, frame, ids_of, odd_frame, prose
+from tests.support import NO_BROADCASTS, settings
 
 
 def smallest_reachable(nodes, links) -> dict[int, int]:
@@ -43,6 +44,14 @@ def test_components_equal_those_of_comparing_all_pairs(spark, size, block_weight
     assert by_id(near_duplicates(frame(spark, texts), size, block_weight=block_weight)) == expected
 
 
+def test_the_tiles_of_one_large_group_are_spread_and_pair_no_two_blocks_of_insiders(spark):
+    members = spark.range(2000).selectExpr("0L group", "id doc_id", "if(id < 1999, 0, id) label", "88L size", "'' text")
+    with settings(spark, NO_BROADCASTS):
+        tiles = _tiles(members, block_weight=30_000).selectExpr("low", "spark_partition_id() task").toArrow()
+    assert len(tiles["task"].unique()) > 4
+    assert tiles["low"].unique().to_pylist() == [0] and len(tiles) == 2000 + 40
+
+
 def test_each_coordinate_is_the_minimum_under_one_circular_shift():
     minhash = CirculantMinHash(bands=4, rows=3, space_bits=6)
     scattering, shifted = minhash.permutations()
