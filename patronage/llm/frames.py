@@ -2,6 +2,7 @@
 
 import pickle
 
+import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -74,3 +75,16 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose id is not among the dropped ones. Only the ids are hashed; no text is sorted."""
     ids = dropped.select("doc_id").alias("dropped").hint("shuffle_hash")
     return docs.alias("docs").join(ids, F.col("docs.doc_id") == F.col("dropped.doc_id"), "left_anti")
+
+
+def most_frequent(counted: DataFrame, key: str, limit: int) -> pa.Table:
+    """The ``limit`` rows of a settled frame with the highest ``count``, in order, ties going to the lower key.
+
+    A coarse histogram first tells how high a count must be. Without it, every partition would send that many rows.
+    """
+    grade = F.floor(F.log2("count") * 16)
+    lowest, taken = 0, 0
+    for lowest, rows in sorted(counted.groupBy(grade).agg(F.count("*")).collect(), reverse=True):
+        if (taken := taken + rows) >= limit:
+            break
+    return counted.where(grade >= lowest).orderBy(F.desc("count"), key).limit(limit).toArrow()

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.frames import settle, share, text_or_empty
+from patronage.llm.frames import most_frequent, settle, share, text_or_empty
 from patronage.llm.gru import Network, Shape
 from patronage.llm.optimiser import Adam
 from patronage.llm.texts import cut, lay_out, leading_bytes, scramble, slabs
@@ -77,8 +77,8 @@ def fit_language_model(
     texts, half = docs.select(text_or_empty().alias("text")), shape.symbols // 2
     tallies = texts.mapInArrow(partial(_count_tokens, symbols=half), "token binary, shared long, count long")
     counts = settle(tallies.groupBy("token", "shared").agg(F.sum("count").alias("count")))
-    frequent = counts.where(F.length("token") <= 64).orderBy(F.desc("count"), "token").limit(max(lexicon_size, half))
-    tokens, shared, times = (column.combine_chunks() for column in frequent.toArrow().columns)
+    frequent = most_frequent(counts.where(F.length("token") <= 64), "token", max(lexicon_size, half))
+    tokens, shared, times = (column.combine_chunks() for column in frequent.columns)
     per_symbol = counts.groupBy("shared").agg(F.sum("count"), F.count("*")).toArrow()
     symbol, totals, distinct = (column.to_numpy() for column in per_symbol.columns)
 

@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.frames import settle
+from patronage.llm.frames import most_frequent, settle
 from patronage.llm.texts import Texts, cut, lay_out, owners, portions, ramps, scramble, slabs
 from patronage.operators.joins import stack
 
@@ -126,9 +126,9 @@ class RepeatSearch(ABC):
                         yield pa.record_batch({"gram": units.grams(first, last, self.gram).view(np.int64)})
 
         counted = docs.sample(_SAMPLED_SHARE, seed=0).mapInArrow(grams, "gram long").groupBy("gram").count()
-        most = counted.where(F.col("count") >= _LEAST_SAMPLED_COUNT).orderBy(F.desc("count")).limit(_MOST_COMMON_GRAMS)
+        most = most_frequent(settle(counted.where(F.col("count") >= _LEAST_SAMPLED_COUNT)), "gram", _MOST_COMMON_GRAMS)
         table = np.zeros(1 << _COMMON_BITS, bool)
-        table[most.toArrow()["gram"].to_numpy().view(np.uint64) >> 64 - _COMMON_BITS] = True
+        table[most["gram"].to_numpy().view(np.uint64) >> 64 - _COMMON_BITS] = True
         return table
 
     def _send(self, batches: Iterator[pa.RecordBatch], common: Broadcast, turn: int) -> Iterator[pa.RecordBatch]:
