@@ -2,6 +2,9 @@
 
 The source folder holds ``documents.parquet`` and ``benchmark.parquet``. Each stage works on all that the one before
 it kept, and its result is stored as Parquet before the next one starts.
+
+Every stage reads whole texts, takes a null text as empty, passes extra columns on whatever their names, and turns
+an empty table into an empty one. Where a stage does not say otherwise, repeated rows and rows without an id stay.
 """
 
 import argparse
@@ -30,7 +33,10 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by sharing 80% of their runs of five words, keep the one with the smallest id."""
+    """Of documents linked by sharing 80% of their runs of five words, keep the one with the smallest id.
+
+    A repeated id is kept once, and texts without words are linked to nothing.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
@@ -42,7 +48,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """As many words as are left, shared among the sources by weight: a row per document and ``epoch``, up to three.
 
-    Rows without an id or without words are not taken.
+    Rows without an id or without words are not taken, and a repeated id counts once. Null is a source of its own.
+    The added columns ``epoch``, ``n_words`` and ``truncated`` replace any of those names.
     """
     return mixing.mix_sources(docs, mixing.cycling_weights(docs, SOURCE_WEIGHT_CYCLE))
 
