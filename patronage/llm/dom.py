@@ -31,7 +31,11 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _NAMES = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""\shidden(?![\w-])|aria-hidden\s*=\s*.?true|display\s*:\s*none|visibility\s*:\s*hidden""")
+_HIDDEN = re.compile(
+    r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-]) | class\s*=\s*["'](?:[\w\s-]*\s)?hidden(?![\w-])
+    | aria-hidden\s*=\s*.?true | display\s*:\s*none | visibility\s*:\s*hidden""",
+    re.VERBOSE,
+)
 
 # Words with which class, id and role attributes commonly name a page's article, and the things around it.
 _CONTENT_NAME = re.compile(r"\b(?:article|content|main|post|entry|story|body|text|prose|lead)\b")

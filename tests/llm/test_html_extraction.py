@@ -6,7 +6,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from patronage.llm.dom import Forest
+from patronage.llm.dom import Cue, Forest
 from patronage.llm.html_extraction import extract_main_text, fit_extractor, label_by_markup
 from patronage.llm.tree_model import TreeModel, Trees
 from tests.llm.corpus import by_id, frame, ids_of, odd_frame, prose
@@ -55,6 +55,21 @@ def test_blocks_are_read_from_any_markup(markup, lines):
     assert [list(found.values()) for found in forest.lines(forest.depths >= 0)] == [[], lines]
 
 
+@pytest.mark.parametrize(
+    ("attributes", "cue"),
+    [
+        ('id="x" hidden', Cue.HIDDEN),
+        ('class="wide hidden"', Cue.HIDDEN),
+        ('title="a hidden gem" class="shadow"', Cue.NONE),
+        ('class="content has-sidebar"', Cue.CONTENT),
+        ("id=topAdSlot", Cue.FURNITURE),
+        ('class="comment-body"', Cue.BOTH),
+    ],
+)
+def test_attributes_are_read_by_whole_words(attributes, cue):
+    assert Forest([f"<div {attributes}>"]).cues[1] == cue
+
+
 def test_unseen_pages_give_their_article_however_long(spark, model):
     pages, texts = zip(*map(page, range(500, 600)), page(601, paragraphs=3000), strict=True)
     found = by_id(extract_main_text(frame(spark, ["stale"] * 101, html=list(pages)), model))
