@@ -11,16 +11,20 @@ from patronage.operators.cleaning import clean_lines
 from patronage.operators.metrics import customer_metrics
 from patronage.operators.scoring import score_purchases
 from patronage.profiles import Profile
-from patronage.schemas import CUSTOMER_METRICS
+from patronage.schemas import CUSTOMER_METRICS, RAW_LINES
 from patronage.sources.files import exists
 from patronage.sources.inputs import input_path, read_input
 from patronage.sources.workspace import Source, Workspace
 
 
 def raw_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """The typed, uncleaned invoice lines of the closed period."""
-    workspace = _earlier_target(spark, source)
-    return workspace.stored("raw_transactions") if workspace else read_input(spark, source, "raw_transactions")
+    """The typed, uncleaned invoice lines. A target that only a stream has loaded gives its live table."""
+    if (workspace := _earlier_target(spark, source)) is None:
+        return read_input(spark, source, "raw_transactions")
+    streamed = workspace.batch_table("raw_transactions", RAW_LINES)
+    if not workspace.tables.has("raw_transactions") and streamed.batches():
+        return streamed.read()
+    return workspace.stored("raw_transactions")
 
 
 def purchases(spark: SparkSession, source: Source, profile: Profile) -> DataFrame:

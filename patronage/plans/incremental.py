@@ -135,7 +135,7 @@ def late_line_backfill(
 
     Only the customers with late lines are recounted; one may move to an earlier cohort with all their
     months. A line already merged is not merged again. The repaired cells replace the stored retention
-    table, unless a stream keeps that table current, late lines included.
+    table, unless that holds the cells of the retention stream, which counts late lines too.
 
     Returns every cell with its count in the history and now, its retention now, and the late lines in it.
     """
@@ -153,11 +153,19 @@ def late_line_backfill(
     touched = pin(_months_of_late_customers(lines.read_batches([0]), lines.read_batches(range(1, batch + 1))))
     before = cells.read_batches([0])
     after = cells.write(cohorts.apply_cell_changes(before, cohorts.cell_changes(touched), profile), batch)
-    if not workspace.batch_table("cohort_retention", RETENTION).last():
+    if not _holds_streamed_retention(workspace):
         workspace.store("cohort_retention", after, profile)
     return _backfill_report(before, after, touched)
 
 
+def _holds_streamed_retention(workspace: Workspace) -> bool:
+    streamed = workspace.batch_table("cohort_retention", RETENTION)
+    if not (streamed.last() and workspace.tables.has("cohort_retention")):
+        return False
+    # Either has at most one row per pair of months.
+    return set(streamed.read_latest().collect()) == set(workspace.stored("cohort_retention").collect())
+
+
 def _totals_table(batch: int) -> str:
     """Two tables take turns, so that a refresh never overwrites the totals it starts from."""
     return ("weekly_totals_even", "weekly_totals_odd")[batch % 2]

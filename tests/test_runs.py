@@ -24,8 +24,10 @@ def contents(workspace: Workspace) -> dict:
 
 
 def test_a_full_run_matches_sql_and_running_its_stages_again_doubles_nothing(spark, odd_source, loaded_source):
-    workspace = Workspace(spark)
+    workspace, jobs_so_far = Workspace(spark), spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+    before = jobs_so_far()
     assert_matches_sql(runs.full_run(spark, odd_source, workspace), segmentation_sql.SEGMENT_SUMMARY, loaded_source)
+    assert jobs_so_far() - before < 120
     assert_matches_sql(workspace.tables.read("rfm_scores"), common_sql.CUSTOMER_SCORES, loaded_source)
     assert_matches_sql(workspace.tables.read("cohort_retention"), common_sql.RETENTION_CELLS, loaded_source)
     assert workspace.reports.read("kmeans_sweep").count() == sum(range(2, 9))

@@ -8,6 +8,7 @@ from patronage.schemas import STORED_TABLES
 from patronage.sources.workbooks import INVOICE_SHEET
 from patronage.sources.workspace import Workspace
 from patronage.streaming.customers import stream_cohort_retention
+from patronage.streaming.ingest import stream_load_workbooks
 from tests.shop import HEADER, as_cells, deliver, line, posted, text_rows, upload, workbook
 from tests.support import rows
 
@@ -19,9 +20,10 @@ def uploads(tmp_path_factory) -> str:
     return deliver(tmp_path_factory.mktemp("uploads"), workbook_files=[upload(1, content)])
 
 
-def test_after_a_load_alone_reports_come_from_the_raw_table(spark, uploads, tmp_path):
+@pytest.mark.parametrize("load", [loading.load_workbooks, stream_load_workbooks])
+def test_after_a_load_alone_reports_come_from_the_raw_table(spark, uploads, tmp_path, load):
     target = str(tmp_path)
-    loading.load_workbooks(spark, uploads, target)
+    load(spark, uploads, target)
     assert rows(segmentation.segment_counts(spark, target)) == [("Champions", 1), ("Dormant", 1)]
     cells = stored.stored_report(spark, "cohort_retention", target)
     assert rows(cells) == [("2011-10", 0, 1, 100), ("2011-10", 1, 1, 100)]
@@ -76,6 +78,9 @@ def test_a_repaired_cell_reaches_the_export_and_a_later_backfill_does_not_undo_t
     stream_cohort_retention(spark, source, workspace)
     incremental.late_line_backfill(spark, source, workspace)
     assert exported_cells() == [("2011-09", 0), ("2011-09", 2), ("2011-09", 4)]
+    retention.cohort_retention(spark, source, workspace)
+    incremental.late_line_backfill(spark, source, workspace)
+    assert exported_cells() == [("2011-09", 0), ("2011-09", 2)]
 
 
 def test_a_job_can_store_into_the_target_that_it_reads(spark, uploads, tmp_path):

@@ -9,10 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from patronage.plans import common_sql, loading
+from patronage.profiles import MAIN
 from patronage.sources.inputs import FILES_PER_BATCH_SETTING
 from patronage.sources.workspace import Workspace
 from patronage.streaming import campaigns, clusters, customers, ingest, results_sql
-from patronage.streaming.runtime import INTERVAL_SETTING, STATE_SETTINGS
+from patronage.streaming.common import history_invoices, live_purchases
+from patronage.streaming.runtime import INTERVAL_SETTING, STATE_SETTINGS, on_changes
+from patronage.streaming.state import before_and_after, changing_totals
 from tests import brute_force
 from tests.shop import deliver, line, odd_tables, posted
 from tests.support import assert_matches_sql, assert_same, crash_once, rows, run_sql, settings
@@ -117,6 +120,17 @@ def test_followed_centres_end_as_a_good_clustering_of_the_current_metrics(spark,
     assert drift.max() > 0.05
 
 
+def test_a_micro_batch_gives_the_old_and_new_totals_of_its_own_customers_only(spark, tmp_path):
+    history, sent = [line(str(number)) for number in range(50)], posted(1, "2011-12-12", line("1", "2011-12-12", "7"))
+    source, workspace, batches = deliver(tmp_path, raw_transactions=history), Workspace(spark), []
+    for delivery in ([sent], [sent, posted(2, "2011-12-13", line("1", "2011-12-13", "8", price="1"))]):
+        deliver(source, invoice_feed=delivery)
+        invoices = history_invoices(workspace, source, MAIN).stream_batch(0)
+        totals = changing_totals(live_purchases(spark, source, MAIN), invoices)
+        on_changes(totals, workspace, "totals", lambda changes, _: batches.append(rows(before_and_after(changes))))
+    assert batches[1] == [("1", date(2011, 12, 12), 2, 5, -1), ("1", date(2011, 12, 13), 3, 6, 1)]
+
+
 def test_streamed_workbooks_store_what_a_batch_load_does(spark, odd_source, tmp_path):
     files, workspace, batch = TABLES["workbook_files"], Workspace(spark), Workspace(spark)
     source = deliver(tmp_path, workbook_files=files[3:])
