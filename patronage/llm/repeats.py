@@ -13,7 +13,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
+from itertools import batched, count
 from typing import Protocol
 
 import numpy as np
@@ -31,11 +31,11 @@ from patronage.operators.joins import stack
 # is not 0, they are repeats exactly if the windows that far before them in the same document are.
 _ROWS = "key long, doc_id long, place long, windows long, offset long, text binary"
 
-_STRETCH = 1 << 15
-_PLACE_BITS = 20
+# Minimisers are found in stretches that fit the processor's cache, and in which a position takes 16 bits.
+_STRETCH, _STRETCHES_AT_ONCE = 1 << 15, 16
 # The common grams steer only where windows meet, never which are found, so a sample is enough to know them.
 _SAMPLED_SHARE, _LEAST_SAMPLED_COUNT = 1 / 128, 4
-_MOST_COMMON_GRAMS, _COMMON_BITS = 1 << 18, 22
+_MOST_COMMON_GRAMS = 1 << 18
 
 
 class Units(Protocol):
@@ -127,8 +127,8 @@ class RepeatSearch(ABC):
 
         counted = docs.sample(_SAMPLED_SHARE, seed=0).mapInArrow(grams, "gram long").groupBy("gram").count()
         most = most_frequent(settle(counted.where(F.col("count") >= _LEAST_SAMPLED_COUNT)), "gram", _MOST_COMMON_GRAMS)
-        table = np.zeros(1 << _COMMON_BITS, bool)
-        table[most["gram"].to_numpy().view(np.uint64) >> 64 - _COMMON_BITS] = True
+        table = np.zeros(8 << len(most).bit_length(), bool)
+        table[_slots(most["gram"].to_numpy().view(np.uint64), table)] = True
         return table
 
     def _send(self, batches: Iterator[pa.RecordBatch], common: Broadcast, turn: int) -> Iterator[pa.RecordBatch]:
@@ -143,18 +143,22 @@ class RepeatSearch(ABC):
         breaks = np.zeros(units.lasts[-1] + 1, bool)
         breaks[units.firsts] = breaks[stops] = True
         end = units.lasts[-1] - self.window + 1
-        for first in range(units.firsts[0], end, _STRETCH):
+
+        def runs(first: int) -> tuple[np.ndarray, ...]:
+            """Each run of windows with one minimiser in a stretch: its start and length, that gram and its offset."""
             last = min(first + _STRETCH, end)
             grams = units.grams(first, last + self.window - self.gram, self.gram)
             chosen = _minimisers(grams, common, self.window - self.gram + 1)
             begins = np.flatnonzero(breaks[first:last] | np.append(True, chosen[1:] != chosen[:-1]))
-            windows = np.diff(begins, append=last - first)
-            anchors = (chosen[begins] & (1 << _PLACE_BITS) - 1).view(np.int64)
-            keys = scramble(grams[anchors]).view(np.int64)
-            text = np.searchsorted(units.firsts, first + begins, side="right") - 1
-            due = np.flatnonzero((first + begins < stops[text]) & (keys % self.passes == turn))
-            columns = keys, doc_ids[text], first + begins - units.firsts[text], windows, anchors - begins
-            starts, ends = units.spans(first + begins[due], windows[due] + self.window - 1)
+            anchors = chosen[begins].astype(np.int64) & 0xFFFF
+            return first + begins, np.diff(begins, append=last - first), grams[anchors], anchors - begins
+
+        for stretches in batched(range(units.firsts[0], end, _STRETCH), _STRETCHES_AT_ONCE):
+            begins, windows, grams, offsets = map(np.concatenate, zip(*map(runs, stretches), strict=True))
+            keys, text = scramble(grams).view(np.int64), np.searchsorted(units.firsts, begins, side="right") - 1
+            due = np.flatnonzero((begins < stops[text]) & (keys % self.passes == turn))
+            columns = keys, doc_ids[text], begins - units.firsts[text], windows, offsets
+            starts, ends = units.spans(begins[due], windows[due] + self.window - 1)
             for part in portions(ends - starts, self.slab_bytes):
                 yield _rows(*(column[due[part]] for column in columns), cut(texts.data, starts[part], ends[part]))
 
@@ -213,10 +217,15 @@ class RepeatSearch(ABC):
         return _rows(spread, doc_ids[runs], places[runs], lengths, offsets[runs], no_text), firsts
 
 
+def _slots(grams: np.ndarray, table: np.ndarray) -> np.ndarray:
+    return (grams >> 65 - len(table).bit_length()).view(np.int64)
+
+
 def _minimisers(grams: np.ndarray, common: np.ndarray, width: int) -> np.ndarray:
-    """For each run of ``width`` grams, its first least one, as a number that ends in that gram's position."""
-    order = grams >> _PLACE_BITS + 1 << _PLACE_BITS | np.arange(len(grams), dtype=np.uint64)
-    order[common.take((grams >> 64 - _COMMON_BITS).view(np.int64))] |= np.uint64(1 << 63)
+    """For each run of ``width`` grams, its first least one: a bit for being common, 15 of hash and 16 of position."""
+    order = (grams >> 33).astype(np.uint32) & 0x7FFF0000
+    order |= common.take(_slots(grams, common)).astype(np.uint32) << 31
+    order |= np.arange(len(grams), dtype=np.uint32)
     reach = 1
     while reach < width:
         step = min(reach, width - reach)
