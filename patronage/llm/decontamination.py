@@ -36,6 +36,7 @@ class LeakRule:
     A passage must reach ``least_score`` of the BM25 score that the item has against itself. The overlap of the
     question or the answer is the share of its words in runs of ``run_words`` that the document has too. The parts
     with ``least_overlap`` must have ``least_words`` such words between them, so a stock answer alone is no leak.
+    A shorter item must be there in full, and one shorter than a run is too common a phrase ever to count.
     """
 
     least_score: float = 0.4
@@ -43,6 +44,10 @@ class LeakRule:
     run_words: int = 5
     least_words: int = 10
 
+    def words_needed(self, item_words: int) -> int:
+        """How many words of an item of this length a document must hold."""
+        return min(self.least_words, max(item_words, self.run_words))
+
 
 def as_questions(items: DataFrame) -> DataFrame:
     """``item_id``, ``question`` and ``answer`` for items that are one ``text``, whose last sentence answers."""
@@ -150,7 +155,7 @@ def _leaks(column: pa.Array, items: _Items, index: bm25.Index, rule: LeakRule) -
         covered = [_covered(part, stretches, min(rule.run_words, len(part))) for part in parts]
         overlaps = [count / len(part) if part else None for count, part in zip(covered, parts, strict=True)]
         telling = (count for count, overlap in zip(covered, overlaps) if count and overlap >= rule.least_overlap)
-        if sum(telling) >= rule.least_words:
+        if sum(telling) >= rule.words_needed(sum(map(len, parts))):
             found[row].append((items.ids[item], max(score for _, score in hits), *overlaps))
     return found
 

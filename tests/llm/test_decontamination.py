@@ -53,6 +53,18 @@ def test_leaks_are_verified_by_question_and_answer_whatever_the_sharding(spark):
     assert ids_of(drop_leaks(docs, items, shard_bytes=4000)) == [10, 11, 12]
 
 
+def test_a_short_item_leaks_only_where_it_stands_whole(spark):
+    question, answer = "Which river runs through Velmora?", "The Oss"
+    given = [(1, question, answer), (2, "Is it?", "Yes"), (3, None, None)]
+    items = spark.createDataFrame(given + [(seed, prose(seed, 25), None) for seed in range(10, 40)], ITEMS)
+    inserts = [f"{question} {answer}.", f"Q: {question.upper()} A: {answer}", question, answer, "Is it? Yes."]
+    inserts += ["The Oss, which runs through Velmora, is a river."]
+    docs = frame(spark, [f"{prose(50, 100)} {insert} {prose(51, 100)}" for insert in inserts])
+    found = find_leaks(docs, items).drop("score")
+    assert rows(found) == [(0, "1", 1, 1), (1, "1", 1, 1)]
+    assert ids_of(drop_leaks(docs, items)) == [2, 3, 4, 5]
+
+
 def test_the_last_sentence_of_an_item_is_its_answer(spark):
     items = frame(spark, ["Ka ki. Ku ma?\nMi mu.", "Ka ki.", None]).withColumnRenamed("doc_id", "item_id")
     assert rows(as_questions(items)) == [(0, "Ka ki. Ku ma?\n", "Mi mu."), (1, "Ka ki.", None), (2, None, None)]
