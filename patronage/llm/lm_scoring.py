@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from patronage.llm.frames import most_frequent, settle, share, text_or_empty
 from patronage.llm.gru import Network, Shape
 from patronage.llm.optimiser import Adam
-from patronage.llm.texts import cut, lay_out, leading_bytes, scramble, slabs
+from patronage.llm.texts import cut, lay_out, scramble, slabs
 
 # The eighths of the documents that each phase trains on, and its learning rate.
 _PHASES = (((0,), 0.03), ((1,), 0.02), ((2, 3), 0.01), ((4, 5, 6, 7), 0.004))
@@ -131,7 +131,9 @@ def _tokenise(column: pa.Array, symbols: int) -> tuple[pa.Array, np.ndarray, np.
     starts, ends = (np.insert(places, bounds[1:], texts.starts - 2) for places in (starts, ends))
     per_ending = symbols // (len(_ENDINGS) + 1)
     beginnings = (scramble(np.arange(1 << 16, dtype=np.uint64)) % per_ending).astype(np.int64)
-    beginning = beginnings[leading_bytes(texts.data, starts, 2).view(np.int64)]
+    # A token of one byte must have the same symbol whatever white space follows it.
+    second = np.where(ends - starts > 1, texts.data[starts + 1], ord(" "))
+    beginning = beginnings[second.astype(np.int64) << 8 | texts.data[starts]]
     shared = _ENDING_OF[texts.data[ends - 1]] * per_ending + beginning
     return cut(texts.data, starts, ends), shared, np.diff(bounds) + 1
 

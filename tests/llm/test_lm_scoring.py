@@ -72,3 +72,14 @@ def test_every_odd_row_is_scored_and_an_empty_table_teaches_nothing(spark):
     assert score_documents(empty, blank).count() == 0
     (row,) = score_documents(frame(spark, ["ka"]), blank).collect()
     assert (row["n_tokens"], row["n_known"], row["base_score"]) == (2, 0, 0) and -10 < row["score"] < 0
+
+
+@pytest.mark.parametrize("lexicon_size", [128, 1000])
+def test_a_word_of_one_letter_is_one_token_whatever_white_space_follows_it(spark, lexicon_size):
+    frequent = " ".join(f"w{number}" for number in range(150))
+    docs = frame(spark, [f"{frequent} {frequent} a{space}w0" for space in " \t\n\v\f\r"])
+    model = fit_language_model(docs, gru.Shape(8, 16, 16), lexicon_size=lexicon_size)
+    assert (model.total, model.distinct) == (6 * 303, 152)
+    (row,) = score_documents(frame(spark, ["a"]), model).collect()
+    assert (row["n_tokens"], row["n_known"]) == (2, 2)
+    assert row["base_score"] == pytest.approx(2 * math.log10(6.5 / (6 * 303 + 0.5 * 153)), rel=1e-12)
