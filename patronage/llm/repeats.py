@@ -4,32 +4,51 @@ The minimiser of a window is the gram in it with the least hash, so equal window
 offset. Consecutive windows that share it travel as one packed piece to the bucket of that minimiser. There the
 pieces are sorted, first whole and then window by window, and each repeated window is marked for its document.
 
+Pieces overlap, so together they are several times as long as the texts, and most of them repeat nothing. Each
+therefore first sends only a sketch: hashes of its minimiser and of the half window on either side. A window holds
+one of those sides in full, so only a piece that shares the minimiser and a side with another has to travel.
+
 Three things keep a passage that is in a third of all documents from crowding one task. Equal pieces are merged
 before they travel. Very common grams are chosen last, so that windows around the passage spread by their other
 words. And a bucket that still outgrows a slab is sorted in parts, whose distinct windows meet in a further shuffle.
 """
 
+import math
+import sys
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, count
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
+from pyspark import Accumulator, Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.llm.blocks import by_bin, gathered, packed, unpacked, whole_bins
 from patronage.llm.frames import most_frequent, settle
-from patronage.llm.texts import Texts, cut, lay_out, owners, portions, ramps, scramble, slabs
+from patronage.llm.texts import Texts, cut, lay_out, owners, portions, ramps, run_starts, scramble, slabs, span_hashes
 from patronage.operators.joins import stack
 
-# A row stands for ``windows`` consecutive windows of a document from ``place`` on. A piece has their ``text``, in
+# A record stands for ``windows`` consecutive windows of a document from ``place`` on. A piece has their ``text``, in
 # which the minimiser ``key`` stands at ``offset``. A mark has no text: its windows are repeats, or, if ``offset``
 # is not 0, they are repeats exactly if the windows that far before them in the same document are.
-_ROWS = "key long, doc_id long, place long, windows long, offset long, text binary"
+_FIELDS = "doc_id array<long>, place array<int>, windows array<int>, offset array<int>, text array<binary>"
+_SENT, _JUDGED = f"bin long, key array<long>, {_FIELDS}", f"bin long, {_FIELDS}"
+
+# A sketch has 32 bits for the minimiser, which stands at ``anchor`` in its document, and 16 for each side of it.
+_SKETCHES = "bin long, sketch array<long>, doc_id array<long>, anchor array<int>"
+_ANCHORS = "bin long, doc_id array<long>, anchor array<int>"
+_LEFT_SIDE, _RIGHT_SIDE = 0xFFFF0000, 0xFFFF
+# Replaces the sketch of a piece that is already known to share it.
+_SHARED = 0
+
+# A bin gets the records of about one slab of text. With more than this many slabs of records it is read in parts.
+_MOST_SLABS = 8
 
 # Minimisers are found in stretches that fit the processor's cache, and in which a position takes 16 bits.
 _STRETCH, _STRETCHES_AT_ONCE = 1 << 15, 16
@@ -50,13 +69,27 @@ class Units(Protocol):
     def grams(self, first: int, last: int, size: int) -> np.ndarray:
         """A hash of the ``size`` units from each unit in a range, with the best bits at the top."""
 
+    def glance(self, firsts: np.ndarray, count: int) -> np.ndarray:
+        """A cheap hash of each run of ``count`` units, which need not read them all. The best bits are at the top."""
+
+
+class _Runs(NamedTuple):
+    """Runs of windows with one minimiser: the text of each, its first unit, its length, that gram and its offset."""
+
+    text: np.ndarray
+    begins: np.ndarray
+    windows: np.ndarray
+    keys: np.ndarray
+    offsets: np.ndarray
+
 
 @dataclass(frozen=True)
 class RepeatSearch(ABC):
     """A search for repeated windows of ``window`` units, by minimisers of ``gram`` units.
 
     The buckets are worked through in ``passes``, each of which reads the texts and shuffles its share of the
-    pieces; more passes need less disk. A task sorts about ``slab_bytes`` of pieces at a time.
+    pieces; more passes need less disk. If only some of the pieces have to travel, the passes are fewer in
+    proportion. A task sorts about ``slab_bytes`` of pieces at a time.
     """
 
     window: int
@@ -84,38 +117,45 @@ class RepeatSearch(ABC):
         """The documents (unique ``doc_id``, ``text``) with the ``marks`` that ``covered`` reads."""
         if not 0 < self.gram <= self.window < _STRETCH:
             raise ValueError(f"A window must be shorter than {_STRETCH} units and hold its gram.")
-        common = docs.sparkSession.sparkContext.broadcast(self._common_grams(docs))
+        spark = docs.sparkSession
+        common = spark.sparkContext.broadcast(self._common_grams(docs))
+        text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        bins = max(text_bytes // self.slab_bytes, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+        anchors, share = self._shared_anchors(docs, common, bins)
+        passes = max(math.ceil(self.passes * share), 1)
         # The fixed order lets a repeated task merge the same pieces as the attempt that was lost.
-        ordered, marks = docs.sortWithinPartitions("doc_id"), []
-        for turn in range(self.passes):
-            pieces = ordered.mapInArrow(partial(self._send, common=common, turn=turn), _ROWS)
+        ordered, marks = docs.join(anchors, "doc_id").sortWithinPartitions("doc_id"), []
+        for turn in range(passes):
+            pieces = ordered.mapInArrow(partial(self._send, common=common, turn=turn, passes=passes, bins=bins), _SENT)
             for attempt in count():
-                rows = settle(pieces.repartition("key").sortWithinPartitions("key").mapInArrow(self._receive, _ROWS))
-                marks.append(rows.where(F.col("text").isNull()))
-                pieces = rows.where(F.col("text").isNotNull()).withColumn("key", F.xxhash64("text", F.lit(attempt)))
-                if pieces.count() == 0:
+                judged = settle(by_bin(pieces, partial(self._receive, bins=bins, attempt=attempt), _JUDGED))
+                marks.append(judged.where(F.col("text").isNull()).drop("text"))
+                pending = judged.where(F.col("text").isNotNull())
+                if pending.count() == 0:
                     break
-        listed = stack(marks).repartition("doc_id").groupBy("doc_id")
-        per_document = listed.agg(F.flatten(F.collect_list(F.array("place", "windows", "offset"))).alias("marks"))
-        return docs.join(per_document, "doc_id", "left")
-
-    def covered(self, marks: pa.ListScalar, units: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where the maximal runs of a document's units that lie in a repeated window start and end."""
-        if not marks.is_valid:
-            return np.empty(0, np.int64), np.empty(0, np.int64)
-        places, windows, offsets = marks.values.to_numpy().reshape(-1, 3).T
-        repeated, direct = np.zeros(units, bool), offsets == 0
+                pieces = pending.mapInArrow(partial(self._resend, bins=bins * self.window << attempt), _SENT)
+        return docs.join(self._per_document(stack(marks), "marks"), "doc_id", "left")
+
+    def covered(self, marks: pa.ListArray, units: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The maximal runs of units that lie in a repeated window: the text of each, and its start and end there."""
+        # One unused place after each text keeps its runs apart from those of the next.
+        firsts, counts = units.firsts + np.arange(len(marks)), marks.value_lengths().fill_null(0).to_numpy() // 3
+        places, windows, offsets = marks.flatten().to_numpy().reshape(-1, 3).T
+        places = places + np.repeat(firsts, counts)
+        repeated, direct = np.zeros(units.lasts[-1] + len(marks), bool), offsets == 0
         repeated[ramps(places[direct], windows[direct])] = True
         if not direct.all():
-            twin = np.arange(units, dtype=np.int32)
-            twin[ramps(places[~direct], windows[~direct])] = ramps((places - offsets)[~direct], windows[~direct])
-            while not np.array_equal(twin, further := twin[twin]):
-                twin = further
-            repeated = repeated[twin]
+            twin, echoes = np.arange(len(repeated), dtype=np.int32), ramps(places[~direct], windows[~direct])
+            twin[echoes] = ramps((places - offsets)[~direct], windows[~direct])
+            while not np.array_equal(twin[echoes], further := twin[twin[echoes]]):
+                twin[echoes] = further
+            repeated[echoes] = repeated[further]
         edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
         starts, ends = edges[0::2], edges[1::2] + self.window - 1
         touching = np.flatnonzero(starts[1:] <= ends[:-1])
-        return np.delete(starts, touching + 1), np.delete(ends, touching)
+        starts, ends = np.delete(starts, touching + 1), np.delete(ends, touching)
+        text = np.searchsorted(firsts, starts, side="right") - 1
+        return text, starts - firsts[text], ends - firsts[text]
 
     def _common_grams(self, docs: DataFrame) -> np.ndarray:
         def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,14 +171,29 @@ class RepeatSearch(ABC):
         table[_slots(most["gram"].to_numpy().view(np.uint64), table)] = True
         return table
 
-    def _send(self, batches: Iterator[pa.RecordBatch], common: Broadcast, turn: int) -> Iterator[pa.RecordBatch]:
-        pieces = (piece for slab in slabs(batches) for piece in self._pieces(slab, common.value, turn))
-        for gathered in _gathered(pieces, 4 * self.slab_bytes):
-            yield from self._merge_pieces(gathered)
-
-    def _pieces(self, slab: pa.RecordBatch, common: np.ndarray, turn: int) -> Iterator[pa.RecordBatch]:
-        texts = self.prepare(slab["text"])
-        units, doc_ids = self.units(texts), slab["doc_id"].to_numpy()
+    def _shared_anchors(self, docs: DataFrame, common: Broadcast, bins: int) -> tuple[DataFrame, float]:
+        """Per document, the ``anchors`` of the pieces that have to travel; and roughly their share of all pieces."""
+        seen, shared = (docs.sparkSession.sparkContext.accumulator(0) for _ in range(2))
+        sketch = partial(self._send_sketches, common=common, bins=bins)
+        sketches = docs.sortWithinPartitions("doc_id").mapInArrow(sketch, _SKETCHES)
+        sifted = by_bin(sketches, partial(self._sift, bins=bins, seen=seen, shared=shared), _ANCHORS)
+        anchors = settle(self._per_document(sifted, "anchors"))
+        return anchors, shared.value / max(seen.value, 1)
+
+    def _per_document(self, blocks: DataFrame, name: str) -> DataFrame:
+        """From blocks that are binned by ``doc_id``, the other fields of each document's records, end to end."""
+
+        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for records, _ in whole_bins(batches, self.slab_bytes, sys.maxsize):
+                order = np.argsort(records["doc_id"].to_numpy())
+                doc_ids, *fields = (field.to_numpy()[order] for field in records.columns)
+                starts = run_starts(doc_ids)
+                bounds, values = np.append(starts, len(order)) * len(fields), np.column_stack(fields).ravel()
+                yield pa.record_batch({"doc_id": doc_ids[starts], name: pa.ListArray.from_arrays(bounds, values)})
+
+        return by_bin(blocks, listed, f"doc_id long, {name} array<int>")
+
+    def _runs(self, units: Units, common: np.ndarray) -> Iterator[_Runs]:
         stops = np.maximum(units.lasts - self.window + 1, units.firsts)
         breaks = np.zeros(units.lasts[-1] + 1, bool)
         breaks[units.firsts] = breaks[stops] = True
@@ -155,21 +210,102 @@ class RepeatSearch(ABC):
 
         for stretches in batched(range(units.firsts[0], end, _STRETCH), _STRETCHES_AT_ONCE):
             begins, windows, grams, offsets = map(np.concatenate, zip(*map(runs, stretches), strict=True))
-            keys, text = scramble(grams).view(np.int64), np.searchsorted(units.firsts, begins, side="right") - 1
-            due = np.flatnonzero((begins < stops[text]) & (keys % self.passes == turn))
+            text = owners(np.diff(np.searchsorted(begins, units.firsts), append=len(begins)))
+            inside = begins < stops[text]
+            yield _Runs(*(each[inside] for each in (text, begins, windows, scramble(grams).view(np.int64), offsets)))
+
+    def _sketches(self, slab: pa.RecordBatch, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+        units, doc_ids = self.units(lay_out(slab["text"])), slab["doc_id"].to_numpy()
+        half = (self.window - self.gram + 1) // 2
+
+        def side(firsts: np.ndarray) -> np.ndarray:
+            """A side includes the nearest unit of the minimiser, so it is never empty."""
+            return (units.glance(firsts, half + 1) >> 48).view(np.int64)
+
+        for text, begins, windows, keys, offsets in self._runs(units, common):
+            # A side that reaches beyond its piece is in none of the windows, so any part of the piece may stand in.
+            anchors, last = begins + offsets, begins + windows + self.window - 2
+            left, right = np.maximum(anchors - half, begins), np.minimum(anchors + self.gram - 1, last - half)
+            sketches, places = keys << 32 | side(left) << 16 | side(right), anchors - units.firsts[text]
+            yield pa.record_batch({"sketch": sketches, "doc_id": doc_ids[text], "anchor": places.astype(np.int32)})
+
+    def _send_sketches(
+        self, batches: Iterator[pa.RecordBatch], common: Broadcast, bins: int
+    ) -> Iterator[pa.RecordBatch]:
+        """Of equal sketches, two go to their minimiser's bin. The others spread by their documents."""
+        made = (records for slab in slabs(batches) for records in self._sketches(slab, common.value))
+        for records in gathered(made, 4 * self.slab_bytes):
+            sketches = records["sketch"].to_numpy().copy()
+            order, ordered, keys = np.argsort(sketches), np.sort(sketches), sketches >> 32
+            surplus = order[2:][ordered[2:] == ordered[:-2]]
+            sketches[surplus], keys[surplus] = _SHARED, records["doc_id"].to_numpy()[surplus]
+            yield packed(records.set_column(0, "sketch", pa.array(sketches)), keys, bins)
+
+    def _sift(
+        self, batches: Iterator[pa.RecordBatch], bins: int, seen: Accumulator, shared: Accumulator
+    ) -> Iterator[pa.RecordBatch]:
+        """The anchors of the sketches that share a side. Of a bin that is read in parts, none can be ruled out."""
+
+        def sifted() -> Iterator[pa.RecordBatch]:
+            for records, whole in whole_bins(batches, self.slab_bytes, _MOST_SLABS * self.slab_bytes):
+                kept = records.filter(_shares_a_side(records["sketch"].to_numpy())) if whole else records
+                seen.add(len(records))
+                shared.add(len(kept))
+                yield kept.drop_columns("sketch")
+
+        for records in gathered(sifted(), 4 * self.slab_bytes):
+            yield packed(records, records["doc_id"].to_numpy(), bins)
+
+    def _send(
+        self, batches: Iterator[pa.RecordBatch], common: Broadcast, turn: int, passes: int, bins: int
+    ) -> Iterator[pa.RecordBatch]:
+        made = (pieces for slab in slabs(batches) for pieces in self._pieces(slab, common.value, turn, passes))
+        for pieces in gathered(made, 4 * self.slab_bytes):
+            records = pa.concat_batches(self._merge_pieces(pieces))
+            yield packed(records, records["key"].to_numpy(), bins)
+
+    def _resend(self, batches: Iterator[pa.RecordBatch], bins: int) -> Iterator[pa.RecordBatch]:
+        """Send the windows of split buckets to the buckets of their whole texts."""
+        for windows in slabs(map(unpacked, batches), limit=self.slab_bytes):
+            keys = span_hashes(*lay_out(windows["text"])).view(np.int64)
+            yield packed(windows.add_column(0, "key", pa.array(keys)), keys, bins)
+
+    def _pieces(self, slab: pa.RecordBatch, common: np.ndarray, turn: int, passes: int) -> Iterator[pa.RecordBatch]:
+        texts, anchors = self.prepare(slab["text"]), slab["anchors"]
+        units, doc_ids = self.units(texts), slab["doc_id"].to_numpy()
+        shared = np.zeros(units.lasts[-1], bool)
+        shared[np.repeat(units.firsts, anchors.value_lengths().to_numpy()) + anchors.flatten().to_numpy()] = True
+        for runs in self._runs(units, common):
+            due = np.flatnonzero(shared[runs.begins + runs.offsets] & (runs.keys % passes == turn))
+            text, begins, windows, keys, offsets = (each[due] for each in runs)
             columns = keys, doc_ids[text], begins - units.firsts[text], windows, offsets
-            starts, ends = units.spans(begins[due], windows[due] + self.window - 1)
+            starts, ends = units.spans(begins, windows + self.window - 1)
             for part in portions(ends - starts, self.slab_bytes):
-                yield _rows(*(column[due[part]] for column in columns), cut(texts.data, starts[part], ends[part]))
-
-    def _receive(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, split_key in _whole_buckets(slabs(batches, limit=self.slab_bytes), self.slab_bytes):
-            yield _rows(*rows.filter(rows["text"].is_null()).columns)
-            marks, pieces = self._merge_pieces(rows.filter(rows["text"].is_valid()))
+                yield _records(*(column[part] for column in columns), cut(texts.data, starts[part], ends[part]))
+
+    def _receive(self, batches: Iterator[pa.RecordBatch], bins: int, attempt: int) -> Iterator[pa.RecordBatch]:
+        """Blocks of marks, whose ``text`` is null, and blocks of windows that have yet to meet their equals."""
+        # Each attempt reads larger parts, so that even windows that each fill one meet in the end.
+        limit = self.slab_bytes << attempt
+        parts = whole_bins(batches, limit, _MOST_SLABS * limit)
+        judged = (records for part, whole in parts for records in self._judge(part, whole, limit))
+        for records in gathered(judged, 4 * self.slab_bytes):
+            records, is_mark = records.drop_columns("key"), records["text"].is_null()
+            marks, pending = records.drop_columns("text").filter(is_mark), records.drop_null()
+            blocks = packed(marks, marks["doc_id"].to_numpy(), bins)
+            yield blocks.append_column("text", pa.nulls(len(blocks), pa.list_(pa.binary())))
+            yield packed(pending, pending["doc_id"].to_numpy(), bins)
+
+    def _judge(self, part: pa.RecordBatch, whole: bool, limit: int) -> Iterator[pa.RecordBatch]:
+        yield part.filter(part["text"].is_null())
+        part = part.drop_null()
+        ordered = part.take(np.argsort(part["key"].to_numpy()))
+        for records, split_key in _whole_buckets(slabs([ordered], limit=limit), limit):
+            marks, pieces = self._merge_pieces(records)
             yield marks
-            buckets, keys = _buckets(pieces), pieces["key"].to_numpy()
-            rivals = pieces.filter((np.bincount(buckets)[buckets] > 1) | np.isin(keys, split_key))
-            yield from self._merge_windows(rivals, split_key)
+            buckets, split = _buckets(pieces), np.isin(pieces["key"].to_numpy(), split_key) | (not whole)
+            rivals = (np.bincount(buckets)[buckets] > 1) | split
+            yield from self._merge_windows(pieces.filter(rivals), split[rivals])
 
     def _merge_pieces(self, pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
         """The marks that equal pieces give each other, and the first piece of each text."""
@@ -181,7 +317,7 @@ class RepeatSearch(ABC):
         alone[np.flatnonzero(~alone)[firsts]] = True
         return marks, pieces.filter(alone)
 
-    def _merge_windows(self, pieces: pa.RecordBatch, split_key: list[int]) -> Iterator[pa.RecordBatch]:
+    def _merge_windows(self, pieces: pa.RecordBatch, split: np.ndarray) -> Iterator[pa.RecordBatch]:
         """The marks that equal windows give each other; from a split bucket also the first window of each text."""
         texts, counts = lay_out(pieces["text"]), pieces["windows"].to_numpy()
         units, piece, step = self.units(texts), owners(counts), ramps(0, counts)
@@ -190,10 +326,10 @@ class RepeatSearch(ABC):
         doc_ids, places = pieces["doc_id"].to_numpy()[piece], pieces["place"].to_numpy()[piece] + step
         marks, firsts = self._mark(self.ranks(texts.data, starts, ends, buckets), doc_ids, places, np.ones_like(step))
         yield marks
-        pending = np.flatnonzero(firsts & np.isin(pieces["key"].to_numpy(), split_key)[piece])
+        pending = np.flatnonzero(firsts & split[piece])
         for part in portions(ends[pending] - starts[pending], self.slab_bytes):
             at, zeros = pending[part], np.zeros_like(pending[part])
-            yield _rows(zeros, doc_ids[at], places[at], zeros + 1, zeros, cut(texts.data, starts[at], ends[at]))
+            yield _records(zeros, doc_ids[at], places[at], zeros + 1, zeros, cut(texts.data, starts[at], ends[at]))
 
     def _mark(
         self, ranks: np.ndarray, doc_ids: np.ndarray, places: np.ndarray, windows: np.ndarray
@@ -202,7 +338,7 @@ class RepeatSearch(ABC):
         first_doc, first_place = np.full((2, len(ranks)), np.iinfo(np.int64).max)
         np.minimum.at(first_doc, ranks, doc_ids)
         in_first_document = doc_ids == first_doc[ranks]
-        np.minimum.at(first_place, ranks[in_first_document], places[in_first_document])
+        np.minimum.at(first_place, ranks[in_first_document], places[in_first_document].astype(np.int64))
         offsets = places - first_place[ranks]
         firsts = in_first_document & (offsets == 0)
         repeats = self.is_repeat(np.bincount(ranks)[ranks], in_first_document)
@@ -212,9 +348,16 @@ class RepeatSearch(ABC):
         doc_ids, places, windows, offsets = doc_ids[marked], places[marked], windows[marked], offsets[marked]
         continues = (np.diff(doc_ids) == 0) & (np.diff(places) == windows[:-1]) & (np.diff(offsets) == 0)
         runs = np.flatnonzero(np.append(True, ~continues)[: len(marked)])
-        spread = scramble(scramble(doc_ids[runs].view(np.uint64)) + places[runs].view(np.uint64)).view(np.int64)
+        spread = scramble(scramble(doc_ids[runs].view(np.uint64)) + places[runs].astype(np.uint64)).view(np.int64)
         lengths, no_text = np.add.reduceat(windows, runs), pa.nulls(len(runs), pa.binary())
-        return _rows(spread, doc_ids[runs], places[runs], lengths, offsets[runs], no_text), firsts
+        return _records(spread, doc_ids[runs], places[runs], lengths, offsets[runs], no_text), firsts
+
+
+def remainders(texts: Texts, text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """What is left of each text without some spans of the buffer, which are in order and each in a ``text``."""
+    gaps = cut(texts.data, np.sort(np.append(texts.starts, ends)), np.sort(np.append(starts, texts.ends)))
+    numbers = np.arange(len(texts.starts) + 1)
+    return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(text, numbers) + numbers, gaps), b"")
 
 
 def _slots(grams: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -234,30 +377,38 @@ def _minimisers(grams: np.ndarray, common: np.ndarray, width: int) -> np.ndarray
     return order
 
 
-def _rows(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    return pa.record_batch(list(columns), names=["key", "doc_id", "place", "windows", "offset", "text"])
+def _shares_a_side(sketches: np.ndarray) -> np.ndarray:
+    """Which sketches agree with another in the minimiser and in at least one of its sides."""
+    shared, rivals = sketches == _SHARED, _repeated(sketches >> 32)
+    for ignored in (_LEFT_SIDE, _RIGHT_SIDE):
+        shared[rivals[_repeated(sketches[rivals] | ignored)]] = True
+    return shared
 
 
-def _buckets(pieces: pa.RecordBatch) -> np.ndarray:
-    return pieces["key"].dictionary_encode().indices.to_numpy().astype(np.int64)
+def _repeated(values: np.ndarray) -> np.ndarray:
+    """The places of the values that occur more than once."""
+    order = np.argsort(values)
+    ordered, repeated = values[order], np.zeros(len(values), bool)
+    repeated[1:] = same = ordered[1:] == ordered[:-1]
+    repeated[:-1] |= same
+    return order[repeated]
 
 
-def _gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= limit:
-            yield pa.concat_batches(held)
-            held, size = [], 0
-    if held:
-        yield pa.concat_batches(held)
+def _records(
+    keys: np.ndarray, doc_ids: np.ndarray, places: np.ndarray, windows: np.ndarray, offsets: np.ndarray, texts: pa.Array
+) -> pa.RecordBatch:
+    columns = [keys, doc_ids, *(each.astype(np.int32) for each in (places, windows, offsets)), texts]
+    return pa.record_batch(columns, names=["key", "doc_id", "place", "windows", "offset", "text"])
+
+
+def _buckets(pieces: pa.RecordBatch) -> np.ndarray:
+    return pieces["key"].dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
 def _whole_buckets(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
     """Rows in key order as slabs that end where a key does, each with the key, if any, that had to be split."""
     held, split_key = [], []
-    for batch in _gathered(batches, limit):
+    for batch in gathered(batches, limit):
         rows = pa.concat_batches([*held, batch])
         keys = rows["key"].to_numpy()
         whole = np.searchsorted(keys, keys[-1])

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.frames import identified
-from patronage.llm.repeats import RepeatSearch
-from patronage.llm.texts import Texts, cut, gram_hashes, lay_out, slabs, span_hashes
+from patronage.llm.repeats import RepeatSearch, remainders
+from patronage.llm.texts import GOLDEN_RATIO, Texts, cut, gram_hashes, lay_out, leading_bytes, slabs, span_hashes
 
 
 class _Words:
@@ -32,6 +32,13 @@ class _Words:
         needed = slice(first, last + size - 1)
         return gram_hashes(span_hashes(self.data, self.starts[needed], self.ends[needed]), size)[: last - first]
 
+    def glance(self, firsts: np.ndarray, count: int) -> np.ndarray:
+        hashes = np.zeros(len(firsts), np.uint64)
+        for skipped in np.linspace(0, count - 1, 4, dtype=int):
+            starts, ends = self.spans(firsts + skipped, 1)
+            hashes = (hashes + leading_bytes(self.data, starts, ends - starts)) * GOLDEN_RATIO
+        return hashes
+
 
 @dataclass(frozen=True)
 class WordWindows(RepeatSearch):
@@ -72,12 +79,9 @@ def _remove(batches: Iterator[pa.RecordBatch], search: WordWindows) -> Iterator[
     for slab in slabs(batches):
         texts = lay_out(slab["text"])
         words = _Words(texts)
-        removed, left = [], []
-        for marks, first, last, start, end in zip(slab["marks"], words.firsts, words.lasts, texts.starts, texts.ends):
-            run_starts, run_ends = search.covered(marks, last - first)
-            places = np.append(words.starts[first:last], end)
-            gaps = zip([start, *places[run_ends]], [*places[run_starts], end], strict=True)
-            left.append(b"".join(texts.data[begin:stop] for begin, stop in gaps))
-            removed.append((run_ends - run_starts).sum())
+        text, firsts, lasts = search.covered(slab["marks"], words)
+        places, shift = np.append(words.starts, len(texts.data)), words.firsts[text]
+        left = remainders(texts, text, places[firsts + shift], np.minimum(places[lasts + shift], texts.ends[text]))
+        removed = np.bincount(text, lasts - firsts, len(slab)).astype(np.int64)
         counts = {"n_words": words.lasts - words.firsts, "n_removed": removed}
         yield pa.record_batch({"doc_id": slab["doc_id"], **counts, "text": left})

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 
 from patronage.llm.deep_shallow import suffix_ranks
 from patronage.llm.frames import identified
-from patronage.llm.repeats import RepeatSearch
-from patronage.llm.texts import GOLDEN_RATIO, Texts, slabs, wide_view
+from patronage.llm.repeats import RepeatSearch, remainders
+from patronage.llm.texts import GOLDEN_RATIO, Texts, lay_out, leading_bytes, slabs, wide_view
 
 
 class _Bytes:
@@ -33,6 +33,10 @@ class _Bytes:
             hashes *= GOLDEN_RATIO
         return hashes
 
+    def glance(self, firsts: np.ndarray, count: int) -> np.ndarray:
+        head, tail = (leading_bytes(self.data, firsts + skipped, count) for skipped in (0, max(count - 8, 0)))
+        return (head * GOLDEN_RATIO + tail) * GOLDEN_RATIO
+
 
 @dataclass(frozen=True)
 class ByteWindows(RepeatSearch):
@@ -67,16 +71,14 @@ def remove_seen_bytes(docs: DataFrame, search: ByteWindows = ByteWindows()) -> D
 
 def _remove(batches: Iterator[pa.RecordBatch], search: ByteWindows) -> Iterator[pa.RecordBatch]:
     for slab in slabs(batches):
-        texts, spans, kept = slab["text"].cast(pa.binary()).to_pylist(), [], []
-        for text, marks in zip(texts, slab["marks"], strict=True):
-            starts, ends = (places.tolist() for places in search.covered(marks, len(text)))
-            spans.append(list(zip(starts, ends, strict=True)))
-            kept.append(b"".join(text[begin:stop] for begin, stop in zip([0, *ends], [*starts, None], strict=True)))
+        texts = lay_out(slab["text"])
+        text, starts, ends = search.covered(slab["marks"], _Bytes(texts))
+        spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
         yield pa.record_batch(
             {
                 "doc_id": slab["doc_id"],
-                "n_bytes": [len(text) for text in texts],
-                "spans": pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))),
-                "kept": kept,
+                "n_bytes": texts.ends - texts.starts,
+                "spans": pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(slab) + 1)), spans),
+                "kept": remainders(texts, text, texts.starts[text] + starts, texts.starts[text] + ends),
             }
         )
