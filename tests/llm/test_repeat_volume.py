@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.llm.substring_dedup import WordWindows, remove_repeated_passages
+from patronage.llm.suffix_dedup import remove_seen_bytes
 from tests.llm.corpus import by_id, edited, frame, prose
 
 
@@ -38,3 +39,10 @@ def test_a_repeat_of_just_one_window_is_found_wherever_its_minimiser_stands(spar
     texts += [edited(window, at, 1) for at, window in enumerate(windows)]
     found = by_id(remove_repeated_passages(frame(spark, texts), WordWindows(slab_bytes=20_000)))
     assert [found[doc_id]["n_removed"] for doc_id in range(600)] == [35] * 400 + [0] * 200
+
+
+def test_byte_windows_travel_in_few_rows_even_if_all_are_repeats(spark, dealt):
+    texts = [prose(seed, 4000) for seed in range(20)] * 2
+    found = by_id(remove_seen_bytes(frame(spark, texts)))
+    assert [found[doc_id]["kept"].decode() for doc_id in range(40)] == texts[:20] + [""] * 20
+    assert dealt["rows"] < sum(map(len, texts)) / 200
