@@ -1,9 +1,11 @@
 """Products that are bought together, and the best of them to offer to a customer."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.joins import lookup, stack
+from patronage.operators.pairs import pair_counts
+from patronage.operators.ranking import with_rank
 from patronage.scratch import pin
 
 # Most customers lack one of the first few partners of a product. For the others the search widens by this factor.
@@ -13,19 +15,13 @@ OFFER = ("bought_code", "offer_code", "baskets", "confidence")
 
 
 def bundles(items: DataFrame) -> DataFrame:
-    """Per ``bought_code`` and other ``offer_code``: the ``baskets`` with both, and their share of the first's.
+    """Per product ``number``: its ``partners``, best first, the ``counts`` of baskets with both, and its ``total``.
 
-    ``items`` has one row per customer, invoice and product. A basket is at most the whole catalogue, and pairs
-    are counted as they arise, so only their totals are ever shuffled.
+    ``items`` has a customer, an invoice and a product's number in each row. A basket is at most the whole
+    catalogue, and pairs are counted as they arise, so only their totals are ever shuffled.
     """
     baskets = items.where(F.col("invoice_no").isNotNull()).groupBy("customer_id", "invoice_no")
-    listed = baskets.agg(F.collect_list("stock_code").alias("codes"))
-    bought = listed.select("codes", F.explode("codes").alias("bought_code"))
-    counted = bought.select("bought_code", F.explode("codes").alias("offer_code")).groupBy(*OFFER[:2]).count()
-    # A product shares the most baskets with itself.
-    confidence = F.col("count") / F.max("count").over(Window.partitionBy("bought_code"))
-    measured = counted.select(*OFFER[:2], F.col("count").alias("baskets"), confidence.alias("confidence"))
-    return measured.where(F.col("bought_code") != F.col("offer_code"))
+    return pair_counts(baskets.agg(F.sort_array(F.collect_set("number")).alias("numbers")))
 
 
 def best_offers(lines: DataFrame, customers: DataFrame) -> DataFrame:
@@ -33,27 +29,69 @@ def best_offers(lines: DataFrame, customers: DataFrame) -> DataFrame:
 
     Ties go to more baskets, then to the lower offer code, then to the lower bought code.
     """
-    items = pin(lines.select("customer_id", "invoice_no", "stock_code").dropna(subset="stock_code").distinct())
-    owned = pin(items.drop("invoice_no").distinct().join(customers, "customer_id", "left_semi"))
-    place = F.row_number().over(Window.partitionBy("bought_code").orderBy(F.desc("baskets"), "offer_code"))
-    ranked = pin(bundles(items).withColumn("place", place))
+    coded = lines.select("customer_id", "invoice_no", "stock_code").dropna(subset="stock_code")
+    # Products are numbered in the order of their codes, so the numbers break ties as the codes would.
+    catalogue = with_rank(pin(coded.select("stock_code").distinct()), ["stock_code"])
+    catalogue = catalogue.select("stock_code", F.col("rank").cast("int").alias("number"))
+    items = lookup(coded, catalogue, ["stock_code"])
+    ranked = pin(bundles(items))
+    bought = items.select("customer_id", "number").join(customers, "customer_id", "left_semi").distinct()
 
-    searching, tried, depth, found = owned.toDF("customer_id", "bought_code"), 0, FIRST_OFFERS, []
-    while not (found and searching.isEmpty()):
-        found.append(pin(_first_unowned(searching, ranked.where(F.col("place").between(tried + 1, depth)), owned)))
-        searching, tried, depth = found[-1].where(F.col("offer").isNull()).drop("offer"), depth, depth * WIDENING
+    first = pin(_first_offers(bought, ranked))
+    undecided = first.where(F.size("open") > 0)
+    searching, owned = (undecided.select("customer_id", F.explode(name).alias("number")) for name in ("open", "owned"))
+    found, tried = [first.select("customer_id", "offer")], FIRST_OFFERS
+    while not searching.isEmpty():
+        partners = _partners(ranked.join(searching.select("number").distinct(), "number"), tried, tried * WIDENING)
+        found.append(pin(_first_unowned(searching, partners, owned)))
+        searching, tried = found[-1].where(F.col("offer").isNull()).drop("offer"), tried * WIDENING
 
-    offers = stack(found).where(F.col("offer").isNotNull()).select("customer_id", "bought_code", "offer.*")
-    merit = F.struct(-F.col("confidence"), -F.col("baskets"), "offer_code", "bought_code")
-    best = offers.groupBy("customer_id").agg(F.min_by(F.struct(*OFFER), merit).alias("best"))
-    return customers.select("customer_id").join(best, "customer_id", "left").select("customer_id", "best.*")
+    best = stack(found).where(F.col("offer").isNotNull()).groupBy("customer_id").agg(F.min("offer").alias("offer"))
+    named = best.select("customer_id", "offer.*")
+    for number, code in (("bought", "bought_code"), ("partner", "offer_code")):
+        named = lookup(named, catalogue.toDF(code, number), [number])
+    named = named.withColumns({"baskets": -F.col("minus_baskets"), "confidence": -F.col("minus_confidence")})
+    return customers.select("customer_id").join(named, "customer_id", "left").select("customer_id", *OFFER)
 
 
-def _first_unowned(searching: DataFrame, ranked: DataFrame, owned: DataFrame) -> DataFrame:
+def _partners(ranked: DataFrame, tried: int, depth: int) -> DataFrame:
+    """Per product, its ``offers`` after the first ``tried`` and up to ``depth``, in a form that sorts best first."""
+    partners, counts = (F.slice(name, tried + 1, depth - tried) for name in ("partners", "counts"))
+    offers = F.zip_with(
+        partners,
+        counts,
+        lambda partner, baskets: F.struct(
+            (-baskets / F.col("total")).alias("minus_confidence"),
+            (-baskets).alias("minus_baskets"),
+            partner.alias("partner"),
+            F.col("number").alias("bought"),
+            (partner == F.get("partners", depth - 1)).alias("is_deepest"),
+        ),
+    )
+    return ranked.where(F.size("partners") > tried).select("number", offers.alias("offers"))
+
+
+def _first_offers(bought: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Per customer, the best ``offer`` among the first partners of their products, or null.
+
+    A product stays ``open`` only if all its first partners rank above that offer, as no other can yield a better
+    one. A customer with open products also gets the list of those ``owned``.
+    """
+    tries = lookup(bought, _partners(ranked, 0, FIRST_OFFERS), ["number"]).groupBy("customer_id")
+    listed = tries.agg(
+        F.collect_list("number").alias("owned"), F.sort_array(F.flatten(F.collect_list("offers"))).alias("offers")
+    )
+    lacking = F.get(F.array_except("offers.partner", "owned"), 0)
+    passed = F.coalesce(F.array_position("offers.partner", lacking).cast("int") - 1, F.size("offers"))
+    still_open = F.filter(F.slice("offers", 1, F.col("passed")), lambda offer: offer["is_deepest"])["bought"]
+    judged = listed.withColumn("passed", passed).withColumns({"offer": F.get("offers", "passed"), "open": still_open})
+    return judged.select("customer_id", "offer", "open", F.when(F.size("open") > 0, F.col("owned")).alias("owned"))
+
+
+def _first_unowned(searching: DataFrame, partners: DataFrame, owned: DataFrame) -> DataFrame:
     """Per customer and bought product that has any of these partners: the first that they lack, or null."""
-    partner = F.struct("place", *OFFER[1:])
-    partners = ranked.groupBy("bought_code").agg(F.collect_list(partner).alias("partners"))
-    tries = lookup(searching, partners, ["bought_code"]).select("customer_id", "bought_code", F.inline("partners"))
-    has = owned.toDF("customer_id", "offer_code").withColumn("owned", F.lit(True))
-    judged = tries.join(has, ["customer_id", "offer_code"], "left").groupBy("customer_id", "bought_code")
-    return judged.agg(F.min(F.when(F.col("owned").isNull(), partner)).alias("offer"))
+    tries = lookup(searching, partners, ["number"]).select("customer_id", "number", F.explode("offers").alias("offer"))
+    has = owned.toDF("customer_id", "partner").withColumn("owned", F.lit(True))
+    judged = tries.withColumn("partner", F.col("offer.partner")).join(has, ["customer_id", "partner"], "left")
+    unowned = F.when(F.col("owned").isNull(), F.col("offer"))
+    return judged.groupBy("customer_id", "number").agg(F.min(unowned).alias("offer"))

@@ -1,3 +1,5 @@
+from unittest.mock import patch
+
 from patronage.operators.bundles import best_offers
 from patronage.plans.publishing import upsell_bundles
 from patronage.plans.publishing_sql import BEST_BUNDLES
@@ -39,3 +41,10 @@ def test_the_exported_offers_match_sql_on_odd_baskets(spark, tmp_path):
         offers = upsell_bundles(spark, source, workspace)
     assert_matches_sql(offers, BEST_BUNDLES, source)
     assert_same(workspace.exports.read("upsell_offers", offers.schema), offers)
+
+
+def test_the_search_widens_only_if_a_later_partner_could_be_the_better_offer(spark):
+    lines = bought(spark, ("x", "1", "AB"), ("x", "2", "PQRS"), ("x", "3", "P"), ("x", "4", "Q"), ("x", "5", "R"))
+    lines = lines.union(bought(spark, ("y", None, "APQR")))
+    with patch("patronage.operators.bundles._first_unowned", side_effect=AssertionError("searched on")):
+        assert rows(best_offers(lines, lines.where("customer_id = 'y'").limit(1))) == [("y", "A", "B", 1, 1.0)]
