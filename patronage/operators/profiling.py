@@ -14,6 +14,9 @@ from patronage.schemas import MONEY
 
 VIOLATIONS = ("null_customers", "bad_quantity", "bad_price")
 
+# About how many lines one task compares when it looks for repeats.
+LINES_PER_TASK = 400_000
+
 
 def raw_overview(raw: DataFrame, profile: Profile = MAIN) -> DataFrame:
     """One row: the table's shape, time span, countries, customers and cancelled lines."""
@@ -109,11 +112,17 @@ def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(counted)
 
 
-def repeated_lines(lines: DataFrame) -> DataFrame:
-    """The purchase lines that occur more than once, and the revenue that their repeats add."""
+def repeated_lines(lines: DataFrame, lines_per_task: int = LINES_PER_TASK) -> DataFrame:
+    """The purchase lines that occur more than once, and the revenue that their repeats add.
+
+    Nearly all lines differ, so counting before the shuffle would hold a whole input split in memory and save
+    nothing. The lines are dealt out first, over a number of tasks that grows with them.
+    """
     copies = F.col("copies")
+    tasks = max(lines.count() // lines_per_task + 1, lines.sparkSession.sparkContext.defaultParallelism)
     return (
-        lines.groupBy(*lines.columns)
+        lines.repartition(tasks, *lines.columns)
+        .groupBy(*lines.columns)
         .agg(F.count("*").alias("copies"))
         .where(copies > 1)
         .withColumn("extra_revenue", (F.col("line_revenue") * (copies - 1)).cast(MONEY))
