@@ -3,19 +3,20 @@
 Spark then converts, sorts and stores a row per block instead of a row per record.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import chain, groupby, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 
 from patronage.llm.texts import run_starts, scramble
 
 
-def by_bin(blocks: DataFrame, work: Callable, schema: str) -> DataFrame:
-    """Bring the blocks of each bin together, and let ``work`` read them bin after bin."""
-    return blocks.repartition("bin").sortWithinPartitions("bin").mapInArrow(work, schema)
+def by_bin(blocks: DataFrame, work: Callable, schema: str, *order: Column) -> DataFrame:
+    """Bring the blocks of each bin together, optionally in an ``order``, and let ``work`` read them bin after bin."""
+    return blocks.repartition("bin").sortWithinPartitions("bin", *order).mapInArrow(work, schema)
 
 
 def packed(records: pa.RecordBatch, keys: np.ndarray, bins: int) -> pa.RecordBatch:
@@ -32,6 +33,22 @@ def unpacked(blocks: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({name: blocks[name].flatten() for name in blocks.column_names if name != "bin"})
 
 
+def as_bytes(blocks: pa.RecordBatch) -> pa.RecordBatch:
+    """Blocks of numbers in which each list holds a single value, its bytes, which Spark copies in one go."""
+    columns, singly = {"bin": blocks["bin"]}, np.arange(len(blocks) + 1)
+    for name in blocks.column_names[1:]:
+        numbers = blocks[name].values.to_numpy()
+        buffers = [None, pa.py_buffer(blocks[name].offsets.to_numpy() * numbers.itemsize), pa.py_buffer(numbers)]
+        columns[name] = pa.ListArray.from_arrays(singly, pa.Array.from_buffers(pa.binary(), len(blocks), buffers))
+    return pa.record_batch(columns)
+
+
+def as_numbers(records: pa.RecordBatch, types: Mapping[str, type]) -> pa.RecordBatch:
+    """The records of blocks that went through ``as_bytes`` and were unpacked, given the type of each field."""
+    joined = {name: pc.binary_join(pa.ListArray.from_arrays([0, len(records)], records[name]), b"") for name in types}
+    return pa.record_batch({name: np.frombuffer(joined[name][0].as_buffer(), kind) for name, kind in types.items()})
+
+
 def whole_bins(batches: Iterable[pa.RecordBatch], least: int, most: int) -> Iterator[tuple[pa.RecordBatch, bool]]:
     """The records of blocks in bin order, about ``least`` bytes at a time, and whether they make up whole bins.
 

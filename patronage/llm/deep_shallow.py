@@ -11,8 +11,9 @@ suffix sorts before its extensions whatever bytes they hold.
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow.compute as pc
 
-from patronage.llm.texts import leading_bytes, run_starts
+from patronage.llm.texts import cut, leading_bytes, run_starts
 
 _DIGIT_BYTES = 7
 _NEVER = np.iinfo(np.int64).max
@@ -34,7 +35,9 @@ class _Suffixes(NamedTuple):
 
     def first_differences(self, these: np.ndarray, those: np.ndarray, depths: np.ndarray) -> np.ndarray:
         """The number of the first bit from a depth on at which two suffixes differ, or ``_NEVER``."""
-        numbers, live = np.full(len(these), _NEVER), np.arange(len(these))
+        unequal = pc.not_equal(*(cut(self.data, self.starts[which], self.ends[which]) for which in (these, those)))
+        numbers, live = np.full(len(these), _NEVER), np.flatnonzero(unequal)
+        depths = depths[live]
         while len(live):
             digits = self.digits(these[live], depths)
             differences = digits ^ self.digits(those[live], depths)
@@ -57,7 +60,7 @@ def suffix_ranks(
     ranks, depths = (np.cumsum(sizes) - sizes)[buckets], np.zeros(len(buckets), np.int64)
     deep = _multikey_quicksort(suffixes, ranks, sizes[buckets], depths, shallow, trie_size)
     if len(deep):
-        deep = deep[np.argsort(ranks[deep], kind="stable")]
+        deep = np.sort(ranks[deep] << 32 | deep) & 0xFFFFFFFF
         tries = _BlindTries(_Suffixes(data, starts[deep], ends[deep]), run_starts(ranks[deep]), depths[deep])
         ranks[deep] += tries.ranks()
     return ranks
@@ -69,8 +72,9 @@ def _multikey_quicksort(
     """Refine ``ranks`` and ``depths`` in place and return the suffixes left to the tries. A rank names a group."""
     chance = np.random.default_rng(0)
     pivots, part_sizes = np.empty(len(ranks), np.uint64), np.zeros(3 * len(ranks), np.int64)
-    live = np.flatnonzero(sizes > 1)
-    sizes, deep = sizes[live], [live[:0]]
+    # A bucket of two takes a single comparison in its trie.
+    live, deep = np.flatnonzero(sizes > 2), [np.flatnonzero(sizes == 2)]
+    sizes = sizes[live]
     while len(live):
         groups, depth = ranks[live], depths[live]
         digits = suffixes.digits(live, depth)

@@ -10,7 +10,7 @@ from tests.llm.corpus import by_id, edited, frame, prose
 
 @pytest.fixture
 def dealt(spark, monkeypatch) -> Counter:
-    """The rows that are repartitioned during a test, and their size as JSON."""
+    """The rows that are repartitioned during a test, their size as JSON, and the bytes of text in them."""
     volume, kind = Counter(), type(spark.range(0))
     repartition = kind.repartition
 
@@ -18,6 +18,9 @@ def dealt(spark, monkeypatch) -> Counter:
         if isinstance(keys[0], str):
             size = F.sum(F.length(F.to_json(F.struct("*"))))
             volume.update(rows.agg(F.count("*").alias("rows"), F.zeroifnull(size).alias("size")).first().asDict())
+            if "text" in rows.columns:
+                texts = rows.select(F.explode("text").alias("text"))
+                volume["text"] += texts.agg(F.zeroifnull(F.sum(F.length("text")))).first()[0]
         return repartition(rows, *keys)
 
     monkeypatch.setattr(kind, "repartition", measured)
@@ -46,3 +49,12 @@ def test_byte_windows_travel_in_few_rows_even_if_all_are_repeats(spark, dealt):
     found = by_id(remove_seen_bytes(frame(spark, texts)))
     assert [found[doc_id]["kept"].decode() for doc_id in range(40)] == texts[:20] + [""] * 20
     assert dealt["rows"] < sum(map(len, texts)) / 200
+
+
+def test_near_copies_travel_without_the_overlaps_of_their_pieces(spark, dealt):
+    originals = [prose(seed, 1000) for seed in range(20)]
+    texts = originals + [edited(text, seed, 5) for seed, text in enumerate(originals)]
+    found = by_id(remove_seen_bytes(frame(spark, texts)))
+    assert [found[doc_id]["kept"].decode() for doc_id in range(20)] == originals
+    assert all(found[doc_id]["kept"].count(b"x") == 5 and len(found[doc_id]["kept"]) < 300 for doc_id in range(20, 40))
+    assert dealt["text"] < 1.1 * sum(map(len, texts))

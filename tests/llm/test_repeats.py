@@ -82,3 +82,13 @@ def test_a_repeated_row_is_no_repeated_passage_and_long_texts_are_read_to_their_
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(frame(spark, []), WordWindows(passes=1)).count() == 0
     assert remove_seen_bytes(frame(spark, []), ByteWindows(passes=1)).count() == 0
+
+
+def test_only_the_first_copy_of_a_passage_stays_whether_it_has_few_or_many(spark):
+    passages = [prose(copies, 60) for copies in (2, 15, 16, 17, 33, 120) for _ in range(copies)]
+    passages += [prose(0, 15_000)] * 3
+    random.Random(0).shuffle(passages)
+    texts = passages + [passage[len(passage) // 2 :][:50] for passage in dict.fromkeys(passages)]
+    found = by_id(remove_seen_bytes(frame(spark, texts)))
+    firsts = {passages.index(passage): passage for passage in passages}
+    assert {doc_id: row["kept"].decode() for doc_id, row in found.items() if row["kept"]} == firsts
