@@ -142,7 +142,8 @@ class RepeatSearch(ABC):
         spark = docs.sparkSession
         common = spark.sparkContext.broadcast(self._common_grams(docs))
         text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        bins = max(text_bytes // self.slab_bytes, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+        # Each task sends a block to each bin, so bins that followed the shuffle partitions would square their number.
+        bins = max(text_bytes // self.slab_bytes, 4 * spark.sparkContext.defaultParallelism)
         passages, share = self._shared_passages(docs, common, bins)
         passes = max(math.ceil(self.passes * share), 1)
         # The fixed order lets a repeated task merge the same pieces as the attempt that was lost.

@@ -58,3 +58,14 @@ def test_near_copies_travel_without_the_overlaps_of_their_pieces(spark, dealt):
     assert [found[doc_id]["kept"].decode() for doc_id in range(20)] == originals
     assert all(found[doc_id]["kept"].count(b"x") == 5 and len(found[doc_id]["kept"]) < 300 for doc_id in range(20, 40))
     assert dealt["text"] < 1.1 * sum(map(len, texts))
+
+
+def test_more_shuffle_partitions_do_not_cut_the_same_records_into_more_blocks(spark, dealt):
+    docs, setting = frame(spark, [prose(seed, 500) for seed in range(20)] * 2), "spark.sql.shuffle.partitions"
+    expected, usual, before = by_id(remove_seen_bytes(docs)), dealt.pop("rows"), spark.conf.get(setting)
+    spark.conf.set(setting, 20 * int(before))
+    try:
+        assert by_id(remove_seen_bytes(docs)) == expected
+    finally:
+        spark.conf.set(setting, before)
+    assert dealt["rows"] < 2 * usual
